@@ -1,0 +1,250 @@
+"""Exact k-means with fewer passes over the data than iterations.
+
+Soon after the start, centres move so little that only points near a border between clusters can
+change sides. A pass therefore *folds* the data: the points with the smallest margins are kept, and
+all others are reduced to per-cluster totals. The least margin folded away is the *slack*. Until the
+centres have drifted that far, iterating over the kept points plus the totals gives exactly what
+iterating over all points would.
+
+A fold that is still large is cached and folded again. One that is known to be small goes to a
+single task, which runs iterations until the slack is used up. Only totals are ever collected.
+
+Every task writes its totals and slack next to the points it kept, so a partition recomputed after
+the loss of an executor is consistent in itself even if it keeps other points the second time.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pointfold.functions.kernels import Kernel
+from pointfold.model import MAX_MODEL_VALUES, Model
+from pointfold.operators.blocks import LAYOUT, Block, PointBlocks, decode, encode
+from pointfold.operators.layout import parallelism
+from pointfold.operators.lloyd import Fit, Stopping, cluster_totals, no_totals
+
+# The most that one task is given to iterate on: kept points, and totals from other tasks.
+TASK_POINT_BYTES = 4 << 20
+TASK_TOTALS_BYTES = 128 << 20
+
+_LEAST_SHARE, _USUAL_SHARE = 1 / 8, 1 / 4
+_ALWAYS_KEPT_BYTES = 256 << 10
+_ALWAYS_KEPT_PER_BLOCK = 16
+_PARTITION_BYTES = 32 << 20
+
+_FOLD_LAYOUT = f"{LAYOUT}, totals binary, slack double"
+
+
+class _Holding(NamedTuple):
+    """What a table of blocks holds for one fit, and how far from ``anchor`` that stays valid."""
+
+    group: int
+    point_bytes: int
+    pieces: int
+    anchor: Model
+    slack: float
+
+    @property
+    def share(self) -> float:
+        """The part of the points that the next fold keeps."""
+        size = max(self.point_bytes, 1)
+        affordable = min(max(TASK_POINT_BYTES / size, _LEAST_SHARE), _USUAL_SHARE)
+        return max(affordable, min(_ALWAYS_KEPT_BYTES, TASK_POINT_BYTES, size) / size)
+
+    @property
+    def folds_into_one_task(self) -> bool:
+        few_points = self.point_bytes * _LEAST_SHARE <= TASK_POINT_BYTES
+        return few_points and self.pieces * no_totals(self.anchor).nbytes <= TASK_TOTALS_BYTES
+
+
+@dataclass
+class FoldingRun:
+    """Advances several fits together, so that they share each pass over the blocks."""
+
+    fits: list[Fit]
+    kernel: Kernel
+    stopping: Stopping
+    on_iteration: Callable[[int, Fit], None]
+
+    def finish(self, blocks: PointBlocks, groups: list[int]) -> list[Fit]:
+        """Run each fit to its end on the points of its group."""
+        held = {}
+        for index, (fit, group) in enumerate(zip(self.fits, groups, strict=True)):
+            if size := blocks.sizes.get(group):
+                held[index] = _Holding(group, size.bytes, size.blocks, fit.model, math.inf)
+            elif not self.stopping.reached(fit):
+                self._advance(index, no_totals(fit.model))
+        unfolded = {"totals": F.lit(None).cast("binary"), "slack": F.lit(None).cast("double")}
+        self._iterate_on(blocks.table.withColumns(unfolded), held)
+        return self.fits
+
+    def _iterate_on(self, table: DataFrame, held: dict[int, _Holding]) -> None:
+        """Advance the fits for as long as ``table`` stands for all of their points."""
+        while held := {index: holding for index, holding in held.items() if self._open(index, holding)}:
+            before = {index: self.fits[index] for index in held}
+            folded = table.mapInArrow(_folder(self.kernel, before, held), _FOLD_LAYOUT)
+            if all(holding.folds_into_one_task for holding in held.values()):
+                self._iterate_in_tasks(folded, before)
+            else:
+                self._iterate_on_cached(folded, before)
+            # A fit stands still only if a recomputed partition turned out to have less slack.
+            held = {index: held[index] for index in held if self.fits[index] is not before[index]}
+
+    def _open(self, index: int, holding: _Holding) -> bool:
+        fit = self.fits[index]
+        if self.stopping.reached(fit):
+            return False
+        return _drift(self.kernel, holding.anchor, fit.model) <= holding.slack
+
+    def _iterate_in_tasks(self, folded: DataFrame, fits: dict[int, Fit]) -> None:
+        finisher = _finisher(self.kernel, self.stopping, fits)
+        by_fit = folded.repartitionById(len(fits), F.col("group").cast("int"))
+        for index, totals in by_fit.mapInArrow(finisher, "fit bigint, totals binary").collect():
+            self._advance(index, np.frombuffer(totals).reshape(self.fits[index].model.k, -1))
+
+    def _iterate_on_cached(self, folded: DataFrame, fits: dict[int, Fit]) -> None:
+        folded.persist()
+        try:
+            lengths = [F.coalesce(F.sum(F.length(name)), F.lit(0)) for name in ("points", "totals")]
+            sizes = folded.groupBy("group").agg(*lengths, F.min("slack")).collect()
+            point_bytes, totals_bytes = (sum(size[i] for size in sizes) for i in (1, 2))
+            largest_totals = max(no_totals(fit.model).nbytes for fit in fits.values())
+            tasks = max(
+                math.ceil(point_bytes / _PARTITION_BYTES),
+                min(parallelism(folded), math.ceil(2 * point_bytes / TASK_POINT_BYTES)),
+                math.ceil(totals_bytes / max(_PARTITION_BYTES, 8 * len(fits) * largest_totals)),
+            )
+            held = {
+                index: _Holding(index, kept, tasks, fits[index].model, slack)
+                for index, kept, _, slack in sizes
+            }
+            self._iterate_on(folded.coalesce(tasks), held)
+        finally:
+            folded.unpersist()
+
+    def _advance(self, index: int, totals: np.ndarray) -> None:
+        self.fits[index] = self.fits[index].advance(totals, self.stopping.tolerance)
+        self.on_iteration(index, self.fits[index])
+
+
+def _folder(kernel: Kernel, fits: dict[int, Fit], held: dict[int, _Holding]) -> Callable:
+    """The task that folds its blocks once for each fit. Its output is grouped by fit."""
+    readers = defaultdict(list)
+    for index, holding in held.items():
+        readers[holding.group].append(index)
+    last_move = {index: _drift(kernel, fit.labeller, fit.model) for index, fit in fits.items()}
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, slacks = defaultdict(float), defaultdict(lambda: math.inf)
+
+        def settle(index: int, more: np.ndarray, slack: float) -> None:
+            totals[index], slacks[index] = totals[index] + more, min(slacks[index], slack)
+
+        def split(block: Block) -> Iterator[Block]:
+            points, weights = kernel.load(block.vectors), block.weights
+            for index in readers[block.group]:
+                model = fits[index].model
+                labels, margins = kernel.rank(points, model.centres)
+                slack = _choose_slack(margins, held[index].share, last_move[index])
+                kept = np.flatnonzero(margins < slack)
+                labels[kept] = model.k
+                settle(index, cluster_totals(kernel, points, labels, weights, model.k + 1)[:-1], slack)
+                yield Block(index, block.rows.take(kept))
+
+        def kept_points() -> Iterator[Block]:
+            for batch in batches:
+                for index, earlier, slack in _folded_totals([batch]):
+                    if index in held:
+                        settle(index, *_carry(kernel, earlier, slack, held[index].anchor, fits[index].model))
+                for block in decode([batch]):
+                    if block.group in readers:
+                        yield from split(block)
+
+        for rows in encode(kept_points()):
+            yield _with_totals(rows, None, None)
+        for index, total in totals.items():
+            empty = pa.record_batch({"group": [index], "n": [0], "points": pa.nulls(1, pa.binary())})
+            yield _with_totals(empty, total.tobytes(), slacks[index])
+
+    return fold
+
+
+def _finisher(kernel: Kernel, stopping: Stopping, fits: dict[int, Fit]) -> Callable:
+    """The task that iterates on whole folds and returns the totals of each iteration, in order."""
+
+    def iterations(fit: Fit, fold: list[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        anchor, (_, parts, slacks) = fit.model, zip(*_folded_totals(fold), strict=True)
+        folded, kept = sum(parts), [block.rows for block in decode(fold)]
+        if kept:
+            border = Block(0, pa.concat_batches(kept))
+            points, weights = kernel.load(border.vectors), border.weights
+        while not stopping.reached(fit):
+            totals, slack = _carry(kernel, folded, min(slacks), anchor, fit.model)
+            if slack < 0:
+                return
+            if kept:
+                labels, _ = kernel.rank(points, fit.model.centres)
+                totals = totals + cluster_totals(kernel, points, labels, weights, fit.model.k)
+            yield totals
+            fit = fit.advance(totals, stopping.tolerance)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folds = defaultdict(list)
+        for batch in batches:
+            for index in pc.unique(batch["group"]).to_pylist():
+                folds[index].append(batch.filter(pc.equal(batch["group"], index)))
+        for index, fold in folds.items():
+            most = max(1, MAX_MODEL_VALUES // (len(fits) * no_totals(fits[index].model).size))
+            steps = [totals.tobytes() for totals in islice(iterations(fits[index], fold), most)]
+            if steps:
+                yield pa.record_batch({"fit": [index] * len(steps), "totals": steps})
+
+    return finish
+
+
+def _choose_slack(margins: np.ndarray, share: float, last_move: float) -> float:
+    """The margin below which points are kept; 0 while the centres move too fast for that to pay."""
+    most = math.ceil(share * len(margins)) + _ALWAYS_KEPT_PER_BLOCK
+    if most >= len(margins):
+        return math.inf
+    slack = float(np.partition(margins, most)[most])
+    return slack if 2 * slack > last_move else 0.0
+
+
+def _drift(kernel: Kernel, anchor: Model, model: Model) -> float:
+    """The most by which the moves from ``anchor`` to ``model`` can have shrunk a margin."""
+    before = anchor.centres[np.searchsorted(anchor.ids, model.ids)]
+    changed = (before != model.centres).any(axis=1)
+    moves = np.fmin(kernel.movement(before[changed], model.centres[changed]), math.inf)
+    return float(np.sort(moves)[-2:].sum())
+
+
+def _carry(
+    kernel: Kernel, totals: np.ndarray, slack: float, anchor: Model, model: Model
+) -> tuple[np.ndarray, float]:
+    """Totals folded under ``anchor``, for the centres still in ``model``, and the slack left."""
+    surviving = totals.reshape(anchor.k, -1)[np.searchsorted(anchor.ids, model.ids)]
+    return surviving, slack if slack == math.inf else slack - _drift(kernel, anchor, model)
+
+
+def _folded_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, float]]:
+    for batch in batches:
+        for row in batch.select(["group", "totals", "slack"]).to_pylist():
+            if row["totals"] is not None:
+                yield row["group"], np.frombuffer(row["totals"]), row["slack"]
+
+
+def _with_totals(row: pa.RecordBatch, totals: bytes | None, slack: float | None) -> pa.RecordBatch:
+    row = row.append_column("totals", pa.array([totals], pa.binary()))
+    return row.append_column("slack", pa.array([slack], pa.float64()))
