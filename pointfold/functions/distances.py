@@ -58,36 +58,48 @@ def zero(a: Vector, b: Vector) -> Column:
 
 @dataclass(frozen=True)
 class Metric:
-    """A distance as an expression and, for the built-in ones, as a numpy kernel."""
+    """A distance as an expression and, for the built-in ones, as a numpy kernel.
+
+    The expression may be repeated for centres with up to ``spelled_out`` values in all. Beyond that,
+    the generated method would grow too long for the JVM to compile.
+    """
 
     distance: Callable[[Vector, Vector], Column]
     kernel: Kernel | None = None
+    spelled_out: int = 0
 
 
-# The name of a built-in measure, or a function from two array columns to a distance.
-MetricLike = str | Callable[[Column, Column], Column]
+# A measure, the name of a built-in one, or a function from two array columns to a distance.
+MetricLike = Metric | str | Callable[[Column, Column], Column]
 
 METRICS = {
-    "euclidean": Metric(euclidean, kernels.EUCLIDEAN),
-    "manhattan": Metric(manhattan, kernels.MANHATTAN),
+    "euclidean": Metric(euclidean, kernels.EUCLIDEAN, spelled_out=96),
+    "manhattan": Metric(manhattan, kernels.MANHATTAN, spelled_out=96),
     "cosine": Metric(cosine, kernels.COSINE),
     "tanimoto": Metric(tanimoto, kernels.TANIMOTO),
     "great_circle": Metric(great_circle, kernels.GREAT_CIRCLE),
-    "zero": Metric(zero, kernels.ZERO),
+    "zero": Metric(zero, kernels.ZERO, spelled_out=96),
 }
 
 
+def nearly_euclidean(excess: float = 0.1) -> Metric:
+    """Euclidean distance with a faster search, whose pick is at most ``1 + excess`` times too far."""
+    return Metric(euclidean, kernels.RoundedKernel(excess), spelled_out=96)
+
+
 def resolve(metric: MetricLike) -> Metric:
     """Look up a measure by name, or wrap the caller's own."""
+    if isinstance(metric, Metric):
+        return metric
     if callable(metric):
-        return Metric(lambda a, b: metric(_as_array(a), _as_array(b)).cast("double"))
+        return Metric(lambda a, b: metric(_as_array(a), _as_array(b)).cast("double"), spelled_out=48)
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; choose from {', '.join(METRICS)}")
     return METRICS[metric]
 
 
 def _as_array(vector: Vector) -> Column:
-    return vector if isinstance(vector, Column) else F.array(*vector)
+    return vector if isinstance(vector, Column) else F.array(*map(F.lit, vector))
 
 
 def _in_safe_range(*vectors: Vector) -> tuple:

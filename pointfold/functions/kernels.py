@@ -12,8 +12,11 @@ import pyarrow as pa
 # Radius of the sphere on which great-circle distances are measured.
 EARTH_RADIUS_METRES = 6372797.560856
 
-_TILE_CELLS = 1 << 17
-_PIVOTS_FROM = 256
+# Tables of point-centre scores are built in tiles of this many cells, which stay in the CPU cache.
+TILE_CELLS = 1 << 16
+
+_MANY_CENTRES = 64
+_PRUNED_CENTRES, _PRUNED_DIMENSIONS = 512, 4
 _ROUNDING = 1e-12
 
 
@@ -33,15 +36,22 @@ class Kernel:
         values = vectors.flatten().to_numpy(zero_copy_only=False)
         return np.ascontiguousarray(values.reshape(len(vectors), -1).T, dtype=float)
 
-    def rank(self, points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's nearest centre (the first on ties, an undefined distance last) and margin."""
+    def table(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """All distances, one row per centre; NaN where undefined."""
+        with np.errstate(all="ignore"):
+            return self.distance(points[:, None, :], centres.T[:, :, None])
 
-        def measure(tile: slice) -> np.ndarray:
-            distances = self.distance(points[:, None, tile], centres.T[:, :, None])
-            return np.fmin(distances, np.inf, out=distances)
+    def gaps(self, points: np.ndarray, centres: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The distance from each point to the centre that its label names."""
+        with np.errstate(all="ignore"):
+            return self.distance(points, centres.T.take(labels, axis=1))
 
+    def rank(self, points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's nearest centre (the first on ties, an undefined distance last) and margin."""
+        labels, first, second = two_least(
+            lambda tile: np.fmin(self.table(points[:, tile], centres), np.inf), points.shape[1], len(centres)
+        )
         with np.errstate(all="ignore"):
-            labels, first, second = two_least(measure, points.shape[1], len(centres))
             margins = second * (1 - _ROUNDING) - first if self.triangle else np.zeros_like(first)
         return labels, np.fmax(margins, 0)
 
@@ -72,7 +82,8 @@ class EmbeddedKernel(Kernel):
         self.embed = embed
 
     def rank(self, points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        screen = _screen if len(centres) < _PIVOTS_FROM else _screen_by_pivots
+        k, dim = centres.shape
+        screen = _screen_nearby if k >= _PRUNED_CENTRES and dim <= _PRUNED_DIMENSIONS else _screen
         with np.errstate(all="ignore"):
             labels, first, second = screen(self.embed(points), self.embed(centres.T))
             margins = np.fmax(second - first, 0)
@@ -86,59 +97,106 @@ class EmbeddedKernel(Kernel):
             return np.linalg.norm(self.embed(before.T) - self.embed(after.T), axis=0)
 
 
+class RoundedKernel(EmbeddedKernel):
+    """Euclidean search that may pick a centre up to ``1 + excess`` times as far as the nearest.
+
+    Vectors are rounded to a grid on which single-precision products are exact. That is about three
+    times as fast, and equal points still get equal labels. The few points for which the rounding
+    could cost more than ``excess`` are searched exactly.
+    """
+
+    _GRID_RADIUS = 2000
+
+    def __init__(self, excess: float):
+        super().__init__(_euclidean, lambda vectors: vectors)
+        self.excess = excess
+
+    def rank(self, points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        origin = centres.mean(axis=0)
+        step = np.linalg.norm(centres - origin, axis=1).max() / self._GRID_RADIUS or 1.0
+        with np.errstate(all="ignore"):
+            scaled = [(vectors - origin) / step for vectors in (points.T, centres)]
+            ours, theirs = (np.rint(vectors).astype(np.float32) for vectors in scaled)
+            factors = np.vstack([-2 * theirs.T, np.square(theirs).sum(axis=1)])
+            extended = np.column_stack([ours, np.ones(len(ours), np.float32)])
+            parts = [(extended[tile] @ factors).argmin(axis=1) for tile in tiles(len(ours), len(theirs))]
+            labels = np.concatenate(parts)
+            error = np.linalg.norm(scaled[0] - ours, axis=1) + np.linalg.norm(scaled[1] - theirs, axis=1).max()
+            tolerable = self.gaps(points, centres, labels) * self.excess / (1 + self.excess)
+            safe = (2 * step * error <= tolerable) & (np.linalg.norm(ours, axis=1) <= 1.5 * self._GRID_RADIUS)
+        if not safe.all():
+            labels[~safe] = super().rank(points[:, ~safe], centres)[0]
+        return labels, np.zeros(len(labels))
+
+
+def tiles(n: int, k: int) -> list[slice]:
+    """``n`` points in runs whose scores against ``k`` others fill one tile."""
+    step = max(8, TILE_CELLS // k)
+    return [slice(start, min(start + step, n)) for start in range(0, n, step)]
+
+
 def two_least(scores_of: Callable, n: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per point: the place of the least of its ``k`` scores, that score and the next one.
+    """Per point: the place of the first least of its ``k`` scores, that score and the next one.
 
-    ``scores_of(slice)`` gives the scores of some points, few enough to stay in the CPU cache.
+    ``scores_of(tile)`` gives a row per centre. Either memory order works: numpy is fastest when the
+    longer side is the contiguous one.
     """
     labels, first, second = np.empty(n, np.intp), np.empty(n), np.empty(n)
-    step = max(1, _TILE_CELLS // k)
-    for start in range(0, n, step):
-        tile = slice(start, start + step)
+    countdown = np.arange(k, dtype=np.min_scalar_type(k))[::-1, None]
+    for tile in tiles(n, k):
         scores = scores_of(tile)
-        first[tile] = scores.min(axis=0)
-        labels[tile] = (scores == first[tile]).argmax(axis=0)
-        scores[labels[tile], np.arange(scores.shape[1])] = np.inf
+        columns = np.arange(scores.shape[1])
+        if scores.flags.f_contiguous:
+            labels[tile] = scores.argmin(axis=0)
+            first[tile] = scores[labels[tile], columns]
+        else:
+            first[tile] = scores.min(axis=0)
+            labels[tile] = k - 1 - ((scores == first[tile]) * countdown).max(axis=0)
+        scores[labels[tile], columns] = np.inf
         second[tile] = scores.min(axis=0)
     return labels, first, second
 
 
 def _screen(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Likely labels, an upper bound on the distance to them and a lower bound on all others."""
-    origin = centres[:, :1]
-    points, centres = points - origin, centres - origin
-    point_norms, centre_norms = np.square(points).sum(axis=0), np.square(centres).sum(axis=0)
-    factors = -2 * centres.T
+    (dim, n), k = points.shape, centres.shape[1]
+    # A last coordinate of 1 lets one product add the centres' norms as well.
+    extended = np.ones((dim + 1, n))
+    points, centres = np.subtract(points, centres[:, :1], out=extended[:-1]), centres - centres[:, :1]
+    point_norms, centre_norms = (np.einsum("ij,ij->j", vectors, vectors) for vectors in (points, centres))
+    factors = np.vstack([-2 * centres, centre_norms])
 
     def scores_of(tile: slice) -> np.ndarray:
-        scores = factors @ points[:, tile]
-        return np.add(scores, centre_norms[:, None], out=scores)
+        return (extended[:, tile].T @ factors).T if k >= _MANY_CENTRES else factors.T @ extended[:, tile]
 
-    labels, first, second = two_least(scores_of, points.shape[1], centres.shape[1])
+    labels, first, second = two_least(scores_of, n, k)
     doubt = _ROUNDING * (point_norms + centre_norms.max())
     return labels, np.sqrt(first + point_norms + doubt), np.sqrt(second + point_norms - doubt)
 
 
-def _screen_by_pivots(
-    points: np.ndarray, centres: np.ndarray
+def _screen_nearby(
+    points: np.ndarray, centres: np.ndarray, halvings: int = 64
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``_screen`` for many centres, some of which serve as pivots.
+    """``_screen`` for many centres in few dimensions.
 
-    A centre more than twice as far from a pivot as the point is cannot beat the pivot itself
-    (Elkan 2003), so the points around each pivot meet only the centres near it.
+    The points' box is halved again and again, and each half keeps only the centres that could be
+    the nearest for some position in it (after Kanungo et al. 2002).
     """
-    pivots = centres[:, :: int(np.sqrt(centres.shape[1]))]
-    homes, reach, _ = _screen(points, pivots)
-    labels, first, second = np.empty_like(homes), np.empty_like(reach), np.empty_like(reach)
-    for home in np.unique(homes):
-        rows = np.flatnonzero(homes == home)
-        apart = np.linalg.norm(centres - pivots[:, home, None], axis=0)
-        beyond = apart > 2 * reach[rows].max()
-        near = np.flatnonzero(~beyond)
-        found, first[rows], runner_up = _screen(points.take(rows, axis=1), centres[:, near])
-        labels[rows] = near[found]
-        second[rows] = np.minimum(runner_up, apart[beyond].min(initial=np.inf) - reach[rows])
-    return labels, first, second
+    n, lo, hi = points.shape[1], points.min(axis=1), points.max(axis=1)
+    middle, reach = (lo + hi) / 2, np.linalg.norm(hi - lo) / 2
+    apart = np.linalg.norm(centres - middle[:, None], axis=0)
+    beyond = apart > apart.min() + 2 * reach
+    near = np.flatnonzero(~beyond)
+    centres, widest = centres.take(near, axis=1), (hi - lo).argmax()
+    if n * (len(near) - _MANY_CENTRES // 2) > 2 * TILE_CELLS and halvings and lo[widest] < middle[widest] < hi[widest]:
+        labels, first, second = np.empty(n, np.intp), np.empty(n), np.empty(n)
+        lower = points[widest] < middle[widest]
+        for rows in (np.flatnonzero(lower), np.flatnonzero(~lower)):
+            labels[rows], first[rows], second[rows] = _screen_nearby(points.take(rows, axis=1), centres, halvings - 1)
+    else:
+        labels, first, second = _screen(points, centres)
+    left_out = apart[beyond].min(initial=np.inf) - reach - _ROUNDING * (np.abs(middle).max() + apart.min())
+    return near[labels], first, np.minimum(second, left_out)
 
 
 def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pointfold.functions.distances import Metric
 from pointfold.functions.kernels import EUCLIDEAN, Kernel, two_least
 from pointfold.functions.vectors import constant_array, finite, square
 
@@ -44,6 +45,11 @@ def sparse_euclidean_to(entries: Column, centre: np.ndarray) -> Column:
     return F.transform(F.array(quick), lambda s: F.when(s > norm * 1e-4, F.sqrt(s)).otherwise(careful))[0]
 
 
+def sparse_metric(dim: int) -> Metric:
+    """Euclidean distance for fitting well-formed sparse points of ``dim`` values; centres stay dense."""
+    return Metric(lambda entries, centre: sparse_euclidean(entries, to_sparse(centre)), SparseKernel(dim))
+
+
 def _entry(idx: Column, val: Column) -> Column:
     return F.struct(idx.alias("idx"), val.alias("val"))
 
@@ -94,7 +100,7 @@ class SparseKernel(Kernel):
 
         def scores_of(tile: slice) -> np.ndarray:
             part = slice(*np.searchsorted(row, [tile.start, tile.stop]))
-            local, width = row[part] - tile.start, min(tile.stop, n) - tile.start
+            local, width = row[part] - tile.start, tile.stop - tile.start
             dots = [np.bincount(local, centre[idx[part]] * val[part], width) for centre in centres]
             return centre_norms[:, None] - 2.0 * np.array(dots)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # An array column, or the separate values of a short vector. Arithmetic on separate values stays
 # inside whole-stage code generation, which Spark's functions with lambdas do not.
-Vector = Column | Sequence[Column]
+Vector = Column | Sequence[Column | float]
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 

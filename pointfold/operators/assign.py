@@ -2,6 +2,9 @@
 
 Ties go to the lowest cluster id, and an undefined distance is null and ranks last. A malformed
 point, or one of another dimension than the model, keeps its row and gets no label.
+
+A small model is spelled out as arithmetic and compiled together with the scan. A larger one is
+searched by a numpy kernel on Arrow batches or, under a caller's own measure, by an array function.
 """
 
 import math
@@ -9,45 +12,22 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
 
 from pointfold.functions.distances import Metric, MetricLike, resolve
 from pointfold.functions.kernels import Kernel
 from pointfold.functions.vectors import constant_array, well_formed
-from pointfold.model import MAX_MODEL_VALUES, Model, ModelTooLarge
+from pointfold.model import MAX_MODEL_VALUES, Model, ModelTooLarge, arrow_vectors
+from pointfold.operators.layout import with_computed
 from pointfold.workspace import checkpoint
 
-# Up to this many values in a model, the distances are spelled out and compiled with the scan.
-# Beyond it the generated method would grow too long for the JVM to compile.
-_SPELLED_OUT_VALUES = 48
-
-_MATCH = StructType().add("cluster_id", LongType()).add("distance", DoubleType())
-
-
-def nearest(features: Column, model: Model, metric: MetricLike = "euclidean") -> Column:
-    """``struct<cluster_id, distance>`` of the centre that is nearest to ``features``."""
-    measure = resolve(metric)
-    if model.k == 0:
-        return F.lit(None).cast(_MATCH)
-    model = model.distinct()
-    if measure.kernel and model.centres.size > _SPELLED_OUT_VALUES:
-        return _nearest_by_kernel(features, model, measure.kernel)
-    distances = _distances(features, model, measure)
-    least = F.array_min(distances)
-    place = F.coalesce(F.array_position(distances, least), F.lit(1)).cast("int")
-    labelled = well_formed(features, model.dim)
-    return F.struct(
-        F.get(constant_array(model.ids, "bigint"), place - F.when(labelled, 1)).alias("cluster_id"),
-        F.when(~F.isnan(least) & labelled, least).alias("distance"),
-    )
+_MATCH = "struct<cluster_id: bigint, distance: double>"
 
 
 def assign(points: DataFrame, model: Model, metric: MetricLike = "euclidean") -> DataFrame:
     """Add the ``cluster_id`` of each point's nearest centre and the ``distance`` to it."""
-    return _unpack(points, [nearest(F.col("features"), model, metric)]).drop("_which")
+    return _row_per_search(points, [(model, metric)]).drop("_search")
 
 
 def assign_each(
@@ -57,19 +37,17 @@ def assign_each(
     metric: MetricLike = "euclidean",
 ) -> DataFrame:
     """``assign`` under several models in one scan: a row per point and model, keyed by ``name``."""
-    matches = [nearest(F.col("features"), model, metric) for model in models.values()]
-    return _named(_unpack(points, matches), name, list(models))
+    labelled = _row_per_search(points, [(model, metric) for model in models.values()])
+    return labelled.withColumn(name, F.lit(list(models))[F.col("_search")]).drop("_search")
 
 
 def assign_by_metrics(points: DataFrame, model: Model, metrics: Sequence[str]) -> DataFrame:
     """``assign`` under several named measures in one scan: a row per point and ``metric``."""
-    matches = [nearest(F.col("features"), model, metric) for metric in metrics]
-    return _named(_unpack(points, matches), "metric", list(metrics))
+    labelled = _row_per_search(points, [(model, metric) for metric in metrics])
+    return labelled.withColumn("metric", F.lit(list(metrics))[F.col("_search")]).drop("_search")
 
 
-def assign_from_table(
-    points: DataFrame, centres: DataFrame, metric: MetricLike = "euclidean"
-) -> DataFrame:
+def assign_from_table(points: DataFrame, centres: DataFrame, metric: MetricLike = "euclidean") -> DataFrame:
     """``assign`` against a ``(cluster_id, center, n)`` table of any size."""
     try:
         return assign(points, Model.collect(centres), metric)
@@ -82,33 +60,47 @@ def assign_in_pages(
     points: DataFrame, centres: DataFrame, pages: int, metric: MetricLike = "euclidean"
 ) -> DataFrame:
     """Meet the centres one page at a time, keeping each point's best match so far."""
-    best = F.col("_best")
+    distance, cluster_id = F.col("distance"), F.col("cluster_id")
+    match = F.when(cluster_id.isNotNull(), F.struct(distance.isNull().alias("undefined"), distance, cluster_id))
     points = points.withColumn("_best", F.lit(None))
     for page in range(pages):
-        model = Model.collect(centres.where(F.pmod(F.xxhash64("cluster_id"), pages) == page))
-        distance = F.col("distance")
-        match = F.struct(distance.isNull().alias("undefined"), distance, "cluster_id")
-        improved = F.least(best, F.when(F.col("cluster_id").isNotNull(), match))
-        labelled = assign(points, model, metric).withColumn("_best", improved)
+        model = Model.collect(centres.where(F.pmod(F.xxhash64(cluster_id), pages) == page))
+        labelled = assign(points, model, metric).withColumn("_best", F.least("_best", match))
         points = checkpoint(labelled.drop("cluster_id", "distance"))
     return points.select("*", "_best.cluster_id", "_best.distance").drop("_best")
 
 
-def distances_to_centres(
-    points: DataFrame, model: Model, metric: MetricLike = "euclidean"
-) -> DataFrame:
+def with_matches(points: DataFrame, searches: Sequence[tuple[Model, MetricLike]]) -> DataFrame:
+    """Add ``match0``, ``match1``, ...: the ``struct<cluster_id, distance>`` found by each search."""
+    searches = [(model.distinct(), resolve(metric)) for model, metric in searches]
+    values = sum(model.centres.size for model, _ in searches)
+    checked = {dim: _null_if_malformed(dim) for dim in {model.dim for model, _ in searches}}
+    matches = {}
+    for index, (model, measure) in enumerate(searches):
+        name = f"match{index}"
+        if model.k == 0:
+            matches[name] = F.lit(None).cast(_MATCH)
+        elif values <= measure.spelled_out:
+            points = _with_spelled_out_distances(points, name, model, measure)
+            matches[name] = _least(F.col(name), model, checked[model.dim].isNotNull())
+        elif measure.kernel:
+            matches[name] = _nearest_by_kernel(checked[model.dim], model, measure.kernel)
+        else:
+            points = points.withColumn(name, _distances(model, measure))
+            matches[name] = _least(F.col(name), model, F.col(name).isNotNull())
+    return points.withColumns(matches)
+
+
+def distances_to_centres(points: DataFrame, model: Model, metric: MetricLike = "euclidean") -> DataFrame:
     """A row per well-formed point and centre, with ``distance`` and ``place`` (1 is nearest)."""
-    distances = _distances(F.col("features"), model, resolve(metric))
-    entries = F.zip_with(
-        distances,
-        constant_array(model.ids, "bigint"),
-        lambda d, i: F.struct(d.isNull(), d.alias("distance"), i.alias("cluster_id")),
-    )
-    ranked = points.where(well_formed(F.col("features"), model.dim)).select(
-        "*", F.posexplode(F.sort_array(entries)).alias("_rank", "_entry")
+    measure, valid = resolve(metric), points.where(well_formed(F.col("features"), model.dim))
+    entries = F.arrays_zip(
+        F.coalesce(_distances(model, measure), F.array()).alias("distance"),
+        constant_array(model.ids, "bigint").alias("cluster_id"),
     )
-    place = (F.col("_rank") + 1).alias("place")
-    return ranked.select(*points.columns, "_entry.cluster_id", "_entry.distance", place)
+    ranked = valid.select("*", F.posexplode(F.sort_array(entries)).alias("_rank", "_entry"))
+    distance = F.nanvl("_entry.distance", F.lit(None)).alias("distance")
+    return ranked.select(*points.columns, "_entry.cluster_id", distance, (F.col("_rank") + 1).alias("place"))
 
 
 def with_centres(labelled: DataFrame, model: Model) -> DataFrame:
@@ -117,17 +109,50 @@ def with_centres(labelled: DataFrame, model: Model) -> DataFrame:
     return labelled.join(F.broadcast(centres), "cluster_id", "left")
 
 
-def _distances(features: Column, model: Model, measure: Metric) -> Column:
-    """The array of distances to all centres, in the model's order."""
-    if model.centres.size <= _SPELLED_OUT_VALUES:
-        # Values that cannot be null spare the generated code a check at every step.
-        values = [F.coalesce(F.get(features, i), F.lit(0.0)) for i in range(model.dim)]
-        centres = [[F.lit(value) for value in centre] for centre in model.centres.tolist()]
-        return F.array(*[measure.distance(values, centre) for centre in centres])
-    flat = constant_array(model.centres.ravel())
-    starts = constant_array(range(1, model.centres.size + 1, model.dim), "int")
-    measured = F.transform(starts, lambda at: measure.distance(features, F.slice(flat, at, model.dim)))
-    return F.when(F.size(features) == model.dim, measured)
+def _row_per_search(points: DataFrame, searches: Sequence[tuple[Model, MetricLike]]) -> DataFrame:
+    """The generator also stops later filters from being pushed down to search a second time."""
+    points = points.drop("cluster_id", "distance")
+    each = F.array(*[f"match{index}" for index in range(len(searches))])
+    rows = with_matches(points, searches).select(*points.columns, F.posexplode(each).alias("_search", "_match"))
+    return rows.select(*points.columns, "_search", "_match.*")
+
+
+def _null_if_malformed(dim: int) -> Column:
+    return F.when(well_formed(F.col("features"), dim), F.col("features"))
+
+
+def _least(distances: Column, model: Model, valid: Column) -> Column:
+    least = F.array_min(distances)
+    place = F.coalesce(F.array_position(distances, least), F.lit(1)).cast("int")
+    cluster_id = F.element_at(constant_array(model.ids, "bigint"), place)
+    return F.when(valid, F.struct(cluster_id.alias("cluster_id"), F.nanvl(least, F.lit(None)).alias("distance")))
+
+
+def _with_spelled_out_distances(points: DataFrame, name: str, model: Model, measure: Metric) -> DataFrame:
+    # Plain values that cannot be null keep the code for each centre to a few instructions.
+    values = {f"_value{i}": F.expr(f"coalesce(get(features, {i}), 0D)") for i in range(model.dim)}
+    point = [F.col(value) for value in values]
+    distances = F.array(*[measure.distance(point, centre) for centre in model.centres.tolist()])
+    return with_computed(points, values).withColumn(name, distances).drop(*values)
+
+
+def _distances(model: Model, measure: Metric) -> Column:
+    """The distances from ``features`` to all centres, NaN where undefined."""
+    features, kernel, centres = F.col("features"), measure.kernel, model.centres
+    if kernel:
+
+        @F.arrow_udf("array<double>")
+        def all_distances(vectors: pa.Array) -> pa.Array:
+            return arrow_vectors(kernel.table(kernel.load(vectors), centres).T)
+
+        return all_distances(features)
+
+    def to_centre(start: Column) -> Column:
+        centre = F.slice(constant_array(centres.ravel()), start, model.dim)
+        return F.coalesce(measure.distance(features, centre), F.lit(math.nan))
+
+    starts = constant_array(range(1, centres.size + 1, model.dim), "int")
+    return F.when(well_formed(features, model.dim), F.transform(starts, to_centre))
 
 
 def _nearest_by_kernel(features: Column, model: Model, kernel: Kernel) -> Column:
@@ -135,33 +160,13 @@ def _nearest_by_kernel(features: Column, model: Model, kernel: Kernel) -> Column
 
     @F.arrow_udf(_MATCH)
     def nearest_centre(vectors: pa.Array) -> pa.Array:
-        missing = pc.is_null(vectors).to_numpy(zero_copy_only=False)
+        missing = vectors.is_null().to_numpy(zero_copy_only=False)
         found, distances = np.zeros(len(vectors), np.int64), np.full(len(vectors), np.nan)
         if not missing.all():
             points = kernel.load(vectors.drop_null())
             labels, _ = kernel.rank(points, centres)
-            found[~missing] = ids[labels]
-            with np.errstate(all="ignore"):
-                distances[~missing] = kernel.distance(points, centres.T.take(labels, axis=1))
+            found[~missing], distances[~missing] = ids[labels], kernel.gaps(points, centres, labels)
         columns = [pa.array(found, mask=missing), pa.array(distances, mask=np.isnan(distances))]
         return pa.StructArray.from_arrays(columns, ["cluster_id", "distance"])
 
-    return nearest_centre(F.when(well_formed(features, model.dim), features))
-
-
-def _unpack(points: DataFrame, matches: list[Column]) -> DataFrame:
-    """A row per point and match.
-
-    Going through a generator also keeps later filters from being pushed below the search, which
-    would run it a second time.
-    """
-    names = [f"_match{i}" for i in range(len(matches))]
-    kept = [name for name in points.columns if name not in _MATCH.names]
-    searched = points.withColumns(dict(zip(names, matches, strict=True)))
-    each = F.array(*names).cast(f"array<{_MATCH.simpleString()}>")
-    exploded = searched.select(*kept, F.posexplode(each).alias("_which", "_match"))
-    return exploded.select(*kept, "_which", "_match.*")
-
-
-def _named(labelled: DataFrame, name: str, keys: list) -> DataFrame:
-    return labelled.withColumn(name, F.lit(keys)[F.col("_which")]).drop("_which")
+    return nearest_centre(features)

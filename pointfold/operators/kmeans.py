@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.functions.distances import MetricLike, manhattan, resolve
-from pointfold.functions.kernels import EUCLIDEAN, Kernel
+from pointfold.functions.distances import Metric, MetricLike, manhattan, resolve
+from pointfold.functions.kernels import EUCLIDEAN
 from pointfold.functions.vectors import vector_sum
 from pointfold.model import Model, ModelTooLarge
 from pointfold.operators.assign import assign, assign_from_table, with_centres
@@ -27,7 +27,7 @@ def fit(
     points: DataFrame,
     start: Model | Fit,
     *,
-    metric: MetricLike | Kernel = "euclidean",
+    metric: MetricLike = "euclidean",
     stopping: Stopping = UNTIL_CONVERGED,
     weight: str | None = None,
     on_iteration: Callable[[Fit], None] | None = None,
@@ -35,11 +35,11 @@ def fit(
     """Fit from the centres ``start``, or continue an earlier fit.
 
     ``weight`` names a positive column that weights the means. ``on_iteration`` is called with the
-    state after every iteration. For sparse points pass a ``SparseKernel`` as the metric. Without
+    state after every iteration. For sparse points use ``sparse_metric``. Without
     points the fitted model is empty.
     """
     report = on_iteration or (lambda state: None)
-    if callable(metric):
+    if resolve(metric).kernel is None:
         return _fit_by_expression(points, Fit.starting_at(start), metric, stopping, weight, report)
     with PointBlocks.pack(points, weight=weight) as blocks:
         fits = fit_many(
@@ -57,7 +57,7 @@ def fit_many[Name: Hashable](
     starts: Mapping[Name, Model | Fit],
     *,
     group_of: Callable[[Name], int] = lambda name: 0,
-    metric: str | Kernel = "euclidean",
+    metric: Metric | str = "euclidean",
     stopping: Stopping = UNTIL_CONVERGED,
     on_iteration: Callable[[Name, Fit], None] = lambda name, state: None,
 ) -> dict[Name, Fit]:
@@ -65,7 +65,7 @@ def fit_many[Name: Hashable](
     names = list(starts)
     # Repeated centres would tie for every one of their points and leave no margin to fold on.
     fits = [Fit.starting_at(s.distinct() if isinstance(s, Model) else s) for s in starts.values()]
-    kernel = metric if isinstance(metric, Kernel) else resolve(metric).kernel
+    kernel = resolve(metric).kernel
     run = FoldingRun(fits, kernel, stopping, lambda index, state: on_iteration(names[index], state))
     return dict(zip(names, run.finish(blocks, [group_of(name) for name in names]), strict=True))
 

@@ -1,9 +1,9 @@
 """Placing rows on tasks: spreading small inputs, joining past hot keys, sorting past hot values."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,3 +50,12 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
+def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are computed exactly once per row.
+
+    Catalyst copies an expression into every filter and join that uses it, but does not look through
+    a generator, so the columns pass through one that yields a single row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pointfold.functions.kernels import EUCLIDEAN
 from pointfold.functions.vectors import divide, square, squared_distance, vector_sum
 from pointfold.model import MAX_MODEL_VALUES, Model
-from pointfold.operators.assign import assign, assign_each, nearest
+from pointfold.operators.assign import assign, assign_each, with_matches
 from pointfold.operators.centroids import cluster_means
 from pointfold.operators.summary import grid_summary
 
@@ -119,9 +119,8 @@ def agreement(points: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     whose denominator is 0 is reported as 1, since the two labellings then agree trivially.
     """
     names = sorted(models)
-    labels = [nearest(F.col("features"), models[name]).alias(f"m{i}") for i, name in enumerate(names)]
-    combined = points.select(labels).groupBy(
-        [F.col(f"m{i}.cluster_id").alias(f"label{i}") for i in range(len(names))]
+    combined = with_matches(points, [(models[name], "euclidean") for name in names]).groupBy(
+        [F.col(f"match{i}.cluster_id").alias(f"label{i}") for i in range(len(names))]
     )
     pairs = [
         F.struct(

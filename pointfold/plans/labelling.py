@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointfold.functions.distances import nearly_euclidean
 from pointfold.operators.assign import assign, assign_by_metrics, assign_from_table, distances_to_centres
 from pointfold.operators.corrections import LabelledTrips
 from pointfold.operators.layout import spread
@@ -68,12 +69,9 @@ def stand_coverage(spark: SparkSession, data_dir: str, metres: float = 250.0) ->
 
 
 def approx_nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each working pattern's entry in a large codebook.
-
-    A nearly nearest entry would do, but pruning by pivots makes the exact search as cheap.
-    """
+    """Each working pattern's entry in a large codebook, at most a tenth farther than the nearest."""
     codebook = stored_centres(spark, data_dir, "codebook")
-    labelled = assign_from_table(spread(profiles(spark, data_dir)), codebook)
+    labelled = assign_from_table(spread(profiles(spark, data_dir)), codebook, nearly_euclidean(0.1))
     return labelled.select("point_id", "cluster_id", "distance")
 
 

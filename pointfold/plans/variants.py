@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointfold.functions.distances import cosine, euclidean
-from pointfold.functions.sparse import SparseKernel, well_formed_sparse
+from pointfold.functions.sparse import sparse_metric, well_formed_sparse
 from pointfold.model import Model
 from pointfold.operators import kmeans, seeding
 from pointfold.operators.blocks import PointBlocks
@@ -110,7 +110,7 @@ def kmeans_fit_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = read_table(spark, data_dir, "cab_visits").select(F.col("pickups").alias("features"))
     points = spread(visits.where(well_formed_sparse(F.col("features"), CITY_BLOCKS)))
     start = stored_model(spark, data_dir, "blocks", CITY_BLOCKS)
-    fitted = kmeans.fit(points, start, metric=SparseKernel(CITY_BLOCKS)).to_table(spark)
+    fitted = kmeans.fit(points, start, metric=sparse_metric(CITY_BLOCKS)).to_table(spark)
     values = fitted.select("cluster_id", F.posexplode("center").alias("idx", "value"), "n", "rounds")
     return values.where(F.col("value") != 0)
 
