@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from pointfold.functions import kernels
 from pointfold.functions.kernels import EARTH_RADIUS_METRES, Kernel
-from pointfold.functions.vectors import Vector, divide, dot, pair_sum, square, squared_distance
+from pointfold.functions.vectors import Vector, dot, pair_sum, square, squared_distance, squared_norm
 
 
 def euclidean(a: Vector, b: Vector) -> Column:
     """The straight-line distance."""
-    unit, a, b = _in_safe_range(a, b)
-    distance = F.sqrt(squared_distance(a, b))
-    return distance if unit is None else distance * unit
+    return F.sqrt(squared_distance(a, b))
 
 
 def manhattan(a: Vector, b: Vector) -> Column:
@@ -28,14 +26,12 @@ def manhattan(a: Vector, b: Vector) -> Column:
 
 def cosine(a: Vector, b: Vector) -> Column:
     """One minus the cosine of the angle: 0 to 2, and 1 if either vector is all zero."""
-    (_, a), (_, b) = _in_safe_range(a), _in_safe_range(b)
-    alignment = F.coalesce(F.try_divide(dot(a, b), F.sqrt(dot(a, a) * dot(b, b))), F.lit(0.0))
+    alignment = F.coalesce(F.try_divide(dot(a, b), F.sqrt(squared_norm(a) * squared_norm(b))), F.lit(0.0))
     return F.greatest(1.0 - alignment, F.lit(0.0))
 
 
 def tanimoto(a: Vector, b: Vector) -> Column:
     """Jaccard distance extended to real values; null if both vectors are all zero."""
-    _, a, b = _in_safe_range(a, b)
     return 1.0 - F.try_divide(dot(a, b), pair_sum(a, b, lambda p, q: p * p + q * q - p * q))
 
 
@@ -100,13 +96,3 @@ def resolve(metric: MetricLike) -> Metric:
 
 def _as_array(vector: Vector) -> Column:
     return vector if isinstance(vector, Column) else F.array(*map(F.lit, vector))
-
-
-def _in_safe_range(*vectors: Vector) -> tuple:
-    """A common unit, then the arrays in that unit. It is 1 unless squares would over- or underflow."""
-    if not isinstance(vectors[0], Column):
-        return None, *vectors
-    largest = F.greatest(*[F.abs(end(v)) for v in vectors for end in (F.array_min, F.array_max)])
-    extreme = F.abs(F.log10(largest)) > 60
-    unit = F.when(extreme, largest).otherwise(1.0)
-    return unit, *[F.when(extreme, divide(v, largest)).otherwise(v) for v in vectors]

@@ -3,7 +3,6 @@
 All work is proportional to the stored entries, not to the dimension.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,72 +12,77 @@ from pyspark.sql import functions as F
 
 from pointfold.functions.distances import Metric
 from pointfold.functions.kernels import EUCLIDEAN, Kernel, two_least
-from pointfold.functions.vectors import constant_array, finite, square
+from pointfold.functions.vectors import well_formed
 
 
 def well_formed_sparse(entries: Column, dim: int) -> Column:
     """True if every entry has an ``idx`` from 0 to ``dim - 1`` and a finite ``val``."""
-    valid = F.forall(entries, lambda e: e["idx"].between(0, dim - 1) & finite(e["val"]))
-    return F.coalesce(valid, F.lit(False))
+    idx = entries["idx"]
+    # array_contains is null, and so not true when negated, if an idx is null.
+    in_range = ~F.array_contains(idx, dim) & (F.array_min(idx) >= 0) & (F.array_max(idx) < dim)
+    return F.coalesce((F.size(idx) == 0) | in_range, F.lit(False)) & well_formed(entries["val"])
 
 
 def to_sparse(vector: Column) -> Column:
     """The non-zero elements of a dense vector as entries."""
-    return F.filter(F.transform(vector, lambda val, idx: _entry(idx, val)), lambda e: e["val"] != 0)
+    entries = F.transform(vector, lambda val, idx: F.struct(idx.alias("idx"), val.alias("val")))
+    return F.filter(entries, lambda entry: ~entry["val"].eqNullSafe(0))
 
 
-def sparse_euclidean(a: Column, b: Column) -> Column:
-    """Euclidean distance between two sparse vectors."""
-    difference = F.concat(a, F.transform(b, lambda e: _entry(e["idx"], -e["val"])))
-    return F.sqrt(_sum_by_position(difference, lambda idx, val: square(val)))
+def sparse_euclidean(a: Column, b: Column, dim: int) -> Column:
+    """Euclidean distance between two sparse vectors; null if either is malformed."""
+    kernel = SparseKernel(dim)
 
+    @F.arrow_udf("double")
+    def sparse_distance(left: pa.Array, right: pa.Array) -> pa.Array:
+        (_, *ours), (_, row, idx, val) = kernel.entries(left), kernel.entries(right)
+        both = map(np.concatenate, zip(ours, (row, idx, -val), strict=True))
+        squares = kernel.merged(SparsePoints(len(left), *both)).squared_norms()
+        return pa.array(np.sqrt(squares), mask=_missing(left) | _missing(right))
 
-def sparse_euclidean_to(entries: Column, centre: np.ndarray) -> Column:
-    """Euclidean distance between a sparse vector and one dense centre.
-
-    It starts from the centre's squared norm and corrects the stored positions. Where that cancels
-    to almost nothing, the differences are added up one by one instead.
-    """
-    dense, norm = constant_array(centre), float(centre @ centre)
-    quick = _sum_by_position(entries, lambda idx, val: val * (val - 2 * dense[idx])) + norm
-    careful = sparse_euclidean(entries, to_sparse(dense))
-    return F.transform(F.array(quick), lambda s: F.when(s > norm * 1e-4, F.sqrt(s)).otherwise(careful))[0]
+    return sparse_distance(*[F.when(well_formed_sparse(vector, dim), vector) for vector in (a, b)])
 
 
-def sparse_metric(dim: int) -> Metric:
-    """Euclidean distance for fitting well-formed sparse points of ``dim`` values; centres stay dense."""
-    return Metric(lambda entries, centre: sparse_euclidean(entries, to_sparse(centre)), SparseKernel(dim))
-
+def sparse_euclidean_to(entries: Column, centre: np.ndarray) -> Column:
+    """Euclidean distance between a sparse vector and one dense centre; null if it is malformed.
 
-def _entry(idx: Column, val: Column) -> Column:
-    return F.struct(idx.alias("idx"), val.alias("val"))
+    The positions that a vector lacks contribute the centre's squared norm less the stored positions.
+    Where that subtraction cancels to almost nothing, they are added up one by one instead.
+    """
+    kernel, squares = SparseKernel(len(centre)), np.square(centre)
 
+    @F.arrow_udf("double")
+    def distance_to_centre(vectors: pa.Array) -> pa.Array:
+        n, row, idx, val = kernel.load(vectors)
+        absent = squares.sum() - np.bincount(row, squares[idx], n)
+        for close in np.flatnonzero(absent < 1e-4 * squares.sum()):
+            absent[close] = np.delete(squares, idx[slice(*np.searchsorted(row, [close, close + 1]))]).sum()
+        stored = np.bincount(row, np.square(val - centre[idx]), n)
+        return pa.array(np.sqrt(stored + absent), mask=_missing(vectors))
 
-def _sum_by_position(entries: Column, term: Callable[[Column, Column], Column]) -> Column:
-    """The sum of ``term(idx, total at idx)``, for a ``term`` that is 0 where the total is 0."""
+    return distance_to_centre(F.when(well_formed_sparse(entries, len(centre)), entries))
 
-    def state(idx: Column, val: Column, closed: Column) -> Column:
-        return F.struct(idx.alias("idx"), val.alias("val"), closed.alias("closed"))
 
-    def close(run: Column) -> Column:
-        return run["closed"] + term(run["idx"], run["val"])
+def sparse_metric(dim: int) -> Metric:
+    """Euclidean distance for fitting well-formed sparse points of ``dim`` values; centres stay dense."""
+    return Metric(lambda entries, centre: sparse_euclidean(entries, to_sparse(centre), dim), SparseKernel(dim))
 
-    def absorb(run: Column, entry: Column) -> Column:
-        extended = state(run["idx"], run["val"] + entry["val"], run["closed"])
-        opened = state(entry["idx"], entry["val"], close(run))
-        return F.when(entry["idx"] == run["idx"], extended).otherwise(opened)
 
-    return F.aggregate(F.sort_array(entries), state(F.lit(0), F.lit(0.0), F.lit(0.0)), absorb, close)
+def _missing(vectors: pa.Array) -> np.ndarray:
+    return vectors.is_null().to_numpy(zero_copy_only=False)
 
 
 class SparsePoints(NamedTuple):
-    """A batch of ``n`` sparse vectors with one ``(row, idx, val)`` per occupied position."""
+    """A batch of ``n`` sparse vectors as parallel arrays of entries."""
 
     n: int
     row: np.ndarray
     idx: np.ndarray
     val: np.ndarray
 
+    def squared_norms(self) -> np.ndarray:
+        return np.bincount(self.row, np.square(self.val), self.n)
+
 
 class SparseKernel(Kernel):
     """Euclidean nearest-centre search for sparse points and dense centres."""
@@ -88,15 +92,22 @@ class SparseKernel(Kernel):
         self.dim = dim
 
     def load(self, vectors: pa.Array) -> SparsePoints:
-        entries = vectors.flatten()
-        rows = np.repeat(np.arange(len(vectors)), vectors.value_lengths().to_numpy())
-        cells, merged = np.unique(rows * self.dim + entries.field("idx"), return_inverse=True)
-        values = np.bincount(merged, entries.field("val").to_numpy(), len(cells))
-        return SparsePoints(len(vectors), *np.divmod(cells, self.dim), values)
+        return self.merged(self.entries(vectors))
+
+    def entries(self, vectors: pa.Array) -> SparsePoints:
+        """The entries as stored. A null vector has none."""
+        flat, lengths = vectors.flatten(), vectors.value_lengths().fill_null(0).to_numpy()
+        rows = np.repeat(np.arange(len(vectors)), lengths)
+        return SparsePoints(len(vectors), rows, flat.field("idx").to_numpy(), flat.field("val").to_numpy())
+
+    def merged(self, points: SparsePoints) -> SparsePoints:
+        """One entry per occupied position, in ascending order."""
+        cells, places = np.unique(points.row * self.dim + points.idx, return_inverse=True)
+        return SparsePoints(points.n, *np.divmod(cells, self.dim), np.bincount(places, points.val, len(cells)))
 
     def rank(self, points: SparsePoints, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n, row, idx, val = points
-        point_norms, centre_norms = np.bincount(row, val * val, n), np.square(centres).sum(axis=1)
+        point_norms, centre_norms = points.squared_norms(), np.square(centres).sum(axis=1)
 
         def scores_of(tile: slice) -> np.ndarray:
             part = slice(*np.searchsorted(row, [tile.start, tile.stop]))

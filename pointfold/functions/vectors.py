@@ -3,6 +3,7 @@
 import math
 import operator
 from collections.abc import Callable, Iterable, Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -50,6 +51,17 @@ def dot(a: Vector, b: Vector) -> Column:
     return pair_sum(a, b, lambda p, q: p * q)
 
 
+def squared_norm(a: Vector) -> Column:
+    if isinstance(a, Column):
+        return F.aggregate(a, F.lit(0.0), lambda total, value: total + square(value))
+    return F.lit(dot(a, a))
+
+
+def magnitude(vector: Column) -> Column:
+    """The greatest absolute value in an array."""
+    return F.greatest(F.array_max(vector), -F.array_min(vector))
+
+
 def squared_distance(a: Vector, b: Vector) -> Column:
     return pair_sum(a, b, lambda p, q: square(p - q))
 
@@ -81,10 +93,17 @@ def constant_array(values: Iterable[float], element: str = "double") -> Column:
 
 def vector_text(vector: Column, dim: int) -> Column:
     """``[1.500000, -2.000000]``: six decimals, whatever the locale."""
-    # Adding zero turns -0.0 into 0.0.
-    return F.format_string(f"[{', '.join(['%.6f'] * dim)}]", *[vector[i] + 0.0 for i in range(dim)])
+    return F.concat(F.lit("["), F.concat_ws(", ", *[_six_decimals(vector[i]) for i in range(dim)]), F.lit("]"))
 
 
 def ticket(value: Column | str) -> Column:
     """A number from 0 to 1 that looks random but depends on ``value`` alone, so reruns agree."""
     return F.xxhash64(value) / 2.0**64 + 0.5
+
+
+def _six_decimals(value: Column) -> Column:
+    """Ordinary magnitudes go through a whole number of millionths, which is far faster than printf."""
+    millionths = F.rint(value * 1e6).cast("bigint").cast("decimal(11, 0)")
+    ordinary = (millionths * F.lit(Decimal("0.000001"))).cast("string")
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(F.abs(value).between(1e-6, 1e4), ordinary).otherwise(F.format_string("%.6f", value + 0.0))

@@ -109,6 +109,22 @@ def with_centres(labelled: DataFrame, model: Model) -> DataFrame:
     return labelled.join(F.broadcast(centres), "cluster_id", "left")
 
 
+def remeasure(labelled: DataFrame, model: Model, metric: MetricLike = "euclidean") -> DataFrame:
+    """Set ``distance`` to how far each valid point is from the centre of its ``cluster_id`` in ``model``."""
+    measure, ids, centres = resolve(metric), model.ids, model.centres
+    if not (kernel := measure.kernel):
+        place = F.array_position(constant_array(ids, "bigint"), F.col("cluster_id")).cast("int") - 1
+        centre = F.slice(constant_array(centres.ravel()), place * model.dim + 1, model.dim)
+        return labelled.withColumn("distance", measure.distance(F.col("features"), centre))
+
+    @F.arrow_udf("double")
+    def distance_to_own_centre(vectors: pa.Array, labels: pa.Array) -> pa.Array:
+        gaps = kernel.gaps(kernel.load(vectors), centres, np.searchsorted(ids, labels.to_numpy()))
+        return pa.array(gaps, mask=np.isnan(gaps))
+
+    return labelled.withColumn("distance", distance_to_own_centre("features", "cluster_id"))
+
+
 def _row_per_search(points: DataFrame, searches: Sequence[tuple[Model, MetricLike]]) -> DataFrame:
     """The generator also stops later filters from being pushed down to search a second time."""
     points = points.drop("cluster_id", "distance")

@@ -4,16 +4,17 @@ All of these aggregate before they shuffle, so a cluster that holds most points
 any other. Windows run over the centres of one model, never over points.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointfold.functions.distances import manhattan
-from pointfold.functions.vectors import divide, square, vector_sum
+from pointfold.functions.kernels import EUCLIDEAN
+from pointfold.functions.vectors import divide, vector_sum
 from pointfold.model import Model
-from pointfold.operators.assign import assign_each
 
 BY_CLUSTER = ("cluster_id",)
 
@@ -53,20 +54,34 @@ def centre_shifts(
     return shifts.withColumn("moved", F.coalesce(F.col("shift") > threshold, F.lit(False)))
 
 
-def models_table(spark: SparkSession, models: Mapping[str | int, Model], name: str) -> DataFrame:
-    """One or more models as one ``(cluster_id, center, n, name)`` table."""
-    tables = [model.to_table(spark).withColumn(name, F.lit(key)) for key, model in models.items()]
-    return reduce(DataFrame.unionByName, tables)
+def occupancy(points: DataFrame, models: Mapping[str | int, Model], name: str = "model_name") -> DataFrame:
+    """Every ``center`` of every model with the ``n`` valid points nearest to it and their ``sse``.
 
-
-def occupancy(
-    points: DataFrame, models: Mapping[str | int, Model], name: str = "model_name"
-) -> DataFrame:
-    """Every ``center`` of every model with the ``n`` points nearest to it and their ``sse``."""
-    taken = assign_each(points, models, name).groupBy(name, "cluster_id")
-    taken = taken.agg(F.count("*").alias("n"), F.sum(square(F.col("distance"))).alias("sse"))
-    centres = models_table(points.sparkSession, models, name).drop("n")
-    return centres.join(taken, [name, "cluster_id"], "left").fillna(0, ["n", "sse"])
+    One scan serves all models, and each task reports once per centre instead of once per point.
+    """
+    tables = [model.to_arrow().append_column(name, pa.repeat(key, model.k)) for key, model in models.items()]
+    listed = pa.concat_tables(tables).combine_chunks()
+    firsts = np.cumsum([0, *(model.k for model in models.values())])
+    searches = [
+        (rivals.centres, first + np.searchsorted(model.ids, rivals.ids))
+        for first, model in zip(firsts[:-1], models.values(), strict=True)
+        if (rivals := model.distinct()).k
+    ]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, sse = np.zeros(firsts[-1], np.int64), np.zeros(firsts[-1])
+        for batch in batches:
+            matrix = EUCLIDEAN.load(batch["features"])
+            for centres, slots in searches:
+                labels, _ = EUCLIDEAN.rank(matrix, centres)
+                n[slots] += np.bincount(labels, minlength=len(slots))
+                sse[slots] += np.bincount(labels, np.square(EUCLIDEAN.gaps(matrix, centres, labels)), len(slots))
+        yield pa.record_batch({"slot": np.arange(len(n)), "n": n, "sse": sse}).filter(n > 0)
+
+    tallies = points.select("features").mapInArrow(tally, "slot bigint, n bigint, sse double")
+    taken = tallies.groupBy("slot").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
+    centres = points.sparkSession.createDataFrame(listed.append_column("slot", [np.arange(len(listed))]))
+    return centres.drop("n").join(taken, "slot", "left").drop("slot").fillna(0, ["n", "sse"])
 
 
 def renumber_live(sizes: DataFrame, model: str = "model_name") -> DataFrame:

@@ -26,9 +26,9 @@ from pointfold.operators.points import feature_bounds
 from pointfold.operators.seeding import Box
 from pointfold.workspace import checkpoint
 
-# Counted in values, that is points times dimensions. A group is large if it exceeds one core's
-# share of all points, kept within these two limits.
-_LEAST_LARGE_VALUES = 1 << 15
+# Counted in values, that is points times dimensions. A group is large if it exceeds a quarter of
+# one core's share of all points, kept within these two limits.
+_LEAST_LARGE_VALUES = 1 << 16
 _TASK_VALUES = 1 << 22
 _LARGE_GROUPS_AT_ONCE = 4096
 
@@ -54,7 +54,7 @@ def fit_groups(
     sizes = points.groupBy(key).agg(F.sum(F.size("features")).alias("size"))
     total, largest = (value or 0 for value in sizes.agg(F.sum("size"), F.max("size")).first())
     tasks = max(parallelism(points), math.ceil(total / _TASK_VALUES))
-    limit = large_from or max(total / tasks, _LEAST_LARGE_VALUES)
+    limit = large_from or min(max(total / (4 * parallelism(points)), _LEAST_LARGE_VALUES), _TASK_VALUES)
     if largest <= limit:
         return _fit_small(points, key, tasks, start, resolve(metric).kernel, stopping)
 

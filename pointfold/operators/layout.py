@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 1_000_000
 _SALTS = 32
+_TASK_BYTES = 16 << 20
 
 
 def parallelism(table: DataFrame) -> int:
@@ -18,9 +19,18 @@ def parallelism(table: DataFrame) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of heavy work. A large scan is left as it is."""
+    """Deal a small input out to all cores ahead of heavy work. A large one has enough splits already."""
     cores = parallelism(scan)
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    return scan.repartition(cores) if _input_bytes(scan) < cores * _TASK_BYTES else scan
+
+
+def task_count(table: DataFrame) -> int:
+    """The partitions for a shuffle that must not be coalesced, at most the session's setting.
+
+    Adaptive execution merges partitions by compressed size, and repeated rows compress to nothing.
+    """
+    configured = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(parallelism(table), min(_input_bytes(table) // _TASK_BYTES, configured))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,7 +52,8 @@ def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Ties are split by source partition, which, unlike a random salt, is the same when a task reruns.
     """
     salted = rows.withColumn("_salt", F.spark_partition_id())
-    return salted.repartitionByRange(*order, "_salt").drop("_salt").sortWithinPartitions(*order)
+    ranged = salted.repartitionByRange(task_count(rows), *order, "_salt")
+    return ranged.drop("_salt").sortWithinPartitions(*order)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -59,3 +70,9 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     a generator, so the columns pass through one that yields a single row.
     """
     return rows.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def _input_bytes(table: DataFrame) -> int:
+    """Spark's own estimate of what the plan reads; no job is run for it."""
+    leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))

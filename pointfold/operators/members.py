@@ -5,9 +5,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointfold.functions.vectors import square, squared_distance
+from pointfold.functions.vectors import square
 from pointfold.model import Model
-from pointfold.operators.assign import assign
+from pointfold.operators.assign import assign, remeasure
 from pointfold.operators.centroids import cluster_means
 from pointfold.operators.numbering import with_row_number
 
@@ -42,14 +42,9 @@ def exemplars(points: DataFrame, model: Model, key: str, count: int = 5) -> Data
     Spark applies the limit on ``place`` in each task before the shuffle, so only candidates move.
     """
     labelled = assign(points, model)
-    distance = F.sqrt(squared_distance(F.col("features"), F.col("center")))
+    measured = remeasure(labelled, Model.collect(cluster_means(labelled, model.dim)))
     place = F.row_number().over(Window.partitionBy("cluster_id").orderBy("distance", key))
-    return (
-        _with_cluster_figures(labelled, cluster_means(labelled, model.dim))
-        .withColumn("distance", distance)
-        .select("cluster_id", place.alias("place"), key, "distance")
-        .where(F.col("place") <= count)
-    )
+    return measured.select("cluster_id", place.alias("place"), key, "distance").where(F.col("place") <= count)
 
 
 def migrations(snapshots: DataFrame, key: str, iterations: list[int]) -> DataFrame:

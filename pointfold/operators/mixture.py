@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.functions.kernels import EUCLIDEAN
+from pointfold.functions.kernels import EUCLIDEAN, tiles
 from pointfold.model import MAX_MODEL_VALUES, Model, ModelTooLarge
 from pointfold.operators.blocks import Block, PointBlocks
 from pointfold.operators.layout import local_table
@@ -18,8 +18,6 @@ from pointfold.operators.layout import local_table
 # Added to every variance, so that a component on one repeated position stays invertible.
 VARIANCE_FLOOR = 1e-8
 
-_TILE_CELLS = 1 << 17
-
 
 @dataclass(frozen=True, eq=False)
 class Mixture:
@@ -96,7 +94,7 @@ def _update(
 
     def terms(block: Block) -> dict[int, np.ndarray]:
         points, moments, density = block.matrix(), np.zeros((k, dim + 1, dim + 1)), np.zeros(1)
-        for tile in np.array_split(points, 1 + points.shape[1] * k // _TILE_CELLS, axis=1):
+        for tile in (points[:, run] for run in tiles(points.shape[1], k)):
             chances, densities = memberships(tile)
             density += densities.sum()
             # With a leading 1, one product holds the weight, the sums and the second moments.

@@ -13,19 +13,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from pointfold.functions.kernels import EUCLIDEAN
-from pointfold.functions.vectors import divide, dot, ticket
+from pointfold.functions.kernels import EUCLIDEAN, tiles
+from pointfold.functions.vectors import divide, magnitude, squared_norm, ticket
 from pointfold.model import MAX_MODEL_VALUES
-from pointfold.operators.layout import lookup, parallelism
+from pointfold.operators.layout import lookup, task_count
 from pointfold.workspace import checkpoint
 
 _FIRST_WIDTH = 5
 _AUDITED_POINTS = 256
 _SAME_SIMILARITY = 1e-9
-_TILE_CELLS = 1 << 17
 
 
 def similar_points(
@@ -43,12 +42,12 @@ def similar_points(
     compares more than about ``task_rows`` searching points with as many residents at once.
     """
     features = F.col("features")
-    units = points.where(F.exists(features, lambda value: value != 0)).select(
-        F.col(key).cast("bigint").alias("id"), divide(features, F.sqrt(dot(features, features))).alias("unit")
+    units = points.where(magnitude(features) > 0).select(
+        F.col(key).cast("bigint").alias("id"), divide(features, F.sqrt(squared_norm(features))).alias("unit")
     )
     units = checkpoint(units)
     n, dim = units.agg(F.count("*"), F.max(F.size("unit"))).first()
-    cells = n / min(max(math.sqrt(n), 8 * count), 2048)
+    cells = n / min(max(math.sqrt(n) / 2, 16 * count), 1024)
     fanout = min(fanout, MAX_MODEL_VALUES // (2 * (dim or 1)))
     levels = math.ceil(math.log(max(cells, 2), fanout))
     rates = [cells ** (level / levels) / max(n, 1) for level in range(1, levels + 1)]
@@ -78,7 +77,7 @@ def _search(
 
 def _direction() -> Column:
     """Equal for parallel vectors, whose unit vectors may differ in the last digit."""
-    return F.col("unit").cast("array<float>")
+    return F.xxhash64(F.col("unit").cast("array<float>"))
 
 
 def _first_copies(units: DataFrame, count: int) -> DataFrame:
@@ -120,7 +119,7 @@ def _best_matches(
 
     visits = placed.select("id", "unit", F.explode("cells").alias("cell"), F.lit(False).alias("resident"))
     homes = checkpoint(residents.select("id", "unit", F.col("cells")[0].alias("cell")))
-    matches = _tiles(visits.unionByName(homes.withColumn("resident", F.lit(True))), task_rows).applyInArrow(
+    matches = _group_by_cell(visits.unionByName(homes.withColumn("resident", F.lit(True))), task_rows).applyInArrow(
         match, "id bigint, neighbor_id bigint, similarity double"
     )
     if others_only:
@@ -130,7 +129,7 @@ def _best_matches(
     return ranked.where(F.col("place") <= count)
 
 
-def _tiles(rows: DataFrame, task_rows: int):
+def _group_by_cell(rows: DataFrame, task_rows: int) -> GroupedData:
     """Group by cell, cutting a crowded one into a grid in which each pair meets exactly once."""
     resident = F.col("resident")
     sides = {"host": resident, "guest": ~resident}
@@ -142,17 +141,14 @@ def _tiles(rows: DataFrame, task_rows: int):
         strips = F.coalesce(name, F.lit(1))
         own = F.array(F.pmod(F.xxhash64("id"), strips))
         tiled = tiled.withColumn(name, F.explode(F.when(on_side, own).otherwise(F.sequence(F.lit(0), strips - 1))))
-    tasks = max(parallelism(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return tiled.repartition(tasks, "cell", *sides).groupBy("cell", *sides)
+    return tiled.repartition(task_count(rows), "cell", *sides).groupBy("cell", *sides)
 
 
 def _most_similar(searchers: np.ndarray, residents: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The places and similarities of each searcher's best residents, best first."""
     n, count = searchers.shape[1], min(count, residents.shape[1])
     places, similarities = np.empty((n, count), np.int64), np.empty((n, count))
-    step = max(16, _TILE_CELLS // residents.shape[1])
-    for start in range(0, n, step):
-        tile = slice(start, start + step)
+    for tile in tiles(n, residents.shape[1]):
         scores = searchers[:, tile].T @ residents
         rows = np.arange(len(scores))
         for place in range(count):

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointfold.functions.kernels import EUCLIDEAN
+from pointfold.functions.kernels import EUCLIDEAN, tiles
 from pointfold.functions.vectors import divide, square, squared_distance, vector_sum
 from pointfold.model import MAX_MODEL_VALUES, Model
 from pointfold.operators.assign import assign, assign_each, with_matches
@@ -19,7 +19,6 @@ from pointfold.operators.centroids import cluster_means
 from pointfold.operators.summary import grid_summary
 
 _CLUSTER = ["model_name", "cluster_id"]
-_TILE_CELLS = 1 << 20
 
 
 def rate_models(points: DataFrame, models: Mapping[str, Model]) -> DataFrame:
@@ -80,13 +79,12 @@ def with_squared_silhouette(points: DataFrame, model: Model) -> DataFrame:
     ids, _, sizes, means, variances = (c.to_numpy().reshape(-1, model.dim) for c in table.columns)
 
     def mean_distances(batch: np.ndarray) -> np.ndarray:
-        apart = EUCLIDEAN.distance(batch[:, None, :], means.T[:, :, None])
-        return np.square(apart) + variances.sum(axis=1, keepdims=True)
+        return np.square(EUCLIDEAN.table(batch, means)) + variances.sum(axis=1, keepdims=True)
 
     return labelled.withColumn("silhouette", _silhouette(mean_distances, ids[:, 0], sizes[:, 0], len(ids)))
 
 
-def approximate_silhouettes(points: DataFrame, model: Model, cells: int = 500) -> DataFrame:
+def approximate_silhouettes(points: DataFrame, model: Model, cells: int = 300) -> DataFrame:
     """``(cluster_id, n, mean_silhouette)`` under plain Euclidean distance, for few dimensions.
 
     Each cluster is summarised by up to ``cells`` weighted positions that stand in for its members.
@@ -100,9 +98,8 @@ def approximate_silhouettes(points: DataFrame, model: Model, cells: int = 500) -
     sizes = np.add.reduceat(weights, starts)
 
     def mean_distances(batch: np.ndarray) -> np.ndarray:
-        apart = EUCLIDEAN.distance(batch[:, None, :], positions.T[:, :, None])
         # Members of two cells are on average a little farther apart than the cells' means.
-        apart = np.sqrt(np.square(apart) + spreads[:, None])
+        apart = np.sqrt(np.square(EUCLIDEAN.table(batch, positions)) + spreads[:, None])
         return np.add.reduceat(apart * weights[:, None], starts) / sizes[:, None]
 
     scored = points.sparkSession.createDataFrame(table).withColumn(
@@ -186,8 +183,7 @@ def _silhouette(mean_distances, ids: np.ndarray, sizes: np.ndarray, work_per_poi
     @F.arrow_udf("double")
     def silhouette(vectors: pa.Array, labels: pa.Array) -> pa.Array:
         batch, own = EUCLIDEAN.load(vectors), np.searchsorted(ids, labels.to_numpy())
-        step = max(1, _TILE_CELLS // work_per_point)
-        tiles = [slice(start, start + step) for start in range(0, len(own), step)]
-        return pa.array(np.concatenate([score(batch[:, tile], own[tile]) for tile in tiles]))
+        scores = [score(batch[:, tile], own[tile]) for tile in tiles(len(own), work_per_point)]
+        return pa.array(np.concatenate(scores))
 
     return silhouette("features", "cluster_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pointfold.functions.kernels import EARTH_RADIUS_METRES
 from pointfold.functions.vectors import squared_distance
-from pointfold.operators.layout import lookup
+from pointfold.operators.layout import lookup, with_computed
 
 _AXES = range(3)
 _CELL = [f"_cell{axis}" for axis in _AXES]
@@ -41,7 +41,5 @@ def within_radius(points: DataFrame, sites: DataFrame, metres: float) -> DataFra
 def _on_sphere(rows: DataFrame, position: str, names: list[str], width: float) -> DataFrame:
     lon, lat = (F.radians(F.col(position)[i]) for i in range(2))
     coordinates = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-    named = F.struct(*[value.alias(name) for name, value in zip(names, coordinates, strict=True)])
-    # From a generator, so that the join's not-null filters do not repeat the trigonometry.
-    placed = rows.select("*", F.inline(F.array(named)))
+    placed = with_computed(rows, dict(zip(names, coordinates, strict=True)))
     return placed.withColumns({_CELL[axis]: F.floor(F.col(names[axis]) / width) for axis in _AXES})

@@ -4,34 +4,58 @@ A pair gets null, never an error or NaN, if a vector is null or holds a value th
 or if the two differ in length.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointfold.functions.distances import MetricLike, resolve
-from pointfold.functions.vectors import comparable, compare_by_sum
+from pointfold.functions.vectors import comparable, compare_by_sum, divide, magnitude
+from pointfold.operators.layout import with_computed
+
+# Squares of values beyond this range, or their products, would overflow or vanish.
+_SAFE_RANGE = (1e-60, 1e60)
 
 
 def with_distance(pairs: DataFrame, metric: MetricLike, a: str = "a", b: str = "b") -> DataFrame:
     """Add the ``distance`` between the array columns ``a`` and ``b``."""
-    return pairs.withColumn("distance", _distance(metric, F.col(a), F.col(b)))
+    return _with_scores(pairs, a, b, {"distance": _distance(metric, F.col(a), F.col(b))})
 
 
-def with_similarities(
-    pairs: DataFrame, metrics: Sequence[MetricLike], a: str = "a", b: str = "b"
-) -> DataFrame:
+def with_similarities(pairs: DataFrame, metrics: Sequence[str | Callable], a: str = "a", b: str = "b") -> DataFrame:
     """Add ``sim_<name>``, one minus the distance, for each measure. It is not clipped at 0."""
-    names = [metric if isinstance(metric, str) else metric.__name__ for metric in metrics]
-    scores = [1.0 - _distance(metric, F.col(a), F.col(b)) for metric in metrics]
-    return pairs.withColumns({f"sim_{name}": score for name, score in zip(names, scores, strict=True)})
+    scores = {
+        f"sim_{getattr(metric, '__name__', metric)}": 1.0 - _distance(metric, F.col(a), F.col(b))
+        for metric in metrics
+    }
+    return _with_scores(pairs, a, b, scores)
 
 
 def with_comparison(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Add ``cmp``, the whole-number part of the summed differences ``a - b``."""
+    return _with_scores(pairs, a, b, {"cmp": compare_by_sum(F.col(a), F.col(b))})
+
+
+def _with_scores(pairs: DataFrame, a: str, b: str, scores: dict[str, Column]) -> DataFrame:
+    """Check each pair once, in generated code, however many scores follow."""
     left, right = F.col(a), F.col(b)
-    return pairs.withColumn("cmp", F.when(comparable(left, right), compare_by_sum(left, right)))
+    checks = {"_comparable": comparable(left, right), "_size_a": magnitude(left), "_size_b": magnitude(right)}
+    guarded = {name: F.when(F.col("_comparable"), score) for name, score in scores.items()}
+    return with_computed(pairs, checks).withColumns(guarded).drop(*checks)
 
 
 def _distance(metric: MetricLike, a: Column, b: Column) -> Column:
-    return F.when(comparable(a, b), F.nanvl(resolve(metric).distance(a, b), F.lit(None)))
+    """The measures that square their input see extreme vectors scaled to magnitude 1."""
+    measure, size_a, size_b = resolve(metric).distance, F.col("_size_a"), F.col("_size_b")
+    distance, common = measure(a, b), F.greatest(size_a, size_b)
+    if metric in ("euclidean", "tanimoto"):
+        scaled = measure(divide(a, common), divide(b, common))
+        distance = F.when(_extreme(common), scaled * common if metric == "euclidean" else scaled).otherwise(distance)
+    elif metric == "cosine":
+        extreme = (_extreme(size_a) | _extreme(size_b)) & (F.least(size_a, size_b) > 0)
+        distance = F.when(extreme, measure(divide(a, size_a), divide(b, size_b))).otherwise(F.nanvl(distance, F.lit(1.0)))
+    return distance
+
+
+def _extreme(size: Column) -> Column:
+    return (size > 0) & ~size.between(*_SAFE_RANGE)

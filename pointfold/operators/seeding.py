@@ -78,7 +78,7 @@ def farthest_point(blocks: PointBlocks, centres: np.ndarray, key: str | None = N
 
     def farthest_in(block: Block) -> pa.RecordBatch:
         points = block.matrix()
-        gaps = EUCLIDEAN.distance(points, centres.T.take(EUCLIDEAN.rank(points, centres)[0], axis=1))
+        gaps = EUCLIDEAN.gaps(points, centres, EUCLIDEAN.rank(points, centres)[0])
         keys = block.rows[key].to_numpy() if key else np.zeros(len(gaps), np.int64)
         tied = np.flatnonzero(gaps == gaps.max())
         best = tied[[keys[tied].argmin()]]
@@ -98,7 +98,7 @@ def plus_plus(summary: Model, k: int, seed: int, taken: Sequence[np.ndarray] = (
     require_k(k)
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(EUCLIDEAN.distance(summary.centres.T[:, None, :], centres.T[:, :, None]))
+        return np.square(EUCLIDEAN.table(summary.centres.T, centres))
 
     random, chosen = np.random.default_rng(seed), list(taken)
     if not chosen:

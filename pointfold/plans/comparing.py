@@ -77,5 +77,5 @@ def sample_fit_full_assign(spark: SparkSession, data_dir: str, strides: Sequence
     judged = occupancy(points, {stride: fit.model for stride, fit in fits.items()}, "stride")
     n_sample = sizes[F.col("stride")].cast("bigint").alias("n_sample")
     return with_axes(judged, center="center_").select(
-        "stride", "cluster_id", n_sample, "center_x", "center_y", "n", "sse"
+        F.col("stride").cast("int"), "cluster_id", n_sample, "center_x", "center_y", "n", "sse"
     )

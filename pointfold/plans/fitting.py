@@ -90,11 +90,11 @@ def cluster_migration(
 
 def _record(points: DataFrame, start: Model, iterations: int, store: NumberedTable) -> dict[int, Fit]:
     """Run exactly ``iterations`` iterations, storing the labelled points of each."""
-    states, points = {}, spread(points)
+    states = {}
 
     def keep(state: Fit) -> None:
         states[state.iterations] = state
         store.write(state.iterations, kmeans.label(points, state))
 
-    kmeans.fit(points, start, stopping=Stopping(iterations, early=False), on_iteration=keep)
+    kmeans.fit(spread(points), start, stopping=Stopping(iterations, early=False), on_iteration=keep)
     return states

@@ -90,7 +90,7 @@ def order_by_cluster(spark: SparkSession, data_dir: str, output: str | None = No
 def result_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every pickup beside its hotspot in text files, and return the lines by trip."""
     hotspots = stored_model(spark, data_dir, "hotspots")
-    labelled = assign(spread(pickups(spark, data_dir)), hotspots)
+    labelled = assign(pickups(spark, data_dir), hotspots)
     store_listing(labelled, hotspots, "trip_id", output_folder(spark, output))
     return labelled.select("trip_id", listing_line(hotspots).alias("line"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointfold.functions.distances import great_circle
-from pointfold.functions.sparse import sparse_euclidean, sparse_euclidean_to, well_formed_sparse
+from pointfold.functions.sparse import sparse_euclidean, sparse_euclidean_to
 from pointfold.functions.vectors import finite
 from pointfold.operators.layout import spread
 from pointfold.operators.neighbours import similar_points
@@ -61,12 +61,10 @@ def score_euclidean_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each sparse tally of pickups is from its drop-offs, and from one dense centre."""
     centre = stored_model(spark, data_dir, "blocks", CITY_BLOCKS).centres[0]
     pickups, dropoffs = F.col("pickups"), F.col("dropoffs")
-    usable = well_formed_sparse(pickups, CITY_BLOCKS)
-    both_usable = usable & well_formed_sparse(dropoffs, CITY_BLOCKS)
-    return spread(read_table(spark, data_dir, "cab_visits")).select(
+    return read_table(spark, data_dir, "cab_visits").select(
         "point_id",
-        F.when(both_usable, sparse_euclidean(pickups, dropoffs)).alias("pair_distance"),
-        F.when(usable, sparse_euclidean_to(pickups, centre)).alias("center_distance"),
+        sparse_euclidean(pickups, dropoffs, CITY_BLOCKS).alias("pair_distance"),
+        sparse_euclidean_to(pickups, centre).alias("center_distance"),
     )
 
 

@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.functions.distances import cosine, euclidean
 from pointfold.functions.sparse import sparse_metric, well_formed_sparse
 from pointfold.model import Model
 from pointfold.operators import kmeans, seeding
+from pointfold.operators.assign import assign, remeasure
 from pointfold.operators.blocks import PointBlocks
 from pointfold.operators.grouped import fit_groups
 from pointfold.operators.layout import spread
@@ -99,10 +99,8 @@ def kmeans_fit_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     points = embeddings(spark, data_dir)
     start = seeding.first_points(points, 10, "vec_id")
     fitted = kmeans.fit(spread(points), start, metric="cosine", stopping=Stopping(100))
-    distance = cosine(F.col("features"), F.col("center"))
-    return kmeans.label(points, fitted, "cosine").select(
-        "vec_id", "cluster_id", distance.alias("distance"), F.lit(fitted.iterations).alias("rounds")
-    )
+    labelled = remeasure(assign(points, fitted.labeller, "cosine"), fitted.model, "cosine")
+    return labelled.select("vec_id", "cluster_id", "distance", F.lit(fitted.iterations).alias("rounds"))
 
 
 def kmeans_fit_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +124,8 @@ def kmeans_principal_components(
     fitted = kmeans.fit(projected, view.apply_to(stored_model(spark, data_dir, "shifts", HOURS)))
     save_model(spark, fitted.model, folder)
     store_table(view.to_table(spark), folder, "projection")
-    distance = euclidean(F.col("features"), F.col("center"))
-    return kmeans.label(projected, fitted).select("point_id", "cluster_id", distance.alias("distance"))
+    labelled = remeasure(assign(projected, fitted.labeller), fitted.model)
+    return labelled.select("point_id", "cluster_id", "distance")
 
 
 def kmeans_per_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

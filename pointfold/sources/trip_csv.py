@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pointfold.functions.parsing import parse
+from pointfold.functions.vectors import finite
+from pointfold.operators.layout import with_computed
 from pointfold.operators.numbering import on_stride
 from pointfold.sources.lines import Lines
 from pointfold.sources.tables import store_table
@@ -31,7 +33,7 @@ TRIP_FIELDS = {
 PICKUP_FIELDS = (5, 6)
 
 # A doubled quote is one quote. Lines with more fields than maxColumns would fail the job.
-_DIALECT = {"escape": '"', "maxColumns": str(1 << 20)}
+_DIALECT = {"escape": '"', "lineSep": "\n", "maxColumns": str(1 << 20)}
 
 
 class RejectedRows(ValueError):
@@ -71,19 +73,19 @@ def judge_rows(rows: DataFrame, positions: Sequence[int] = PICKUP_FIELDS) -> Dat
     """
     width = max(positions) + 1
     texts = [F.col(f"_c{position}") for position in positions]
-    numbers = F.array(*[parse(text, "double") for text in texts])
-    parsed = _split(rows, width).withColumn("_numbers", numbers)
-    parsed = parsed.withColumn("_numbers", F.explode(F.array("_numbers")))
-    valid = F.array_contains("_numbers", float("nan")).isNotNull()
-    commas = F.regexp_count(F.regexp_replace("line", '"[^"]*"', ""), F.lit(","))
+    numbers = {f"_number{i}": parse(text, "double") for i, text in enumerate(texts)}
+    valid = finite(*numbers)
+    separators = F.regexp_count(F.regexp_replace("line", '"[^"]*"', ""), F.lit(","))
+    trimmed = F.array(*[F.trim(F.coalesce(text, F.lit(""))) for text in texts])
     reason = (
         F.when(valid, None)
-        .when(commas < width - 1, "short")
-        .when(F.least(*[F.length(F.trim(F.coalesce(t, F.lit("")))) for t in texts], F.lit(1)) == 0, "missing")
+        .when(separators < width - 1, "short")
+        .when(F.array_contains(trimmed, ""), "missing")
         .otherwise("not_number")
     )
-    features = F.when(valid, F.col("_numbers"))
-    return parsed.select(*rows.columns, features.alias("features"), reason.alias("reason"))
+    return with_computed(_split(rows, width), numbers).select(
+        *rows.columns, F.when(valid, F.array(*numbers)).alias("features"), reason.alias("reason")
+    )
 
 
 def prepare_points(
@@ -149,11 +151,11 @@ def count_rows(lines: Lines, stride: int, positions: Sequence[int] = PICKUP_FIEL
 
 
 def _split(rows: DataFrame, width: int) -> DataFrame:
-    """Add the first ``width`` fields of ``line`` as text columns ``_c0``, ``_c1``, ...
+    """Add at least the first ``width`` fields of ``line`` as text columns ``_c0``, ``_c1``, ...
 
     They come from a generator, so that no filter is pushed below it to parse the line again.
     """
-    schema = ", ".join(f"_c{i} string" for i in range(width))
+    schema = ", ".join(f"_c{i} string" for i in range(max(width, len(TRIP_FIELDS))))
     return rows.select("*", F.inline(F.array(F.from_csv("line", schema, _DIALECT))))
 
 
