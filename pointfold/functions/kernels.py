@@ -27,6 +27,8 @@ class Kernel:
     could change sides. Without the triangle inequality nothing is known, and margins are 0.
     """
 
+    dense = True
+
     def __init__(self, distance: Callable, triangle: bool = False):
         self.distance = distance
         self.triangle = triangle

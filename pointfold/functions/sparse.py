@@ -87,6 +87,8 @@ class SparsePoints(NamedTuple):
 class SparseKernel(Kernel):
     """Euclidean nearest-centre search for sparse points and dense centres."""
 
+    dense = False
+
     def __init__(self, dim: int):
         super().__init__(EUCLIDEAN.distance)
         self.dim = dim

@@ -66,11 +66,13 @@ class PointBlocks:
         group: str | None = None,
         weight: str | None = None,
         carry: Sequence[str] = (),
+        dim: int | None = None,
     ) -> PointBlocks:
         """Pack valid points where they lie, without a shuffle.
 
         ``group`` names a whole-number column that keeps sets of points apart (all are in group 0
-        otherwise), ``weight`` a positive column, and ``carry`` further columns to keep.
+        otherwise), ``weight`` a positive column, and ``carry`` further columns to keep. With ``dim``,
+        packing fails on a point that is not exactly that many finite values.
         """
         columns = ["features", *carry]
         if weight:
@@ -79,6 +81,7 @@ class PointBlocks:
             columns.append(F.col(group).alias("group"))
 
         def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            batches = (_checked(rows, dim) for rows in batches) if dim else batches
             if not group:
                 return encode(Block(0, rows) for rows in batches)
             parts = (_by_group(rows.drop_columns("group"), rows["group"].to_numpy()) for rows in batches)
@@ -174,6 +177,13 @@ def _serialize(waiting: dict[int, list[pa.RecordBatch]]) -> Iterator[pa.RecordBa
             yield pa.record_batch({"group": [group], "n": [len(block)], "points": [payload]})
 
 
+def _checked(rows: pa.RecordBatch, dim: int) -> pa.RecordBatch:
+    vectors = rows["features"]
+    if np.any(np.asarray(vectors.value_lengths()) != dim) or not np.isfinite(vectors.flatten()).all():
+        raise ValueError(f"every point must be {dim} finite values; select such rows with valid_points")
+    return rows
+
+
 def _by_group(rows: pa.RecordBatch, groups: np.ndarray) -> Iterator[Block]:
     order = np.argsort(groups, kind="stable")
     found, starts = np.unique(groups[order], return_index=True)

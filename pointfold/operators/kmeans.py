@@ -39,9 +39,10 @@ def fit(
     points the fitted model is empty.
     """
     report = on_iteration or (lambda state: None)
-    if resolve(metric).kernel is None:
-        return _fit_by_expression(points, Fit.starting_at(start), metric, stopping, weight, report)
-    with PointBlocks.pack(points, weight=weight) as blocks:
+    kernel, state = resolve(metric).kernel, Fit.starting_at(start)
+    if kernel is None:
+        return _fit_by_expression(points, state, metric, stopping, weight, report)
+    with PointBlocks.pack(points, weight=weight, dim=state.model.dim if kernel.dense else None) as blocks:
         fits = fit_many(
             blocks,
             {"only": start},

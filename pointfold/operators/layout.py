@@ -58,9 +58,9 @@ def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows from this process as a DataFrame, passed as Arrow so that no Python task runs."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -28,8 +28,8 @@ class HotspotDemand:
 
     def start(self, trips: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start both queries: the one that counts and the one that fills ``not_on_time``."""
-        delay = F.timestamp_diff("MICROSECOND", "pickup_ts", "upload_ts")
-        on_time = F.coalesce(delay.between(0, self._hours * 3600 * 10**6), F.lit(False))
+        deadline = F.col("pickup_ts") + F.make_dt_interval(hours=F.lit(self._hours))
+        on_time = F.coalesce(F.col("upload_ts").between(F.col("pickup_ts"), deadline), F.lit(False))
         counting = writer(self._hourly(trips.where(on_time)), self._output, "counts", interval)
         counting = counting.outputMode("update").foreachBatch(lambda rows, batch: self._updates.write(batch, rows))
         aside = writer(trips.where(~on_time), self._output, "not_on_time", interval)
@@ -61,7 +61,7 @@ class HotspotDemand:
 
 def _as_instant(clock_time: Column) -> Column:
     """Watermarks need instants. Reading the clock as UTC keeps the session's time zone out of it."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), clock_time))
+    return F.timestamp_seconds((clock_time - F.expr(_EPOCH)).cast("decimal(18, 6)"))
 
 
 def _as_clock_time(full_hour: Column) -> Column:

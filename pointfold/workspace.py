@@ -16,7 +16,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
+        folder = configured or _temporary_folder(context.master)
+        context.setCheckpointDir(folder)
     return configured or context.getCheckpointDir()
 
 
