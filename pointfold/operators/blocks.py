@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointfold.functions.kernels import EUCLIDEAN
+from pointfold.operators.layout import parallelism
 
 LAYOUT = "group bigint, n bigint, points binary"
 
 _BLOCK_BYTES = 1 << 20
 _BUFFER_BYTES = 16 << 20
+_MOST_TASKS = 32_768
 
 
 class Block(NamedTuple):
@@ -56,7 +58,7 @@ class PointBlocks:
     """A cached table of blocks. Use it in a ``with`` statement to release the cache afterwards."""
 
     def __init__(self, table: DataFrame):
-        self.table = table.persist()
+        self._cached = table.persist()
 
     @classmethod
     def pack(
@@ -93,12 +95,17 @@ class PointBlocks:
         return self
 
     def __exit__(self, *_) -> None:
-        self.table.unpersist()
+        self._cached.unpersist()
+
+    @property
+    def table(self) -> DataFrame:
+        """The blocks in ``LAYOUT``, in few enough partitions that scheduling does not dominate a pass."""
+        return self._cached.coalesce(max(_MOST_TASKS, 4 * parallelism(self._cached)))
 
     @cached_property
     def sizes(self) -> dict[int, GroupSize]:
         """The size of every group that has points."""
-        sizes = self.table.groupBy("group").agg(F.sum("n"), F.sum(F.length("points")), F.count("*"))
+        sizes = self._cached.groupBy("group").agg(F.sum("n"), F.sum(F.length("points")), F.count("*"))
         return {group: GroupSize(*size) for group, *size in sizes.collect()}
 
     def count(self, group: int = 0) -> int:

@@ -49,10 +49,11 @@ class LabelledTrips:
         """
         if batch is None:
             batch = max(self.changes.numbers(), default=-1) + 1
-        known = self._changes_before(batch).groupBy("trip_id").agg(F.max(_version()).alias("known"))
+        offered = _newest(fixes, ["voided", "x", "y"])
+        earlier = self._changes_before(batch).join(offered, "trip_id", "left_semi")
+        known = earlier.groupBy("trip_id").agg(F.max(_version()).alias("known"))
         newer = (
-            _newest(fixes, ["voided", "x", "y"])
-            .join(known, "trip_id", "left")
+            offered.join(known, "trip_id", "left")
             .where(F.col("known").isNull() | (_version() > F.col("known")))
             .withColumn("features", F.when(~F.col("voided"), F.array("x", "y")))
         )

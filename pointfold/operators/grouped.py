@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pointfold.functions.distances import resolve
 from pointfold.functions.kernels import Kernel, two_least
 from pointfold.functions.vectors import ticket
-from pointfold.model import Model, arrow_vectors
+from pointfold.model import MAX_MODEL_VALUES, Model, arrow_vectors
 from pointfold.operators.blocks import PointBlocks
 from pointfold.operators.kmeans import fit_many
 from pointfold.operators.layout import local_table, lookup, parallelism
@@ -61,7 +61,9 @@ def fit_groups(
     large = checkpoint(sizes.where(F.col("size") > limit))
     small = lookup(points, large.select(key), [key], "left_anti")
     parts = [_fit_small(small, key, tasks, start, resolve(metric).kernel, stopping)]
-    for groups in batched(large.toLocalIterator(), _LARGE_GROUPS_AT_ONCE):
+    values_per_model = start([(0.0, 1.0)] * len(points.first().features)).centres.size
+    at_once = min(_LARGE_GROUPS_AT_ONCE, MAX_MODEL_VALUES // values_per_model)
+    for groups in batched(large.toLocalIterator(), at_once):
         parts.append(_fit_large(points, key, dict(groups), start, metric, stopping))
     return reduce(DataFrame.unionByName, parts)
 
@@ -69,6 +71,8 @@ def fit_groups(
 def _fit_small(
     points: DataFrame, key: str, tasks: int, start: Callable, kernel: Kernel, stopping: Stopping
 ) -> DataFrame:
+    """A partition fits in memory: no group exceeds the limit, and ``tasks`` grows with the total."""
+
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (parts := list(batches)):
             return

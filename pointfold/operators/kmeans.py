@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pointfold.functions.distances import Metric, MetricLike, manhattan, resolve
 from pointfold.functions.kernels import EUCLIDEAN
 from pointfold.functions.vectors import vector_sum
-from pointfold.model import Model, ModelTooLarge
+from pointfold.model import MAX_MODEL_VALUES, Model, ModelTooLarge
 from pointfold.operators.assign import assign, assign_from_table, with_centres
 from pointfold.operators.blocks import Block, PointBlocks
-from pointfold.operators.border import FoldingRun
 from pointfold.operators.centroids import cluster_means
 from pointfold.operators.lloyd import UNTIL_CONVERGED, Fit, Stopping, no_totals
+from pointfold.operators.passes import Passes
 from pointfold.workspace import checkpoint
 
 
@@ -66,8 +66,11 @@ def fit_many[Name: Hashable](
     names = list(starts)
     # Repeated centres would tie for every one of their points and leave no margin to fold on.
     fits = [Fit.starting_at(s.distinct() if isinstance(s, Model) else s) for s in starts.values()]
-    kernel = resolve(metric).kernel
-    run = FoldingRun(fits, kernel, stopping, lambda index, state: on_iteration(names[index], state))
+    if sum(state.model.centres.size for state in fits) > MAX_MODEL_VALUES:
+        raise ModelTooLarge(f"the centres of {len(fits)} fits are too many to share passes")
+    if (kernel := resolve(metric).kernel) is None:
+        raise ValueError("fits on blocks need a built-in measure; use fit for a measure of your own")
+    run = Passes(fits, kernel, stopping, lambda index, state: on_iteration(names[index], state))
     return dict(zip(names, run.finish(blocks, [group_of(name) for name in names]), strict=True))
 
 

@@ -31,11 +31,14 @@ class Mixture:
     def memberships(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each component's probability for each point, and each point's log density."""
         joint = np.empty((len(self.ids), points.shape[1]))
-        for row, root in enumerate(np.linalg.cholesky(self.covariances)):
-            whitened = np.linalg.inv(root) @ (points - self.means[row, :, None])
-            scale = np.log(self.weights[row]) - np.log(np.sqrt(2 * np.pi) * root.diagonal()).sum()
-            joint[row] = scale - np.square(whitened).sum(axis=0) / 2
+        variances, axes = np.linalg.eigh(self.covariances)
+        variances = np.maximum(variances, VARIANCE_FLOOR)
+        scales = np.log(self.weights) - np.log(2 * np.pi * variances).sum(axis=1) / 2
+        for row, mean in enumerate(self.means):
+            whitened = (axes[row] / np.sqrt(variances[row])).T @ (points - mean[:, None])
+            joint[row] = scales[row] - np.square(whitened).sum(axis=0) / 2
         peak = joint.max(axis=0)
+        # The floor spares the processor subnormal numbers, which are very slow.
         odds = np.exp(np.maximum(joint - peak, -300))
         total = odds.sum(axis=0)
         return odds / total, peak + np.log(total)

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pointfold.functions.kernels import EUCLIDEAN, tiles
-from pointfold.functions.vectors import divide, magnitude, squared_norm, ticket
-from pointfold.model import MAX_MODEL_VALUES
+from pointfold.functions.vectors import magnitude, ticket
+from pointfold.model import MAX_MODEL_VALUES, arrow_vectors
 from pointfold.operators.layout import lookup, task_count
 from pointfold.workspace import checkpoint
 
@@ -41,11 +41,8 @@ def similar_points(
     ``key`` is a unique whole number. ``fanout`` bounds the pivots that divide one cell, and no task
     compares more than about ``task_rows`` searching points with as many residents at once.
     """
-    features = F.col("features")
-    units = points.where(magnitude(features) > 0).select(
-        F.col(key).cast("bigint").alias("id"), divide(features, F.sqrt(squared_norm(features))).alias("unit")
-    )
-    units = checkpoint(units)
+    non_zero = points.where(magnitude(F.col("features")) > 0)
+    units = checkpoint(non_zero.select(F.col(key).cast("bigint").alias("id"), _unit_vector().alias("unit")))
     n, dim = units.agg(F.count("*"), F.max(F.size("unit"))).first()
     cells = n / min(max(math.sqrt(n) / 2, 16 * count), 1024)
     fanout = min(fanout, MAX_MODEL_VALUES // (2 * (dim or 1)))
@@ -75,6 +72,16 @@ def _search(
     return _best_matches(placed, _first_copies(placed, count + 1), count, task_rows, others_only=True)
 
 
+def _unit_vector() -> Column:
+    @F.arrow_udf("array<double>")
+    def unit_vector(vectors: pa.Array) -> pa.Array:
+        matrix = EUCLIDEAN.load(vectors)
+        matrix = matrix / np.abs(matrix).max(axis=0)
+        return arrow_vectors((matrix / np.linalg.norm(matrix, axis=0)).T)
+
+    return unit_vector("features")
+
+
 def _direction() -> Column:
     """Equal for parallel vectors, whose unit vectors may differ in the last digit."""
     return F.xxhash64(F.col("unit").cast("array<float>"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointfold.functions.vectors import constant_array
-from pointfold.operators.layout import sort_evenly
+from pointfold.operators.layout import lookup, sort_evenly
 from pointfold.workspace import checkpoint
 
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
@@ -58,11 +58,10 @@ def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
     tally = rows.where(F.col(value).isNotNull()).groupBy(key, value).count()
     ranked = with_preceding_total(tally, [key, value], "count", "first")
     middle = F.min("first") + (F.sum("count") - 1) / 2
-    middles = ranked.groupBy(key).agg(middle.alias("middle"))
-    holds_middle = (F.col("first") <= F.ceil("middle")) & (
-        F.col("first") + F.col("count") > F.floor("middle")
-    )
-    return ranked.join(middles, key).where(holds_middle).groupBy(key).agg(F.avg(value).alias("median"))
+    middles = checkpoint(ranked.groupBy(key).agg(middle.alias("middle")))
+    first, after = F.col("first"), F.col("first") + F.col("count")
+    central = lookup(ranked, middles, [key]).where((first <= F.ceil("middle")) & (after > F.floor("middle")))
+    return central.groupBy(key).agg(F.avg(value).alias("median"))
 
 
 def _earlier_ranges(ranged: DataFrame, value: Column) -> Column:

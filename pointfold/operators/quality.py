@@ -1,22 +1,18 @@
-"""Judging clusterings: error and separation, silhouettes, and agreement between two labellings.
+"""Judging clusterings: error and separation, and agreement between two labellings.
 
-None of these visits pairs of points. They are all rebuilt from per-cluster or per-cell aggregates.
+Neither visits pairs of points; both are rebuilt from per-cluster aggregates.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointfold.functions.kernels import EUCLIDEAN, tiles
 from pointfold.functions.vectors import divide, square, squared_distance, vector_sum
-from pointfold.model import MAX_MODEL_VALUES, Model
-from pointfold.operators.assign import assign, assign_each, with_matches
+from pointfold.model import Model
+from pointfold.operators.assign import assign_each, with_matches
 from pointfold.operators.centroids import cluster_means
-from pointfold.operators.summary import grid_summary
 
 _CLUSTER = ["model_name", "cluster_id"]
 
@@ -66,49 +62,6 @@ def rate_models(points: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     )
 
 
-def with_squared_silhouette(points: DataFrame, model: Model) -> DataFrame:
-    """Add ``cluster_id`` and the exact ``silhouette`` under squared Euclidean distance.
-
-    The mean squared distance to a cluster's members is the squared distance to their mean plus
-    their variance.
-    """
-    labelled = assign(points, model)
-    values = labelled.select("cluster_id", F.posexplode("features").alias("dim", "value"))
-    moments = values.groupBy("cluster_id", "dim").agg(F.count("*"), F.avg("value"), F.var_pop("value"))
-    table = moments.toArrow().sort_by([("cluster_id", "ascending"), ("dim", "ascending")])
-    ids, _, sizes, means, variances = (c.to_numpy().reshape(-1, model.dim) for c in table.columns)
-
-    def mean_distances(batch: np.ndarray) -> np.ndarray:
-        return np.square(EUCLIDEAN.table(batch, means)) + variances.sum(axis=1, keepdims=True)
-
-    return labelled.withColumn("silhouette", _silhouette(mean_distances, ids[:, 0], sizes[:, 0], len(ids)))
-
-
-def approximate_silhouettes(points: DataFrame, model: Model, cells: int = 300) -> DataFrame:
-    """``(cluster_id, n, mean_silhouette)`` under plain Euclidean distance, for few dimensions.
-
-    Each cluster is summarised by up to ``cells`` weighted positions that stand in for its members.
-    """
-    cells = min(cells, MAX_MODEL_VALUES // model.centres.size)
-    table = grid_summary(assign(points, model), model.dim, cells, by=["cluster_id"]).toArrow()
-    table = table.sort_by("cluster_id").combine_chunks()
-    weights, spreads = table["n"].to_numpy(), table["spread"].to_numpy()
-    positions = np.reshape(table["features"].to_pylist(), (-1, model.dim))
-    ids, starts = np.unique(table["cluster_id"].to_numpy(), return_index=True)
-    sizes = np.add.reduceat(weights, starts)
-
-    def mean_distances(batch: np.ndarray) -> np.ndarray:
-        # Members of two cells are on average a little farther apart than the cells' means.
-        apart = np.sqrt(np.square(EUCLIDEAN.table(batch, positions)) + spreads[:, None])
-        return np.add.reduceat(apart * weights[:, None], starts) / sizes[:, None]
-
-    scored = points.sparkSession.createDataFrame(table).withColumn(
-        "silhouette", _silhouette(mean_distances, ids, sizes, len(table))
-    )
-    mean = F.sum(F.col("n") * F.col("silhouette")) / F.sum("n")
-    return scored.groupBy("cluster_id").agg(F.sum("n").alias("n"), mean.alias("mean_silhouette"))
-
-
 def agreement(points: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Per pair of models: ``n``, the ``adjusted_rand`` index and normalised mutual information ``nmi``.
 
@@ -153,7 +106,7 @@ def _agreement_measures() -> list[Column]:
     ]
 
 
-def _sum_over(items: Column, term) -> Column:
+def _sum_over(items: Column, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(items, F.lit(0.0), lambda total, item: total + term(item))
 
 
@@ -166,24 +119,3 @@ def _worst_overlap(cluster: Column, clusters: Column) -> Column:
 
     others = F.filter(clusters, lambda other: other["cluster_id"] != cluster["cluster_id"])
     return F.array_max(F.transform(others, overlap))
-
-
-def _silhouette(mean_distances, ids: np.ndarray, sizes: np.ndarray, work_per_point: int) -> Column:
-    """The silhouette of labelled points, given their mean distances to all members of each cluster."""
-
-    def score(batch: np.ndarray, own: np.ndarray) -> np.ndarray:
-        distances, columns = mean_distances(batch), np.arange(len(own))
-        with np.errstate(all="ignore"):
-            inside = distances[own, columns] * sizes[own] / (sizes[own] - 1)
-            distances[own, columns] = np.inf
-            outside = distances.min(axis=0)
-            scores = (outside - inside) / np.maximum(inside, outside)
-        return np.where((sizes[own] > 1) & np.isfinite(scores), scores, 0.0)
-
-    @F.arrow_udf("double")
-    def silhouette(vectors: pa.Array, labels: pa.Array) -> pa.Array:
-        batch, own = EUCLIDEAN.load(vectors), np.searchsorted(ids, labels.to_numpy())
-        scores = [score(batch[:, tile], own[tile]) for tile in tiles(len(own), work_per_point)]
-        return pa.array(np.concatenate(scores))
-
-    return silhouette("features", "cluster_id")

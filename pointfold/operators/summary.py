@@ -3,7 +3,7 @@
 Every point is counted: a position is the mean of a cell of points, and its weight is their number.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -17,27 +17,36 @@ from pointfold.operators.lloyd import Stopping
 from pointfold.operators.points import feature_bounds
 from pointfold.workspace import checkpoint
 
-# The finest grid has 2**depth cells along each axis. A deeper one is tried only if the finest cells
-# cause most of the error, as when far outliers have stretched the bounding box.
+# A grid has 2**depth cells along each axis.
 _DEPTHS = (8, 12, 20, 32, 52)
 
 
-def grid_summary(points: DataFrame, dim: int, size: int, by: Sequence[str] = ()) -> DataFrame:
-    """At most ``size`` cells per ``by`` group, as ``(features, n, spread)``, for few dimensions.
+def grid_summary(points: DataFrame, dim: int, size: int) -> DataFrame:
+    """At most ``size`` cells as ``(features, n)``: the first of ``grid_summaries`` that is fine enough.
 
-    The cells are the leaves of a quadtree (in general, a 2**dim-tree) that is finest where points
-    are dense. ``spread`` is the mean squared distance of a cell's points from their mean.
+    A grid is too coarse if cells that it cannot divide cause most of the error, as happens when far
+    outliers have stretched the bounding box.
+    """
+    error = F.col("n") * F.col("spread")
+    for cells in grid_summaries(points, dim, size):
+        if not cells.agg(F.sum(F.when(~F.col("divisible"), error)) > F.sum(error) / 2).first()[0]:
+            break
+    return cells.select("features", "n")
+
+
+def grid_summaries(points: DataFrame, dim: int, size: int, by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Summaries of at most ``size`` cells per ``by`` group, on ever finer grids; for few dimensions.
+
+    The cells are the leaves of a quadtree (in general, a 2**dim-tree) that is deepest where points
+    are dense. Beside ``features`` and ``n``, each has its points' mean squared ``spread`` and tells
+    whether it is still ``divisible`` on this grid. Each summary costs one scan.
     """
     bounds = {row.dim: (row.lo, row.hi) for row in feature_bounds(points).collect()}
     lo, hi = np.transpose([bounds.get(axis, (0.0, 0.0)) for axis in range(dim)])
     corner, side = lo.tolist(), float((hi - lo).max()) or 1.0
-    error = F.col("n") * F.col("spread")
-    too_coarse = F.sum(F.when(F.col("finest") == 1, error)) > F.sum(error) / 2
     for depth in _DEPTHS:
-        leaves = checkpoint(_leaves(_tree(points, corner, side, depth, by), dim, size, by))
-        if leaves.groupBy(*by).agg(too_coarse.alias("coarse")).where("coarse").isEmpty():
-            break
-    return leaves.select(*by, "features", "n", "spread")
+        leaves = _leaves(_tree(points, corner, side, depth, by), dim, size, by)
+        yield checkpoint(leaves.withColumn("divisible", F.col("finest") > 1).drop("finest"))
 
 
 def as_model(summary: DataFrame) -> Model:

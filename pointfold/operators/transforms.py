@@ -32,10 +32,6 @@ class Standardizer:
         scales = enumerate(zip(self.means.tolist(), self.deviations.tolist(), strict=True))
         return F.array(*[(features[i] - mean) / unit if unit else F.lit(0.0) for i, (mean, unit) in scales])
 
-    def restore(self, model: Model) -> Model:
-        """A model fitted on the common scale, in the original units."""
-        return replace(model, centres=self.means + model.centres * self.deviations)
-
     def to_table(self, spark: SparkSession) -> DataFrame:
         row = (self.means.tolist(), self.deviations.tolist())
         return local_table(spark, [row], "means array<double>, deviations array<double>")

@@ -6,16 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointfold.functions.vectors import square
 from pointfold.operators import kmeans
+from pointfold.operators.assign import assign
 from pointfold.operators.blocks import PointBlocks
 from pointfold.operators.centroids import occupancy
 from pointfold.operators.layout import local_table, spread
 from pointfold.operators.numbering import strided_samples, with_row_number
 from pointfold.operators.points import assemble
 from pointfold.operators.sweep import sweep, time_fits
-from pointfold.plans.inputs import csv_points, pickups, stored_model, stored_models, with_axes
-from pointfold.sources.models import save_model
+from pointfold.plans.inputs import csv_points, pickups, stored_model, stored_models, trip_lines, with_axes
+from pointfold.sources.models import load_model, save_model
 from pointfold.sources.tables import read_table, store_partitions
+from pointfold.sources.trip_csv import prepare_points
 from pointfold.workspace import output_folder
 
 KS = (5, 10, 20)
@@ -79,3 +82,21 @@ def sample_fit_full_assign(spark: SparkSession, data_dir: str, strides: Sequence
     return with_axes(judged, center="center_").select(
         F.col("stride").cast("int"), "cluster_id", n_sample, "center_x", "center_y", "n", "sse"
     )
+
+
+def holdout_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whether hotspots carry over: fit and store them on the CSV files, then reload and score the trips.
+
+    Per cluster, the ``fit_`` figures describe the CSV rows and the ``holdout_`` figures the meter
+    records, which are other trips. ``rms`` is the root-mean-square distance to the centre.
+    """
+    folder = output_folder(spark, output)
+    training = prepare_points(trip_lines(spark, data_dir), folder).points
+    save_model(spark, kmeans.fit(spread(training), stored_model(spark, data_dir, "start")).model, folder)
+    model = load_model(spark, folder)
+    report = model.to_table(spark).select("cluster_id")
+    for name, points in {"fit": training, "holdout": pickups(spark, data_dir)}.items():
+        rms = F.sqrt(F.avg(square(F.col("distance")))).alias(f"{name}_rms")
+        figures = assign(points, model).groupBy("cluster_id").agg(F.count("*").alias(f"{name}_n"), rms)
+        report = report.join(figures, "cluster_id", "left").fillna(0, f"{name}_n")
+    return report

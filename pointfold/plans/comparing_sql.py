@@ -44,3 +44,13 @@ FROM fitted LEFT JOIN (
     SELECT model_name, cluster_id, count(*) AS members, sum(gap * gap) AS error
     FROM {labelled("points", "fitted")} GROUP BY ALL) USING (model_name, cluster_id)
 """
+
+HOLDOUT_ERRORS = f"""
+{lloyd(_CSV_POINTS, centres("start"))}
+SELECT cluster_id, count(fit) AS fit_n, sqrt(avg(fit * fit)) AS fit_rms,
+    count(holdout) AS holdout_n, sqrt(avg(holdout * holdout)) AS holdout_rms
+FROM fitted LEFT JOIN (
+    SELECT cluster_id, gap AS fit, NULL AS holdout FROM {labelled("points", "fitted")}
+    UNION ALL SELECT cluster_id, NULL, gap FROM {labelled(PICKUPS, "fitted")}) USING (cluster_id)
+GROUP BY cluster_id
+"""

@@ -4,7 +4,7 @@ from pointfold.plans import inputs_sql as sql
 from pointfold.plans.inputs_sql import HOTSPOT_MEMBERS, PICKUPS, PROFILES, centres, labelled
 
 
-def _longer_leg(a: str, b: str) -> str:
+def longer_leg(a: str, b: str) -> str:
     return f"greatest(81 * abs({a}[1] - {b}[1]), 111.2e0 * abs({a}[2] - {b}[2]))"
 
 
@@ -27,7 +27,7 @@ NEAREST_SHIFT_PER_METRIC = "\nUNION ALL\n".join(
 )
 
 NEAREST_HOTSPOTS_BY_LONGER_LEG = f"""
-SELECT trip_id, cluster_id, gap AS distance FROM {labelled(PICKUPS, centres("hotspots"), _longer_leg)}
+SELECT trip_id, cluster_id, gap AS distance FROM {labelled(PICKUPS, centres("hotspots"), longer_leg)}
 """
 
 NEAREST_STANDS = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointfold.operators import quality
+from pointfold.operators import quality, silhouette
 from pointfold.operators.members import exemplars
 from pointfold.plans.inputs import HOURS, pickups, profiles, stored_model, stored_models
 
@@ -28,11 +28,11 @@ def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each working pattern's exact silhouette under squared distance; a negative one is badly placed."""
     shifts = stored_model(spark, data_dir, "shifts", HOURS)
-    scored = quality.with_squared_silhouette(profiles(spark, data_dir), shifts)
+    scored = silhouette.with_squared_silhouette(profiles(spark, data_dir), shifts)
     return scored.select("point_id", "cluster_id", "silhouette")
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotspot's estimated mean silhouette under plain Euclidean distance."""
     hotspots = stored_model(spark, data_dir, "hotspots")
-    return quality.approximate_silhouettes(pickups(spark, data_dir), hotspots)
+    return silhouette.approximate_silhouettes(pickups(spark, data_dir), hotspots)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointfold.functions.distances import MetricLike
 from pointfold.functions.sparse import sparse_metric, well_formed_sparse
 from pointfold.model import Model
 from pointfold.operators import kmeans, seeding
@@ -26,6 +27,7 @@ from pointfold.plans.inputs import (
     stored_model,
     with_axes,
 )
+from pointfold.plans.labelling import longer_leg
 from pointfold.sources.models import save_model
 from pointfold.sources.tables import read_table, store_partitions, store_table
 from pointfold.workspace import output_folder
@@ -37,12 +39,17 @@ _CENTRE = ("cluster_id", "center_x", "center_y", "n", "rounds")
 
 def kmeans_fit_manhattan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspots under Manhattan distance, for at most 50 iterations as such a fit need not settle."""
-    return _hotspots_under("manhattan", spark, data_dir)
+    return _hotspots_under("manhattan", 50, spark, data_dir)
 
 
 def kmeans_fit_great_circle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspots by distance over the globe instead of in degrees, for at most 50 iterations."""
-    return _hotspots_under("great_circle", spark, data_dir)
+    return _hotspots_under("great_circle", 50, spark, data_dir)
+
+
+def kmeans_fit_custom_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotspots under a measure of the caller's own, here ``longer_leg``, for at most 10 iterations."""
+    return _hotspots_under(longer_leg, 10, spark, data_dir)
 
 
 def kmeans_fit_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +82,13 @@ def kmeans_fit_standardized(spark: SparkSession, data_dir: str, output: str | No
     columns, folder = ["distance", "fare", "passengers"], output_folder(spark, output)
     points = assemble(read_table(spark, data_dir, "trips"), columns)
     scale = Standardizer.learn(points, len(columns))
-    scaled = spread(points).withColumn("features", scale.apply(F.col("features")))
-    fitted = kmeans.fit(scaled, Model.of(np.outer([-1, 0, 1, 2], np.ones(len(columns)))))
+    scaled = points.withColumns({"features": scale.apply(F.col("features")), "original": F.struct(columns)})
+    fitted = kmeans.fit(spread(scaled), Model.of(np.outer([-1, 0, 1, 2], np.ones(len(columns)))))
     save_model(spark, fitted.model, folder)
     store_table(scale.to_table(spark), folder, "scale")
-    means = [F.col("center")[i].alias(f"mean_{name}") for i, name in enumerate(columns)]
-    segments = scale.restore(fitted.model).to_table(spark)
-    return segments.select("cluster_id", *means, "n", F.lit(fitted.iterations).alias("rounds"))
+    means = [F.avg(F.col("original")[name]).alias(f"mean_{name}") for name in columns]
+    segments = assign(scaled, fitted.labeller).groupBy("cluster_id").agg(*means, F.count("*").alias("n"))
+    return segments.withColumn("rounds", F.lit(fitted.iterations))
 
 
 def kmeans_fit_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +97,14 @@ def kmeans_fit_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = kmeans.fit(spread(profiles(spark, data_dir)), start)
     left_out = read_table(spark, data_dir, "cab_profiles").count() - fitted.model.counts.sum()
     log.info("left out %d vectors that are not %d finite values", left_out, HOURS)
-    values = F.posexplode("center").alias("dim", "value")
-    return fitted.to_table(spark).select("cluster_id", values, "n", "rounds")
+    return _row_per_dimension(fitted.to_table(spark))
+
+
+def kmeans_fit_tanimoto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical working patterns by how much their hours overlap, for at most 20 iterations."""
+    points, start = spread(profiles(spark, data_dir)), stored_model(spark, data_dir, "shifts", HOURS)
+    fitted = kmeans.fit(points, start, metric="tanimoto", stopping=Stopping(20))
+    return _row_per_dimension(fitted.to_table(spark))
 
 
 def kmeans_fit_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +156,11 @@ def kmeans_per_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_axes(models, center="center_").select("fleet_id", *_CENTRE)
 
 
-def _hotspots_under(metric: str, spark: SparkSession, data_dir: str) -> DataFrame:
+def _hotspots_under(metric: MetricLike, limit: int, spark: SparkSession, data_dir: str) -> DataFrame:
     start = stored_model(spark, data_dir, "start")
-    fitted = kmeans.fit(spread(pickups(spark, data_dir)), start, metric=metric, stopping=Stopping(50))
+    fitted = kmeans.fit(spread(pickups(spark, data_dir)), start, metric=metric, stopping=Stopping(limit))
     return with_axes(fitted.to_table(spark), center="center_").select(*_CENTRE, "converged")
+
+
+def _row_per_dimension(centres: DataFrame) -> DataFrame:
+    return centres.select("cluster_id", F.posexplode("center").alias("dim", "value"), "n", "rounds")

@@ -2,6 +2,7 @@
 
 from pointfold.plans import inputs_sql as sql
 from pointfold.plans.inputs_sql import CENTRE_AXES, EMBEDDINGS, PICKUPS, PROFILES, centres, lloyd
+from pointfold.plans.labelling_sql import longer_leg
 
 _START = centres("start")
 _CENTRES = f"cluster_id, {CENTRE_AXES}, n, rounds"
@@ -16,6 +17,11 @@ GREAT_CIRCLE_HOTSPOTS = f"""
 SELECT {_CENTRES}, NOT bool_or(moved) OVER () AS converged FROM fitted
 """
 
+LONGER_LEG_HOTSPOTS = f"""
+{lloyd(PICKUPS, _START, distance=longer_leg, limit=10)}
+SELECT {_CENTRES}, NOT bool_or(moved) OVER () AS converged FROM fitted
+"""
+
 RIDER_HOTSPOTS = f"""
 {lloyd(f"(FROM {PICKUPS} WHERE passengers > 0)", _START, weight="passengers")}
 SELECT {_CENTRES}, weight FROM fitted
@@ -32,13 +38,13 @@ SELECT cluster_id, center[1] AS x, center[2] AS y, center[3] AS drop_x, center[4
 FROM fitted
 """
 
+_SCALED_VALUES = ", ".join(
+    f"coalesce(({name} - avg({name}) OVER ()) / nullif(stddev_pop({name}) OVER (), 0), 0)"
+    for name in ("distance", "fare", "passengers")
+)
+
 _SCALED_TRIPS = f"""(
-    SELECT row_id, features AS original, [{
-    ", ".join(
-        f"coalesce(({name} - avg({name}) OVER ()) / nullif(stddev_pop({name}) OVER (), 0), 0)"
-        for name in ("distance", "fare", "passengers")
-    )
-}] AS features
+    SELECT row_id, features AS original, [{_SCALED_VALUES}] AS features
     FROM {sql.trip_points("distance", "fare", "passengers")})"""
 
 _DIAGONAL_STARTS = """(
@@ -52,12 +58,15 @@ SELECT cluster_id, avg(original[1]) AS mean_distance, avg(original[2]) AS mean_f
 FROM {sql.last_members()} GROUP BY cluster_id, rounds
 """
 
-FITTED_SHIFTS = f"""
-{lloyd(PROFILES, centres("shifts"), dim=24)}
+_ROW_PER_DIMENSION = """
 SELECT cluster_id, (generate_subscripts(center, 1) - 1)::INTEGER AS dim, unnest(center) AS value, n, rounds
 FROM fitted
 """
 
+FITTED_SHIFTS = lloyd(PROFILES, centres("shifts"), dim=24) + _ROW_PER_DIMENSION
+
+SHIFTS_BY_OVERLAP = lloyd(PROFILES, centres("shifts"), 24, sql.tanimoto, limit=20) + _ROW_PER_DIMENSION
+
 _FIRST_EMBEDDINGS = f"""(
     SELECT 'first' AS model_name, row_number() OVER (ORDER BY vec_id) - 1 AS cluster_id, features AS center
     FROM {EMBEDDINGS} QUALIFY cluster_id < 10)"""

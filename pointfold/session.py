@@ -6,6 +6,7 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column slows down building distance expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A fit starts many short Python tasks; over TCP each one waits for a delayed acknowledgement.

@@ -16,6 +16,7 @@ from pointfold.operators.numbering import with_preceding_total
 from pointfold.workspace import checkpoint
 
 _CHUNK = ["file_name", "chunk"]
+_SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,13 @@ class Lines:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Lines:
-        """The lines of a file, a folder or a glob. ``file_name`` is each file's full path."""
+        """The lines of a file, a folder or a glob. ``file_name`` is each file's full path.
+
+        The files are scanned twice, to count and to number, and must be split alike both times.
+        Spark's choice of splits follows the number of live cores, so it is pinned for the session.
+        """
+        if spark.conf.get(_SPLIT_SETTING, None) is None:
+            spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)
         text = spark.read.option("recursiveFileLookup", True).text(path)
         return cls.of_splits(split_columns(text))
 
@@ -59,6 +66,7 @@ class Lines:
 
     def numbered_per_file(self) -> DataFrame:
         """The data rows as ``(file_name, line_no, line)``, counted from 1 in each file."""
+        # The window sees one row per chunk, not per line.
         in_file = Window.partitionBy("file_name").orderBy("chunk")
         start = F.sum("n_rows").over(in_file) - F.col("n_rows") + 1
         return self._numbered(self._data_chunks().withColumn("start", start), "line_no")

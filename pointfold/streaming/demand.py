@@ -10,7 +10,8 @@ from pointfold.operators.points import assemble
 from pointfold.sources.numbered import NumberedTable
 from pointfold.streaming.common import thin_copies, writer
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# Spark's watermark starts at instant 0, so clock times are counted from before any that can occur.
+_EPOCH = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 _COUNTS = "cluster_id bigint, hour_start timestamp_ntz, n bigint, riders bigint"
 
 
@@ -60,7 +61,7 @@ class HotspotDemand:
 
 
 def _as_instant(clock_time: Column) -> Column:
-    """Watermarks need instants. Reading the clock as UTC keeps the session's time zone out of it."""
+    """Watermarks need instants. Counting seconds on the clock keeps the session's time zone out of it."""
     return F.timestamp_seconds((clock_time - F.expr(_EPOCH)).cast("decimal(18, 6)"))
 
 

@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pointfold.model import Model
 from pointfold.operators.assign import assign
 from pointfold.operators.points import assemble
-from pointfold.streaming.common import thin_copies, writer
+from pointfold.streaming.common import state_on_disk, thin_copies, writer
 
 
 class TripLabeller:
     """Writes ``(trip_id, cluster_id, distance)`` once for each trip that has a position.
 
     A copy may be resent at any later time, so no watermark can apply and the state holds every
-    trip id seen. For long streams, run the session with the RocksDB state store.
+    trip id seen. It is therefore kept on disk rather than on the heap.
     """
 
     def __init__(self, spark: SparkSession, output: str, model: Model):
@@ -24,7 +24,8 @@ class TripLabeller:
         first_arrivals = thin_copies(points, "trip_id").dropDuplicates(["trip_id"])
         labelled = assign(first_arrivals, self._model).drop("features")
         sink = writer(labelled, self._output, "labelling", interval)
-        return sink.format("parquet").start(f"{self._output}/labelled")
+        with state_on_disk(trips.sparkSession):
+            return sink.format("parquet").start(f"{self._output}/labelled")
 
     def labelled(self) -> DataFrame:
         """The trips of all finished batches."""

@@ -65,15 +65,18 @@ STATEMENTS = {
     fitting.cluster_migration: fitting_sql.MIGRATIONS,
     variants.kmeans_fit_manhattan: variants_sql.MANHATTAN_HOTSPOTS,
     variants.kmeans_fit_great_circle: variants_sql.GREAT_CIRCLE_HOTSPOTS,
+    variants.kmeans_fit_custom_metric: variants_sql.LONGER_LEG_HOTSPOTS,
     variants.kmeans_fit_weighted: variants_sql.RIDER_HOTSPOTS,
     variants.kmeans_fit_routes: variants_sql.ROUTES,
     variants.kmeans_fit_standardized: variants_sql.TRIP_SEGMENTS,
     variants.kmeans_fit_wide: variants_sql.FITTED_SHIFTS,
+    variants.kmeans_fit_tanimoto: variants_sql.SHIFTS_BY_OVERLAP,
     variants.kmeans_fit_cosine: variants_sql.EMBEDDINGS_BY_DIRECTION,
     variants.kmeans_per_day: variants_sql.DAILY_HOTSPOTS,
     variants.kmeans_per_fleet: variants_sql.FLEET_HOTSPOTS,
     comparing.kmeans_sweep: comparing_sql.SWEEP_ERRORS,
     comparing.kmeans_best_restart: comparing_sql.RESTART_ERRORS,
+    comparing.holdout_error: comparing_sql.HOLDOUT_ERRORS,
     comparing.sample_fit_full_assign: comparing_sql.SAMPLED_FITS_ON_ALL_PICKUPS,
     hotspots.hotspot_profile: hotspots_sql.HOTSPOT_PROFILES,
     hotspots.hotspot_flows: hotspots_sql.HOTSPOT_FLOWS,

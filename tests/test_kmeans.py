@@ -1,11 +1,12 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from pytest import approx
 
 from pointfold.functions.distances import manhattan
 from pointfold.model import Model
-from pointfold.operators import border, grouped, kmeans, seeding
+from pointfold.operators import grouped, kmeans, passes, seeding
 from pointfold.operators.blocks import PointBlocks
 from pointfold.operators.layout import local_table
 from pointfold.operators.lloyd import Stopping
@@ -57,7 +58,7 @@ def test_limits_on_iterations(spark):
 
 @pytest.mark.parametrize("metric", ["euclidean", "manhattan", "cosine", "great_circle"])
 def test_nested_folds_give_every_iteration_of_the_plain_algorithm(spark, monkeypatch, metric):
-    monkeypatch.setattr(border, "TASK_POINT_BYTES", 40_000)
+    monkeypatch.setattr(passes, "TASK_POINT_BYTES", 40_000)
     points, weights, states = blobs(30_000), np.arange(30_000) % 3 + 1, []
     start = points[[1, 2, 4, 5]]
     table = points_table(spark, points, riders=weights)
@@ -66,16 +67,16 @@ def test_nested_folds_give_every_iteration_of_the_plain_algorithm(spark, monkeyp
 
 
 def test_a_fit_needs_far_fewer_passes_than_iterations(spark, monkeypatch):
-    passes, fold = [], border._folder
-    monkeypatch.setattr(border, "_folder", lambda *args: passes.append(1) or fold(*args))
+    orders = Mock(wraps=passes.Order)
+    monkeypatch.setattr(passes, "Order", orders)
     points = blobs(60_000)
     fitted = kmeans.fit(points_table(spark, points), Model.of(points[[1, 2, 4, 5, 7, 8]]))
     assert fitted.converged
-    assert len(passes) < fitted.iterations / 3
+    assert orders.call_count < fitted.iterations / 3
 
 
 def test_a_fit_survives_losing_its_cache_when_rows_come_back_in_another_order(spark, monkeypatch):
-    monkeypatch.setattr(border, "TASK_POINT_BYTES", 20_000)
+    monkeypatch.setattr(passes, "TASK_POINT_BYTES", 20_000)
     monkeypatch.setattr("pointfold.operators.blocks._BLOCK_BYTES", 20_000)
     points, states = blobs(15_000), []
     start = brute.lloyd(points, points[[1, 2, 4, 5]], limit=3)[-1].centres

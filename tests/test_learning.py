@@ -9,7 +9,7 @@ from pointfold.operators import selection
 from pointfold.operators.blocks import PointBlocks
 from pointfold.operators.classifier import class_centres, classify
 from pointfold.operators.neighbours import similar_points
-from pointfold.operators.quality import approximate_silhouettes
+from pointfold.operators.silhouette import approximate_silhouettes
 from pointfold.operators.summary import as_model, grid_summary, sampled_summary
 from tests import brute
 from tests.tables import points_table
