@@ -80,7 +80,7 @@ METRICS = {
 
 def nearly_euclidean(excess: float = 0.1) -> Metric:
     """Euclidean distance with a faster search, whose pick is at most ``1 + excess`` times too far."""
-    return Metric(euclidean, kernels.RoundedKernel(excess), spelled_out=96)
+    return Metric(euclidean, kernels.QuantizedKernel(excess), spelled_out=96)
 
 
 def resolve(metric: MetricLike) -> Metric:

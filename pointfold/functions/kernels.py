@@ -13,11 +13,13 @@ import pyarrow as pa
 EARTH_RADIUS_METRES = 6372797.560856
 
 # Tables of point-centre scores are built in tiles of this many cells, which stay in the CPU cache.
-TILE_CELLS = 1 << 16
+_TILE_CELLS = 1 << 16
 
 _MANY_CENTRES = 64
 _PRUNED_CENTRES, _PRUNED_DIMENSIONS = 512, 4
-_ROUNDING = 1e-12
+
+# A generous bound on relative rounding errors, and a distance whose square does not yet overflow.
+_ROUNDING, _OVERFLOW = 1e-12, 1e150
 
 
 class Kernel:
@@ -53,9 +55,9 @@ class Kernel:
         labels, first, second = two_least(
             lambda tile: np.fmin(self.table(points[:, tile], centres), np.inf), points.shape[1], len(centres)
         )
-        with np.errstate(all="ignore"):
-            margins = second * (1 - _ROUNDING) - first if self.triangle else np.zeros_like(first)
-        return labels, np.fmax(margins, 0)
+        if not self.triangle:
+            return labels, np.zeros_like(first)
+        return labels, np.maximum(np.minimum(second, _OVERFLOW) * (1 - _ROUNDING) - first, 0)
 
     def movement(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """How far each centre went, in the unit of the margins."""
@@ -79,9 +81,9 @@ class EmbeddedKernel(Kernel):
     directly, so the labels are the same as without the shortcut.
     """
 
-    def __init__(self, distance: Callable, embed: Callable):
-        super().__init__(distance)
-        self.embed = embed
+    def __init__(self, distance: Callable, embed: Callable | None = None):
+        super().__init__(distance, triangle=embed is None)
+        self.embed = embed or np.asarray
 
     def rank(self, points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         k, dim = centres.shape
@@ -91,7 +93,7 @@ class EmbeddedKernel(Kernel):
             margins = np.fmax(second - first, 0)
         doubtful = np.flatnonzero(margins == 0)
         if len(doubtful):
-            labels[doubtful] = super().rank(points[:, doubtful], centres)[0]
+            labels[doubtful], margins[doubtful] = super().rank(points[:, doubtful], centres)
         return labels, margins
 
     def movement(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -99,33 +101,39 @@ class EmbeddedKernel(Kernel):
             return np.linalg.norm(self.embed(before.T) - self.embed(after.T), axis=0)
 
 
-class RoundedKernel(EmbeddedKernel):
+class QuantizedKernel(EmbeddedKernel):
     """Euclidean search that may pick a centre up to ``1 + excess`` times as far as the nearest.
 
-    Vectors are rounded to a grid on which single-precision products are exact. That is about three
-    times as fast, and equal points still get equal labels. The few points for which the rounding
+    Vectors are snapped to a grid on which single-precision products are exact, so the search moves
+    half the bytes and equal points still get equal labels. The few points for which the snapping
     could cost more than ``excess`` are searched exactly.
     """
 
-    _GRID_RADIUS = 2000
+    # In grid steps from the middle of the centres. Scores then stay below 2**24.
+    _CENTRE_REACH, _POINT_REACH = 2000, 3000
 
     def __init__(self, excess: float):
-        super().__init__(_euclidean, lambda vectors: vectors)
+        super().__init__(_euclidean)
         self.excess = excess
 
     def rank(self, points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         origin = centres.mean(axis=0)
-        step = np.linalg.norm(centres - origin, axis=1).max() / self._GRID_RADIUS or 1.0
+        step = np.linalg.norm(centres - origin, axis=1).max() / self._CENTRE_REACH or 1.0
+
+        def snap(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            scaled = (vectors - origin[:, None]) / step
+            snapped = np.rint(scaled)
+            return snapped.astype(np.float32), step * np.linalg.norm(scaled - snapped, axis=0)
+
         with np.errstate(all="ignore"):
-            scaled = [(vectors - origin) / step for vectors in (points.T, centres)]
-            ours, theirs = (np.rint(vectors).astype(np.float32) for vectors in scaled)
-            factors = np.vstack([-2 * theirs.T, np.square(theirs).sum(axis=1)])
-            extended = np.column_stack([ours, np.ones(len(ours), np.float32)])
-            parts = [(extended[tile] @ factors).argmin(axis=1) for tile in tiles(len(ours), len(theirs))]
-            labels = np.concatenate(parts)
-            error = np.linalg.norm(scaled[0] - ours, axis=1) + np.linalg.norm(scaled[1] - theirs, axis=1).max()
-            tolerable = self.gaps(points, centres, labels) * self.excess / (1 + self.excess)
-            safe = (2 * step * error <= tolerable) & (np.linalg.norm(ours, axis=1) <= 1.5 * self._GRID_RADIUS)
+            (ours, our_errors), (theirs, their_errors) = snap(points), snap(centres.T)
+            extended = np.vstack([ours, np.ones_like(ours[0])]).T
+            factors = np.vstack([-2 * theirs, np.square(theirs).sum(axis=0)])
+            runs = tiles(len(extended), len(centres) // 2 + 1)
+            labels = np.concatenate([(extended[tile] @ factors).argmin(axis=1) for tile in runs])
+            allowance = self.gaps(points, centres, labels) * self.excess / (1 + self.excess)
+            safe = 2 * (our_errors + their_errors.max()) <= allowance
+            safe &= np.linalg.norm(ours, axis=0) <= self._POINT_REACH
         if not safe.all():
             labels[~safe] = super().rank(points[:, ~safe], centres)[0]
         return labels, np.zeros(len(labels))
@@ -133,7 +141,7 @@ class RoundedKernel(EmbeddedKernel):
 
 def tiles(n: int, k: int) -> list[slice]:
     """``n`` points in runs whose scores against ``k`` others fill one tile."""
-    step = max(8, TILE_CELLS // k)
+    step = max(8, _TILE_CELLS // k)
     return [slice(start, min(start + step, n)) for start in range(0, n, step)]
 
 
@@ -189,12 +197,14 @@ def _screen_nearby(
     apart = np.linalg.norm(centres - middle[:, None], axis=0)
     beyond = apart > apart.min() + 2 * reach
     near = np.flatnonzero(~beyond)
-    centres, widest = centres.take(near, axis=1), (hi - lo).argmax()
-    if n * (len(near) - _MANY_CENTRES // 2) > 2 * TILE_CELLS and halvings and lo[widest] < middle[widest] < hi[widest]:
+    centres, axis = centres.take(near, axis=1), (hi - lo).argmax()
+    worth_halving = n * (len(near) - _MANY_CENTRES // 2) > 2 * _TILE_CELLS
+    if worth_halving and halvings and lo[axis] < middle[axis] < hi[axis]:
         labels, first, second = np.empty(n, np.intp), np.empty(n), np.empty(n)
-        lower = points[widest] < middle[widest]
+        lower = points[axis] < middle[axis]
         for rows in (np.flatnonzero(lower), np.flatnonzero(~lower)):
-            labels[rows], first[rows], second[rows] = _screen_nearby(points.take(rows, axis=1), centres, halvings - 1)
+            half = points.take(rows, axis=1)
+            labels[rows], first[rows], second[rows] = _screen_nearby(half, centres, halvings - 1)
     else:
         labels, first, second = _screen(points, centres)
     left_out = apart[beyond].min(initial=np.inf) - reach - _ROUNDING * (np.abs(middle).max() + apart.min())
@@ -234,7 +244,7 @@ def _great_circle(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 2 * EARTH_RADIUS_METRES * np.arcsin(np.minimum(chord / 2, 1))
 
 
-EUCLIDEAN = EmbeddedKernel(_euclidean, lambda vectors: vectors)
+EUCLIDEAN = EmbeddedKernel(_euclidean)
 COSINE = EmbeddedKernel(_cosine, lambda vectors: vectors / np.linalg.norm(vectors, axis=0))
 GREAT_CIRCLE = EmbeddedKernel(_great_circle, _on_globe)
 MANHATTAN = Kernel(_manhattan, triangle=True)

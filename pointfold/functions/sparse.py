@@ -65,7 +65,7 @@ def sparse_euclidean_to(entries: Column, centre: np.ndarray) -> Column:
 
 def sparse_metric(dim: int) -> Metric:
     """Euclidean distance for fitting well-formed sparse points of ``dim`` values; centres stay dense."""
-    return Metric(lambda entries, centre: sparse_euclidean(entries, to_sparse(centre), dim), SparseKernel(dim))
+    return Metric(lambda point, centre: sparse_euclidean(point, to_sparse(centre), dim), SparseKernel(dim))
 
 
 def _missing(vectors: pa.Array) -> np.ndarray:
@@ -105,7 +105,8 @@ class SparseKernel(Kernel):
     def merged(self, points: SparsePoints) -> SparsePoints:
         """One entry per occupied position, in ascending order."""
         cells, places = np.unique(points.row * self.dim + points.idx, return_inverse=True)
-        return SparsePoints(points.n, *np.divmod(cells, self.dim), np.bincount(places, points.val, len(cells)))
+        row, idx = np.divmod(cells, self.dim)
+        return SparsePoints(points.n, row, idx, np.bincount(places, points.val, len(cells)))
 
     def rank(self, points: SparsePoints, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n, row, idx, val = points

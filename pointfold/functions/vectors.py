@@ -93,7 +93,8 @@ def constant_array(values: Iterable[float], element: str = "double") -> Column:
 
 def vector_text(vector: Column, dim: int) -> Column:
     """``[1.500000, -2.000000]``: six decimals, whatever the locale."""
-    return F.concat(F.lit("["), F.concat_ws(", ", *[_six_decimals(vector[i]) for i in range(dim)]), F.lit("]"))
+    values = F.concat_ws(", ", *[_six_decimals(vector[i]) for i in range(dim)])
+    return F.concat(F.lit("["), values, F.lit("]"))
 
 
 def ticket(value: Column | str) -> Column:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 # Centres times dimensions: 16 MB of doubles. Larger sets of centres stay in a DataFrame.
 MAX_MODEL_VALUES = 1 << 21
+
+MODEL_SCHEMA = "cluster_id bigint, center array<double>, n bigint"
+
 _FIRST_LOOK = 64
 
 
@@ -99,6 +102,9 @@ class Model:
         """The same centres in the same order, with ids 0, 1, 2, ..."""
         return replace(self, ids=np.arange(self.k))
 
+    def to_rows(self) -> list[tuple[int, list[float], int]]:
+        return list(zip(self.ids.tolist(), self.centres.tolist(), self.counts.tolist(), strict=True))
+
     def to_arrow(self) -> pa.Table:
         return pa.table(
             {"cluster_id": self.ids, "center": arrow_vectors(self.centres), "n": self.counts}

@@ -61,7 +61,8 @@ def assign_in_pages(
 ) -> DataFrame:
     """Meet the centres one page at a time, keeping each point's best match so far."""
     distance, cluster_id = F.col("distance"), F.col("cluster_id")
-    match = F.when(cluster_id.isNotNull(), F.struct(distance.isNull().alias("undefined"), distance, cluster_id))
+    undefined = distance.isNull().alias("undefined")
+    match = F.when(cluster_id.isNotNull(), F.struct(undefined, distance, cluster_id))
     points = points.withColumn("_best", F.lit(None))
     for page in range(pages):
         model = Model.collect(centres.where(F.pmod(F.xxhash64(cluster_id), pages) == page))
@@ -128,8 +129,8 @@ def remeasure(labelled: DataFrame, model: Model, metric: MetricLike = "euclidean
 def _row_per_search(points: DataFrame, searches: Sequence[tuple[Model, MetricLike]]) -> DataFrame:
     """The generator also stops later filters from being pushed down to search a second time."""
     points = points.drop("cluster_id", "distance")
-    each = F.array(*[f"match{index}" for index in range(len(searches))])
-    rows = with_matches(points, searches).select(*points.columns, F.posexplode(each).alias("_search", "_match"))
+    each = F.posexplode(F.array(*[f"match{index}" for index in range(len(searches))]))
+    rows = with_matches(points, searches).select(*points.columns, each.alias("_search", "_match"))
     return rows.select(*points.columns, "_search", "_match.*")
 
 
@@ -140,8 +141,8 @@ def _null_if_malformed(dim: int) -> Column:
 def _least(distances: Column, model: Model, valid: Column) -> Column:
     least = F.array_min(distances)
     place = F.coalesce(F.array_position(distances, least), F.lit(1)).cast("int")
-    cluster_id = F.element_at(constant_array(model.ids, "bigint"), place)
-    return F.when(valid, F.struct(cluster_id.alias("cluster_id"), F.nanvl(least, F.lit(None)).alias("distance")))
+    cluster_id = F.element_at(constant_array(model.ids, "bigint"), place).alias("cluster_id")
+    return F.when(valid, F.struct(cluster_id, F.nanvl(least, F.lit(None)).alias("distance")))
 
 
 def _with_spelled_out_distances(points: DataFrame, name: str, model: Model, measure: Metric) -> DataFrame:

@@ -64,7 +64,8 @@ class ClusterTree:
             (node.path, node.centre.tolist(), node.n, None if node.poles is None else node.poles.tolist())
             for node in self.nodes
         ]
-        return local_table(spark, rows, "path string, center array<double>, n bigint, poles array<array<double>>")
+        schema = "path string, center array<double>, n bigint, poles array<array<double>>"
+        return local_table(spark, rows, schema)
 
 
 def bisect(blocks: PointBlocks, k: int) -> ClusterTree:

@@ -61,6 +61,7 @@ def occupancy(points: DataFrame, models: Mapping[str | int, Model], name: str =
     """
     tables = [model.to_arrow().append_column(name, pa.repeat(key, model.k)) for key, model in models.items()]
     listed = pa.concat_tables(tables).combine_chunks()
+    # A centre's slot is its row in that list.
     firsts = np.cumsum([0, *(model.k for model in models.values())])
     searches = [
         (rivals.centres, first + np.searchsorted(model.ids, rivals.ids))
@@ -74,8 +75,9 @@ def occupancy(points: DataFrame, models: Mapping[str | int, Model], name: str =
             matrix = EUCLIDEAN.load(batch["features"])
             for centres, slots in searches:
                 labels, _ = EUCLIDEAN.rank(matrix, centres)
+                errors = np.square(EUCLIDEAN.gaps(matrix, centres, labels))
                 n[slots] += np.bincount(labels, minlength=len(slots))
-                sse[slots] += np.bincount(labels, np.square(EUCLIDEAN.gaps(matrix, centres, labels)), len(slots))
+                sse[slots] += np.bincount(labels, errors, len(slots))
         yield pa.record_batch({"slot": np.arange(len(n)), "n": n, "sse": sse}).filter(n > 0)
 
     tallies = points.select("features").mapInArrow(tally, "slot bigint, n bigint, sse double")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.functions.distances import resolve
+from pointfold.functions.distances import Metric, resolve
 from pointfold.functions.kernels import Kernel, two_least
 from pointfold.functions.vectors import ticket
 from pointfold.model import MAX_MODEL_VALUES, Model, arrow_vectors
@@ -40,7 +40,7 @@ def fit_groups(
     key: str,
     start: Callable[[Box], Model],
     *,
-    metric: str = "euclidean",
+    metric: Metric | str = "euclidean",
     stopping: Stopping = UNTIL_CONVERGED,
     large_from: int | None = None,
 ) -> DataFrame:
@@ -133,14 +133,16 @@ def _iterate_together(
 
 
 def _fit_large(
-    points: DataFrame, key: str, sizes: dict, start: Callable, metric: str, stopping: Stopping
+    points: DataFrame, key: str, sizes: dict, start: Callable, metric: Metric | str, stopping: Stopping
 ) -> DataFrame:
+    """Fit the groups in ``sizes``, which are few enough for one row of each to be broadcast."""
     spark, total = points.sparkSession, sum(sizes.values())
     tasks = max(parallelism(points), math.ceil(total / _TASK_VALUES))
     # Each group is dealt over a run of tasks in proportion to its size, which keeps its blocks large.
     edges = np.cumsum([0, *sizes.values()]) / total * tasks
     shares = [(value, group, edges[group], edges[group + 1]) for group, value in enumerate(sizes)]
-    directory = F.broadcast(local_table(spark, shares, f"{_declared(points, key)}, group int, lo double, hi double"))
+    schema = f"{_declared(points, key)}, group int, lo double, hi double"
+    directory = F.broadcast(local_table(spark, shares, schema))
     task = F.col("lo") + (F.col("hi") - F.col("lo")) * ticket(F.struct("features", F.spark_partition_id()))
     members = points.join(directory, key).select("group", "features", task.cast("int").alias("task"))
 

@@ -35,9 +35,9 @@ def profile(pickups: DataFrame, model: Model) -> DataFrame:
         F.try_divide(F.sum("takings"), F.sum("fares")).alias("mean_fare"),
         F.max_by(hour, F.when(hour.isNotNull(), F.struct("trips", -hour))).alias("peak_hour"),
     )
-    medians = exact_medians(labelled, "cluster_id", "metered")
+    medians = exact_medians(labelled, "cluster_id", "metered").toDF("cluster_id", "median_distance")
     return hotspots.join(medians, "cluster_id", "left").select(
-        "cluster_id", "n", "share", "riders", "mean_fare", F.col("median").alias("median_distance"), "peak_hour"
+        "cluster_id", "n", "share", "riders", "mean_fare", "median_distance", "peak_hour"
     )
 
 
@@ -67,8 +67,8 @@ def daily_drift(pickups: DataFrame, model: Model) -> DataFrame:
 def radii(points: DataFrame, model: Model, percents: Sequence[int], rank_error: float = 5e-4) -> DataFrame:
     """Per cluster: ``n`` and, as ``r<percent>``, the radius that holds about that share of its members."""
     shares = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx("distance", shares, round(1 / rank_error))
-    clusters = assign(points, model).groupBy("cluster_id").agg(F.count("*").alias("n"), estimates.alias("radii"))
+    estimates = F.percentile_approx("distance", shares, int(1 / rank_error)).alias("radii")
+    clusters = assign(points, model).groupBy("cluster_id").agg(F.count("*").alias("n"), estimates)
     named = [F.col("radii")[i].alias(f"r{percent}") for i, percent in enumerate(percents)]
     return clusters.select("cluster_id", "n", *named)
 

@@ -69,7 +69,7 @@ def fit_many[Name: Hashable](
     if sum(state.model.centres.size for state in fits) > MAX_MODEL_VALUES:
         raise ModelTooLarge(f"the centres of {len(fits)} fits are too many to share passes")
     if (kernel := resolve(metric).kernel) is None:
-        raise ValueError("fits on blocks need a built-in measure; use fit for a measure of your own")
+        raise ValueError("on blocks, a measure of your own must be given as Metric(distance, Kernel(...))")
     run = Passes(fits, kernel, stopping, lambda index, state: on_iteration(names[index], state))
     return dict(zip(names, run.finish(blocks, [group_of(name) for name in names]), strict=True))
 

@@ -56,6 +56,14 @@ def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranged.drop("_salt").sortWithinPartitions(*order)
 
 
+def consecutive_batches(table: DataFrame, order: Column, count: int) -> list[Column]:
+    """Conditions that cut ``table`` into ranges of ``order`` of similar size. Each row meets exactly one."""
+    shares = F.array(*[F.lit(batch / count) for batch in range(1, count + 1)])
+    ends = table.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
+    batch_of_row = sum((F.when(order > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+    return [batch_of_row == batch for batch in range(count)]
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows from this process as a DataFrame, passed as Arrow so that no Python task runs."""
     fields = StructType.fromDDL(schema)

@@ -61,6 +61,7 @@ def similar_points(
 def _search(
     units: DataFrame, rates: list[float], width: int, count: int, most_pivots: int, task_rows: int
 ) -> DataFrame:
+    """Descend through the levels. ``rates`` holds the share of points that are pivots on each."""
     draw = ticket(_direction())
     top = _first_copies(units.where(draw < rates[0]), 1).orderBy(draw).take(most_pivots)
     placed = checkpoint(units.withColumn("cells", _nearest_pivots([row.unit for row in top], width)))
@@ -126,9 +127,8 @@ def _best_matches(
 
     visits = placed.select("id", "unit", F.explode("cells").alias("cell"), F.lit(False).alias("resident"))
     homes = checkpoint(residents.select("id", "unit", F.col("cells")[0].alias("cell")))
-    matches = _group_by_cell(visits.unionByName(homes.withColumn("resident", F.lit(True))), task_rows).applyInArrow(
-        match, "id bigint, neighbor_id bigint, similarity double"
-    )
+    cells = _group_by_cell(visits.unionByName(homes.withColumn("resident", F.lit(True))), task_rows)
+    matches = cells.applyInArrow(match, "id bigint, neighbor_id bigint, similarity double")
     if others_only:
         matches = matches.where(F.col("id") != F.col("neighbor_id"))
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbor_id"))
@@ -146,8 +146,8 @@ def _group_by_cell(rows: DataFrame, task_rows: int) -> GroupedData:
     tiled = lookup(rows, checkpoint(grids.where(F.col("host") * F.col("guest") > 1)), ["cell"], "left")
     for name, on_side in sides.items():
         strips = F.coalesce(name, F.lit(1))
-        own = F.array(F.pmod(F.xxhash64("id"), strips))
-        tiled = tiled.withColumn(name, F.explode(F.when(on_side, own).otherwise(F.sequence(F.lit(0), strips - 1))))
+        own_strip, all_strips = F.array(F.pmod(F.xxhash64("id"), strips)), F.sequence(F.lit(0), strips - 1)
+        tiled = tiled.withColumn(name, F.explode(F.when(on_side, own_strip).otherwise(all_strips)))
     return tiled.repartition(task_count(rows), "cell", *sides).groupBy("cell", *sides)
 
 

@@ -22,7 +22,9 @@ def with_distance(pairs: DataFrame, metric: MetricLike, a: str = "a", b: str = "
     return _with_scores(pairs, a, b, {"distance": _distance(metric, F.col(a), F.col(b))})
 
 
-def with_similarities(pairs: DataFrame, metrics: Sequence[str | Callable], a: str = "a", b: str = "b") -> DataFrame:
+def with_similarities(
+    pairs: DataFrame, metrics: Sequence[str | Callable], a: str = "a", b: str = "b"
+) -> DataFrame:
     """Add ``sim_<name>``, one minus the distance, for each measure. It is not clipped at 0."""
     scores = {
         f"sim_{getattr(metric, '__name__', metric)}": 1.0 - _distance(metric, F.col(a), F.col(b))
@@ -47,14 +49,16 @@ def _with_scores(pairs: DataFrame, a: str, b: str, scores: dict[str, Column]) ->
 def _distance(metric: MetricLike, a: Column, b: Column) -> Column:
     """The measures that square their input see extreme vectors scaled to magnitude 1."""
     measure, size_a, size_b = resolve(metric).distance, F.col("_size_a"), F.col("_size_b")
-    distance, common = measure(a, b), F.greatest(size_a, size_b)
-    if metric in ("euclidean", "tanimoto"):
-        scaled = measure(divide(a, common), divide(b, common))
-        distance = F.when(_extreme(common), scaled * common if metric == "euclidean" else scaled).otherwise(distance)
-    elif metric == "cosine":
-        extreme = (_extreme(size_a) | _extreme(size_b)) & (F.least(size_a, size_b) > 0)
-        distance = F.when(extreme, measure(divide(a, size_a), divide(b, size_b))).otherwise(F.nanvl(distance, F.lit(1.0)))
-    return distance
+    if metric == "cosine":
+        scaled = measure(divide(a, size_a), divide(b, size_b))
+        special = F.when(F.least(size_a, size_b) == 0, 1.0).when(_extreme(size_a) | _extreme(size_b), scaled)
+    elif metric in ("euclidean", "tanimoto"):
+        unit = F.greatest(size_a, size_b)
+        scaled = measure(divide(a, unit), divide(b, unit))
+        special = F.when(_extreme(unit), scaled * unit if metric == "euclidean" else scaled)
+    else:
+        return measure(a, b)
+    return special.otherwise(measure(a, b))
 
 
 def _extreme(size: Column) -> Column:

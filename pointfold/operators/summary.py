@@ -116,7 +116,9 @@ def _leaves(tree: DataFrame, dim: int, size: int, by: Sequence[str]) -> DataFram
     child = F.struct(node, F.struct("features", "n", "spread", "finest").alias("figures"))
     parent = [(F.col("level") + 1).alias("level"), *[F.shiftright(name, 1).alias(name) for name in cell]]
     families = tree.groupBy(*by, *parent).agg(
-        F.sum("n").alias("n"), (F.sum("finest") > 1).alias("divisible"), F.collect_list(child).alias("children")
+        F.sum("n").alias("n"),
+        (F.sum("finest") > 1).alias("divisible"),
+        F.collect_list(child).alias("children"),
     )
     urgency = [F.desc("divisible"), F.desc(F.col("n") * F.pow(4.0, "level")), "level", *cell]
     splits = 1 + (size - 1) // (2**dim - 1)

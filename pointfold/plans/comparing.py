@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointfold.functions.vectors import square
+from pointfold.model import MODEL_SCHEMA
 from pointfold.operators import kmeans
 from pointfold.operators.assign import assign
 from pointfold.operators.blocks import PointBlocks
@@ -35,15 +36,14 @@ def kmeans_sweep(
 ) -> DataFrame:
     """Fit the CSV files for every ``k`` and ``stride``, store each model, and compare their errors."""
     trials = sweep(csv_points(spark, data_dir), stored_model(spark, data_dir, "sweep"), ks, strides)
-    centres = [
-        (k, stride, *centre.values())
-        for k, stride, fit, _ in trials
-        for centre in fit.model.to_arrow().to_pylist()
-    ]
-    models = local_table(spark, centres, "k int, stride int, cluster_id bigint, center array<double>, n bigint")
+    rows, centres = [], []
+    for k, stride, fit, sse in trials:
+        rows.append((k, stride, fit.model.counts.sum(), fit.iterations, fit.model.k, sse))
+        centres += [(k, stride, *centre) for centre in fit.model.to_rows()]
+    setting = "k int, stride int"
+    models = local_table(spark, centres, f"{setting}, {MODEL_SCHEMA}").coalesce(1)
     store_partitions(models, output_folder(spark, output), "models", "k", "stride")
-    rows = [(k, stride, fit.model.counts.sum(), fit.iterations, fit.model.k, sse) for k, stride, fit, sse in trials]
-    return local_table(spark, rows, "k int, stride int, n_points bigint, rounds int, n_clusters int, sse double")
+    return local_table(spark, rows, f"{setting}, n_points bigint, rounds int, n_clusters int, sse double")
 
 
 def fit_time_comparison(
@@ -62,24 +62,25 @@ def kmeans_best_restart(spark: SparkSession, data_dir: str, output: str | None =
     with PointBlocks.pack(spread(pickups(spark, data_dir))) as blocks:
         fits = kmeans.fit_many(blocks, stored_models(spark, data_dir, *RESTARTS))
         errors = kmeans.squared_errors(blocks, fits)
-    best = min((name for name, sse in errors.items() if sse <= min(errors.values()) * (1 + 1e-6)), default=None)
+    good_enough = min(errors.values(), default=0) * (1 + 1e-6)
+    best = min((name for name in errors if errors[name] <= good_enough), default=None)
     if best:
         save_model(spark, fits[best].model, output_folder(spark, output))
-    rows = [(name, fits[name].iterations, fits[name].model.k, sse, name == best) for name, sse in errors.items()]
+    rows = [(name, fits[name].iterations, fits[name].model.k, errors[name], name == best) for name in errors]
     return local_table(spark, rows, "model_name string, rounds int, n_clusters int, sse double, best boolean")
 
 
 def sample_fit_full_assign(spark: SparkSession, data_dir: str, strides: Sequence[int] = STRIDES) -> DataFrame:
-    """What sampling costs: fit on every ``stride``-th trip, then judge each model on all pickups."""
+    """What sampling costs: fit on every ``stride``-th trip, then measure each model on all pickups."""
     trips = with_row_number(read_table(spark, data_dir, "trips").select("trip_id", "x", "y"), ["trip_id"])
-    points = spread(assemble(trips, ["x", "y"]))
+    points = assemble(trips, ["x", "y"])
     start = stored_model(spark, data_dir, "start")
     with PointBlocks.pack(strided_samples(points, "row_no", strides), group="stride") as blocks:
         fits = kmeans.fit_many(blocks, dict.fromkeys(strides, start), group_of=int)
     sizes = F.create_map([F.lit(figure) for stride in fits for figure in (stride, blocks.count(stride))])
-    judged = occupancy(points, {stride: fit.model for stride, fit in fits.items()}, "stride")
+    measured = occupancy(points, {stride: fit.model for stride, fit in fits.items()}, "stride")
     n_sample = sizes[F.col("stride")].cast("bigint").alias("n_sample")
-    return with_axes(judged, center="center_").select(
+    return with_axes(measured, center="center_").select(
         F.col("stride").cast("int"), "cluster_id", n_sample, "center_x", "center_y", "n", "sse"
     )
 

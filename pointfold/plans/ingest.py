@@ -52,7 +52,7 @@ def seed_centroids(
     seeding.require_k(k)
     # The box does not depend on the order of the rows, so only the headers need telling apart.
     data_rows = spread(read_table(spark, data_dir, "trip_lines").where(F.col("byte_pos") > 0))
-    bounds = points.feature_bounds(trip_csv.judge_rows(data_rows)).collect()
+    bounds = points.feature_bounds(trip_csv.validate_rows(data_rows)).collect()
     box = [(row.lo, row.hi) for row in sorted(bounds)]
     seeds = seeding.uniform_in_box(box, k)
     save_model(spark, seeds, output_folder(spark, output), "seeds")

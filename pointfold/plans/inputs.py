@@ -7,7 +7,7 @@ from pointfold.model import Model
 from pointfold.operators.points import assemble, valid_points
 from pointfold.sources.lines import Lines
 from pointfold.sources.tables import read_table
-from pointfold.sources.trip_csv import judge_rows
+from pointfold.sources.trip_csv import validate_rows
 
 HOURS = 24
 EMBEDDING_DIM = 64
@@ -35,7 +35,7 @@ def trip_lines(spark: SparkSession, data_dir: str) -> Lines:
 
 def csv_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(row_no, features)`` of the valid data rows of the CSV files."""
-    rows = judge_rows(trip_lines(spark, data_dir).numbered_overall())
+    rows = validate_rows(trip_lines(spark, data_dir).numbered_overall())
     return rows.where(F.col("features").isNotNull()).select("row_no", "features")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pointfold.functions.distances import nearly_euclidean
 from pointfold.operators.assign import assign, assign_by_metrics, assign_from_table, distances_to_centres
 from pointfold.operators.corrections import LabelledTrips
-from pointfold.operators.layout import spread
+from pointfold.operators.layout import consecutive_batches, spread
 from pointfold.operators.members import member_pages
 from pointfold.operators.radius import within_radius
 from pointfold.plans.inputs import HOURS, pickups, profiles, stored_centres, stored_model
@@ -103,8 +103,6 @@ def assignments_upsert(
     if not table.exists():
         table.create(read_table(spark, data_dir, "trips"))
     fixes = read_table(spark, data_dir, "trip_fixes")
-    first, last = fixes.agg(F.min("fix_id"), F.max("fix_id")).first()
-    for batch in range(batches if first is not None else 0):
-        size = (last - first) // batches + 1
-        table.merge(fixes.where(F.col("fix_id").between(first + batch * size, min(first + (batch + 1) * size - 1, last))))
+    for in_batch in consecutive_batches(fixes, F.col("fix_id"), batches):
+        table.merge(fixes.where(in_batch))
     return table.read()

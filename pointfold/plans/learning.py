@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.model import Model
+from pointfold.model import MODEL_SCHEMA, Model
 from pointfold.operators import seeding, selection
 from pointfold.operators.bisecting import bisect
 from pointfold.operators.blocks import PointBlocks
@@ -52,7 +52,8 @@ def approx_point_summary(spark: SparkSession, data_dir: str, output: str | None
 def approx_kmeans_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hotspots fitted on a summary instead of all pickups, stored, and then measured exactly."""
     points, start = pickups(spark, data_dir), stored_model(spark, data_dir, "start")
-    fitted = selection.fit_summary(as_model(grid_summary(points, 2, SUMMARY_SIZE)), start.k, also_from=[start])
+    summary = as_model(grid_summary(points, 2, SUMMARY_SIZE))
+    fitted = selection.fit_summary(summary, start.k, also_from=[start])
     # With fewer distinct positions than centres, the spare ones stay where they started.
     model = Model.of([*fitted.centres, *start.centres[fitted.k :]])
     measured = occupancy(points, {"fitted": model}).drop("model_name")
@@ -73,9 +74,8 @@ def kmeans_full_k(spark: SparkSession, data_dir: str, output: str | None = None,
         save_model(spark, model, output_folder(spark, output))
         baseline = np.full(model.k, stored["hotspots"].sse)
         rows = zip(model.ids, *model.centres.T, model.counts, learned.errors, baseline, strict=True)
-    return local_table(
-        spark, rows, "cluster_id bigint, center_x double, center_y double, n bigint, sse double, baseline double"
-    )
+    schema = "cluster_id bigint, center_x double, center_y double, n bigint, sse double, baseline double"
+    return local_table(spark, rows, schema)
 
 
 def choose_k(
@@ -90,15 +90,11 @@ def choose_k(
     if chosen:
         save_model(spark, fits[chosen].model, output_folder(spark, output))
     rows = [
-        (k, *centre.values(), fit.sse, fit.variance_ratio, k == chosen)
+        (k, *centre, fit.sse, fit.variance_ratio, k == chosen)
         for k, fit in sorted(fits.items())
-        for centre in fit.model.to_arrow().to_pylist()
+        for centre in fit.model.to_rows()
     ]
-    return local_table(
-        spark,
-        rows,
-        "k int, cluster_id bigint, center array<double>, n bigint, sse double, score double, chosen boolean",
-    )
+    return local_table(spark, rows, f"k int, {MODEL_SCHEMA}, sse double, score double, chosen boolean")
 
 
 def bisecting_kmeans(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 8) -> DataFrame:

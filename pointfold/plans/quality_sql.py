@@ -6,7 +6,8 @@ _RATED_MEMBERS = labelled(PICKUPS, centres("hotspots", "start", "sweep"))
 
 MODEL_RATINGS = f"""
 WITH members AS (
-    SELECT *, [favg(x) OVER cluster, favg(y) OVER cluster] AS mean, [favg(x) OVER (), favg(y) OVER ()] AS middle
+    SELECT *, [favg(x) OVER cluster, favg(y) OVER cluster] AS mean,
+        [favg(x) OVER (), favg(y) OVER ()] AS middle
     FROM {_RATED_MEMBERS} WINDOW cluster AS (PARTITION BY model_name, cluster_id)),
 clusters AS (
     SELECT model_name, cluster_id, mean, avg(list_distance(features, mean)) AS scatter
@@ -30,7 +31,8 @@ FROM errors LEFT JOIN overlap USING (model_name)
 MODEL_AGREEMENT = f"""
 WITH members AS MATERIALIZED (SELECT row_id, model_name, cluster_id FROM {_RATED_MEMBERS}),
 sizes AS (
-    SELECT model_name, cluster_id, count(*) AS size, (sum(count(*)) OVER (PARTITION BY model_name))::BIGINT AS n
+    SELECT model_name, cluster_id, count(*) AS size,
+        (sum(count(*)) OVER (PARTITION BY model_name))::BIGINT AS n
     FROM members GROUP BY model_name, cluster_id),
 models AS (
     SELECT model_name, n, sum(size * (size - 1) / 2) AS pairs, -sum(size / n * ln(size / n)) AS entropy
@@ -56,7 +58,8 @@ FROM (
 
 EXEMPLARS = f"""
 WITH members AS (FROM {SHIFT_MEMBERS})
-SELECT cluster_id, (row_number() OVER (PARTITION BY cluster_id ORDER BY distance, point_id))::INTEGER AS place,
+SELECT cluster_id,
+    (row_number() OVER (PARTITION BY cluster_id ORDER BY distance, point_id))::INTEGER AS place,
     point_id, distance
 FROM (
     SELECT cluster_id, point_id, list_distance(features, mean) AS distance

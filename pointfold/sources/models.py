@@ -6,13 +6,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
-from pointfold.model import Model
+from pointfold.model import MODEL_SCHEMA, Model
 from pointfold.operators.lloyd import Fit
 from pointfold.sources.files import Folder
 from pointfold.sources.tables import store_table
 
-_MODEL = "cluster_id bigint, center array<double>, n bigint"
-_FIT = f"{_MODEL}, old_center array<double>, weight double, moved boolean, rounds int"
+_FIT = f"{MODEL_SCHEMA}, old_center array<double>, weight double, moved boolean, rounds int"
 _VERSION = re.compile(r"version-(\d{9})\.parquet")
 
 
@@ -23,7 +22,7 @@ def save_model(spark: SparkSession, model: Model, folder: str, name: str = "mode
 
 def load_model(spark: SparkSession, folder: str, name: str = "model") -> Model:
     """The model stored by ``save_model``."""
-    return Model.collect(spark.read.schema(_MODEL).parquet(f"{folder}/{name}"))
+    return Model.collect(spark.read.schema(MODEL_SCHEMA).parquet(f"{folder}/{name}"))
 
 
 class WorkingModel:

@@ -18,7 +18,8 @@ def listing_line(model: Model) -> Column:
     centres = [", ".join(f"{value + 0.0:.6f}" for value in centre) for centre in model.centres]
     place = F.array_position(constant_array(model.ids, "bigint"), F.col("cluster_id")).cast("int")
     centre = F.element_at(F.split(F.lit(";".join(centres)), ";"), place)
-    return F.concat(F.lit("Centroid [center=["), centre, F.lit("]] / "), vector_text(F.col("features"), model.dim))
+    point = vector_text(F.col("features"), model.dim)
+    return F.concat(F.lit("Centroid [center=["), centre, F.lit("]] / "), point)
 
 
 def store_listing(labelled: DataFrame, model: Model, key: str, folder: str, name: str = "listing") -> None:

@@ -66,7 +66,7 @@ def parse_rows(rows: DataFrame, fields: Mapping[str, str] = TRIP_FIELDS) -> Data
     return _split(rows, len(fields)).select(*rows.drop("line").columns, *typed)
 
 
-def judge_rows(rows: DataFrame, positions: Sequence[int] = PICKUP_FIELDS) -> DataFrame:
+def validate_rows(rows: DataFrame, positions: Sequence[int] = PICKUP_FIELDS) -> DataFrame:
     """Add either ``features``, the finite numbers at ``positions``, or the ``reason`` against it.
 
     The reason is ``short`` (too few fields), ``missing`` (an empty field) or ``not_number``.
@@ -98,12 +98,12 @@ def prepare_points(
 ) -> Prepared:
     """Store every ``stride``-th data row that is valid as ``<folder>/points``.
 
-    Rows are numbered before they are judged, so an invalid row uses up its ``point_id``. The counts
+    Rows are numbered before they are checked, so an invalid row uses up its ``point_id``. The counts
     and the bounding box are gathered by the same pass that writes the table.
     """
     valid = F.col("features").isNotNull()
     kept = valid & on_stride(F.col("row_no"), stride)
-    rows = judge_rows(lines.numbered_overall(), positions)
+    rows = validate_rows(lines.numbered_overall(), positions)
     if strict:
         _refuse(rows.where(~valid))
     values = [F.col("features")[i] for i in range(len(positions))]
@@ -128,7 +128,7 @@ def quarantine(
     lines: Lines, folder: str, *, positions: Sequence[int] = PICKUP_FIELDS, strict: bool = False
 ) -> DataFrame:
     """Store the invalid data rows as ``<folder>/quarantine``; if ``strict``, fail when there are any."""
-    rejected = judge_rows(lines.numbered_per_file(), positions).where(F.col("features").isNull())
+    rejected = validate_rows(lines.numbered_per_file(), positions).where(F.col("features").isNull())
     stored = store_table(rejected.drop("features"), folder, "quarantine")
     if strict:
         _refuse(stored)
@@ -139,7 +139,7 @@ def count_rows(lines: Lines, stride: int, positions: Sequence[int] = PICKUP_FIEL
     """Per file: ``n_total`` data rows, ``n_valid`` of them, and the ``n_kept`` under ``stride``."""
     valid = F.col("features").isNotNull()
     counts = (
-        judge_rows(lines.numbered_overall(), positions)
+        validate_rows(lines.numbered_overall(), positions)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("n_total"),

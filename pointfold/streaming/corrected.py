@@ -1,6 +1,6 @@
 """Keeping cluster sizes and means current while corrections of trips stream in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,7 +58,8 @@ class CorrectedCentroids:
 
 def _as_totals(points: DataFrame, sign: int) -> DataFrame:
     means = [F.col(axis).alias(f"mean_{axis}") for axis in "xy"]
-    return points.select("cluster_id", F.lit(sign).alias("n"), *means, (F.abs("x") + F.abs("y")).alias("turnover"))
+    turnover = (F.abs("x") + F.abs("y")).alias("turnover")
+    return points.select("cluster_id", F.lit(sign).alias("n"), *means, turnover)
 
 
 def _combine(parts: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def _combine(parts: DataFrame) -> DataFrame:
     return parts.groupBy("cluster_id").agg(n.alias("n"), *means, turnover)
 
 
-def _trustworthy(cluster) -> bool:
+def _trustworthy(cluster: Row) -> bool:
     if cluster.n == 0:
         return True
     return cluster.turnover <= _MOST_CANCELLATION * cluster.n * (abs(cluster.mean_x) + abs(cluster.mean_y))

@@ -32,7 +32,7 @@ class HotspotDemand:
         deadline = F.col("pickup_ts") + F.make_dt_interval(hours=F.lit(self._hours))
         on_time = F.coalesce(F.col("upload_ts").between(F.col("pickup_ts"), deadline), F.lit(False))
         counting = writer(self._hourly(trips.where(on_time)), self._output, "counts", interval)
-        counting = counting.outputMode("update").foreachBatch(lambda rows, batch: self._updates.write(batch, rows))
+        counting = counting.outputMode("update").foreachBatch(self._store)
         aside = writer(trips.where(~on_time), self._output, "not_on_time", interval)
         return [counting.start(), aside.format("parquet").start(f"{self._output}/not_on_time")]
 
@@ -44,6 +44,9 @@ class HotspotDemand:
     def not_on_time(self) -> DataFrame:
         return self._spark.read.parquet(f"{self._output}/not_on_time")
 
+    def _store(self, changed_hours: DataFrame, batch: int) -> None:
+        self._updates.write(batch, changed_hours)
+
     def _hourly(self, trips: DataFrame) -> DataFrame:
         points = assemble(trips, ["x", "y"]).select("trip_id", "pickup_ts", "passengers", "features")
         first_arrivals = (

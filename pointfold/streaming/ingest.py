@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pointfold.sources.files import Folder
 from pointfold.sources.lines import Lines, split_columns
 from pointfold.sources.numbered import NumberedTable
-from pointfold.sources.trip_csv import PICKUP_FIELDS, judge_rows
+from pointfold.sources.trip_csv import PICKUP_FIELDS, validate_rows
 from pointfold.streaming.common import writer
 
 
@@ -35,7 +35,7 @@ class CsvIngest:
         return writer(splits, self._output, "ingest", interval).foreachBatch(self._append).start()
 
     def _append(self, splits: DataFrame, batch: int) -> None:
-        rows = judge_rows(Lines.of_splits(splits).numbered_per_file(), self._positions).persist()
+        rows = validate_rows(Lines.of_splits(splits).numbered_per_file(), self._positions).persist()
         try:
             self.points.write(batch, rows.where(F.col("reason").isNull()))
             self.quarantine.write(batch, rows.where(F.col("reason").isNotNull()))

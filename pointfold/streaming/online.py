@@ -18,6 +18,7 @@ from pointfold.operators.points import assemble
 from pointfold.sources.numbered import NumberedTable
 from pointfold.streaming.common import writer
 
+_SET_ASIDE = "trip_id bigint, upload_ts timestamp_ntz, features array<double>"
 _DAYS = (
     "upload_date date, cluster_id bigint, m bigint, center array<double>, weight double, "
     "total array<double>, old_center array<double>, old_weight double"
@@ -72,9 +73,7 @@ class OnlineKMeans:
     def __init__(self, spark: SparkSession, output: str, model: Model, decay: float = 0.5):
         self._spark, self._output, self._model, self._decay = spark, output, model.require(2), decay
         self._days = NumberedTable(spark, f"{output}/models", "batch", _DAYS)
-        self.out_of_order = NumberedTable(
-            spark, f"{output}/out_of_order", "batch", "trip_id bigint, upload_ts timestamp_ntz, features array<double>"
-        )
+        self.out_of_order = NumberedTable(spark, f"{output}/out_of_order", "batch", _SET_ASIDE)
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
         needed = trips.select("trip_id", "upload_ts", "x", "y")
@@ -104,15 +103,17 @@ class OnlineKMeans:
     def _day_for(self, number: int, last: _Day | None) -> _Day:
         if last is None:
             return _Day.opening(number, self._model.centres, self._model.counts * self._decay)
-        return last if last.number == number else _Day.opening(number, last.centres, last.weights * self._decay)
+        if last.number == number:
+            return last
+        return _Day.opening(number, last.centres, last.weights * self._decay)
 
     def _open_day(self, batch: int) -> _Day | None:
         if not (earlier := self._days.numbers(before=batch)):
             return None
         stored = self._days.read_parts(earlier[-1:]).withColumn("number", F.unix_date("upload_date"))
         rows = stored.orderBy(F.desc("number"), "cluster_id").take(self._model.k)
-        columns = (np.array([row[name] for row in rows], float) for name in ("old_center", "old_weight", "m", "total"))
-        return _Day(rows[0].number, *columns)
+        names = ("old_center", "old_weight", "m", "total")
+        return _Day(rows[0].number, *(np.array([row[name] for row in rows], float) for name in names))
 
     def _to_arrow(self, day: _Day) -> pa.Table:
         return pa.table(

@@ -23,7 +23,8 @@ def distances(points, centres, metric: str = "euclidean") -> np.ndarray:
     if metric == "great_circle":
         a, b = np.radians(a), np.radians(b)
         halves = np.sin((a - b) / 2) ** 2
-        return 2 * 6372797.560856 * np.arcsin(np.sqrt(halves[..., 1] + np.cos(a[..., 1]) * np.cos(b[..., 1]) * halves[..., 0]))
+        haversine = halves[..., 1] + np.cos(a[..., 1]) * np.cos(b[..., 1]) * halves[..., 0]
+        return 2 * 6372797.560856 * np.arcsin(np.sqrt(haversine))
     ab, aa, bb = (a * b).sum(axis=2), (a * a).sum(axis=2), (b * b).sum(axis=2)
     with np.errstate(all="ignore"):
         cosine = np.where(aa * bb == 0, 1, np.maximum(1 - ab / np.sqrt(aa * bb), 0))
@@ -46,7 +47,7 @@ def lloyd(points, centres, metric: str = "euclidean", limit: int = 300, weights=
     while len(history) < limit:
         labels = nearest(points, centres, metric)
         alive, counts = np.unique(labels, return_counts=True)
-        means = np.array([np.average(points[labels == j], axis=0, weights=weights[labels == j]) for j in alive])
+        means = np.array([np.average(points, axis=0, weights=weights * (labels == j)) for j in alive])
         history.append(Iteration(ids[alive], means, counts, ids[labels]))
         if np.abs(means - centres[alive]).sum(axis=1).max() <= 1e-10:
             break
@@ -126,5 +127,6 @@ def profiles(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
 
 def model(data_dir: str, name: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a stored model in ascending order, and its centres."""
-    found = sorted((r["cluster_id"], r["center"]) for r in rows(data_dir, "centroids") if r["model_name"] == name)
-    return np.array([key for key, _ in found]), np.array([centre for _, centre in found])
+    table = pq.read_table(f"{data_dir}/centroids.parquet", filters=[("model_name", "=", name)])
+    columns = table.sort_by("cluster_id").to_pydict()
+    return np.array(columns["cluster_id"]), np.array(columns["center"])

@@ -51,7 +51,8 @@ def archive(files: dict[str, list[str]]) -> list[dict]:
     rows = []
     for name, lines in files.items():
         starts = accumulate((len(line.encode()) + 1 for line in lines[:-1]), initial=0)
-        rows += [{"file_name": name, "byte_pos": at, "line": line} for at, line in zip(starts, lines, strict=True)]
+        for start, line in zip(starts, lines, strict=True):
+            rows.append({"file_name": name, "byte_pos": start, "line": line})
     return rows[::-1]
 
 
@@ -66,7 +67,7 @@ def write_tables(folder: Path, sample_dir: str, rows: dict[str, list[dict]]) ->
 
 def odd_rows() -> dict[str, list[dict]]:
     random = np.random.default_rng(7)
-    clean = [f"{i},V,,1,1,{-37.7 + x / 2:.5f},{43 + y / 2:.5f},1," for i, (x, y) in enumerate(random.random((230, 2)))]
+    clean = [f"1,V,,1,1,{-37.7 + x / 2:.5f},{43 + y / 2:.5f},1," for x, y in random.random((230, 2))]
     files = {
         "b+c 100%.csv": ["0,1,2,3,4,5,6,7,8", *DIRTY_LINES, *clean[:200]],
         "_only_header.csv": [HEADER],
@@ -79,7 +80,8 @@ def odd_rows() -> dict[str, list[dict]]:
         "trip_lines": archive(files),
         "trip_fixes": _odd_fixes(),
         "cab_profiles": [
-            {"point_id": 900 - 3 * i, "features": vector, "shift_kind": kinds[i % 7]} for i, vector in enumerate(profiles)
+            {"point_id": 900 - 3 * i, "features": vector, "shift_kind": kinds[i % 7]}
+            for i, vector in enumerate(profiles)
         ],
         "embeddings": [
             {"vec_id": i, "embedding": vector, "label": None if i % 5 == 0 else i % 3}
@@ -92,8 +94,8 @@ def odd_rows() -> dict[str, list[dict]]:
 
 def uniform_rows() -> dict[str, list[dict]]:
     """Tables in which all points coincide."""
-    trip = {"x": -37.3, "y": 43.1, "drop_x": -37.3, "drop_y": 43.1, "distance": 0.1, "fare": 0.7, "passengers": 1}
-    trip |= {"pickup_ts": MIDNIGHT, "upload_ts": MIDNIGHT, "fleet_id": 1, "cab_id": 1}
+    trip = {"x": -37.3, "y": 43.1, "drop_x": -37.3, "drop_y": 43.1, "distance": 0.1, "fare": 0.7}
+    trip |= {"passengers": 1, "pickup_ts": MIDNIGHT, "upload_ts": MIDNIGHT, "fleet_id": 1, "cab_id": 1}
     return {
         "trips": [{"trip_id": i, **trip} for i in range(7)],
         "trip_lines": archive({"one.csv": [HEADER, *DIRTY_LINES[:1] * 7]}),
@@ -154,8 +156,9 @@ def _odd_fixes() -> list[dict]:
         (0, 10, 1, False, 1e9, -1e9),
         (11, 10, 2, False, -37.17, 43.11),
     ]
+    hours = [MIDNIGHT + timedelta(hours=hour) for hour in range(6)]
     return [
-        {"fix_id": fix, "trip_id": trip, "fix_ts": MIDNIGHT + timedelta(hours=hour), "voided": voided, "x": x, "y": y}
+        {"fix_id": fix, "trip_id": trip, "fix_ts": hours[hour], "voided": voided, "x": x, "y": y}
         for fix, trip, hour, voided, x, y in fixes + fixes[:3]
     ]
 
@@ -168,13 +171,15 @@ def _odd_vectors(random: np.random.Generator, dim: int) -> list:
 
 
 def _odd_visits(random: np.random.Generator) -> list[dict]:
-    good = [list(zip(random.integers(0, 40, 9).tolist(), random.random(9).tolist(), strict=True)) for _ in range(20)]
-    tallies = [[], [(4095, 2.0), (0, 0.0), (4095, -2.0)], [(4096, 1.0)], [(-1, 1.0)], [(None, 1.0)], [(3, nan)], [(3, None)]]
-    lists = [[{"idx": idx, "val": val} for idx, val in tally] for tally in good + tallies] + [None, [None]]
+    good = [[(int(random.integers(40)), random.random()) for _ in range(9)] for _ in range(20)]
+    zero = [[], [(4095, 2.0), (0, 0.0), (4095, -2.0)]]
+    bad = [[(4096, 1.0)], [(-1, 1.0)], [(None, 1.0)], [(3, nan)], [(3, None)]]
+    lists = [[{"idx": idx, "val": val} for idx, val in tally] for tally in good + zero + bad] + [None, [None]]
     return [{"point_id": i, "pickups": entries, "dropoffs": lists[i - 2]} for i, entries in enumerate(lists)]
 
 
 def _odd_pairs() -> list[dict]:
-    vectors = [None, [], [0.0, 0.0], [3.0, 4.0], [-6.0, -8.0], [1.0], [1.0, None], [nan, 1.0], [inf, 1.0], [9e9, 0.5]]
+    vectors = [None, [], [0.0, 0.0], [3.0, 4.0], [-6.0, -8.0], [9e9, 0.5], [1.0]]
+    vectors += [[1.0, None], [nan, 1.0], [inf, 1.0]]
     pairs = [(a, b) for a in vectors for b in vectors]
     return [{"pair_id": i, "a": a, "b": b} for i, (a, b) in enumerate(pairs)]

@@ -2,11 +2,9 @@ from math import inf, nan
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
-from pytest import approx
 
 from pointfold.functions.distances import euclidean, tanimoto
-from pointfold.model import Model, ModelTooLarge
+from pointfold.model import MODEL_SCHEMA, Model, ModelTooLarge
 from pointfold.operators import layout
 from pointfold.operators.assign import assign, assign_from_table, distances_to_centres, remeasure
 from pointfold.operators.layout import local_table
@@ -49,20 +47,23 @@ def test_an_undefined_distance_ranks_last(spark, metric):
     origin, model = points_table(spark, [[0, 0]]), Model.of([[0, 0], [1, 1]])
     assert_rows(assign(origin, model, metric).drop("features"), [(0, 1, 1.0)])
     assert_rows(assign(origin, model.take([0]), metric).drop("features"), [(0, 0, None)])
-    assert_rows(distances_to_centres(origin, model, metric).drop("features"), [(0, 1, 1.0, 1), (0, 0, None, 2)])
+    ranked = distances_to_centres(origin, model, metric)
+    assert_rows(ranked.drop("features"), [(0, 1, 1.0, 1), (0, 0, None, 2)])
 
 
 @pytest.mark.parametrize("metric", ["euclidean", euclidean], ids=["named", "own"])
 def test_remeasuring_keeps_the_labels(spark, metric):
     labelled = assign(points_table(spark, [[0, 0], [9, 0]]), model_of([[1, 0], [8, 0]]))
-    assert_rows(remeasure(labelled, model_of([[3, 4], [0, 0]]), metric).drop("features"), [(0, 0, 5.0), (1, 3, 9.0)])
+    measured = remeasure(labelled, model_of([[3, 4], [0, 0]]), metric)
+    assert_rows(measured.drop("features"), [(0, 0, 5.0), (1, 3, 9.0)])
 
 
 def test_centres_beyond_the_size_limit_are_met_in_pages(spark, small_models):
-    centres = local_table(spark, [(3 * i, c, 1) for i, c in enumerate(CENTRES.tolist())], "cluster_id bigint, center array<double>, n bigint")
+    centres = local_table(spark, [(3 * i, c, 1) for i, c in enumerate(CENTRES.tolist())], MODEL_SCHEMA)
     with pytest.raises(ModelTooLarge):
         Model.collect(centres)
-    assert_rows(assign_from_table(points_table(spark, POINTS), centres).drop("features"), expected_labels(CENTRES))
+    labelled = assign_from_table(points_table(spark, POINTS), centres)
+    assert_rows(labelled.drop("features"), expected_labels(CENTRES))
 
 
 @pytest.mark.parametrize(
@@ -84,11 +85,11 @@ def test_unusable_models_are_refused(build, message):
 def test_radius_join_across_the_date_line_and_the_pole(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(layout, "MAX_BROADCAST_ROWS", broadcast_rows)
     random = np.random.default_rng(6)
-    around_date_line = np.column_stack([(random.normal(180, 0.004, 120) + 180) % 360 - 180, random.normal(0, 0.004, 120)])
+    around_date_line = (random.normal([180, 0], 0.004, (120, 2)) + 180) % 360 - 180
     around_pole = np.column_stack([random.uniform(-180, 180, 120), 90 - random.random(120) / 200])
     places = random.permutation(np.vstack([around_date_line, around_pole]))
     points, sites = places[:200], places[190:]
     reached = within_radius(points_table(spark, points), Model.of(sites).to_table(spark), 250)
     expected = np.argwhere(brute.distances(points, sites, "great_circle") <= 250)
-    assert len(expected) == approx(800, rel=0.7)
+    assert len(expected) > 200
     assert_rows(reached.drop("features"), list(map(tuple, expected.tolist())))

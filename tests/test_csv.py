@@ -14,7 +14,7 @@ from pointfold.operators.lloyd import Stopping
 from pointfold.sources.lines import Lines
 from pointfold.sources.models import WorkingModel, load_model
 from pointfold.sources.tables import SCHEMAS
-from pointfold.sources.trip_csv import RejectedRows, judge_rows, parse_rows, quarantine
+from pointfold.sources.trip_csv import RejectedRows, parse_rows, quarantine, validate_rows
 from tests import brute
 from tests.compare import assert_rows
 from tests.tables import DIRTY_LINES, HEADER, archive
@@ -68,10 +68,11 @@ def test_fields_are_read_strictly_and_one_by_one(spark):
 
 
 def test_reasons_for_rejection(spark):
-    judged = judge_rows(local_table(spark, [(line,) for line in DIRTY_LINES[:11]], "line string")).collect()
+    lines = local_table(spark, [(line,) for line in DIRTY_LINES[:11]], "line string")
+    checked = validate_rows(lines).collect()
     reasons = [None, None, "short", "short", "short", None, "missing", "missing", *["not_number"] * 3]
-    assert [row.reason for row in judged] == reasons
-    assert [row.features is None for row in judged] == [reason is not None for reason in reasons]
+    assert [row.reason for row in checked] == reasons
+    assert [row.features is None for row in checked] == [reason is not None for reason in reasons]
 
 
 def test_strict_mode_fails_only_on_invalid_rows(spark, csv_dir, tmp_path):
@@ -91,7 +92,8 @@ def test_application_matches_a_plain_fit_and_replaces_its_earlier_run(spark, csv
     ids, centres, _, labels = history[-1]
 
     assert (earlier.counts, earlier.fit.converged) == ((601, len(VALID), len(VALID)), False)
-    assert (run.counts, run.fit.iterations, run.fit.converged) == ((601, len(VALID), len(kept)), len(history), True)
+    assert run.counts == (601, len(VALID), len(kept))
+    assert (run.fit.iterations, run.fit.converged) == (len(history), True)
     assert run.seeds.centres.tolist() == earlier.seeds.centres.tolist()
     assert (run.seeds.centres < POSITIONS[VALID].max(axis=0)).all()
     assert len(ids) < 10
@@ -99,7 +101,8 @@ def test_application_matches_a_plain_fit_and_replaces_its_earlier_run(spark, csv
         (key, POSITIONS[key].tolist(), new_id, centres[new_id].tolist())
         for key, new_id in zip(kept.tolist(), np.searchsorted(ids, labels).tolist(), strict=True)
     ]
-    assert_rows(spark.read.parquet(f"{output}/labelled").select("point_id", "features", "cluster_id", "center"), expected)
+    stored = spark.read.parquet(f"{output}/labelled")
+    assert_rows(stored.select("point_id", "features", "cluster_id", "center"), expected)
     assert load_model(spark, output).centres == approx(centres)
     assert WorkingModel(spark, f"{output}/working_model").load().model.centres == approx(centres)
 

@@ -1,5 +1,7 @@
 """The jobs that SQL cannot state: approximate ones against their promises, the others against numpy."""
 
+from math import ceil, floor
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -11,6 +13,11 @@ from tests import brute
 from tests.compare import assert_rows, run_sql
 
 
+@pytest.fixture(params=["sample", "odd", "uniform"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 def columns(table, *order):
     return {name: np.array(values) for name, values in table.orderBy(*order).toArrow().to_pydict().items()}
 
@@ -29,10 +36,14 @@ def assert_measured_exactly(result, points, centres):
 
 def test_seeds_are_repeatable_distinct_and_inside_the_box(spark, data_dir, tmp_path):
     seeds = columns(ingest.seed_centroids(spark, data_dir, str(tmp_path)), "cluster_id", "dim")
-    _, [box] = run_sql(f"SELECT min(x), min(y), max(x), max(y) FROM {inputs_sql.CSV_ROWS} WHERE is_valid", data_dir)
+    statement = f"SELECT min(x), min(y), max(x), max(y) FROM {inputs_sql.CSV_ROWS} WHERE is_valid"
+    _, [box] = run_sql(statement, data_dir)
     assert (seeds["lo"].tolist(), seeds["hi"].tolist()) == (list(box[:2]) * 10, list(box[2:]) * 10)
-    assert ((seeds["lo"] < seeds["value"]) & (seeds["value"] < seeds["hi"])).all()
-    assert len(set(seeds["value"])) == 20
+    if box[:2] == box[2:]:
+        assert seeds["value"].tolist() == seeds["lo"].tolist()
+    else:
+        assert ((seeds["lo"] < seeds["value"]) & (seeds["value"] < seeds["hi"])).all()
+        assert len(set(seeds["value"])) == 20
     ingest.seed_centroids(spark, data_dir, str(tmp_path))
     assert load_model(spark, str(tmp_path), "seeds").centres.ravel().tolist() == seeds["value"].tolist()
 
@@ -40,20 +51,23 @@ def test_seeds_are_repeatable_distinct_and_inside_the_box(spark, data_dir, tmp_p
 def test_fit_with_thousands_of_centres(spark, data_dir):
     ids, stands = brute.model(data_dir, "stands")
     history = brute.lloyd(brute.pickups(data_dir), stands, limit=10)
-    last = zip(ids[history[-1].ids].tolist(), history[-1].centres.tolist(), history[-1].counts.tolist(), strict=True)
+    places, centres, counts, _ = history[-1]
+    last = zip(ids[places].tolist(), centres.tolist(), counts.tolist(), strict=True)
     expected = [(key, *centre, n, len(history)) for key, centre, n in last]
     assert_rows(variants.kmeans_fit_large_k(spark, data_dir), expected)
 
 
 def test_sparse_fit_equals_the_dense_fit(spark, data_dir):
-    _, tallies = run_sql(f"SELECT pickups FROM cab_visits WHERE {inputs_sql.usable_sparse('pickups')}", data_dir)
+    statement = f"SELECT pickups FROM cab_visits WHERE {inputs_sql.usable_sparse('pickups')}"
+    _, tallies = run_sql(statement, data_dir)
     dense = np.zeros((len(tallies), 4096))
     for row, [entries] in enumerate(tallies):
         for entry in entries:
             dense[row, entry["idx"]] += entry["val"]
     history = brute.lloyd(dense, brute.model(data_dir, "blocks")[1])
     ids, centres, counts, _ = history[-1]
-    expected = [(int(ids[j]), i, centres[j, i], int(counts[j]), len(history)) for j, i in np.argwhere(centres).tolist()]
+    non_zero = np.argwhere(centres).tolist()
+    expected = [(int(ids[j]), i, centres[j, i], int(counts[j]), len(history)) for j, i in non_zero]
     assert_rows(variants.kmeans_fit_sparse(spark, data_dir), expected)
 
 
@@ -84,7 +98,7 @@ def test_classifier(spark, data_dir):
     names = sorted(set(kinds) - {None})
     expected = [(key, None, None, None) for key in keys.tolist()]
     if names:
-        gaps = brute.distances(points, [points[[kind == name for kind in kinds]].mean(axis=0) for name in names])
+        gaps = brute.distances(points, [points[np.array(kinds) == name].mean(axis=0) for name in names])
         expected = [
             (key, names[row.argmin()], row.min(), kind and kind == names[row.argmin()])
             for key, kind, row in zip(keys.tolist(), kinds, gaps, strict=True)
@@ -108,13 +122,14 @@ def test_similar_profiles_are_mostly_the_true_ones(spark, data_dir):
 
 
 def test_radii_lie_between_nearby_ranks(spark, data_dir):
-    _, exact = run_sql(f"SELECT cluster_id, list(gap ORDER BY gap) FROM {inputs_sql.HOTSPOT_MEMBERS} GROUP BY 1", data_dir)
+    statement = f"SELECT cluster_id, list(gap ORDER BY gap) FROM {inputs_sql.HOTSPOT_MEMBERS} GROUP BY 1"
+    _, exact = run_sql(statement, data_dir)
     estimates = {row.cluster_id: row for row in reports.approx_cluster_radius(spark, data_dir).collect()}
     assert {key: row.n for key, row in estimates.items()} == {key: len(gaps) for key, gaps in exact}
     for key, gaps in exact:
         for percent in (50, 90, 99):
-            ranks = np.floor((percent / 100 - 0.002) * len(gaps)), np.ceil((percent / 100 + 0.002) * len(gaps) + 1)
-            lo, hi = np.clip(ranks, 1, len(gaps)).astype(int) - 1
+            rank, leeway = percent / 100 * len(gaps), 0.002 * len(gaps)
+            lo, hi = np.clip([floor(rank - leeway), ceil(rank + leeway + 1)], 1, len(gaps)) - 1
             assert gaps[lo] - 1e-12 <= estimates[key][f"r{percent}"] <= gaps[hi] + 1e-12
 
 
@@ -134,8 +149,9 @@ def test_estimated_silhouettes_are_close(spark, data_dir):
     labels = ids[brute.nearest(points, centres)]
     scores = brute.silhouettes(points, labels)
     result = columns(quality.approx_silhouette(spark, data_dir), "cluster_id")
-    assert [result["cluster_id"].tolist(), result["n"].tolist()] == np.array(np.unique_counts(labels)).tolist()
-    assert result["mean_silhouette"] == approx([scores[labels == key].mean() for key in result["cluster_id"]], abs=0.01)
+    keys, sizes = np.unique_counts(labels)
+    assert (result["cluster_id"].tolist(), result["n"].tolist()) == (keys.tolist(), sizes.tolist())
+    assert result["mean_silhouette"] == approx([scores[labels == key].mean() for key in keys], abs=0.01)
 
 
 def test_summary_costs_what_the_points_cost(spark, data_dir, tmp_path):
@@ -206,7 +222,8 @@ def test_bisecting_makes_good_splits(spark, data_dir, tmp_path):
             means = [side.mean(axis=0) for side in sides]
             assert sum((brute.nearest(sides[j], means) == j).sum() for j in (0, 1)) >= 0.95 * node.n
             widest = members[:, members.var(axis=0).argmax()]
-            assert error(*sides) <= error(members[widest <= widest.mean()], members[widest > widest.mean()]) * (1 + 1e-9)
+            lower = widest <= widest.mean()
+            assert error(*sides) <= error(members[lower], members[~lower]) * (1 + 1e-9)
 
 
 def test_mixture_has_converged(spark, data_dir, tmp_path):
@@ -230,7 +247,8 @@ def test_timings_cover_the_same_fits_as_the_sweep(spark, sample_dir):
     grid = {"ks": (2, 5), "strides": (1, 50)}
     timings = comparing.fit_time_comparison(spark, sample_dir, **grid)
     same = ["k", "stride", "n_points", "rounds"]
-    assert_rows(timings.select(same), comparing.kmeans_sweep(spark, sample_dir, **grid).select(same).collect())
+    swept = comparing.kmeans_sweep(spark, sample_dir, **grid)
+    assert_rows(timings.select(same), swept.select(same).collect())
     for row in timings.collect():
         assert len(row.round_seconds) == row.rounds
         assert 0 < row.fit_seconds == approx(sum(row.round_seconds))

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from pointfold.functions.distances import METRICS
-from pointfold.functions.kernels import EUCLIDEAN, RoundedKernel
+from pointfold.functions.kernels import EUCLIDEAN, QuantizedKernel
 from tests import brute
 
 pytestmark = pytest.mark.filterwarnings("error")
@@ -54,11 +54,11 @@ def test_overflowing_points_still_get_a_label(k):
     assert EUCLIDEAN.rank(points.T, centres)[0].tolist() == [*range(k), 0, 0]
 
 
-def test_rounded_search_keeps_its_bound_and_labels_equal_points_alike():
+def test_quantized_search_keeps_its_bound_and_labels_equal_points_alike():
     random = np.random.default_rng(3)
     centres = np.vstack([random.random((200, 24)), 0.5 + random.random((100, 24)) * 1e-5])
     points = np.vstack([random.random((500, 24)), centres[150:], random.random((5, 24)) * 1e6])
-    labels, _ = RoundedKernel(0.1).rank(np.vstack([points, points[::-1]]).T, centres)
+    labels, _ = QuantizedKernel(0.1).rank(np.vstack([points, points[::-1]]).T, centres)
     gaps, n = brute.distances(points, centres), len(points)
     assert (gaps[np.arange(n), labels[:n]] <= 1.1 * gaps.min(axis=1)).all()
     assert labels[:n].tolist() == labels[n:][::-1].tolist()

@@ -1,11 +1,14 @@
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
-from pointfold.functions.distances import manhattan
-from pointfold.model import Model
+from pointfold.functions.distances import Metric, manhattan
+from pointfold.functions.kernels import Kernel
+from pointfold.model import MODEL_SCHEMA, Model
 from pointfold.operators import grouped, kmeans, passes, seeding
 from pointfold.operators.blocks import PointBlocks
 from pointfold.operators.layout import local_table
@@ -23,6 +26,12 @@ def blobs(n: int, seed: int = 0) -> np.ndarray:
     return points
 
 
+def history_of(table, start, **options):
+    states = []
+    assert kmeans.fit(table, Model.of(start), on_iteration=states.append, **options) is states[-1]
+    return states
+
+
 def assert_same_history(states, expected):
     assert len(states) == len(expected)
     for state, (ids, centres, counts, _) in zip(states, expected, strict=True):
@@ -41,8 +50,8 @@ def assert_same_history(states, expected):
     ids=["several iterations", "tie", "empty cluster", "equal centres"],
 )
 def test_small_fits_worked_out_by_hand(spark, points, start, moved, result):
-    states = []
-    fitted = kmeans.fit(points_table(spark, np.c_[points]), Model.of(np.c_[start]), on_iteration=states.append)
+    states = history_of(points_table(spark, np.c_[points]), np.c_[start])
+    fitted = states[-1]
     assert [state.moved.sum() for state in states] == moved
     assert {row.cluster_id: (*row.center, row.n) for row in fitted.to_table(spark).collect()} == result
     assert fitted.converged
@@ -59,10 +68,10 @@ def test_limits_on_iterations(spark):
 @pytest.mark.parametrize("metric", ["euclidean", "manhattan", "cosine", "great_circle"])
 def test_nested_folds_give_every_iteration_of_the_plain_algorithm(spark, monkeypatch, metric):
     monkeypatch.setattr(passes, "TASK_POINT_BYTES", 40_000)
-    points, weights, states = blobs(30_000), np.arange(30_000) % 3 + 1, []
+    points, weights = blobs(30_000), np.arange(30_000) % 3 + 1
     start = points[[1, 2, 4, 5]]
     table = points_table(spark, points, riders=weights)
-    kmeans.fit(table, Model.of(start), metric=metric, weight="riders", stopping=Stopping(18), on_iteration=states.append)
+    states = history_of(table, start, metric=metric, weight="riders", stopping=Stopping(18))
     assert_same_history(states, brute.lloyd(points, start, metric, 18, weights))
 
 
@@ -103,9 +112,9 @@ def test_fits_release_their_caches(spark):
 
 @pytest.mark.parametrize("metric", [manhattan, "tanimoto"], ids=["own", "no triangle inequality"])
 def test_measures_without_margins(spark, metric):
-    points, weights, states = blobs(300), np.arange(300) % 3 + 1, []
+    points, weights = blobs(300), np.arange(300) % 3 + 1
     start, table = points[[1, 2, 4]], points_table(spark, points, riders=weights)
-    kmeans.fit(table, Model.of(start), metric=metric, weight="riders", stopping=Stopping(4), on_iteration=states.append)
+    states = history_of(table, start, metric=metric, weight="riders", stopping=Stopping(4))
     assert_same_history(states, brute.lloyd(points, start, getattr(metric, "__name__", metric), 4, weights))
 
 
@@ -125,7 +134,7 @@ def test_shared_passes_keep_fits_and_groups_apart(spark):
 
 def test_fit_from_more_centres_than_one_model_holds(spark, small_models):
     points, start = blobs(400), np.unique(blobs(180, seed=1), axis=0)
-    centres = local_table(spark, [(i, c, 1) for i, c in enumerate(start.tolist())], "cluster_id bigint, center array<double>, n bigint")
+    centres = local_table(spark, [(i, c, 1) for i, c in enumerate(start.tolist())], MODEL_SCHEMA)
     ids, means, counts, _ = brute.lloyd(points, start, limit=2)[-1]
     expected = [(*row, 2) for row in zip(ids.tolist(), means.tolist(), counts.tolist(), strict=True)]
     assert_rows(kmeans.fit_from_table(points_table(spark, points), centres, stopping=Stopping(2)), expected)
@@ -149,6 +158,17 @@ def test_each_group_is_fitted_on_its_own(spark, monkeypatch, large_from):
         history = brute.lloyd(members, members.min(axis=0) + np.c_[[1, 3, 5]] / 6 * np.ptp(members, axis=0))
         rows = zip(*(column.tolist() for column in history[-1][:3]), strict=True)
         expected += [(key, *row, len(history)) for row in rows]
-    table = points_table(spark, points, fleet=keys)
-    fitted = grouped.fit_groups(table, "fleet", lambda box: seeding.along_diagonal(box, 3), large_from=large_from)
-    assert_rows(fitted, expected)
+    table, start = points_table(spark, points, fleet=keys), partial(seeding.along_diagonal, k=3)
+    assert_rows(grouped.fit_groups(table, "fleet", start, large_from=large_from), expected)
+
+
+def test_a_measure_of_the_callers_own_can_bring_a_kernel(spark):
+    def chessboard(a, b):
+        return F.greatest(F.abs(a[0] - b[0]), F.abs(a[1] - b[1]))
+
+    metric = Metric(chessboard, Kernel(lambda a, b: np.abs(a - b).max(axis=0), triangle=True))
+    table, start = points_table(spark, blobs(200), fleet=[1] * 200), Model.of([[0, 5], [3, 9]])
+    expected = kmeans.fit(table, start, metric=chessboard, stopping=Stopping(2)).model.to_rows()
+    assert_rows(kmeans.fit(table, start, metric=metric, stopping=Stopping(2)).model.to_table(spark), expected)
+    per_group = grouped.fit_groups(table, "fleet", lambda box: start, metric=metric, stopping=Stopping(2))
+    assert_rows(per_group.drop("fleet", "rounds"), expected)

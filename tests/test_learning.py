@@ -72,7 +72,8 @@ def test_neighbour_search_reaches_its_recall(spark, dim, options):
 
 def test_with_few_points_all_others_are_neighbours(spark):
     points = np.array([[1.0, 0], [0, 1], [-1, 0.1]])
-    assert brute.neighbour_recall(similar_points(points_table(spark, points), "point_id"), np.arange(3), points) == 1
+    found = similar_points(points_table(spark, points), "point_id")
+    assert brute.neighbour_recall(found, np.arange(3), points) == 1
 
 
 def test_classifier_labels_held_out_points(spark):

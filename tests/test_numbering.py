@@ -11,7 +11,7 @@ from tests.tables import points_table
 
 
 def test_row_numbers_follow_the_order_and_a_hot_key_is_split(spark):
-    rows = spark.range(0, 9000, 1, 12).select(F.when(F.col("id") % 10 < 8, 5000).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(0, 9000, 1, 12).selectExpr("if(id % 10 < 8, 5000, id) AS key")
     numbered = with_row_number(rows, ["key"]).withColumn("part", F.spark_partition_id()).toArrow().to_pydict()
     assert numbered["row_no"] == list(range(9000))
     assert numbered["key"] == sorted(numbered["key"])
@@ -20,7 +20,8 @@ def test_row_numbers_follow_the_order_and_a_hot_key_is_split(spark):
 
 def test_medians_of_odd_even_repeated_and_missing_values(spark):
     groups = {1: [5, 1, 9], 2: [4, 1, 2, 9], 3: [7] * 50 + [8] * 50, 4: [None, 3], 5: [None], 6: range(1001)}
-    rows = local_table(spark, [(key, v) for key, values in groups.items() for v in values], "key int, value double")
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = local_table(spark, pairs, "key int, value double")
     assert_rows(exact_medians(rows, "key", "value"), [(1, 5.0), (2, 3.0), (3, 7.5), (4, 3.0), (6, 500.0)])
 
 

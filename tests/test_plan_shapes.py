@@ -22,7 +22,9 @@ def test_scoring_needs_neither_a_shuffle_nor_python(spark, sample_dir, job):
     assert not {"Exchange", "ArrowEvalPython"} & set(plan(job(spark, sample_dir)).split())
 
 
-@pytest.mark.parametrize("job", [labelling.assign_named_metrics, labelling.nearest_stand, labelling.centroid_distances])
+@pytest.mark.parametrize(
+    "job", [labelling.assign_named_metrics, labelling.nearest_stand, labelling.centroid_distances]
+)
 def test_points_travel_to_python_once(spark, sample_dir, job):
     assert plan(job(spark, sample_dir)).count("ArrowEvalPython") == 1
 
@@ -39,7 +41,13 @@ def test_sums_and_top_members_are_thinned_before_the_shuffle(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [ingest.sample_every_nth, labelling.cluster_members, labelling.stand_coverage, hotspots.hotspot_profile, quality.cluster_quality],
+    [
+        ingest.sample_every_nth,
+        labelling.cluster_members,
+        labelling.stand_coverage,
+        hotspots.hotspot_profile,
+        quality.cluster_quality,
+    ],
 )
 def test_no_single_partition_and_no_product_of_tables(spark, sample_dir, job):
     text = plan(job(spark, sample_dir))

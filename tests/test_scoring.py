@@ -19,7 +19,8 @@ def distances(spark, rows, metric):
     return [row.distance for row in with_distance(pairs(spark, rows), metric).collect()]
 
 
-PAIRS = [([0, 0], [3, 4]), ([3, 4], [3, 4]), ([1, 0], [-1, 0]), ([1, 1, 0], [1, 0, 1]), ([0, 0], [0, 0]), ([], [])]
+PAIRS = [([0, 0], [3, 4]), ([3, 4], [3, 4]), ([1, 0], [-1, 0]), ([1, 1, 0], [1, 0, 1])]
+NOTHING = [([0, 0], [0, 0]), ([], [])]
 MALFORMED = [(None, [1]), ([1], [1, 2]), ([None], [1]), ([1], [nan])]
 
 
@@ -34,21 +35,23 @@ MALFORMED = [(None, [1]), ([1], [1, 2]), ([None], [1]), ([1], [nan])]
     ],
 )
 def test_known_distances_in_both_directions(spark, metric, expected):
-    rows = PAIRS + MALFORMED
+    rows = PAIRS + NOTHING + MALFORMED
     swapped = [(b, a) for a, b in rows]
     assert distances(spark, rows + swapped, metric) == approx((expected + [None] * len(MALFORMED)) * 2)
 
 
 def test_extreme_magnitudes_neither_overflow_nor_vanish(spark):
-    rows = [([3e200, 0], [0, 4e200]), ([3e-200, 0], [0, 4e-200]), ([1e300, 0], [-1e-300, 0]), ([1e300, 0], [0, 0])]
+    rows = [([3e200, 0], [0, 4e200]), ([3e-200, 0], [0, 4e-200])]
+    rows += [([1e300, 0], [-1e-300, 0]), ([1e300, 0], [0, 0])]
     assert distances(spark, rows, "euclidean") == approx([5e200, 5e-200, 1e300, 1e300], rel=1e-15, abs=0)
     assert distances(spark, rows, "cosine") == approx([1, 1, 2, 1])
     assert distances(spark, [([1e200], [2e200]), ([1e-200], [2e-200])], "tanimoto") == approx([1 / 3, 1 / 3])
 
 
 def test_great_circle_metres(spark):
-    rows = [([0, 0], [1, 0]), ([0, 0], [0, 90]), ([179.5, 0], [-179.5, 0]), ([10, 20], [-170, -20]), ([5, 5], [5, 5.00001])]
-    assert distances(spark, rows, "great_circle") == approx([111226.3, 10010367.0, 111226.3, 20020734.0, 1.112263])
+    rows = [([0, 0], [1, 0]), ([0, 0], [0, 90]), ([179.5, 0], [-179.5, 0]), ([10, 20], [-170, -20])]
+    assert distances(spark, rows, "great_circle") == approx([111226.3, 10010367.0, 111226.3, 20020734.0])
+    assert distances(spark, [([5, 5], [5, 5.00001])], "great_circle") == approx([1.112263])
     assert distances(spark, [([-37.43734, 43.29438],) * 2], "great_circle") == [0]
 
 

@@ -63,7 +63,8 @@ def test_single_steps_add_up_to_a_fit(spark, sample_dir, tmp_path):
     for _ in range(2):
         fitting.kmeans_step(spark, sample_dir, str(tmp_path))
     expected = brute.lloyd(brute.pickups(sample_dir), brute.model(sample_dir, "start")[1], limit=2)[-1]
-    assert WorkingModel(spark, str(tmp_path / "working_model")).load().model.centres == pytest.approx(expected.centres)
+    stored = WorkingModel(spark, str(tmp_path / "working_model")).load()
+    assert stored.model.centres == pytest.approx(expected.centres)
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["iteration=1", "iteration=2"]
 
 
@@ -81,7 +82,8 @@ def test_numbered_parts_are_replaced_alone_and_unfinished_ones_ignored(spark, tm
 
 def test_a_day_delivered_again_replaces_only_its_own_sums(spark, tmp_path):
     def deliver(day, points):
-        rows = local_table(spark, [(date(2025, 4, day), 0, p) for p in points], "day date, cluster_id bigint, features array<double>")
+        schema = "day date, cluster_id bigint, features array<double>"
+        rows = local_table(spark, [(date(2025, 4, day), 0, point) for point in points], schema)
         return store_partitions(partial_sums(rows, 2, ["day", "cluster_id"]), str(tmp_path), "sums", "day")
 
     deliver(1, [[0, 0], [2, 0], [4, 6]])
@@ -97,7 +99,7 @@ def test_ordered_outputs_follow_the_names_of_their_files(spark, tmp_path):
     parts = [pq.read_table(path)["row_no"] for path in sorted(tmp_path.glob("ordered/part-*"))]
     assert len(parts) > 1
     assert np.concatenate(parts).tolist() == list(range(300))
-    lines = [line for path in sorted(tmp_path.glob("listing/part-*")) for line in path.read_text().splitlines()]
+    lines = "".join(path.read_text() for path in sorted(tmp_path.glob("listing/part-*"))).splitlines()
     assert [line[len("Centroid [center=[")] for line in lines] == ["9"] * 90 + ["5"] * 120 + ["1"] * 90
 
 

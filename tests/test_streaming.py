@@ -54,14 +54,16 @@ def test_csv_files_are_ingested_once(spark, tmp_path):
     inbox = tmp_path / "in box"
     inbox.mkdir()
     # Made-up lines, some of them broken on purpose.
-    for name, text in {"a+ 1.csv": "\n,,,,,1,2\n\n,,,,,1,2", "b.csv": f"0,1,2,3,4,5,6\n{HEADER}\n,,,,,3,4\n"}.items():
+    files = {"a+ 1.csv": "\n,,,,,1,2\n\n,,,,,1,2", "b.csv": f"0,1,2,3,4,5,6\n{HEADER}\n,,,,,3,4\n"}
+    for name, text in files.items():
         (inbox / name).write_text(text)
         job = CsvIngest(spark, str(tmp_path))
         job.start(str(inbox)).awaitTermination()
         forget_last_commit(tmp_path)
     points = [("a+ 1.csv", 1, [1.0, 2.0]), ("a+ 1.csv", 3, [1.0, 2.0]), ("b.csv", 2, [3.0, 4.0])]
     assert_rows(job.points.read_all().drop("batch"), points)
-    assert_rows(job.quarantine.read_all().drop("batch"), [("a+ 1.csv", 2, "", "short"), ("b.csv", 1, HEADER, "not_number")])
+    rejects = [("a+ 1.csv", 2, "", "short"), ("b.csv", 1, HEADER, "not_number")]
+    assert_rows(job.quarantine.read_all().drop("batch"), rejects)
 
 
 def test_trips_are_labelled_once(spark, tmp_path, deliver):
@@ -73,8 +75,8 @@ def test_trips_are_labelled_once(spark, tmp_path, deliver):
 
 def test_hourly_demand_continues_and_sets_late_trips_aside(spark, tmp_path, deliver):
     job = HotspotDemand(spark, str(tmp_path), MODEL)
-    deliver(job.start, TRIPS, trip(1, 1, 0.5, 0.5), trip(2, 1, 2.5, 3, 4), trip(3, 9, 4, 4), trip(4, 1, None, 4))
-    deliver(job.start, TRIPS, trip(5, 1, 5, 4), trip(2, 1, 2.5, 3, 4))
+    deliver(job.start, TRIPS, trip(1, 1, 0.5, 0.5), trip(2, 1, 2.5, 3, 4), trip(3, 9, 4, 4))
+    deliver(job.start, TRIPS, trip(4, 1, None, 4), trip(5, 1, 5, 4), trip(2, 1, 2.5, 3, 4))
     deliver(job.start, TRIPS, trip(6, 1, 2, 4, None), trip(7, 1, 2, 4.001), trip(1, 1, 0.5, 0.5))
     assert_rows(job.counts(), [(1, at(0), 1, 1), (1, at(2), 2, 4), (3, at(4), 1, 1)])
     assert_rows(job.not_on_time().select("trip_id"), [(4,), (5,), (7,)])
@@ -89,7 +91,8 @@ def test_centroids_follow_fixes_even_through_an_absurd_position(spark, tmp_path,
 
     deliver(start, FIXES, (1, 3, at(5), True, None, None), (2, 4, at(1), False, -1e30, 0))
     assert [(row.cluster_id, row.n) for row in job.centroids().collect()] == [(1, 3)]
-    deliver(start, FIXES, (3, 3, at(4), False, 9, 0), (4, 4, at(1), False, 0, 3), (5, 8, at(0), False, 90, 90))
+    outdated = (3, 3, at(4), False, 9, 0)
+    deliver(start, FIXES, outdated, (4, 4, at(1), False, 0, 3), (5, 8, at(0), False, 90, 90))
     assert_rows(job.centroids(), [(1, 3, 1.0, 1.0), (5, 1, 90.0, 90.0)])
 
 
