@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pointfold.functions.kernels import EUCLIDEAN
 from pointfold.model import Model
-from pointfold.operators.blocks import Block, PointBlocks
+from pointfold.operators.blocks import Block, PointBlocks, split_by_group
 from pointfold.operators.kmeans import fit_many
 from pointfold.operators.layout import local_table
 from pointfold.operators.seeding import require_k
@@ -112,11 +112,11 @@ def _cut(node: Node, errors: np.ndarray) -> Model:
 def _split(blocks: PointBlocks, tree: ClusterTree, starts: dict[int, Model]) -> set[int]:
     """Split the given leaves, and return those that turn out to hold one distinct point."""
 
-    def chosen_leaf(block: Block) -> np.ndarray:
-        places = tree.route(block.matrix())
-        return np.where(np.isin(places, list(starts)), places, -1)
+    def chosen_leaves(block: Block) -> list[Block]:
+        leaves = split_by_group(block.rows, tree.route(block.matrix()))
+        return [leaf for leaf in leaves if leaf.group in starts]
 
-    with blocks.regroup(chosen_leaf) as by_leaf:
+    with blocks.flat_map(chosen_leaves) as by_leaf:
         fits = fit_many(by_leaf, starts, group_of=int)
     for leaf, fit in fits.items():
         if fit.model.k == 2:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pointfold.functions.kernels import EUCLIDEAN
 from pointfold.operators.layout import parallelism
+from pointfold.session import defaults
 
 LAYOUT = "group bigint, n bigint, points binary"
 
@@ -27,6 +27,9 @@ _BLOCK_BYTES = 1 << 20
 _BUFFER_BYTES = 16 << 20
 _MOST_TASKS = 32_768
 
+# Otherwise Spark measures the Arrow batch after every row, which doubles the time of packing.
+_BATCHES_BY_ROW_COUNT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 
 class Block(NamedTuple):
     """Some points of one group: ``features``, and ``weight`` or carried columns if there are any."""
@@ -55,10 +58,19 @@ class GroupSize(NamedTuple):
 
 
 class PointBlocks:
-    """A cached table of blocks. Use it in a ``with`` statement to release the cache afterwards."""
+    """A cached table of blocks, and the ``sizes`` of the groups that have points.
+
+    Use it in a ``with`` statement to release the cache afterwards.
+    """
 
     def __init__(self, table: DataFrame):
         self._cached = table.persist()
+        try:
+            sizes = table.groupBy("group").agg(F.sum("n"), F.sum(F.length("points")), F.count("*")).collect()
+        except BaseException:
+            table.unpersist()
+            raise
+        self.sizes = {group: GroupSize(*size) for group, *size in sizes}
 
     @classmethod
     def pack(
@@ -86,10 +98,11 @@ class PointBlocks:
             batches = (_checked(rows, dim) for rows in batches) if dim else batches
             if not group:
                 return encode(Block(0, rows) for rows in batches)
-            parts = (_by_group(rows.drop_columns("group"), rows["group"].to_numpy()) for rows in batches)
+            parts = (split_by_group(rows.drop_columns("group"), rows["group"].to_numpy()) for rows in batches)
             return encode(block for part in parts for block in part)
 
-        return cls(points.select(columns).mapInArrow(pack_blocks, LAYOUT))
+        with defaults(points.sparkSession, _BATCHES_BY_ROW_COUNT):
+            return cls(points.select(columns).mapInArrow(pack_blocks, LAYOUT))
 
     def __enter__(self) -> PointBlocks:
         return self
@@ -102,12 +115,6 @@ class PointBlocks:
         """The blocks in ``LAYOUT``, in few enough partitions that scheduling does not dominate a pass."""
         return self._cached.coalesce(max(_MOST_TASKS, 4 * parallelism(self._cached)))
 
-    @cached_property
-    def sizes(self) -> dict[int, GroupSize]:
-        """The size of every group that has points."""
-        sizes = self._cached.groupBy("group").agg(F.sum("n"), F.sum(F.length("points")), F.count("*"))
-        return {group: GroupSize(*size) for group, *size in sizes.collect()}
-
     def count(self, group: int = 0) -> int:
         return self.sizes[group].points if group in self.sizes else 0
 
@@ -141,14 +148,20 @@ class PointBlocks:
         found, starts = np.unique(keys[order], return_index=True)
         return dict(zip(found.tolist(), np.split(values[order], starts)[1:], strict=True))
 
-    def regroup(self, groups_of: Callable[[Block], np.ndarray]) -> PointBlocks:
-        """The same points, each in the group that ``groups_of`` gives it; a negative one drops it."""
+    def flat_map(self, change: Callable[[Block], Iterable[Block]]) -> PointBlocks:
+        """The blocks that ``change`` makes of each block, cached in their turn."""
+
+        def change_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return encode(changed for block in decode(batches) for changed in change(block))
 
-        def regroup_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (_by_group(block.rows, groups_of(block)) for block in decode(batches))
-            return encode(block for part in parts for block in part if block.group >= 0)
+        return PointBlocks(self.table.mapInArrow(change_blocks, LAYOUT))
 
-        return PointBlocks(self.table.mapInArrow(regroup_blocks, LAYOUT))
+
+def split_by_group(rows: pa.RecordBatch, groups: np.ndarray) -> Iterator[Block]:
+    order = np.argsort(groups, kind="stable")
+    found, starts = np.unique(groups[order], return_index=True)
+    for group, members in zip(found.tolist(), np.split(order, starts)[1:], strict=True):
+        yield Block(group, rows.take(members))
 
 
 def encode(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
@@ -189,10 +202,3 @@ def _checked(rows: pa.RecordBatch, dim: int) -> pa.RecordBatch:
     if np.any(np.asarray(vectors.value_lengths()) != dim) or not np.isfinite(vectors.flatten()).all():
         raise ValueError(f"every point must be {dim} finite values; select such rows with valid_points")
     return rows
-
-
-def _by_group(rows: pa.RecordBatch, groups: np.ndarray) -> Iterator[Block]:
-    order = np.argsort(groups, kind="stable")
-    found, starts = np.unique(groups[order], return_index=True)
-    for group, members in zip(found.tolist(), np.split(order, starts)[1:], strict=True):
-        yield Block(group, rows.take(members))

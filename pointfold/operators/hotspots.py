@@ -13,6 +13,7 @@ from pointfold.model import Model
 from pointfold.operators.assign import assign
 from pointfold.operators.numbering import exact_medians
 from pointfold.operators.points import assemble
+from pointfold.workspace import checkpoint
 
 # A relative standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -20,22 +21,28 @@ _SKETCH_BITS = 14
 
 def profile(pickups: DataFrame, model: Model) -> DataFrame:
     """Per hotspot: ``n``, ``share``, ``riders``, ``mean_fare``, ``median_distance`` and ``peak_hour``."""
-    labelled = assign(pickups.withColumn("metered", _if_finite("distance")), model)
-    hourly = labelled.groupBy("cluster_id", F.hour("pickup_ts").alias("hour")).agg(
-        F.count("*").alias("trips"),
-        F.sum("passengers").alias("riders"),
-        F.sum(_if_finite("fare")).alias("takings"),
-        F.count(_if_finite("fare")).alias("fares"),
+    details = {"hour": F.hour("pickup_ts"), "metered": _if_finite("distance"), "fare": _if_finite("fare")}
+    # One scan tallies each hotspot's trips both by hour and by length.
+    tally = checkpoint(
+        assign(pickups.withColumns(details), model)
+        .groupingSets([["cluster_id", "hour"], ["cluster_id", "metered"]], "cluster_id", "hour", "metered")
+        .agg(
+            (F.grouping("hour") == 0).alias("by_hour"),
+            F.count("*").alias("trips"),
+            F.sum("passengers").alias("riders"),
+            F.sum("fare").alias("takings"),
+            F.count("fare").alias("fares"),
+        )
     )
-    n, hour = F.sum("trips"), F.col("hour")
+    hourly, n, hour = tally.where("by_hour"), F.sum("trips"), F.col("hour")
     hotspots = hourly.groupBy("cluster_id").agg(
         n.alias("n"),
-        (n / max(pickups.count(), 1)).alias("share"),
+        (n / hourly.agg(n).first()[0]).alias("share"),
         F.sum("riders").alias("riders"),
         F.try_divide(F.sum("takings"), F.sum("fares")).alias("mean_fare"),
         F.max_by(hour, F.when(hour.isNotNull(), F.struct("trips", -hour))).alias("peak_hour"),
     )
-    medians = exact_medians(labelled, "cluster_id", "metered").toDF("cluster_id", "median_distance")
+    medians = exact_medians(tally, "cluster_id", "metered", "trips").toDF("cluster_id", "median_distance")
     return hotspots.join(medians, "cluster_id", "left").select(
         "cluster_id", "n", "share", "riders", "mean_fare", "median_distance", "peak_hour"
     )

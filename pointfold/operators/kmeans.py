@@ -30,7 +30,7 @@ def fit(
     metric: MetricLike = "euclidean",
     stopping: Stopping = UNTIL_CONVERGED,
     weight: str | None = None,
-    on_iteration: Callable[[Fit], None] | None = None,
+    on_iteration: Callable[[Fit], None] = lambda state: None,
 ) -> Fit:
     """Fit from the centres ``start``, or continue an earlier fit.
 
@@ -38,19 +38,26 @@ def fit(
     state after every iteration. For sparse points use ``sparse_metric``. Without
     points the fitted model is empty.
     """
-    report = on_iteration or (lambda state: None)
     kernel, state = resolve(metric).kernel, Fit.starting_at(start)
     if kernel is None:
-        return _fit_by_expression(points, state, metric, stopping, weight, report)
+        return _fit_by_expression(points, state, metric, stopping, weight, on_iteration)
     with PointBlocks.pack(points, weight=weight, dim=state.model.dim if kernel.dense else None) as blocks:
-        fits = fit_many(
-            blocks,
-            {"only": start},
-            metric=metric,
-            stopping=stopping,
-            on_iteration=lambda _, state: report(state),
-        )
-    return fits["only"]
+        return fit_blocks(blocks, start, metric=metric, stopping=stopping, on_iteration=on_iteration)
+
+
+def fit_blocks(
+    blocks: PointBlocks,
+    start: Model | Fit,
+    *,
+    metric: Metric | str = "euclidean",
+    stopping: Stopping = UNTIL_CONVERGED,
+    on_iteration: Callable[[Fit], None] = lambda state: None,
+) -> Fit:
+    """``fit`` on points that are packed already."""
+    fits = fit_many(
+        blocks, {0: start}, metric=metric, stopping=stopping, on_iteration=lambda _, now: on_iteration(now)
+    )
+    return fits[0]
 
 
 def fit_many[Name: Hashable](

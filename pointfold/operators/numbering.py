@@ -50,16 +50,16 @@ def strided_samples(rows: DataFrame, number: str, strides: Sequence[int]) -> Dat
     return rows.withColumn("stride", F.explode(F.array(*picks))).where(F.col("stride").isNotNull())
 
 
-def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """``(key, median)`` of the non-null values; for an even count, the mean of the middle two.
+def exact_medians(tally: DataFrame, key: str, value: str, count: str = "count") -> DataFrame:
+    """``(key, median)`` from the ``count`` of each key and value. Null values are ignored.
 
-    Equal values are counted first and ranked across tasks, so no key's values meet in one place.
+    For an even total it is the mean of the middle two. Values are ranked across tasks, so those of
+    one key never meet in one place.
     """
-    tally = rows.where(F.col(value).isNotNull()).groupBy(key, value).count()
-    ranked = with_preceding_total(tally, [key, value], "count", "first")
-    middle = F.min("first") + (F.sum("count") - 1) / 2
+    ranked = with_preceding_total(tally.where(F.col(value).isNotNull()), [key, value], count, "first")
+    middle = F.min("first") + (F.sum(count) - 1) / 2
     middles = checkpoint(ranked.groupBy(key).agg(middle.alias("middle")))
-    first, after = F.col("first"), F.col("first") + F.col("count")
+    first, after = F.col("first"), F.col("first") + F.col(count)
     central = lookup(ranked, middles, [key]).where((first <= F.ceil("middle")) & (after > F.floor("middle")))
     return central.groupBy(key).agg(F.avg(value).alias("median"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pointfold.functions.vectors import square, ticket
 from pointfold.model import Model
 from pointfold.operators.blocks import PointBlocks
-from pointfold.operators.kmeans import fit_many
+from pointfold.operators.kmeans import fit_blocks
 from pointfold.operators.lloyd import Stopping
 from pointfold.operators.points import feature_bounds
 from pointfold.workspace import checkpoint
@@ -69,7 +69,7 @@ def sampled_summary(points: DataFrame, blocks: PointBlocks, size: int) -> Model:
             break
         rate *= 16
     start = Model.of([row.features for row in drawn])
-    return fit_many(blocks, {"cells": start}, stopping=Stopping(1))["cells"].model
+    return fit_blocks(blocks, start, stopping=Stopping(1)).model
 
 
 def _tree(points: DataFrame, corner: list[float], side: float, depth: int, by: Sequence[str]) -> DataFrame:

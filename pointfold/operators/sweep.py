@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pointfold.model import Model
 from pointfold.operators.blocks import PointBlocks
-from pointfold.operators.kmeans import fit_many, squared_errors
+from pointfold.operators.kmeans import fit_blocks, fit_many, squared_errors
 from pointfold.operators.layout import local_table
 from pointfold.operators.lloyd import Fit
 from pointfold.operators.numbering import on_stride, strided_samples
@@ -65,7 +65,7 @@ def time_fits(points: DataFrame, starts: Model, ks: Sequence[int], strides: Sequ
 
 def _time_iterations(blocks: PointBlocks, start: Model) -> np.ndarray:
     moments = [time.perf_counter()]
-    fit_many(blocks, {"timed": start}, on_iteration=lambda *_: moments.append(time.perf_counter()))
+    fit_blocks(blocks, start, on_iteration=lambda _: moments.append(time.perf_counter()))
     return np.diff(moments)
 
 

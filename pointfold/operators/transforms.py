@@ -67,7 +67,15 @@ class Projection:
 
         return project(features)
 
-    def apply_to(self, model: Model) -> Model:
+    def apply_to_blocks(self, blocks: PointBlocks) -> PointBlocks:
+        def project(block: Block) -> list[Block]:
+            vectors = arrow_vectors(self._project(block.matrix().T))
+            rows = block.rows.drop_columns("features").append_column("features", vectors)
+            return [Block(block.group, rows)]
+
+        return blocks.flat_map(project)
+
+    def apply_to_model(self, model: Model) -> Model:
         # Repeats go first: a matrix product need not round equal rows alike.
         model = model.distinct()
         return replace(model, centres=self._project(model.centres))

@@ -133,13 +133,11 @@ def nearest_centroid_classifier(spark: SparkSession, data_dir: str, output: str
 
 
 def _summary_errors(points: DataFrame, summary: Model, models: dict[str, Model]) -> DataFrame:
-    with PointBlocks.pack(spread(points)) as blocks:
-        exact = selection.measure(blocks, models)
     rows = []
-    for name, measured in exact.items():
-        estimate = selection.summary_cost(summary, models[name])
-        error = estimate / measured.sse - 1 if measured.sse else 0.0
+    for name, cost in occupancy(points, models).groupBy("model_name").agg(F.sum("sse")).collect():
+        estimate = selection.summary_cost(summary, models[name]) if summary.k else 0.0
+        error = estimate / cost - 1 if cost else 0.0
         log.info("the summary misses the cost of model %s by %.3f%%", name, 100 * error)
-        rows.append((name, measured.sse, estimate, error))
+        rows.append((name, cost, estimate, error))
     schema = "model_name string, cost double, summary_cost double, relative_error double"
     return local_table(points.sparkSession, rows, schema).coalesce(1)

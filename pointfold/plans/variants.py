@@ -130,13 +130,15 @@ def kmeans_principal_components(
     spark: SparkSession, data_dir: str, output: str | None = None, components: int = 5
 ) -> DataFrame:
     """Working patterns clustered along their principal directions, stored with that projection."""
-    points, folder = spread(profiles(spark, data_dir)), output_folder(spark, output)
-    with PointBlocks.pack(points) as blocks:
+    points, folder = profiles(spark, data_dir), output_folder(spark, output)
+    shifts = stored_model(spark, data_dir, "shifts", HOURS)
+    with PointBlocks.pack(spread(points)) as blocks:
         view = Projection.learn(blocks, HOURS, components)
-    projected = points.withColumn("features", view.apply(F.col("features")))
-    fitted = kmeans.fit(projected, view.apply_to(stored_model(spark, data_dir, "shifts", HOURS)))
+        with view.apply_to_blocks(blocks) as narrow:
+            fitted = kmeans.fit_blocks(narrow, view.apply_to_model(shifts))
     save_model(spark, fitted.model, folder)
     store_table(view.to_table(spark), folder, "projection")
+    projected = points.withColumn("features", view.apply(F.col("features")))
     labelled = remeasure(assign(projected, fitted.labeller), fitted.model)
     return labelled.select("point_id", "cluster_id", "distance")
 

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit this library's jobs."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -20,3 +23,16 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=settings or {}).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a ``with`` block, those SQL settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

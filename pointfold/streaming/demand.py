@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pointfold.model import Model
 from pointfold.operators.assign import assign
 from pointfold.operators.points import assemble
+from pointfold.session import defaults
 from pointfold.sources.numbered import NumberedTable
 from pointfold.streaming.common import thin_copies, writer
 
@@ -34,7 +35,9 @@ class HotspotDemand:
         counting = writer(self._hourly(trips.where(on_time)), self._output, "counts", interval)
         counting = counting.outputMode("update").foreachBatch(self._store)
         aside = writer(trips.where(~on_time), self._output, "not_on_time", interval)
-        return [counting.start(), aside.format("parquet").start(f"{self._output}/not_on_time")]
+        # Updates do not wait for the watermark, so a batch without data would have nothing to write.
+        with defaults(trips.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            return [counting.start(), aside.format("parquet").start(f"{self._output}/not_on_time")]
 
     def counts(self) -> DataFrame:
         """``(cluster_id, hour_start, n, riders)`` as last updated, the open hours included."""

@@ -6,7 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pointfold.model import Model
 from pointfold.operators.assign import assign
 from pointfold.operators.points import assemble
-from pointfold.streaming.common import state_on_disk, thin_copies, writer
+from pointfold.session import defaults
+from pointfold.streaming.common import thin_copies, writer
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class TripLabeller:
@@ -24,7 +33,7 @@ class TripLabeller:
         first_arrivals = thin_copies(points, "trip_id").dropDuplicates(["trip_id"])
         labelled = assign(first_arrivals, self._model).drop("features")
         sink = writer(labelled, self._output, "labelling", interval)
-        with state_on_disk(trips.sparkSession):
+        with defaults(trips.sparkSession, _STATE_ON_DISK):
             return sink.format("parquet").start(f"{self._output}/labelled")
 
     def labelled(self) -> DataFrame:

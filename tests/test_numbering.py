@@ -22,7 +22,8 @@ def test_medians_of_odd_even_repeated_and_missing_values(spark):
     groups = {1: [5, 1, 9], 2: [4, 1, 2, 9], 3: [7] * 50 + [8] * 50, 4: [None, 3], 5: [None], 6: range(1001)}
     pairs = [(key, value) for key, values in groups.items() for value in values]
     rows = local_table(spark, pairs, "key int, value double")
-    assert_rows(exact_medians(rows, "key", "value"), [(1, 5.0), (2, 3.0), (3, 7.5), (4, 3.0), (6, 500.0)])
+    medians = exact_medians(rows.groupBy("key", "value").count(), "key", "value")
+    assert_rows(medians, [(1, 5.0), (2, 3.0), (3, 7.5), (4, 3.0), (6, 500.0)])
 
 
 def test_strided_samples(spark):
