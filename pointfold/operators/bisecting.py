@@ -12,8 +12,14 @@ from pointfold.model import Model
 from pointfold.operators.blocks import Block, PointBlocks, split_by_group
 from pointfold.operators.kmeans import fit_many
 from pointfold.operators.layout import local_table
+from pointfold.operators.lloyd import Fit, Stopping
 from pointfold.operators.seeding import require_k
 
+# A split is refined until at most this share of its points lies nearer to the other side's mean.
+# That is checked after each of these numbers of iterations.
+_MOST_MISPLACED = 0.02
+_ITERATION_LIMITS = (3, 8, 20, 60, 1000)
+
 
 @dataclass
 class Node:
@@ -117,7 +123,11 @@ def _split(blocks: PointBlocks, tree: ClusterTree, starts: dict[int, Model]) ->
         return [leaf for leaf in leaves if leaf.group in starts]
 
     with blocks.flat_map(chosen_leaves) as by_leaf:
-        fits = fit_many(by_leaf, starts, group_of=int)
+        fits = starts
+        for limit in _ITERATION_LIMITS:
+            fits = fit_many(by_leaf, fits, group_of=int, stopping=Stopping(limit))
+            if all(fit.converged for fit in fits.values()) or _misplaced(by_leaf, fits) <= _MOST_MISPLACED:
+                break
     for leaf, fit in fits.items():
         if fit.model.k == 2:
             parent = tree.nodes[leaf]
@@ -125,3 +135,14 @@ def _split(blocks: PointBlocks, tree: ClusterTree, starts: dict[int, Model]) ->
             for side, centre, n in zip("01", fit.model.centres, fit.model.counts.tolist(), strict=True):
                 tree.nodes.append(Node(parent.path + side, centre, n))
     return {leaf for leaf, fit in fits.items() if fit.model.k < 2}
+
+
+def _misplaced(by_leaf: PointBlocks, fits: dict[int, Fit]) -> float:
+    """The greatest share of a leaf's points that one more iteration would move to the other side."""
+
+    def movers(block: Block) -> dict[int, np.ndarray]:
+        points, fit = block.matrix(), fits[block.group]
+        before, after = (EUCLIDEAN.rank(points, poles)[0] for poles in (fit.previous, fit.model.centres))
+        return {block.group: np.sum(before != after)}
+
+    return max(moving.item() / by_leaf.count(leaf) for leaf, moving in by_leaf.total(movers).items())

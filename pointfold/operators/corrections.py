@@ -32,7 +32,7 @@ class LabelledTrips:
         self.changes = NumberedTable(spark, f"{path}/changes", "batch", _CHANGE)
 
     def exists(self) -> bool:
-        return Folder(self._spark, self._path).has("trips/_SUCCESS")
+        return bool(Folder(self._spark, self._path).names("trips/_SUCCESS"))
 
     def create(self, trips: DataFrame) -> None:
         """Label and store ``trips``, in which rows with the same ``trip_id`` are copies."""

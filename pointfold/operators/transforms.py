@@ -24,8 +24,12 @@ class Standardizer:
 
     @classmethod
     def learn(cls, points: DataFrame, dim: int) -> Standardizer:
+        def deviation(value: Column) -> Column:
+            # Rounding can give a constant feature a tiny deviation, which would blow it up.
+            return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+
         values = [F.col("features")[i] for i in range(dim)]
-        figures = [F.array(*[F.zeroifnull(of(value)) for value in values]) for of in (F.avg, F.stddev_pop)]
+        figures = [F.array(*[F.zeroifnull(of(value)) for value in values]) for of in (F.avg, deviation)]
         return cls(*map(np.array, points.agg(*figures).first()))
 
     def apply(self, features: Column) -> Column:

@@ -12,18 +12,15 @@ class Folder:
         self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._published: set[str] = set()
 
-    def uri(self) -> str:
-        """The folder's full address, as Spark spells it in ``_metadata.file_path``."""
-        return self._path_of(self._system.makeQualified(self._root).toString()).toUri().toString()
-
-    def names(self) -> list[str]:
-        """The entries directly in the folder, sorted."""
-        if not self._system.exists(self._root):
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._root))
-
-    def has(self, name: str) -> bool:
-        return self._system.exists(self._path_of(self._root, name))
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._system.makeQualified(self._root).depth()
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The paths, relative to the folder, that match a glob ``pattern``."""
+        found = self._system.globStatus(self._path_of(self._root, pattern)) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
     def publish(self, name: str, content: bytes) -> None:
         """Write a new file that appears under ``name`` whole or not at all."""

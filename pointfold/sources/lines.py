@@ -89,9 +89,15 @@ class Lines:
         return placed.where(offset >= 0).select("file_name", number, "line")
 
 
-def split_columns(text: DataFrame, prefix: str = "") -> DataFrame:
-    """``(file_name, chunk, line)`` from a batch or streaming text scan, with ``prefix`` cut off."""
-    file_name = _unescape(F.substring("_metadata.file_path", len(prefix) + 1, 2**31 - 1))
+def split_columns(text: DataFrame, below_depth: int | None = None) -> DataFrame:
+    """``(file_name, chunk, line)`` from a batch or streaming text scan.
+
+    With ``below_depth``, names lose their file system and that many leading folders.
+    """
+    path = F.col("_metadata.file_path")
+    if below_depth is not None:
+        path = F.regexp_replace(path, f"^[^/]*(//[^/]*)?(/[^/]+){{{below_depth}}}/", "")
+    file_name = _unescape(path)
     chunk = F.col("_metadata.file_block_start")
     return text.select(file_name.alias("file_name"), chunk.alias("chunk"), F.col("value").alias("line"))
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from pointfold.operators.layout import local_table
 from pointfold.sources.files import Folder
+from pointfold.sources.tables import store_table
 
 
 class NumberedTable:
@@ -22,12 +23,12 @@ class NumberedTable:
 
     def write(self, number: int, rows: DataFrame) -> None:
         columns = StructType.fromDDL(self._schema).names
-        rows.select(columns).write.mode("overwrite").parquet(self._part(number))
+        store_table(rows.select(columns), self._path, f"{self._column}={number}")
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The finished parts in ascending order, or only those below ``before``."""
-        matches = (re.fullmatch(rf"{self._column}=(\d+)", name) for name in self._folder.names())
-        finished = sorted(int(m[1]) for m in matches if m and self._folder.has(f"{m[0]}/_SUCCESS"))
+        markers = self._folder.names(f"{self._column}=*/_SUCCESS")
+        finished = sorted(int(re.split("[=/]", marker)[1]) for marker in markers)
         return [number for number in finished if before is None or number < before]
 
     def read(self, number: int | None = None) -> DataFrame:
@@ -46,7 +47,4 @@ class NumberedTable:
         if not numbers:
             return local_table(self._spark, [], schema)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*map(self._part, numbers))
-
-    def _part(self, number: int) -> str:
-        return f"{self._path}/{self._column}={number}"
+        return reader.parquet(*[f"{self._path}/{self._column}={number}" for number in numbers])

@@ -31,7 +31,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def store_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``<folder>/<name>`` in place of an earlier copy, and return the rows as stored."""
     path = f"{folder}/{name}"
-    table.write.mode("overwrite").parquet(path)
+    # The _SUCCESS marker tells readers that the write finished, so it is not left to the cluster's setting.
+    writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.mode("overwrite").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -31,7 +31,7 @@ class CsvIngest:
         """Follow ``inbox``, where files must appear whole. They are named relative to it."""
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
         text = self._spark.readStream.options(**options).text(inbox)
-        splits = split_columns(text, prefix=f"{Folder(self._spark, inbox).uri()}/")
+        splits = split_columns(text, below_depth=Folder(self._spark, inbox).depth())
         return writer(splits, self._output, "ingest", interval).foreachBatch(self._append).start()
 
     def _append(self, splits: DataFrame, batch: int) -> None:

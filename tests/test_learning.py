@@ -11,6 +11,7 @@ from pointfold.operators.classifier import class_centres, classify
 from pointfold.operators.neighbours import similar_points
 from pointfold.operators.silhouette import approximate_silhouettes
 from pointfold.operators.summary import as_model, grid_summary, sampled_summary
+from pointfold.operators.transforms import Standardizer
 from tests import brute
 from tests.tables import points_table
 
@@ -76,6 +77,14 @@ def test_with_few_points_all_others_are_neighbours(spark):
     assert brute.neighbour_recall(found, np.arange(3), points) == 1
 
 
+def test_a_constant_feature_becomes_zero_however_it_is_partitioned(spark):
+    table = points_table(spark, [[value, *np.arange(1, 30) / 70] for value in range(200)], partitions=7)
+    scale = Standardizer.learn(table, 30)
+    scaled = np.array([row[0] for row in table.select(scale.apply(table.features)).collect()])
+    assert not scaled[:, 1:].any()
+    assert (scaled[:, 0].mean(), scaled[:, 0].std()) == approx((0, 1))
+
+
 def test_classifier_labels_held_out_points(spark):
     random = np.random.default_rng(3)
     truth = random.integers(0, 3, 600)

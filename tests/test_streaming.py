@@ -109,3 +109,17 @@ def test_online_model_does_not_depend_on_where_batches_are_cut(spark, tmp_path,
     ]
     assert_rows(job.models(), expected)
     assert_rows(job.out_of_order.read_all().select("trip_id"), [(5,)])
+
+
+def test_with_an_interval_a_job_keeps_following_its_inbox(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", CsvIngest(spark, str(tmp_path))
+    inbox.mkdir()
+    query = job.start(str(inbox), interval="100 milliseconds")
+    try:
+        for number in range(2):
+            (tmp_path / "upload").write_text(f"{HEADER}\n,,,,,{number},2\n")
+            (tmp_path / "upload").rename(inbox / f"{number}.csv")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.points.read_all().select("file_name"), [("0.csv",), ("1.csv",)])
