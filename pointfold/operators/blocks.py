@@ -1,8 +1,8 @@
 """Points packed into cached Arrow blocks, for algorithms that read them many times.
 
-Turning rows into Arrow costs far more than the arithmetic of one k-means pass, so it is done once.
-A later pass copies whole blocks to Python and needs no newly compiled code. The cache keeps its
-lineage: blocks lost with an executor are simply packed again.
+Turning rows into Arrow costs far more than the arithmetic of one k-means pass, so it is done once,
+much as Spark ML stacks its input into blocks. A later pass copies whole blocks to Python and needs no
+newly compiled code. The cache keeps its lineage: blocks lost with an executor are packed again.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ _BUFFER_BYTES = 16 << 20
 _MOST_TASKS = 32_768
 
 # Otherwise Spark measures the Arrow batch after every row, which doubles the time of packing.
+# For vectors of many thousand values, set a byte limit in the session; it takes precedence.
 _BATCHES_BY_ROW_COUNT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
@@ -44,7 +45,7 @@ class Block(NamedTuple):
     @property
     def weights(self) -> np.ndarray:
         weighted = "weight" in self.rows.column_names
-        return self.rows["weight"].to_numpy() if weighted else np.ones(len(self.rows))
+        return np.asarray(self.rows["weight"]) if weighted else np.ones(len(self.rows))
 
     def matrix(self) -> np.ndarray:
         """Dense points, one per column."""
@@ -86,7 +87,7 @@ class PointBlocks:
 
         ``group`` names a whole-number column that keeps sets of points apart (all are in group 0
         otherwise), ``weight`` a positive column, and ``carry`` further columns to keep. With ``dim``,
-        packing fails on a point that is not exactly that many finite values.
+        packing fails on a point that is not exactly that many finite values, or has no positive weight.
         """
         columns = ["features", *carry]
         if weight:
@@ -201,4 +202,6 @@ def _checked(rows: pa.RecordBatch, dim: int) -> pa.RecordBatch:
     vectors = rows["features"]
     if np.any(np.asarray(vectors.value_lengths()) != dim) or not np.isfinite(vectors.flatten()).all():
         raise ValueError(f"every point must be {dim} finite values; select such rows with valid_points")
+    if not (Block(0, rows).weights > 0).all():
+        raise ValueError("every weight must be positive")
     return rows

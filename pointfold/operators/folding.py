@@ -32,7 +32,7 @@ FOLD_LAYOUT = f"{LAYOUT}, totals binary, slack double"
 STEP_LAYOUT = "fit bigint, totals binary"
 
 # A few more than its share are kept of each block, so that a tiny block cannot spoil the slack.
-_EXTRA_POINTS = 16
+_EXTRA_POINTS, _EXTRA_BYTES = 16, 4096
 
 
 class Order(NamedTuple):
@@ -104,7 +104,7 @@ class _Fold:
         """Fold away most of a block and return the rest."""
         model = self.order.fit.model
         labels, margins = self.kernel.rank(points, model.centres)
-        slack = self._slack_for(margins)
+        slack = self._slack_for(margins, block.rows.nbytes)
         kept = np.flatnonzero(margins < slack)
         # The kept points are added up in one more cluster, which is then left out.
         labels[kept] = model.k
@@ -119,10 +119,11 @@ class _Fold:
         self.totals = totals if self.totals is None else self.totals + totals
         self.slack = min(self.slack, slack)
 
-    def _slack_for(self, margins: np.ndarray) -> float:
+    def _slack_for(self, margins: np.ndarray, block_bytes: int) -> float:
         """The margin below which points are kept; 0 while the centres move too fast for that to pay."""
-        most, fit = math.ceil(self.order.share * len(margins)) + _EXTRA_POINTS, self.order.fit
-        if most >= len(margins):
+        n, fit = len(margins), self.order.fit
+        most = int(self.order.share * n + min(_EXTRA_POINTS, n * _EXTRA_BYTES / block_bytes))
+        if most >= n:
             return math.inf
         slack = float(np.partition(margins, most)[most])
         return slack if 2 * slack > drift(self.kernel, fit.labeller, fit.model) else 0.0

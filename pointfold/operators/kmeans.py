@@ -35,8 +35,8 @@ def fit(
     """Fit from the centres ``start``, or continue an earlier fit.
 
     ``weight`` names a positive column that weights the means. ``on_iteration`` is called with the
-    state after every iteration. For sparse points use ``sparse_metric``. Without
-    points the fitted model is empty.
+    state after every iteration. For sparse points use ``sparse_metric``. Without points the fitted
+    model is empty.
     """
     kernel, state = resolve(metric).kernel, Fit.starting_at(start)
     if kernel is None:

@@ -6,10 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
-MAX_BROADCAST_ROWS = 1_000_000
-_SALTS = 32
+MAX_BROADCAST_BYTES = 128 << 20
 _TASK_BYTES = 16 << 20
 
 
@@ -33,16 +32,18 @@ def task_count(table: DataFrame) -> int:
     return max(parallelism(table), min(_input_bytes(table) // _TASK_BYTES, configured))
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many ``rows`` to a narrow ``table``, however unevenly the rows fall on the keys.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", salts: int = 64
+) -> DataFrame:
+    """Join many ``rows`` to a smaller ``table``, however unevenly the rows fall on the keys.
 
-    The table is counted. A small one is broadcast; a larger one is repeated under several salts,
-    so that the rows of a hot key are shared among tasks.
+    The table is measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast; beyond that it is repeated
+    under several ``salts``, so that the rows of a hot key are shared among as many tasks.
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if _measured_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
@@ -80,6 +81,13 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
+def _measured_bytes(table: DataFrame) -> int:
+    """A word for every field, plus the text of those that are not numbers."""
+    texts = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+    lengths = (F.zeroifnull(F.octet_length(table[name].cast("string"))) for name in texts)
+    return table.agg(F.sum(sum(lengths, F.lit(8 + 8 * len(table.columns))))).first()[0] or 0
+
+
 def _input_bytes(table: DataFrame) -> int:
     """Spark's own estimate of what the plan reads; no job is run for it."""
     leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()

@@ -83,7 +83,11 @@ class Lines:
 
     def _numbered(self, starts: DataFrame, name: str) -> DataFrame:
         starts = starts.select(*_CHUNK, "first_seq", "start")
-        placed = self.rows.join(starts, _CHUNK) if self.by_chunk else lookup(self.rows, starts, _CHUNK)
+        if self.by_chunk:
+            placed = self.rows.join(starts, _CHUNK)
+        else:
+            # No chunk is larger than a split, so there is no hot key to salt.
+            placed = lookup(self.rows, starts, _CHUNK, salts=1)
         offset = F.col("seq") - F.col("first_seq")
         number = (F.col("start") + offset).alias(name)
         return placed.where(offset >= 0).select("file_name", number, "line")

@@ -81,9 +81,9 @@ def test_unusable_models_are_refused(build, message):
         build()
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 10**6], ids=["salted", "broadcast"])
-def test_radius_join_across_the_date_line_and_the_pole(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(layout, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["salted", "broadcast"])
+def test_radius_join_across_the_date_line_and_the_pole(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(layout, "MAX_BROADCAST_BYTES", broadcast_bytes)
     random = np.random.default_rng(6)
     around_date_line = (random.normal([180, 0], 0.004, (120, 2)) + 180) % 360 - 180
     around_pole = np.column_stack([random.uniform(-180, 180, 120), 90 - random.random(120) / 200])

@@ -45,9 +45,11 @@ def archived(spark, files):
     return Lines.of_table(table, chunk_bytes=700)
 
 
-@pytest.mark.parametrize("source", ["files", "archive"])
-def test_rows_are_numbered_in_file_order_however_they_are_split(spark, csv_dir, source):
-    lines = Lines.read(spark, csv_dir) if source == "files" else archived(spark, FILES)
+@pytest.mark.parametrize("source", ["files", "too many files to broadcast", "archive"])
+def test_rows_are_numbered_in_file_order_however_they_are_split(spark, csv_dir, monkeypatch, source):
+    if source != "files":
+        monkeypatch.setattr("pointfold.operators.layout.MAX_BROADCAST_BYTES", 0)
+    lines = archived(spark, FILES) if source == "archive" else Lines.read(spark, csv_dir)
     rows = [(name, number, line) for name in FILES for number, line in enumerate(FILES[name]) if number]
 
     def listed(table):

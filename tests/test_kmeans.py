@@ -75,6 +75,14 @@ def test_nested_folds_give_every_iteration_of_the_plain_algorithm(spark, monkeyp
     assert_same_history(states, brute.lloyd(points, start, metric, 18, weights))
 
 
+def test_folds_shrink_even_when_a_block_holds_only_a_few_very_wide_points(spark, monkeypatch):
+    monkeypatch.setattr(passes, "TASK_POINT_BYTES", 20_000)
+    monkeypatch.setattr("pointfold.operators.blocks._BLOCK_BYTES", 60_000)
+    points = np.repeat(blobs(120), 400, axis=1)
+    start = points[[1, 2, 4]]
+    assert_same_history(history_of(points_table(spark, points), start), brute.lloyd(points, start))
+
+
 def test_a_fit_needs_far_fewer_passes_than_iterations(spark, monkeypatch):
     orders = Mock(wraps=passes.Order)
     monkeypatch.setattr(passes, "Order", orders)
@@ -147,6 +155,12 @@ def test_malformed_points_fail_a_fit(spark, vector):
         kmeans.fit(points, Model.of([[0, 0]]))
 
 
+@pytest.mark.parametrize("weight", [None, 0])
+def test_unusable_weights_fail_a_fit(spark, weight):
+    with pytest.raises(Exception, match="weight must be positive"):
+        kmeans.fit(points_table(spark, [[0], [1]], riders=[1, weight]), Model.of([[0]]), weight="riders")
+
+
 @pytest.mark.parametrize("large_from", [None, 150], ids=["all small", "large in two waves"])
 def test_each_group_is_fitted_on_its_own(spark, monkeypatch, large_from):
     monkeypatch.setattr(grouped, "_LARGE_GROUPS_AT_ONCE", 2)
