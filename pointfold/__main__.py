@@ -1,13 +1,12 @@
 """Command line: ``python -m pointfold CSV_PATH OUTPUT [K [STRIDE]]``."""
 
 import argparse
-import logging
 from collections.abc import Sequence
 
 from pointfold.application import cluster_csv
 from pointfold.functions.distances import METRICS
 from pointfold.operators.lloyd import UNTIL_CONVERGED, Stopping
-from pointfold.session import build_session
+from pointfold.session import build_session, report_progress
 from pointfold.sources.results import store_listing
 from pointfold.sources.trip_csv import PICKUP_FIELDS
 
@@ -40,8 +39,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("pointfold").setLevel(logging.INFO)
+    report_progress()
     run = cluster_csv(
         build_session(),
         args.csv_path,

@@ -5,6 +5,8 @@ the newest change of a trip over the original. A merge therefore never rewrites
 merge that dies halfway leaves the table as it was.
 """
 
+from __future__ import annotations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,32 +17,29 @@ from pointfold.sources.files import Folder
 from pointfold.sources.numbered import NumberedTable
 from pointfold.sources.tables import store_table
 
-_TRIP = "trip_id bigint, x double, y double, cluster_id bigint"
-_CHANGE = f"{_TRIP}, fix_ts timestamp_ntz, fix_id bigint"
 _COLUMNS = ["trip_id", "x", "y", "cluster_id"]
+_SCHEMA = "trip_id bigint, x double, y double, cluster_id bigint, fix_ts timestamp_ntz, fix_id bigint"
 
 
 class LabelledTrips:
     """``(trip_id, x, y, cluster_id, fix_id)`` under ``path``, one row per trip with a position.
 
     A trip's fix with the greatest ``fix_ts``, then ``fix_id``, decides. A withdrawal is kept as a
-    change without a cluster, so that an older fix arriving later cannot bring the trip back.
+    row without a cluster, so that an older fix arriving later cannot bring the trip back.
     """
 
     def __init__(self, spark: SparkSession, path: str, model: Model):
         self._spark, self._path, self._model = spark, path, model.require(2)
-        self.changes = NumberedTable(spark, f"{path}/changes", "batch", _CHANGE)
+        self._changes = NumberedTable(spark, f"{path}/changes", "batch", _SCHEMA)
 
     def exists(self) -> bool:
         return bool(Folder(self._spark, self._path).names("trips/_SUCCESS"))
 
     def create(self, trips: DataFrame) -> None:
         """Label and store ``trips``, in which rows with the same ``trip_id`` are copies."""
-        if self.exists():
-            raise FileExistsError(f"{self._path} already holds labelled trips")
         placed = trips.where(finite("x", "y")).select("trip_id", "x", "y").distinct()
         labelled = assign(placed.withColumn("features", F.array("x", "y")), self._model)
-        store_table(labelled.select(_COLUMNS), self._path, "trips")
+        self._store_trips(labelled.select(_COLUMNS))
 
     def merge(self, fixes: DataFrame, batch: int | None = None) -> DataFrame:
         """Store the fixes that are newer than what the table holds, and return those changes.
@@ -48,30 +47,44 @@ class LabelledTrips:
         ``batch`` defaults to the next number. Giving the last number again redoes that merge.
         """
         if batch is None:
-            batch = max(self.changes.numbers(), default=-1) + 1
+            batch = max(self._changes.numbers(), default=-1) + 1
         offered = _newest(fixes, ["voided", "x", "y"])
-        earlier = self._changes_before(batch).join(offered, "trip_id", "left_semi")
-        known = earlier.groupBy("trip_id").agg(F.max(_version()).alias("known"))
-        newer = (
-            offered.join(known, "trip_id", "left")
-            .where(F.col("known").isNull() | (_version() > F.col("known")))
-            .withColumn("features", F.when(~F.col("voided"), F.array("x", "y")))
+        fixed = self._trips().where(F.col("fix_id").isNotNull()).unionByName(self._changes_before(batch))
+        known = fixed.join(offered, "trip_id", "left_semi").groupBy("trip_id")
+        newer = offered.join(known.agg(F.max(_version()).alias("known")), "trip_id", "left").where(
+            F.col("known").isNull() | (_version() > F.col("known"))
         )
-        self.changes.write(batch, assign(newer, self._model))
-        return self.changes.read_parts([batch])
+        position = F.when(~F.col("voided"), F.array("x", "y"))
+        self._changes.write(batch, assign(newer.withColumn("features", position), self._model))
+        return self._changes.read_parts([batch])
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows; or those as of ``before`` a batch, for the trip ids in ``only``."""
-        trips = self._spark.read.schema(_TRIP).parquet(f"{self._path}/trips")
-        changes = self._changes_before(before)
+        return self._latest(before, only).where(F.col("cluster_id").isNotNull()).select(*_COLUMNS, "fix_id")
+
+    def compact_into(self, path: str) -> LabelledTrips:
+        """A copy with all changes worked into the trips, for when many have made reading slow."""
+        compacted = LabelledTrips(self._spark, path, self._model)
+        compacted._store_trips(self._latest(None, None))
+        return compacted
+
+    def _latest(self, before: int | None, only: DataFrame | None) -> DataFrame:
+        trips, changes = self._trips(), self._changes_before(before)
         if only is not None:
             trips, changes = (rows.join(only, "trip_id", "left_semi") for rows in (trips, changes))
         untouched = trips.join(changes, "trip_id", "left_anti")
-        corrected = _newest(changes, ["x", "y", "cluster_id"]).where(F.col("cluster_id").isNotNull())
-        return corrected.select(*_COLUMNS, "fix_id").unionByName(untouched, allowMissingColumns=True)
+        return untouched.unionByName(_newest(changes, ["x", "y", "cluster_id"]))
+
+    def _trips(self) -> DataFrame:
+        return self._spark.read.schema(_SCHEMA).parquet(f"{self._path}/trips")
 
     def _changes_before(self, batch: int | None) -> DataFrame:
-        return self.changes.read_parts(self.changes.numbers(before=batch))
+        return self._changes.read_parts(self._changes.numbers(before=batch)).drop("batch")
+
+    def _store_trips(self, rows: DataFrame) -> None:
+        if self.exists():
+            raise FileExistsError(f"{self._path} already holds labelled trips")
+        store_table(rows, self._path, "trips")
 
 
 def _version() -> Column:

@@ -33,7 +33,7 @@ def similar_points(
     count: int = 5,
     *,
     recall: float = 0.95,
-    fanout: int = 2048,
+    fanout: int = 16384,
     task_rows: int = 16384,
 ) -> DataFrame:
     """``(key, place, neighbor_id, similarity)``: ``count`` other points for each non-zero point.

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit this library's jobs."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,8 +13,6 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column slows down building distance expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A fit starts many short Python tasks; over TCP each one waits for a delayed acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
@@ -25,6 +24,12 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     return builder.config(map=settings or {}).getOrCreate()
 
 
+def report_progress() -> None:
+    """Print what the jobs report, such as row counts and iterations."""
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("pointfold").setLevel(logging.INFO)
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a ``with`` block, those SQL settings that the session leaves open."""

@@ -17,6 +17,7 @@ from pointfold.operators.corrections import LabelledTrips
 from pointfold.operators.layout import local_table
 from pointfold.operators.lloyd import Stopping
 from pointfold.plans import fitting, inputs, labelling_sql
+from pointfold.plans.__main__ import main as run_job
 from pointfold.sources.models import WorkingModel, load_model, save_model
 from pointfold.sources.numbered import NumberedTable
 from pointfold.sources.results import store_in_cluster_order, store_listing
@@ -103,11 +104,14 @@ def test_ordered_outputs_follow_the_names_of_their_files(spark, tmp_path):
     assert [line[len("Centroid [center=[")] for line in lines] == ["9"] * 90 + ["5"] * 120 + ["1"] * 90
 
 
-def test_fixes_may_be_merged_newest_first_and_twice(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_fixes_may_be_merged_newest_first_and_twice(spark, odd_dir, tmp_path, compacted):
     table = LabelledTrips(spark, str(tmp_path), inputs.stored_model(spark, odd_dir, "hotspots"))
     trips, fixes = (read_table(spark, odd_dir, name) for name in ("trips", "trip_fixes"))
     table.create(trips)
     table.merge(fixes.where(F.hour("fix_ts").isin(2, 5)))
+    if compacted:
+        table = table.compact_into(str(tmp_path / "compacted"))
     table.merge(fixes.where(F.hour("fix_ts").isin(1, 4)))
     assert table.merge(fixes).isEmpty()
     assert_matches_sql(table.read(), labelling_sql.CORRECTED_TRIPS, odd_dir)
@@ -115,6 +119,13 @@ def test_fixes_may_be_merged_newest_first_and_twice(spark, odd_dir, tmp_path):
         table.create(trips)
 
 
+def test_a_job_run_from_the_command_line_stores_its_result(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("pointfold.plans.__main__.build_session", lambda: spark)
+    run_job(["kmeans_fit", sample_dir, str(tmp_path)])
+    result = spark.read.parquet(str(tmp_path / "result")).orderBy("cluster_id")
+    assert [row.n for row in result.collect()] == load_model(spark, str(tmp_path)).counts.tolist()
+
+
 def test_unnamed_outputs_go_to_the_shared_folder(spark):
     first, second = output_folder(spark), output_folder(spark)
     assert first != second
