@@ -25,11 +25,15 @@ LAYOUT = "group bigint, n bigint, points binary"
 
 _BLOCK_BYTES = 1 << 20
 _BUFFER_BYTES = 16 << 20
-_MOST_TASKS = 32_768
+_TASK_BYTES, _MOST_TASKS = 8 << 20, 32_768
 
-# Otherwise Spark measures the Arrow batch after every row, which doubles the time of packing.
-# For vectors of many thousand values, set a byte limit in the session; it takes precedence.
-_BATCHES_BY_ROW_COUNT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+_WHILE_PACKING = {
+    # Otherwise Spark measures the Arrow batch after every row, which doubles the time of packing.
+    # For vectors of many thousand values, set a byte limit in the session; it takes precedence.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # Lets adaptive execution merge the small partitions of a shuffle that feeds the cache.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 class Block(NamedTuple):
@@ -102,7 +106,7 @@ class PointBlocks:
             parts = (split_by_group(rows.drop_columns("group"), rows["group"].to_numpy()) for rows in batches)
             return encode(block for part in parts for block in part)
 
-        with defaults(points.sparkSession, _BATCHES_BY_ROW_COUNT):
+        with defaults(points.sparkSession, _WHILE_PACKING):
             return cls(points.select(columns).mapInArrow(pack_blocks, LAYOUT))
 
     def __enter__(self) -> PointBlocks:
@@ -114,7 +118,8 @@ class PointBlocks:
     @property
     def table(self) -> DataFrame:
         """The blocks in ``LAYOUT``, in few enough partitions that scheduling does not dominate a pass."""
-        return self._cached.coalesce(max(_MOST_TASKS, 4 * parallelism(self._cached)))
+        by_size = sum(size.bytes for size in self.sizes.values()) // _TASK_BYTES
+        return self._cached.coalesce(max(parallelism(self._cached), min(by_size, _MOST_TASKS)))
 
     def count(self, group: int = 0) -> int:
         return self.sizes[group].points if group in self.sizes else 0

@@ -22,7 +22,7 @@ from pointfold.model import MAX_MODEL_VALUES, arrow_vectors
 from pointfold.operators.layout import lookup, task_count
 from pointfold.workspace import checkpoint
 
-_FIRST_WIDTH = 5
+_LARGEST_CELL = 2048
 _AUDITED_POINTS = 256
 _SAME_SIMILARITY = 1e-9
 
@@ -44,12 +44,13 @@ def similar_points(
     non_zero = points.where(magnitude(F.col("features")) > 0)
     units = checkpoint(non_zero.select(F.col(key).cast("bigint").alias("id"), _unit_vector().alias("unit")))
     n, dim = units.agg(F.count("*"), F.max(F.size("unit"))).first()
-    cells = n / min(max(math.sqrt(n) / 2, 16 * count), 1024)
+    cells = max(n / min(max(1.5 * math.sqrt(n), 16 * count), _LARGEST_CELL), 2)
     fanout = min(fanout, MAX_MODEL_VALUES // (2 * (dim or 1)))
-    levels = math.ceil(math.log(max(cells, 2), fanout))
+    levels = math.ceil(math.log(cells, fanout))
     rates = [cells ** (level / levels) / max(n, 1) for level in range(1, levels + 1)]
 
-    width = _FIRST_WIDTH * levels
+    # How many cells each point searches. The first guess is enough for data with cluster structure.
+    width = math.ceil(math.log(cells))
     while True:
         found = checkpoint(_search(units, rates, width, count, 2 * fanout, task_rows))
         complete = found.count() == n * min(count, max(n - 1, 0))
