@@ -94,5 +94,12 @@ def resolve(metric: MetricLike) -> Metric:
     return METRICS[metric]
 
 
+def kernel_of(metric: MetricLike) -> Kernel:
+    """The numpy form of a measure, for the operators that cannot do without one."""
+    if (kernel := resolve(metric).kernel) is None:
+        raise ValueError("here a measure of your own must be given as Metric(distance, Kernel(...))")
+    return kernel
+
+
 def _as_array(vector: Vector) -> Column:
     return vector if isinstance(vector, Column) else F.array(*map(F.lit, vector))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.functions.distances import Metric, resolve
+from pointfold.functions.distances import Metric, kernel_of
 from pointfold.functions.kernels import Kernel, two_least
 from pointfold.functions.vectors import ticket
 from pointfold.model import MAX_MODEL_VALUES, Model, arrow_vectors
@@ -56,11 +56,11 @@ def fit_groups(
     tasks = max(parallelism(points), math.ceil(total / _TASK_VALUES))
     limit = large_from or min(max(total / (4 * parallelism(points)), _LEAST_LARGE_VALUES), _TASK_VALUES)
     if largest <= limit:
-        return _fit_small(points, key, tasks, start, resolve(metric).kernel, stopping)
+        return _fit_small(points, key, tasks, start, kernel_of(metric), stopping)
 
     large = checkpoint(sizes.where(F.col("size") > limit))
     small = lookup(points, large.select(key), [key], "left_anti")
-    parts = [_fit_small(small, key, tasks, start, resolve(metric).kernel, stopping)]
+    parts = [_fit_small(small, key, tasks, start, kernel_of(metric), stopping)]
     values_per_model = start([(0.0, 1.0)] * len(points.first().features)).centres.size
     at_once = min(_LARGE_GROUPS_AT_ONCE, MAX_MODEL_VALUES // values_per_model)
     for groups in batched(large.toLocalIterator(), at_once):

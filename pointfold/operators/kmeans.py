@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.functions.distances import Metric, MetricLike, manhattan, resolve
+from pointfold.functions.distances import Metric, MetricLike, kernel_of, manhattan, resolve
 from pointfold.functions.kernels import EUCLIDEAN
 from pointfold.functions.vectors import vector_sum
 from pointfold.model import MAX_MODEL_VALUES, Model, ModelTooLarge
@@ -75,9 +75,7 @@ def fit_many[Name: Hashable](
     fits = [Fit.starting_at(s.distinct() if isinstance(s, Model) else s) for s in starts.values()]
     if sum(state.model.centres.size for state in fits) > MAX_MODEL_VALUES:
         raise ModelTooLarge(f"the centres of {len(fits)} fits are too many to share passes")
-    if (kernel := resolve(metric).kernel) is None:
-        raise ValueError("on blocks, a measure of your own must be given as Metric(distance, Kernel(...))")
-    run = Passes(fits, kernel, stopping, lambda index, state: on_iteration(names[index], state))
+    run = Passes(fits, kernel_of(metric), stopping, lambda index, state: on_iteration(names[index], state))
     return dict(zip(names, run.finish(blocks, [group_of(name) for name in names]), strict=True))
 
 

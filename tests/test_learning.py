@@ -35,8 +35,9 @@ def test_grid_summary_is_bounded_and_keeps_the_cost(spark, strays):
     assert selection.summary_cost(summary, Model.of(centres)) == approx(brute.cost(points, centres), rel=0.04)
 
 
-def test_estimated_silhouettes_with_many_points_per_cell(spark):
-    points = np.array([*city(6000), [900, 900]])
+@pytest.mark.parametrize(("strays", "reach"), [(1, 900), (150, 900), (600, 3000), (600, 1e7)])
+def test_estimated_silhouettes_with_many_points_per_cell(spark, strays, reach):
+    points = np.vstack([city(6000), np.random.default_rng(4).uniform(-reach, reach, (strays, 2))])
     labels = brute.nearest(points, DISTRICTS)
     scores = brute.silhouettes(points, labels)
     found = approximate_silhouettes(points_table(spark, points), Model.of(DISTRICTS), cells=100).collect()

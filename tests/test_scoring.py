@@ -52,7 +52,7 @@ def test_great_circle_metres(spark):
     rows = [([0, 0], [1, 0]), ([0, 0], [0, 90]), ([179.5, 0], [-179.5, 0]), ([10, 20], [-170, -20])]
     assert distances(spark, rows, "great_circle") == approx([111226.3, 10010367.0, 111226.3, 20020734.0])
     assert distances(spark, [([5, 5], [5, 5.00001])], "great_circle") == approx([1.112263])
-    assert distances(spark, [([-37.43734, 43.29438],) * 2], "great_circle") == [0]
+    assert distances(spark, [([-37.43734, 43.29438],) * 2, ([1], [2])], "great_circle") == [0, None]
 
 
 def test_similarity_under_a_measure_of_the_callers_own(spark):
