@@ -30,11 +30,6 @@ def odd_dir(tmp_path_factory, sample_dir):
     return tables.write_tables(tmp_path_factory.mktemp("odd"), sample_dir, tables.odd_rows())
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory, sample_dir):
-    return tables.write_tables(tmp_path_factory.mktemp("empty"), sample_dir, {})
-
-
 @pytest.fixture(scope="session")
 def uniform_dir(tmp_path_factory, sample_dir):
     return tables.write_tables(tmp_path_factory.mktemp("uniform"), sample_dir, tables.uniform_rows())

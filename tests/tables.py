@@ -19,6 +19,7 @@ MIDNIGHT = datetime(2025, 3, 9)
 
 HEADER = "trip_id,vendor,pickup_ts,passengers,distance,x,y,fare,note"
 
+# Made up for the tests: each line shows another way in which an export can be odd or corrupted.
 DIRTY_LINES = [
     "1,Plain,2025-03-09 02:30:00,1,1.5,-37.41,43.31,8.5,",
     '2,"Comma, & ""Quote""",2025-04-07 08:30:00,+2,2e0, -37.52 ,+4.322E+01,-6,"a, b"',
