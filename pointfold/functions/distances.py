@@ -47,6 +47,11 @@ def great_circle(a: Vector, b: Vector) -> Column:
     return F.asin(F.sqrt(clamped)) * (2 * EARTH_RADIUS_METRES)
 
 
+def great_circle_lat_first(a: Vector, b: Vector) -> Column:
+    """``great_circle`` for (latitude, longitude) positions."""
+    return great_circle([a[1], a[0]], [b[1], b[0]])
+
+
 def zero(a: Vector, b: Vector) -> Column:
     """Always 0: a baseline under which every point goes to the first centre."""
     return F.lit(0.0)
@@ -74,6 +79,7 @@ METRICS = {
     "cosine": Metric(cosine, kernels.COSINE),
     "tanimoto": Metric(tanimoto, kernels.TANIMOTO),
     "great_circle": Metric(great_circle, kernels.GREAT_CIRCLE),
+    "great_circle_lat_first": Metric(great_circle_lat_first, kernels.GREAT_CIRCLE_LAT_FIRST),
     "zero": Metric(zero, kernels.ZERO, spelled_out=96),
 }
 

@@ -247,6 +247,9 @@ def _great_circle(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 EUCLIDEAN = EmbeddedKernel(_euclidean)
 COSINE = EmbeddedKernel(_cosine, lambda vectors: vectors / np.linalg.norm(vectors, axis=0))
 GREAT_CIRCLE = EmbeddedKernel(_great_circle, _on_globe)
+GREAT_CIRCLE_LAT_FIRST = EmbeddedKernel(
+    lambda a, b: _great_circle(a[1::-1], b[1::-1]), lambda positions: _on_globe(positions[1::-1])
+)
 MANHATTAN = Kernel(_manhattan, triangle=True)
 TANIMOTO = Kernel(_tanimoto)
 ZERO = Kernel(lambda a, b: np.zeros(np.broadcast(a[0], b[0]).shape))

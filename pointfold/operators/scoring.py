@@ -56,7 +56,7 @@ def _distance(metric: MetricLike, a: Column, b: Column) -> Column:
         unit = F.greatest(size_a, size_b)
         scaled = measure(divide(a, unit), divide(b, unit))
         special = F.when(_extreme(unit), scaled * unit if metric == "euclidean" else scaled)
-    elif metric == "great_circle":
+    elif metric in ("great_circle", "great_circle_lat_first"):
         special = F.when(F.size(a) < 2, None)
     else:
         return measure(a, b)

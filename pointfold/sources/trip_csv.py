@@ -71,6 +71,8 @@ def validate_rows(rows: DataFrame, positions: Sequence[int] = PICKUP_FIELDS) ->
 
     The reason is ``short`` (too few fields), ``missing`` (an empty field) or ``not_number``.
     """
+    if min(positions, default=-1) < 0:
+        raise ValueError(f"positions must be one or more field numbers from 0, not {positions}")
     width = max(positions) + 1
     texts = [F.col(f"_c{position}") for position in positions]
     numbers = {f"_number{i}": parse(text, "double") for i, text in enumerate(texts)}

@@ -3,7 +3,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from pointfold.functions.distances import euclidean, tanimoto
+from pointfold.functions.distances import euclidean, great_circle_lat_first, tanimoto
 from pointfold.model import MODEL_SCHEMA, Model, ModelTooLarge
 from pointfold.operators import layout
 from pointfold.operators.assign import assign, assign_from_table, distances_to_centres, remeasure
@@ -58,6 +58,13 @@ def test_remeasuring_keeps_the_labels(spark, metric):
     assert_rows(measured.drop("features"), [(0, 0, 5.0), (1, 3, 9.0)])
 
 
+def test_great_circle_with_the_latitude_first(spark):
+    points, model = points_table(spark, [[60, 0]]), Model.of([[61, 0], [60, 1.5]])
+    metres = brute.distances([[0, 60]], [[1.5, 60]], "great_circle").item()
+    for metric in ("great_circle_lat_first", great_circle_lat_first):
+        assert_rows(assign(points, model, metric).drop("features"), [(0, 1, metres)])
+
+
 def test_centres_beyond_the_size_limit_are_met_in_pages(spark, small_models):
     centres = local_table(spark, [(3 * i, c, 1) for i, c in enumerate(CENTRES.tolist())], MODEL_SCHEMA)
     with pytest.raises(ModelTooLarge):
