@@ -26,7 +26,10 @@ _MATCH = "struct<cluster_id: bigint, distance: double>"
 
 
 def assign(points: DataFrame, model: Model, metric: MetricLike = "euclidean") -> DataFrame:
-    """Add the ``cluster_id`` of each point's nearest centre and the ``distance`` to it."""
+    """Add the ``cluster_id`` of each point's nearest centre and the ``distance`` to it.
+
+    Columns of those names are replaced, so rename a ``distance`` of your own if you need it later.
+    """
     return _row_per_search(points, [(model, metric)]).drop("_search")
 
 
@@ -147,7 +150,7 @@ def _least(distances: Column, model: Model, valid: Column) -> Column:
 
 def _with_spelled_out_distances(points: DataFrame, name: str, model: Model, measure: Metric) -> DataFrame:
     # Plain values that cannot be null keep the code for each centre to a few instructions.
-    values = {f"_value{i}": F.expr(f"coalesce(get(features, {i}), 0D)") for i in range(model.dim)}
+    values = {f"_value{i}": F.expr(f"coalesce(get(features, {i}), double('NaN'))") for i in range(model.dim)}
     point = [F.col(value) for value in values]
     distances = F.array(*[measure.distance(point, centre) for centre in model.centres.tolist()])
     return with_computed(points, values).withColumn(name, distances).drop(*values)

@@ -1,4 +1,4 @@
-"""Judging clusterings: error and separation, and agreement between two labellings.
+"""Rating clusterings: error and separation, and agreement between two labellings.
 
 Neither visits pairs of points; both are rebuilt from per-cluster aggregates.
 """
@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointfold.functions.vectors import divide, square, squared_distance, vector_sum
+from pointfold.functions.vectors import divide, square, squared_distance, squared_norm, vector_sum
 from pointfold.model import Model
 from pointfold.operators.assign import assign_each, with_matches
 from pointfold.operators.centroids import cluster_means
@@ -26,7 +26,10 @@ def rate_models(points: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     dim = next(iter(models.values())).dim
     labelled = assign_each(points.select("features"), models)
     means = cluster_means(labelled, dim, _CLUSTER).drop("n")
-    error = squared_distance(*([F.col(name)[i] for i in range(dim)] for name in ("features", "center")))
+    offsets = [F.col("features")[i] - F.col("center")[i] for i in range(dim)]
+    error = squared_norm(offsets)
+    # What a mean's own rounding adds to the error. Less that, a cluster of copies has exactly none.
+    excess = squared_norm([F.sum(offset) for offset in offsets]) / F.count("*")
     # One row per centre of the models, whose sizes are checked.
     clusters = (
         labelled.join(F.broadcast(means), _CLUSTER)
@@ -35,7 +38,7 @@ def rate_models(points: DataFrame, models: Mapping[str, Model]) -> DataFrame:
             F.count("*").alias("n"),
             vector_sum("features", dim).alias("total"),
             F.sum(square(F.col("distance"))).alias("cost"),
-            F.sum(error).alias("sse"),
+            (F.sum(error) - excess).alias("sse"),
             F.avg(F.sqrt(error)).alias("scatter"),
         )
         .withColumn("center", divide(F.col("total"), F.col("n")))
