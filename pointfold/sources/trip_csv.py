@@ -32,8 +32,15 @@ TRIP_FIELDS = {
 # Where the pickup's x and y stand in a line, counted from 0.
 PICKUP_FIELDS = (5, 6)
 
-# A doubled quote is one quote. Lines with more fields than maxColumns would fail the job.
-_DIALECT = {"escape": '"', "lineSep": "\n", "maxColumns": str(1 << 20)}
+_DIALECT = {
+    "escape": '"',
+    # No line holds a line break. The default here would swallow NUL characters inside quotes.
+    "charToEscapeQuoteEscaping": "\n",
+    # Spares the parser from guessing the separator anew for every line.
+    "lineSep": "\n",
+    # A line with more fields than this would fail the job.
+    "maxColumns": str(1 << 20),
+}
 
 
 class RejectedRows(ValueError):

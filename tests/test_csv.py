@@ -1,6 +1,8 @@
 """Reading real and archived CSV files, and the application on top of them."""
 
 import gzip
+import math
+import random
 from datetime import datetime
 
 import numpy as np
@@ -69,6 +71,41 @@ def test_fields_are_read_strictly_and_one_by_one(spark):
     assert rows[9] == (9, " padded ", None, 3, None, None, 43.2, None, "back\\slash")
 
 
+def test_any_text_survives_quoting_and_parsing(spark):
+    # Made-up fields from the characters that CSV readers most often get wrong.
+    chance, alphabet = random.Random(8), 'a,,"" \t\\#\'\0\ufeff\u2028\x85é🚕'
+
+    def written(text):
+        plain = not set(text) & set(',"') and chance.random() < 0.7
+        return text if plain else '"' + text.replace('"', '""') + '"'
+
+    rows = [["".join(chance.choices(alphabet, k=chance.randrange(5))) for _ in range(3)] for _ in range(5000)]
+    lines = local_table(spark, [(",".join(map(written, row)),) for row in rows], "line string")
+    parsed = parse_rows(lines, dict.fromkeys("abc", "string")).collect()
+    assert [(row, got) for row, got in zip(rows, parsed, strict=True) if row != [v or "" for v in got]] == []
+
+
+def test_a_stray_quote_spoils_no_other_line(spark):
+    # Made-up lines that are broken on purpose.
+    broken = ['"', '1,"unclosed,,,,5,6', '1,a"b,,,,5,6', '1,"a"b"c,,,,5,"6']
+    lines = local_table(spark, [(line,) for bad in broken for line in (bad, ",,,,,1,2")], "line string")
+    checked = validate_rows(lines.coalesce(1)).collect()
+    assert [row.features for row in checked[1::2]] == [[1, 2]] * len(broken)
+
+
+def test_numbers_are_read_as_python_reads_plain_decimals(spark):
+    def number(text):
+        try:
+            return value if math.isfinite(value := float(text)) else None
+        except ValueError:
+            return None
+
+    chance = random.Random(9)
+    texts = ["".join(chance.choices("001999.eE+- dxp", k=chance.randrange(7))) for _ in range(5000)]
+    parsed = parse_rows(local_table(spark, [(text,) for text in texts], "line string"), {"x": "double"})
+    assert [row.x for row in parsed.collect()] == list(map(number, texts))
+
+
 def test_reasons_for_rejection(spark):
     lines = local_table(spark, [(line,) for line in DIRTY_LINES[:11]], "line string")
     checked = validate_rows(lines).collect()
