@@ -10,6 +10,8 @@ from pyspark.sql.types import NumericType, StructType
 
 MAX_BROADCAST_BYTES = 128 << 20
 _TASK_BYTES = 16 << 20
+_HOT_KEYS = 2048
+_ROWS_PER_SALT = 128
 
 
 def parallelism(table: DataFrame) -> int:
@@ -28,25 +30,48 @@ def task_count(table: DataFrame) -> int:
 
     Adaptive execution merges partitions by compressed size, and repeated rows compress to nothing.
     """
-    configured = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(parallelism(table), min(_input_bytes(table) // _TASK_BYTES, configured))
+    return max(parallelism(table), min(_input_bytes(table) // _TASK_BYTES, shuffle_partitions(table)))
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", salts: int = 64
-) -> DataFrame:
+def shuffle_partitions(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a smaller ``table``, however unevenly the rows fall on the keys.
 
-    The table is measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast; beyond that it is repeated
-    under several ``salts``, so that the rows of a hot key are shared among as many tasks.
+    The table is measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast; beyond that the hot keys
+    are salted.
     """
     if _measured_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_join(rows, table, on, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", count: str | None = None
+) -> DataFrame:
+    """A shuffle join in which several tasks share the ``rows`` of a hot key. ``how`` is inner or left.
+
+    Only the ``table`` rows of the ``_HOT_KEYS`` fullest keys are repeated, and only those keys are
+    broadcast; any other key holds less than one in ``_HOT_KEYS`` rows. ``count`` names a column in which
+    a table with one row per key already has the number of rows. Without it they are counted.
+    """
+    counts = table.select(*on, F.col(count).alias("count")) if count else rows.groupBy(*on).count()
+    fullest = counts.where(F.col("count") > _ROWS_PER_SALT).orderBy(F.desc("count"), *on).limit(_HOT_KEYS)
+    needed = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
+    hot = F.broadcast(fullest.select(*on, needed.cast("int").alias("_salt")))
+    salts = F.coalesce("_salt", F.lit(1))
+    salted = rows.join(hot, list(on), "left").withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = table.join(hot, list(on), "left").withColumn("_salt", F.explode(indexes(salts)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def indexes(count: Column) -> Column:
+    """The array 0, 1, ... of ``count`` numbers, which is at least 1."""
+    return F.sequence(F.lit(0), count - 1)
+
+
 def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort across partitions, splitting a long run of equal keys instead of piling it in one task.
 

@@ -1,5 +1,7 @@
 """Small files in any file system that the session can reach, through its Hadoop configuration."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -39,3 +41,18 @@ class Folder:
         for earlier in self._published - {name}:
             self._system.delete(self._path_of(self._root, earlier), False)
         self._published &= {name}
+
+
+class ScratchFolder(Folder):
+    """A folder that this object makes, under a new name inside ``parent``, and that goes with the JVM."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        if not self._system.mkdirs(self._root):
+            raise OSError(f"could not make {self.path}")
+        self._system.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._system.delete(self._root, True)
+        self._system.cancelDeleteOnExit(self._root)

@@ -87,7 +87,7 @@ class Lines:
             placed = self.rows.join(starts, _CHUNK)
         else:
             # No chunk is larger than a split, so there is no hot key to salt.
-            placed = lookup(self.rows, starts, _CHUNK, salts=1)
+            placed = lookup(self.rows, starts, _CHUNK)
         offset = F.col("seq") - F.col("first_seq")
         number = (F.col("start") + offset).alias(name)
         return placed.where(offset >= 0).select("file_name", number, "line")

@@ -1,12 +1,23 @@
-"""The shared folder for checkpoints and for outputs that the caller gave no path for."""
+"""The shared folder for checkpoints, intermediate tables and outputs that the caller gave no path for."""
 
 import atexit
 import shutil
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointfold.session import defaults
+from pointfold.sources.files import ScratchFolder
+
+# Nothing reads the shuffle files behind a table once it is written.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Small row groups bound a writer's memory and let several tasks share a file of long arrays.
+_ROW_GROUP_BYTES = 16 << 20
+
+_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -32,6 +43,26 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """Write ``table`` into the shared folder and read it back. It lasts until the application ends.
+
+    Unlike a checkpoint it is read by column and has a true size, which Spark needs to plan joins.
+    """
+    spark = table.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark))
+    with defaults(spark, _RELEASE_SHUFFLES):
+        table.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder.path}/rows")
+    rows = spark.read.schema(table.schema).parquet(f"{folder.path}/rows")
+    _folders[rows] = folder
+    return rows
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that ``stored`` returned and that nothing will read again."""
+    for table in tables:
+        _folders.pop(table).remove()
+
+
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
