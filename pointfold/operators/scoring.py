@@ -47,15 +47,18 @@ def _with_scores(pairs: DataFrame, a: str, b: str, scores: dict[str, Column]) ->
 
 
 def _distance(metric: MetricLike, a: Column, b: Column) -> Column:
-    """The measures that square their input see extreme vectors scaled to magnitude 1."""
+    """The measures that square their input take a slower, safe way for extreme vectors."""
     measure, size_a, size_b = resolve(metric).distance, F.col("_size_a"), F.col("_size_b")
     if metric == "cosine":
         scaled = measure(divide(a, size_a), divide(b, size_b))
         special = F.when(F.least(size_a, size_b) == 0, 1.0).when(_extreme(size_a) | _extreme(size_b), scaled)
-    elif metric in ("euclidean", "tanimoto"):
+    elif metric == "euclidean":
+        # Differences come first: scaled by the vectors' size, a small one would vanish.
+        differences = F.zip_with(a, b, lambda p, q: p - q)
+        special = F.when(_extreme(F.greatest(size_a, size_b)), F.aggregate(differences, F.lit(0.0), F.hypot))
+    elif metric == "tanimoto":
         unit = F.greatest(size_a, size_b)
-        scaled = measure(divide(a, unit), divide(b, unit))
-        special = F.when(_extreme(unit), scaled * unit if metric == "euclidean" else scaled)
+        special = F.when(_extreme(unit), measure(divide(a, unit), divide(b, unit)))
     elif metric in ("great_circle", "great_circle_lat_first"):
         special = F.when(F.size(a) < 2, None)
     else:

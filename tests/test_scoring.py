@@ -48,6 +48,12 @@ def test_extreme_magnitudes_neither_overflow_nor_vanish(spark):
     assert distances(spark, [([1e200], [2e200]), ([1e-200], [2e-200])], "tanimoto") == approx([1 / 3, 1 / 3])
 
 
+def test_a_small_difference_between_huge_vectors_is_kept(spark):
+    rows = [([1e200, 1], [1e200, 4]), ([1e160, 1], [1e160, 4])]
+    assert distances(spark, rows, "euclidean") == [3, 3]
+    assert [row.sim_euclidean for row in with_similarities(pairs(spark, rows), ["euclidean"]).collect()] == [-2, -2]
+
+
 def test_great_circle_metres(spark):
     rows = [([0, 0], [1, 0]), ([0, 0], [0, 90]), ([179.5, 0], [-179.5, 0]), ([10, 20], [-170, -20])]
     assert distances(spark, rows, "great_circle") == approx([111226.3, 10010367.0, 111226.3, 20020734.0])
