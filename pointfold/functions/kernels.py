@@ -4,6 +4,7 @@ Points are held one per *column*, so that each coordinate is a contiguous array.
 per row, as in a ``Model``.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -16,6 +17,7 @@ EARTH_RADIUS_METRES = 6372797.560856
 _TILE_CELLS = 1 << 16
 
 _MANY_CENTRES = 64
+_GROUPING_ITERATIONS = 4
 _PRUNED_CENTRES, _PRUNED_DIMENSIONS = 512, 4
 
 # A generous bound on relative rounding errors, and a distance whose square does not yet overflow.
@@ -104,9 +106,10 @@ class EmbeddedKernel(Kernel):
 class QuantizedKernel(EmbeddedKernel):
     """Euclidean search that may pick a centre up to ``1 + excess`` times as far as the nearest.
 
-    Vectors are snapped to a grid on which single-precision products are exact, so the search moves
-    half the bytes and equal points still get equal labels. The few points for which the snapping
-    could cost more than ``excess`` are searched exactly.
+    The centres are gathered into groups, and a point is compared only with its nearest group and
+    those that could hold a clearly nearer centre. Vectors are first snapped to a grid on which
+    single-precision products are exact, so equal points get equal labels. The few points for which
+    snapping and skipping together could cost more than ``excess`` are searched exactly.
     """
 
     # In grid steps from the middle of the centres. Scores then stay below 2**24.
@@ -127,12 +130,10 @@ class QuantizedKernel(EmbeddedKernel):
 
         with np.errstate(all="ignore"):
             (ours, our_errors), (theirs, their_errors) = snap(points), snap(centres.T)
-            extended = np.vstack([ours, np.ones_like(ours[0])]).T
-            factors = np.vstack([-2 * theirs, np.square(theirs).sum(axis=0)])
-            runs = tiles(len(extended), len(centres) // 2 + 1)
-            labels = np.concatenate([(extended[tile] @ factors).argmin(axis=1) for tile in runs])
-            allowance = self.gaps(points, centres, labels) * self.excess / (1 + self.excess)
-            safe = 2 * (our_errors + their_errors.max()) <= allowance
+            slack, errors = 1 + self.excess / 2, our_errors + their_errors.max()
+            labels = _search_groups(np.ascontiguousarray(ours.T), theirs.T, slack)
+            gaps = self.gaps(points, centres, labels)
+            safe = gaps <= (1 + self.excess) * ((gaps - errors) / slack - errors)
             safe &= np.linalg.norm(ours, axis=0) <= self._POINT_REACH
         if not safe.all():
             labels[~safe] = super().rank(points[:, ~safe], centres)[0]
@@ -167,6 +168,45 @@ def two_least(scores_of: Callable, n: int, k: int) -> tuple[np.ndarray, np.ndarr
     return labels, first, second
 
 
+def _nearest_rows(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For vectors held one per row: the nearest centre, and its squared distance less the point's norm."""
+    scores = points @ (-2 * centres.T)
+    scores += np.square(centres).sum(axis=1)
+    labels = scores.argmin(axis=1)
+    return labels, scores[np.arange(len(points)), labels]
+
+
+def _search_groups(points: np.ndarray, centres: np.ndarray, slack: float) -> np.ndarray:
+    """Labels at most ``slack`` times too far, for whole-number vectors held one per row.
+
+    Along the line from the middle of a point's own group to that of another, the other's centres begin
+    at a known place. The way there is a lower bound on the distance to all of them.
+    """
+    middles = centres[:: math.isqrt(len(centres))]
+    for _ in range(_GROUPING_ITERATIONS):
+        _, groups = np.unique(_nearest_rows(centres, middles)[0], return_inverse=True)
+        members = [np.flatnonzero(groups == group) for group in range(groups.max() + 1)]
+        middles = np.rint([centres[places].mean(axis=0) for places in members])
+    labels, best = np.zeros(len(points), np.intp), np.full(len(points), np.inf, points.dtype)
+
+    def search(group: int, rows: np.ndarray) -> None:
+        found, scores = _nearest_rows(points[rows], centres[members[group]])
+        nearer = scores < best[rows]
+        labels[rows[nearer]], best[rows[nearer]] = members[group][found[nearer]], scores[nearer]
+
+    homes, products = _nearest_rows(points, middles)[0], middles @ points.T
+    for group in range(len(members)):
+        search(group, np.flatnonzero(homes == group))
+    reach = np.sqrt(best + np.einsum("ij,ij->i", points, points)) / slack
+    products -= products[homes, np.arange(len(points))]
+    for group, places in enumerate(members):
+        lines = middles[group] - middles
+        begins, lengths = (centres[places] @ lines.T).min(axis=0), np.linalg.norm(lines, axis=1)
+        within = begins[homes] - products[group] <= reach * lengths[homes]
+        search(group, np.flatnonzero(within & (homes != group)))
+    return labels
+
+
 def _screen(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Likely labels, an upper bound on the distance to them and a lower bound on all others."""
     (dim, n), k = points.shape, centres.shape[1]

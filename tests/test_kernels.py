@@ -1,11 +1,14 @@
 """The in-task searches against direct measurement. No Spark job is needed for these."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from pointfold.functions import kernels
 from pointfold.functions.distances import METRICS
 from pointfold.functions.kernels import EUCLIDEAN, QuantizedKernel
 from tests import brute
@@ -64,6 +67,18 @@ def test_quantized_search_keeps_its_bound_and_labels_equal_points_alike():
     assert labels[:n].tolist() == labels[n:][::-1].tolist()
 
 
+def test_quantized_search_skips_most_centres(monkeypatch):
+    scoring = Mock(wraps=kernels._nearest_rows)
+    monkeypatch.setattr(kernels, "_nearest_rows", scoring)
+    random = np.random.default_rng(4)
+    kinds = random.normal(0, 4, (12, 24))
+    points, centres = (random.choice(kinds, n) + random.normal(size=(n, 24)) for n in (2000, 400))
+    labels, _ = QuantizedKernel(0.1).rank(points.T, centres)
+    gaps = brute.distances(points, centres)
+    assert (gaps[np.arange(2000), labels] <= 1.1 * gaps.min(axis=1)).all()
+    assert sum(len(call.args[0]) * len(call.args[1]) for call in scoring.call_args_list) < gaps.size / 4
+
+
 def test_many_copies_of_a_point_average_to_that_point():
     points = np.tile([[-37.43734], [0.0]], 100_000)
     sums = EUCLIDEAN.sums(points, np.zeros(100_000, np.intp), np.ones(100_000), 2)
