@@ -73,6 +73,17 @@ class ClusterTree:
         schema = "path string, center array<double>, n bigint, poles array<array<double>>"
         return local_table(spark, rows, schema)
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "ClusterTree":
+        """The tree that ``to_table`` stored."""
+        rows = sorted(table.collect(), key=lambda row: (len(row.path), row.path))
+        places = {row.path: place for place, row in enumerate(rows)}
+        tree = cls([Node(row.path, np.array(row.center), row.n) for row in rows])
+        for node, row in zip(tree.nodes, rows, strict=True):
+            if row.poles:
+                node.poles, node.first_child = np.array(row.poles), places[f"{row.path}0"]
+        return tree
+
 
 def bisect(blocks: PointBlocks, k: int) -> ClusterTree:
     """Split until there are ``k`` leaves, or one per distinct point.
@@ -128,6 +139,8 @@ def _split(blocks: PointBlocks, tree: ClusterTree, starts: dict[int, Model]) ->
             fits = fit_many(by_leaf, fits, group_of=int, stopping=Stopping(limit))
             if all(fit.converged for fit in fits.values()) or _misplaced(by_leaf, fits) <= _MOST_MISPLACED:
                 break
+        else:
+            raise RuntimeError(f"the splits did not settle in {limit} iterations")
     for leaf, fit in fits.items():
         if fit.model.k == 2:
             parent = tree.nodes[leaf]

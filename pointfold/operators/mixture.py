@@ -81,9 +81,9 @@ def fit_mixture(
         for _ in range(max_iterations):
             following, proposed = _update(blocks, proposal.ids, proposal.means, proposal.memberships)
             if not proposed - density >= tolerance:
-                break
+                return mixture, density
             mixture, density, proposal = proposal, proposed, following
-    return mixture, density
+    raise RuntimeError(f"the mixture did not settle in {max_iterations} updates")
 
 
 def _update(

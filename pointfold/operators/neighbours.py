@@ -4,7 +4,8 @@ A hashed sample of the points serves as pivots. Each point lives in the cell of
 and searches the cells of its few nearest ones (Chierichetti et al. 2007). With more cells than one
 set of pivots can offer, cells are divided again by pivots of their own, so the work per point grows
 only with the logarithm of the table. The recall of the result is measured against an exact scan for
-some of the points, and the search is widened until it is good enough.
+some of the points, and the search is widened until it is good enough. Widening keeps what was found
+and visits only new cells, so no two points are compared twice.
 """
 
 import math
@@ -51,27 +52,38 @@ def similar_points(
 
     # How many cells each point searches. The first guess is enough for data with cluster structure.
     width = math.ceil(math.log(cells))
-    while True:
-        found = checkpoint(_search(units, rates, width, count, 2 * fanout, task_rows))
-        complete = found.count() == n * min(count, max(n - 1, 0))
-        if width >= n or (complete and _recall(units, found, count) >= recall):
-            return found.withColumnRenamed("id", key)
+    placed = _place(units, rates, width, 2 * fanout, task_rows)
+    # Of the points with one direction, the first few are as good neighbours as any of the others.
+    residents, searched = _homes(placed, count + 1), placed.select("id", F.col("cells").alias("searched"))
+    found = checkpoint(_best(_matches(placed, residents, count, task_rows, others_only=True), count))
+
+    def is_good_enough() -> bool:
+        return found.count() == n * min(count, n - 1) and _recall(units, found, count) >= recall
+
+    while width < n and not is_good_enough():
         width *= 2
+        wider = _place(units, rates, width, 2 * fanout, task_rows).join(searched, "id")
+        fresh = checkpoint(wider.withColumn("cells", F.array_except("cells", "searched")))
+        searched = fresh.select("id", F.concat("searched", "cells").alias("searched"))
+        more = _matches(fresh, residents, count, task_rows, others_only=True)
+        found = checkpoint(_best(found.drop("place").unionByName(more), count))
+    return found.withColumnRenamed("id", key)
 
 
-def _search(
-    units: DataFrame, rates: list[float], width: int, count: int, most_pivots: int, task_rows: int
-) -> DataFrame:
-    """Descend through the levels. ``rates`` holds the share of points that are pivots on each."""
+def _place(units: DataFrame, rates: list[float], width: int, most_pivots: int, task_rows: int) -> DataFrame:
+    """Add the nearest ``cells``, level by level. ``rates`` holds the share of points that are pivots on each."""
     draw = ticket(_direction())
     top = _first_copies(units.where(draw < rates[0]), 1).orderBy(draw).take(most_pivots)
     placed = checkpoint(units.withColumn("cells", _nearest_pivots([row.unit for row in top], width)))
     for rate in rates[1:]:
-        nearest = _best_matches(placed, _first_copies(placed.where(draw < rate), 1), width, task_rows)
+        nearest = _best(_matches(placed, _homes(placed.where(draw < rate), 1), width, task_rows), width)
         ranked = F.sort_array(F.collect_list(F.struct("place", "neighbor_id")))["neighbor_id"]
         placed = checkpoint(units.join(nearest.groupBy("id").agg(ranked.alias("cells")), "id"))
-    # Of the points with one direction, the first few are as good neighbours as any of the others.
-    return _best_matches(placed, _first_copies(placed, count + 1), count, task_rows, others_only=True)
+    return placed
+
+
+def _homes(placed: DataFrame, copies: int) -> DataFrame:
+    return checkpoint(_first_copies(placed, copies).select("id", "unit", F.col("cells")[0].alias("cell")))
 
 
 def _unit_vector() -> Column:
@@ -107,10 +119,10 @@ def _nearest_pivots(pivots: list[list[float]], width: int) -> Column:
     return nearest_pivots("unit")
 
 
-def _best_matches(
-    placed: DataFrame, residents: DataFrame, count: int, task_rows: int, others_only: bool = False
+def _matches(
+    placed: DataFrame, homes: DataFrame, count: int, task_rows: int, others_only: bool = False
 ) -> DataFrame:
-    """For each point, the ``count`` most similar residents of the ``cells`` that it searches."""
+    """For each point, the ``count`` most similar residents of each of the ``cells`` that it searches."""
 
     def match(tile: pa.Table) -> pa.Table:
         hosts, guests = tile.filter(tile["resident"]), tile.filter(pc.invert(tile["resident"]))
@@ -127,11 +139,12 @@ def _best_matches(
         )
 
     visits = placed.select("id", "unit", F.explode("cells").alias("cell"), F.lit(False).alias("resident"))
-    homes = checkpoint(residents.select("id", "unit", F.col("cells")[0].alias("cell")))
     cells = _group_by_cell(visits.unionByName(homes.withColumn("resident", F.lit(True))), task_rows)
     matches = cells.applyInArrow(match, "id bigint, neighbor_id bigint, similarity double")
-    if others_only:
-        matches = matches.where(F.col("id") != F.col("neighbor_id"))
+    return matches.where(F.col("id") != F.col("neighbor_id")) if others_only else matches
+
+
+def _best(matches: DataFrame, count: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbor_id"))
     ranked = matches.select("id", place.alias("place"), "neighbor_id", "similarity")
     return ranked.where(F.col("place") <= count)

@@ -6,19 +6,20 @@ alone in its cluster, and for all points if only one cluster has members.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointfold.functions.kernels import EUCLIDEAN, tiles
-from pointfold.model import MAX_MODEL_VALUES, Model
+from pointfold.model import Model, arrow_vectors
 from pointfold.operators.assign import assign
+from pointfold.operators.grid import Cells, Grid
 from pointfold.operators.layout import local_table
-from pointfold.operators.summary import grid_summaries
 
-# A grid is fine enough once the cells it cannot divide are this small beside the distances compared.
+# A grid is fine enough once its cells are on average this small beside the distances compared.
 _MOST_BLUR = 0.015
 
 
@@ -34,7 +35,7 @@ def with_squared_silhouette(points: DataFrame, model: Model) -> DataFrame:
     table = moments.toArrow().sort_by([("cluster_id", "ascending"), ("dim", "ascending")])
     ids, _, sizes, means, variances = (column.to_numpy().reshape(-1, model.dim) for column in table.columns)
 
-    def mean_distances(batch: np.ndarray) -> np.ndarray:
+    def mean_distances(batch: np.ndarray, own: np.ndarray) -> np.ndarray:
         return np.square(EUCLIDEAN.table(batch, means)) + variances.sum(axis=1, keepdims=True)
 
     sides = _sides(mean_distances, ids[:, 0], sizes[:, 0], len(ids))
@@ -45,46 +46,68 @@ def approximate_silhouettes(points: DataFrame, model: Model, cells: int = 300) -
     """``(cluster_id, n, mean_silhouette)`` under plain Euclidean distance, for few dimensions.
 
     Each cluster is summarised by up to ``cells`` weighted positions that stand in for its members.
+    They come from a ``Grid``, which is refined until it is fine enough for every cluster.
     """
-    cells = min(cells, MAX_MODEL_VALUES // model.centres.size)
-    for summary in grid_summaries(assign(points, model), model.dim, cells, by=["cluster_id"]):
-        estimates = _estimate(summary, model.dim).collect()
-        if all(row.blur <= _MOST_BLUR for row in estimates):
+    spark, grid = points.sparkSession, Grid(assign(points, model), model.dim, by="cluster_id")
+    estimates = []
+    while len((fine := grid.cells()).counts):
+        clusters = np.unique(fine.groups, return_inverse=True)[1]
+        edges = np.searchsorted(clusters, np.arange(clusters[-1] + 2))
+        summaries = [fine.take(slice(*edge)).merged(cells) for edge in pairwise(edges)]
+        estimates = sorted(_estimate(spark, summaries, fine.pooled(clusters)).collect())
+        scales = np.array([row.closeness / row.n for row in estimates])
+        blur = np.sqrt(fine.errors.sum(axis=1) * fine.counts) * scales[clusters]
+        blurred = np.bincount(clusters, blur) > _MOST_BLUR
+        if not blurred.any():
             break
+        grid.refine(fine, blur * blurred[clusters])
     schema = "cluster_id bigint, n bigint, mean_silhouette double"
-    return local_table(points.sparkSession, [row[:3] for row in estimates], schema)
-
-
-def _estimate(summary: DataFrame, dim: int) -> DataFrame:
-    table = summary.toArrow().sort_by("cluster_id").combine_chunks()
-    weights, spreads = table["n"].to_numpy(), table["spread"].to_numpy()
-    positions = np.reshape(table["features"].to_pylist(), (-1, dim))
-    ids, starts = np.unique(table["cluster_id"].to_numpy(), return_index=True)
-    sizes = np.add.reduceat(weights, starts)
-
-    def mean_distances(batch: np.ndarray) -> np.ndarray:
-        # Members of two cells are on average a little farther apart than the cells' means.
-        apart = np.sqrt(np.square(EUCLIDEAN.table(batch, positions)) + spreads[:, None])
-        return np.add.reduceat(apart * weights[:, None], starts) / sizes[:, None]
+    return local_table(spark, [row[:3] for row in estimates], schema)
+
+
+def _estimate(spark: SparkSession, summaries: list[Cells], clusters: Cells) -> DataFrame:
+    """Per cluster its mean silhouette, and as ``closeness`` one over the mean distance that was compared."""
+
+    def mean_distances(batch: np.ndarray, own: np.ndarray) -> np.ndarray:
+        # The mean distance to a cluster lies between that to its mean and the root mean square, so only
+        # the few clusters that could be the nearest are opened.
+        least, columns = EUCLIDEAN.table(batch, clusters.means), np.arange(len(own))
+        most = np.sqrt(np.square(least) + _spreads(clusters))
+        most[own, columns] = np.inf
+        needed = least <= most.min(axis=0)
+        needed[own, columns] = True
+        distances = np.full(least.shape, np.inf)
+        for cluster in np.flatnonzero(needed.any(axis=1)):
+            cells, wanted = summaries[cluster], needed[cluster]
+            # Members of two cells are on average a little farther apart than the cells' means.
+            apart = np.sqrt(np.square(EUCLIDEAN.table(batch[:, wanted], cells.means)) + _spreads(cells))
+            distances[cluster, wanted] = np.average(apart, axis=0, weights=cells.counts)
+        return distances
 
     def mean(value: Column) -> Column:
-        return F.sum(F.col("n") * F.zeroifnull(value)) / F.sum("n")
+        return F.sum(F.col("n") * value) / F.sum("n")
 
-    cells = summary.sparkSession.createDataFrame(table)
+    groups, counts, means, _ = map(np.concatenate, zip(*summaries, strict=True))
+    table = spark.createDataFrame(pa.table({"cluster_id": groups, "n": counts, "features": arrow_vectors(means)}))
+    work_per_point = max(len(summaries), *(len(cells.counts) for cells in summaries))
     sides = F.col("sides")
-    blur = F.when(~F.col("divisible") & sides["b"].isNotNull(), F.try_divide(F.sqrt("spread"), _wider(sides)))
+    closeness = F.zeroifnull(F.try_divide(F.lit(1), mean(F.when(sides["b"].isNotNull(), _wider(sides)))))
     return (
-        cells.withColumn("sides", _sides(mean_distances, ids, sizes, len(table)))
+        table.withColumn("sides", _sides(mean_distances, clusters.groups, clusters.counts, work_per_point))
         .groupBy("cluster_id")
-        .agg(F.sum("n"), mean(_silhouette(sides)), mean(blur).alias("blur"))
+        .agg(F.sum("n").alias("n"), mean(_silhouette(sides)), closeness.alias("closeness"))
     )
 
 
+def _spreads(cells: Cells) -> np.ndarray:
+    return cells.errors.sum(axis=1, keepdims=True) / cells.counts[:, None]
+
+
 def _sides(mean_distances: Callable, ids: np.ndarray, sizes: np.ndarray, work_per_point: int) -> Column:
     """``struct<a, b>`` of labelled points, given their mean distances to all members of each cluster."""
 
     def sides_of(batch: np.ndarray, own: np.ndarray) -> np.ndarray:
-        distances, columns = mean_distances(batch), np.arange(len(own))
+        distances, columns = mean_distances(batch, own), np.arange(len(own))
         others = np.where(sizes[own] > 1, sizes[own] - 1, np.nan)
         inside = distances[own, columns] * sizes[own] / others
         distances[own, columns] = np.inf

@@ -3,50 +3,33 @@
 Every point is counted: a position is the mean of a cell of points, and its weight is their number.
 """
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.functions.vectors import square, ticket
+from pointfold.functions.vectors import ticket
 from pointfold.model import Model
 from pointfold.operators.blocks import PointBlocks
+from pointfold.operators.grid import Grid
 from pointfold.operators.kmeans import fit_blocks
 from pointfold.operators.lloyd import Stopping
-from pointfold.operators.points import feature_bounds
-from pointfold.workspace import checkpoint
 
-# A grid has 2**depth cells along each axis.
-_DEPTHS = (8, 12, 20, 32, 52)
+# A grid is fine enough if it loses at most this share of the squared error of so many clusters.
+_MOST_LOSS, _CLUSTERS = 0.01, 32
 
 
 def grid_summary(points: DataFrame, dim: int, size: int) -> DataFrame:
-    """At most ``size`` cells as ``(features, n)``: the first of ``grid_summaries`` that is fine enough.
+    """At most ``size`` cells as ``(features, n)``, for few dimensions.
 
-    A grid is too coarse if cells that it cannot divide cause most of the error, as happens when far
-    outliers have stretched the bounding box.
+    The points are counted into a bounded ``Grid``, which takes two scans unless it proves too coarse.
+    Its cells are then merged where that adds the least squared error.
     """
-    error = F.col("n") * F.col("spread")
-    for cells in grid_summaries(points, dim, size):
-        if not cells.agg(F.sum(F.when(~F.col("divisible"), error)) > F.sum(error) / 2).first()[0]:
-            break
-    return cells.select("features", "n")
-
-
-def grid_summaries(points: DataFrame, dim: int, size: int, by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Summaries of at most ``size`` cells per ``by`` group, on ever finer grids; for few dimensions.
-
-    The cells are the leaves of a quadtree (in general, a 2**dim-tree) that is deepest where points
-    are dense. Beside ``features`` and ``n``, each has its points' mean squared ``spread`` and tells
-    whether it is still ``divisible`` on this grid. Each summary costs one scan.
-    """
-    bounds = {row.dim: (row.lo, row.hi) for row in feature_bounds(points).collect()}
-    lo, hi = np.transpose([bounds.get(axis, (0.0, 0.0)) for axis in range(dim)])
-    corner, side = lo.tolist(), float((hi - lo).max()) or 1.0
-    for depth in _DEPTHS:
-        leaves = _leaves(_tree(points, corner, side, depth, by), dim, size, by)
-        yield checkpoint(leaves.withColumn("divisible", F.col("finest") > 1).drop("finest"))
+    grid = Grid(points, dim)
+    while (cells := grid.cells()).errors.sum() > _MOST_LOSS * cells.merged(_CLUSTERS).errors.sum():
+        grid.refine(cells, cells.errors.sum(axis=1))
+    merged = cells.merged(size)
+    summary = Model(np.arange(len(merged.counts)), merged.means, merged.counts)
+    return summary.to_table(points.sparkSession).select(F.col("center").alias("features"), "n")
 
 
 def as_model(summary: DataFrame) -> Model:
@@ -70,69 +53,3 @@ def sampled_summary(points: DataFrame, blocks: PointBlocks, size: int) -> Model:
         rate *= 16
     start = Model.of([row.features for row in drawn])
     return fit_blocks(blocks, start, stopping=Stopping(1)).model
-
-
-def _tree(points: DataFrame, corner: list[float], side: float, depth: int, by: Sequence[str]) -> DataFrame:
-    """Every occupied cell of every ``level``, with the number of ``finest`` cells (level 0) in it."""
-    axes = range(len(corner))
-    values = [F.col("features")[axis] for axis in axes]
-    places = [F.floor((values[axis] - corner[axis]) / side * 2.0**depth) for axis in axes]
-    places = [F.least(places[axis], F.lit(2**depth - 1)).alias(f"cell{axis}") for axis in axes]
-    finest = points.groupBy(*by, *places).agg(
-        F.count("*").alias("n"),
-        *[F.avg(values[axis]).alias(f"mean{axis}") for axis in axes],
-        sum(F.var_pop(value) for value in values).alias("spread"),
-    )
-    n, level = F.col("n"), F.col("level")
-    lifted = finest.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(depth))))
-    cells = {f"cell{axis}": F.call_function("shiftright", F.col(f"cell{axis}"), level) for axis in axes}
-    # Offsets from a cell's corner are small, so the variance loses no digits to cancellation.
-    width = F.pow(2.0, level - depth) * side
-    offsets = [F.col(f"mean{axis}") - (F.col(f"cell{axis}") * width + corner[axis]) for axis in axes]
-
-    def mean(value: Column) -> Column:
-        return F.sum(n * value) / F.sum(n)
-
-    between = sum(mean(square(offset)) - square(mean(offset)) for offset in offsets)
-    return (
-        lifted.withColumns(cells)
-        .groupBy(*by, "level", *cells)
-        .agg(
-            F.array(*[mean(F.col(f"mean{axis}")) for axis in axes]).alias("features"),
-            F.sum(n).alias("n"),
-            (mean(F.col("spread")) + F.greatest(between, F.lit(0.0))).alias("spread"),
-            F.count("*").alias("finest"),
-        )
-    )
-
-
-def _leaves(tree: DataFrame, dim: int, size: int, by: Sequence[str]) -> DataFrame:
-    """Split the cells with the most points times squared width, as many as ``size`` leaves allow.
-
-    No cell outranks its parent, so those cells form the top of the tree.
-    """
-    cell = [f"cell{axis}" for axis in range(dim)]
-    node = F.struct("level", *cell).alias("node")
-    child = F.struct(node, F.struct("features", "n", "spread", "finest").alias("figures"))
-    parent = [(F.col("level") + 1).alias("level"), *[F.shiftright(name, 1).alias(name) for name in cell]]
-    families = tree.groupBy(*by, *parent).agg(
-        F.sum("n").alias("n"),
-        (F.sum("finest") > 1).alias("divisible"),
-        F.collect_list(child).alias("children"),
-    )
-    urgency = [F.desc("divisible"), F.desc(F.col("n") * F.pow(4.0, "level")), "level", *cell]
-    splits = 1 + (size - 1) // (2**dim - 1)
-    if by:
-        rank = F.row_number().over(Window.partitionBy(*by).orderBy(urgency))
-        split = families.withColumn("rank", rank).where(F.col("rank") <= splits)
-    else:
-        split = families.orderBy(urgency).limit(splits)
-    # A split cell is also listed once without figures, which rules it out as a leaf.
-    itself = F.struct(node, F.when(F.lit(False), F.col("children")[0]["figures"]).alias("figures"))
-    return (
-        split.select(*by, F.inline(F.concat("children", F.array(itself))))
-        .groupBy(*by, "node")
-        .agg(F.first("figures").alias("figures"), F.every(F.col("figures").isNotNull()).alias("leaf"))
-        .where("leaf")
-        .select(*by, "figures.*")
-    )

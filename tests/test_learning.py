@@ -1,13 +1,17 @@
 """Summaries, model selection and neighbour search on inputs large enough to make them approximate."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pytest import approx
 
 from pointfold.model import Model
-from pointfold.operators import selection
+from pointfold.operators import neighbours, selection
 from pointfold.operators.blocks import PointBlocks
 from pointfold.operators.classifier import class_centres, classify
+from pointfold.operators.grid import Grid
+from pointfold.operators.mixture import fit_mixture
 from pointfold.operators.neighbours import similar_points
 from pointfold.operators.silhouette import approximate_silhouettes
 from pointfold.operators.summary import as_model, grid_summary, sampled_summary
@@ -35,6 +39,34 @@ def test_grid_summary_is_bounded_and_keeps_the_cost(spark, strays):
     assert selection.summary_cost(summary, Model.of(centres)) == approx(brute.cost(points, centres), rel=0.04)
 
 
+@pytest.mark.parametrize(
+    "strays", [[[3e5, 0], [1e9, 5], [-1e15, 1e15]], city(5000) + 1e9], ids=["three magnitudes", "a second city"]
+)
+def test_far_points_cost_no_further_scan(spark, strays):
+    points = np.array([*city(20_000), *strays])
+    with patch.object(Grid, "refine", side_effect=AssertionError):
+        summary = as_model(grid_summary(points_table(spark, points), 2, 2000))
+    centres = np.array([*DISTRICTS, *strays[:8]])
+    assert summary.counts.sum() == len(points)
+    assert selection.summary_cost(summary, Model.of(centres)) == approx(brute.cost(points, centres), rel=0.02)
+
+
+def test_a_grid_that_is_too_coarse_is_refined_or_refused(spark, monkeypatch):
+    monkeypatch.setattr("pointfold.operators.grid._lines", lambda *_: np.zeros(1))
+    table = points_table(spark, np.repeat(DISTRICTS, 3, axis=0))
+    assert as_model(grid_summary(table, 2, 100)).counts.tolist() == [3] * 8
+    monkeypatch.setattr("pointfold.operators.grid._REFINEMENTS", 0)
+    with pytest.raises(RuntimeError, match="too coarse"):
+        grid_summary(table, 2, 100)
+    with pytest.raises(RuntimeError, match="too coarse"):
+        approximate_silhouettes(table, Model.of(DISTRICTS[:2]))
+
+
+def test_a_mixture_that_does_not_settle_is_refused(spark):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_mixture(points_table(spark, city(500)), Model.of(DISTRICTS), max_iterations=1)
+
+
 @pytest.mark.parametrize(("strays", "reach"), [(1, 900), (150, 900), (600, 3000), (600, 1e7)])
 def test_estimated_silhouettes_with_many_points_per_cell(spark, strays, reach):
     points = np.vstack([city(6000), np.random.default_rng(4).uniform(-reach, reach, (strays, 2))])
@@ -72,6 +104,22 @@ def test_neighbour_search_reaches_its_recall(spark, dim, options):
     assert brute.neighbour_recall(found, np.arange(len(points)), points) >= 0.93
 
 
+def test_widening_the_search_compares_no_pair_twice(spark, monkeypatch):
+    visits, comparisons, matches = [], [], neighbours._matches
+
+    def recording(placed, homes, *rest, **options):
+        sizes = dict(homes.groupBy("cell").count().collect())
+        made = [(row.id, cell) for row in placed.select("id", "cells").collect() for cell in row.cells]
+        visits.extend(made)
+        comparisons.append(sum(sizes.get(cell, 0) for _, cell in made))
+        return matches(placed, homes, *rest, **options)
+
+    monkeypatch.setattr(neighbours, "_matches", recording)
+    similar_points(points_table(spark, np.random.default_rng(5).normal(size=(4000, 10))), "point_id")
+    assert len(comparisons) > 1 and len(set(visits)) == len(visits)
+    assert sum(comparisons) < 4000**2 / 2
+
+
 def test_with_few_points_all_others_are_neighbours(spark):
     points = np.array([[1.0, 0], [0, 1], [-1, 0.1]])
     found = similar_points(points_table(spark, points), "point_id")
