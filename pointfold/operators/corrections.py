@@ -2,7 +2,8 @@
 
 The trips are written once. Each batch of fixes adds only the rows that it changes, and reading lays
 the newest change of a trip over the original. A merge therefore never rewrites the trips, and a
-merge that dies halfway leaves the table as it was.
+merge that dies halfway leaves the table as it was. Trips and changes are sorted by ``trip_id``, so a
+small batch reads only the pages around its own trips, and the changes are compacted as they pile up.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from pointfold.functions.vectors import finite
 from pointfold.model import Model
 from pointfold.operators.assign import assign
+from pointfold.operators.layout import around_values
 from pointfold.sources.files import Folder
-from pointfold.sources.numbered import NumberedTable
+from pointfold.sources.numbered import BatchLog
 from pointfold.sources.tables import store_table
 
 _COLUMNS = ["trip_id", "x", "y", "cluster_id"]
@@ -30,7 +32,7 @@ class LabelledTrips:
 
     def __init__(self, spark: SparkSession, path: str, model: Model):
         self._spark, self._path, self._model = spark, path, model.require(2)
-        self._changes = NumberedTable(spark, f"{path}/changes", "batch", _SCHEMA)
+        self._changes = BatchLog(spark, f"{path}/changes", _SCHEMA, _compacted)
 
     def exists(self) -> bool:
         return bool(Folder(self._spark, self._path).names("trips/_SUCCESS"))
@@ -47,16 +49,16 @@ class LabelledTrips:
         ``batch`` defaults to the next number. Giving the last number again redoes that merge.
         """
         if batch is None:
-            batch = max(self._changes.numbers(), default=-1) + 1
+            batch = self._changes.batches()
         offered = _newest(fixes, ["voided", "x", "y"])
-        fixed = self._trips().where(F.col("fix_id").isNotNull()).unionByName(self._changes_before(batch))
+        trips, changes = self._stored(batch, around=fixes)
+        fixed = trips.where(F.col("fix_id").isNotNull()).unionByName(changes)
         known = fixed.join(offered, "trip_id", "left_semi").groupBy("trip_id")
         newer = offered.join(known.agg(F.max(_version()).alias("known")), "trip_id", "left").where(
             F.col("known").isNull() | (_version() > F.col("known"))
         )
         position = F.when(~F.col("voided"), F.array("x", "y"))
-        self._changes.write(batch, assign(newer.withColumn("features", position), self._model))
-        return self._changes.read_parts([batch])
+        return self._changes.write(batch, assign(newer.withColumn("features", position), self._model))
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows; or those as of ``before`` a batch, for the trip ids in ``only``."""
@@ -69,22 +71,26 @@ class LabelledTrips:
         return compacted
 
     def _latest(self, before: int | None, only: DataFrame | None) -> DataFrame:
-        trips, changes = self._trips(), self._changes_before(before)
+        trips, changes = self._stored(before, around=only)
         if only is not None:
             trips, changes = (rows.join(only, "trip_id", "left_semi") for rows in (trips, changes))
         untouched = trips.join(changes, "trip_id", "left_anti")
         return untouched.unionByName(_newest(changes, ["x", "y", "cluster_id"]))
 
-    def _trips(self) -> DataFrame:
-        return self._spark.read.schema(_SCHEMA).parquet(f"{self._path}/trips")
-
-    def _changes_before(self, batch: int | None) -> DataFrame:
-        return self._changes.read_parts(self._changes.numbers(before=batch)).drop("batch")
+    def _stored(self, before: int | None, around: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The original trips and their changes; or enough of both to hold the trips of ``around``."""
+        wanted = F.lit(True) if around is None else around_values(around, "trip_id")
+        trips = self._spark.read.schema(_SCHEMA).parquet(f"{self._path}/trips")
+        return trips.where(wanted), self._changes.read(before).drop("batch").where(wanted)
 
     def _store_trips(self, rows: DataFrame) -> None:
         if self.exists():
             raise FileExistsError(f"{self._path} already holds labelled trips")
-        store_table(rows, self._path, "trips")
+        store_table(rows.orderBy("trip_id"), self._path, "trips")
+
+
+def _compacted(changes: DataFrame) -> DataFrame:
+    return _newest(changes, ["x", "y", "cluster_id", "batch"]).orderBy("trip_id")
 
 
 def _version() -> Column:

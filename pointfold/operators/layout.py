@@ -1,6 +1,8 @@
 """Placing rows on tasks: spreading small inputs, joining past hot keys, sorting past hot values."""
 
+import heapq
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched, chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +14,7 @@ MAX_BROADCAST_BYTES = 128 << 20
 _TASK_BYTES = 16 << 20
 _HOT_KEYS = 2048
 _ROWS_PER_SALT = 128
+_MOST_VALUES, _MOST_RANGES = 10_000, 128
 
 
 def parallelism(table: DataFrame) -> int:
@@ -51,7 +54,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", count: str | None = None
 ) -> DataFrame:
-    """A shuffle join in which several tasks share the ``rows`` of a hot key. ``how`` is inner or left.
+    """A shuffle join in which several tasks share the ``rows`` of a hot key. ``how`` is any but right or full.
 
     Only the ``table`` rows of the ``_HOT_KEYS`` fullest keys are repeated, and only those keys are
     broadcast; any other key holds less than one in ``_HOT_KEYS`` rows. ``count`` names a column in which
@@ -82,6 +85,19 @@ def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranged.drop("_salt").sortWithinPartitions(*order)
 
 
+def around_values(rows: DataFrame, column: str) -> Column:
+    """A condition that holds for all of the rows' whole numbers in ``column`` and, if they are few, little else.
+
+    It is a short list of ranges, by which a scan skips most of a Parquet table sorted on that column.
+    """
+    values = sorted(row[0] for row in rows.select(column).dropna().distinct().take(_MOST_VALUES + 1))
+    if not 0 < len(values) <= _MOST_VALUES:
+        return F.lit(bool(values))
+    gaps = sorted(heapq.nlargest(_MOST_RANGES - 1, pairwise(values), key=lambda gap: gap[1] - gap[0]))
+    ranges = batched([values[0], *chain.from_iterable(gaps), values[-1]], 2)
+    return F.expr(" OR ".join(f"`{column}` >= {lo} AND `{column}` <= {hi}" for lo, hi in ranges))
+
+
 def consecutive_batches(table: DataFrame, order: Column, count: int) -> list[Column]:
     """Conditions that cut ``table`` into ranges of ``order`` of similar size. Each row meets exactly one."""
     shares = F.array(*[F.lit(batch / count) for batch in range(1, count + 1)])

@@ -1,14 +1,18 @@
 """A table written in numbered parts, such as the iterations of a fit or the batches of a stream."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pointfold.operators.layout import local_table
 from pointfold.sources.files import Folder
 from pointfold.sources.tables import store_table
 
+_PARTS_MERGED = 8
+
 
 class NumberedTable:
     """Parquet folders ``<path>/<column>=<number>`` that share one ``schema``.
@@ -48,3 +52,44 @@ class NumberedTable:
             return local_table(self._spark, [], schema)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
         return reader.parquet(*[f"{self._path}/{self._column}={number}" for number in numbers])
+
+
+class BatchLog:
+    """Rows that the batches 0, 1, ... add to a table, kept in few parts however many batches there are.
+
+    Every eighth batch is written together with the seven parts before it, every 64th with the larger
+    parts before those, and so on. ``merge`` combines and orders the rows of a part. Which parts count
+    follows from the number of batches, so nothing is listed while a stream runs. A part that was merged
+    into another is not read again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self._parts, self._merge = NumberedTable(spark, path, "part", f"{schema}, batch int"), merge
+
+    def batches(self) -> int:
+        return max(self._parts.numbers(), default=-1) + 1
+
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Add the rows of the next batch, or redo the last. Returns the stored rows of that ``batch``."""
+        absorbed = self._read(sorted(set(_covering(batch)) - set(_covering(batch + 1))))
+        added = rows.withColumn("batch", F.lit(batch)).select(absorbed.columns)
+        self._parts.write(batch, self._merge(absorbed.union(added)))
+        return self._read([batch]).where(F.col("batch") == batch)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those ``before`` one, each with its ``batch``."""
+        return self._read(_covering(self.batches() if before is None else before))
+
+    def _read(self, parts: list[int]) -> DataFrame:
+        return self._parts.read_parts(parts).drop("part")
+
+
+def _covering(batches: int) -> list[int]:
+    """The parts that hold so many batches. Each is named for the last batch in it."""
+    parts, width = [], 1
+    while batches:
+        while batches % (width * _PARTS_MERGED) == 0:
+            width *= _PARTS_MERGED
+        parts.append(batches - 1)
+        batches -= width
+    return parts

@@ -1,75 +1,65 @@
 """Counting pickups per hotspot and hour on a live stream of trips."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pointfold.model import Model
 from pointfold.operators.assign import assign
+from pointfold.operators.layout import around_values
 from pointfold.operators.points import assemble
-from pointfold.session import defaults
-from pointfold.sources.numbered import NumberedTable
-from pointfold.streaming.common import thin_copies, writer
+from pointfold.sources.numbered import BatchLog
+from pointfold.streaming.common import writer
 
-# Spark's watermark starts at instant 0, so clock times are counted from before any that can occur.
-_EPOCH = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
-_COUNTS = "cluster_id bigint, hour_start timestamp_ntz, n bigint, riders bigint"
+# Hours are counted on the clock from here, which keeps the session's time zone out of it.
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_COUNTS = "cluster_id bigint, hour bigint, n bigint, riders bigint"
 
 
 class HotspotDemand:
-    """Hourly counts of on-time trips, from a stream in ``upload_ts`` order; the rest are set aside.
+    """Hourly counts of on-time trips: those uploaded within ``hours`` after pickup. The rest are set aside.
 
-    A trip is on time if it is uploaded within ``hours`` after its pickup. No on-time pickup can then
-    lie further than that behind the latest one seen, so the watermark drops only resent copies, and
-    the state covers just the last few hours however long the stream runs.
+    Trips may arrive in any order and any number of times. A watermark would drop a delayed file unseen,
+    so the counted trips are kept in a table sorted by hour instead, and a batch looks for copies only in
+    the hours that it touches. Repeating a batch after a failure replaces what it wrote.
     """
 
     def __init__(self, spark: SparkSession, output: str, model: Model, hours: int = 2):
         self._spark, self._output, self._model, self._hours = spark, output, model.require(2), hours
-        self._updates = NumberedTable(spark, f"{output}/counts", "batch", _COUNTS)
+        self._counted = BatchLog(spark, f"{output}/counted", f"trip_id bigint, {_COUNTS}", _by_hour)
+        self._counts = BatchLog(spark, f"{output}/counts", _COUNTS, _summed)
 
     def start(self, trips: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start both queries: the one that counts and the one that fills ``not_on_time``."""
         deadline = F.col("pickup_ts") + F.make_dt_interval(hours=F.lit(self._hours))
         on_time = F.coalesce(F.col("upload_ts").between(F.col("pickup_ts"), deadline), F.lit(False))
-        counting = writer(self._hourly(trips.where(on_time)), self._output, "counts", interval)
-        counting = counting.outputMode("update").foreachBatch(self._store)
+        points = assemble(trips.where(on_time), ["x", "y"]).select("trip_id", "pickup_ts", "passengers", "features")
+        counting = writer(points, self._output, "counts", interval).foreachBatch(self._count)
         aside = writer(trips.where(~on_time), self._output, "not_on_time", interval)
-        # Updates do not wait for the watermark, so a batch without data would have nothing to write.
-        with defaults(trips.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            return [counting.start(), aside.format("parquet").start(f"{self._output}/not_on_time")]
+        return [counting.start(), aside.format("parquet").start(f"{self._output}/not_on_time")]
 
     def counts(self) -> DataFrame:
         """``(cluster_id, hour_start, n, riders)`` as last updated, the open hours included."""
-        latest = [F.max_by(name, "batch").alias(name) for name in ("n", "riders")]
-        return self._updates.read_all().groupBy("cluster_id", "hour_start").agg(*latest)
+        hour_start = F.timestamp_add("HOUR", F.col("hour").cast("int"), F.expr(_EPOCH)).alias("hour_start")
+        return _summed(self._counts.read()).select("cluster_id", hour_start, "n", "riders")
 
     def not_on_time(self) -> DataFrame:
         return self._spark.read.parquet(f"{self._output}/not_on_time")
 
-    def _store(self, changed_hours: DataFrame, batch: int) -> None:
-        self._updates.write(batch, changed_hours)
+    def _count(self, points: DataFrame, batch: int) -> None:
+        seconds = (F.col("pickup_ts") - F.expr(_EPOCH)).cast("decimal(20, 6)")
+        hour = F.floor(F.floor(seconds).cast("bigint") / 3600)
+        figures = {"hour": hour, "n": F.lit(1), "riders": F.zeroifnull("passengers")}
+        arrived = assign(points, self._model).withColumns(figures).select("trip_id", "cluster_id", *figures)
+        earlier = self._counted.read(before=batch).where(around_values(points.withColumns(figures), "hour"))
+        added = self._counted.write(batch, arrived.distinct().join(earlier, "trip_id", "left_anti"))
+        self._counts.write(batch, added)
 
-    def _hourly(self, trips: DataFrame) -> DataFrame:
-        points = assemble(trips, ["x", "y"]).select("trip_id", "pickup_ts", "passengers", "features")
-        first_arrivals = (
-            thin_copies(points, "trip_id")
-            .withColumn("picked_up", _as_instant(F.col("pickup_ts")))
-            .withWatermark("picked_up", f"{self._hours} hours 1 second")
-            .dropDuplicates(["trip_id", "picked_up"])
-        )
-        return (
-            assign(first_arrivals, self._model)
-            .groupBy("cluster_id", F.window("picked_up", "1 hour"))
-            .agg(F.count("*").alias("n"), F.sum(F.zeroifnull("passengers")).alias("riders"))
-            .withColumn("hour_start", _as_clock_time(F.col("window.start")))
-        )
 
+def _by_hour(trips: DataFrame) -> DataFrame:
+    return trips.sortWithinPartitions("hour")
 
-def _as_instant(clock_time: Column) -> Column:
-    """Watermarks need instants. Counting seconds on the clock keeps the session's time zone out of it."""
-    return F.timestamp_seconds((clock_time - F.expr(_EPOCH)).cast("decimal(18, 6)"))
 
-
-def _as_clock_time(full_hour: Column) -> Column:
-    return F.timestamp_add("HOUR", (F.unix_seconds(full_hour) / 3600).cast("int"), F.expr(_EPOCH))
+def _summed(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n", "riders")]
+    return counts.groupBy("cluster_id", "hour").agg(*sums, F.max("batch").alias("batch"))

@@ -82,6 +82,14 @@ def test_hourly_demand_continues_and_sets_late_trips_aside(spark, tmp_path, deli
     assert_rows(job.not_on_time().select("trip_id"), [(4,), (5,), (7,)])
 
 
+def test_hourly_demand_counts_a_delayed_file_once(spark, tmp_path, deliver):
+    job = HotspotDemand(spark, str(tmp_path), MODEL)
+    deliver(job.start, TRIPS, trip(1, 1, 0.5, 1), trip(2, 1, 900, 900))
+    deliver(job.start, TRIPS, trip(3, 1, 901, 901))
+    deliver(job.start, TRIPS, trip(1, 1, 0.5, 1), trip(4, 1, 0.9, 2, 3))
+    assert_rows(job.counts(), [(1, at(0), 2, 4), (1, at(900), 1, 1), (1, at(901), 1, 1)])
+
+
 def test_centroids_follow_fixes_even_through_an_absurd_position(spark, tmp_path, deliver):
     job = CorrectedCentroids(spark, str(tmp_path), MODEL)
     trips = local_table(spark, [trip(1, 1), trip(1, 1), trip(2, 2), trip(3, 9), trip(4, None)], TRIPS)
