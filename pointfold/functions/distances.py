@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from pointfold.functions import kernels
 from pointfold.functions.kernels import EARTH_RADIUS_METRES, Kernel
-from pointfold.functions.vectors import Vector, dot, pair_sum, square, squared_distance, squared_norm
+from pointfold.functions.vectors import (
+    Vector,
+    dot,
+    pair_sum,
+    square,
+    squared_distance,
+    squared_norm,
+    well_formed,
+)
 
 
 def euclidean(a: Vector, b: Vector) -> Column:
@@ -62,12 +70,14 @@ class Metric:
     """A distance as an expression and, for the built-in ones, as a numpy kernel.
 
     The expression may be repeated for centres with up to ``spelled_out`` values in all. Beyond that,
-    the generated method would grow too long for the JVM to compile.
+    the generated method would grow too long for the JVM to compile. ``accepts`` tells whether a point can
+    be measured against centres of a given dimension.
     """
 
     distance: Callable[[Vector, Vector], Column]
     kernel: Kernel | None = None
     spelled_out: int = 0
+    accepts: Callable[[Column, int], Column] = well_formed
 
 
 # A measure, the name of a built-in one, or a function from two array columns to a distance.

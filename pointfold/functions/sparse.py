@@ -44,28 +44,28 @@ def sparse_euclidean(a: Column, b: Column, dim: int) -> Column:
 
 
 def sparse_euclidean_to(entries: Column, centre: np.ndarray) -> Column:
-    """Euclidean distance between a sparse vector and one dense centre; null if it is malformed.
-
-    The positions that a vector lacks contribute the centre's squared norm less the stored positions.
-    Where that subtraction cancels to almost nothing, they are added up one by one instead.
-    """
-    kernel, squares = SparseKernel(len(centre)), np.square(centre)
+    """Euclidean distance between a sparse vector and one dense centre; null if it is malformed."""
+    kernel = SparseKernel(len(centre))
 
     @F.arrow_udf("double")
     def distance_to_centre(vectors: pa.Array) -> pa.Array:
-        n, row, idx, val = kernel.load(vectors)
-        absent = squares.sum() - np.bincount(row, squares[idx], n)
-        for close in np.flatnonzero(absent < 1e-4 * squares.sum()):
-            absent[close] = np.delete(squares, idx[slice(*np.searchsorted(row, [close, close + 1]))]).sum()
-        stored = np.bincount(row, np.square(val - centre[idx]), n)
-        return pa.array(np.sqrt(stored + absent), mask=_missing(vectors))
+        return pa.array(kernel.table(kernel.load(vectors), centre[None])[0], mask=_missing(vectors))
 
     return distance_to_centre(F.when(well_formed_sparse(entries, len(centre)), entries))
 
 
 def sparse_metric(dim: int) -> Metric:
-    """Euclidean distance for fitting well-formed sparse points of ``dim`` values; centres stay dense."""
-    return Metric(lambda point, centre: sparse_euclidean(point, to_sparse(centre), dim), SparseKernel(dim))
+    """Euclidean distance for fitting and labelling sparse points of ``dim`` values; centres stay dense."""
+
+    def distance(point: Column, centre: Column) -> Column:
+        return sparse_euclidean(point, to_sparse(centre), dim)
+
+    def accepts(point: Column, model_dim: int) -> Column:
+        if model_dim != dim:
+            raise ValueError(f"the model has dimension {model_dim}, the points have {dim}")
+        return well_formed_sparse(point, dim)
+
+    return Metric(distance, SparseKernel(dim), accepts=accepts)
 
 
 def _missing(vectors: pa.Array) -> np.ndarray:
@@ -83,6 +83,10 @@ class SparsePoints(NamedTuple):
     def squared_norms(self) -> np.ndarray:
         return np.bincount(self.row, np.square(self.val), self.n)
 
+    def of_row(self, number: int) -> slice:
+        """Where the entries of one vector lie, once they are merged."""
+        return slice(*np.searchsorted(self.row, [number, number + 1]))
+
 
 class SparseKernel(Kernel):
     """Euclidean nearest-centre search for sparse points and dense centres."""
@@ -108,7 +112,23 @@ class SparseKernel(Kernel):
         row, idx = np.divmod(cells, self.dim)
         return SparsePoints(points.n, row, idx, np.bincount(places, points.val, len(cells)))
 
+    def table(self, points: SparsePoints, centres: np.ndarray) -> np.ndarray:
+        return np.array([self.gaps(points, centre[None], np.zeros(points.n, np.intp)) for centre in centres])
+
+    def gaps(self, points: SparsePoints, centres: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The positions that a vector lacks contribute the centre's squared norm less the stored ones.
+
+        Where that subtraction cancels to almost nothing, they are added up one by one instead.
+        """
+        (n, row, idx, val), squares = points, np.square(centres)
+        norms = squares.sum(axis=1)[labels]
+        absent = norms - np.bincount(row, squares[labels[row], idx], n)
+        for close in np.flatnonzero(~(absent >= 1e-4 * norms)):
+            absent[close] = np.delete(squares[labels[close]], idx[points.of_row(close)]).sum()
+        return np.sqrt(np.bincount(row, np.square(val - centres[labels[row], idx]), n) + absent)
+
     def rank(self, points: SparsePoints, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Dot products settle nearly all points. Those that rounding leaves in doubt are measured densely."""
         n, row, idx, val = points
         point_norms, centre_norms = points.squared_norms(), np.square(centres).sum(axis=1)
 
@@ -122,7 +142,12 @@ class SparseKernel(Kernel):
         doubt = 1e-12 * (point_norms + centre_norms.max())
         nearest = np.sqrt(first + point_norms + doubt)
         runner_up = np.sqrt(np.maximum(second + point_norms - doubt, 0))
-        return labels, np.fmax(runner_up - nearest, 0)
+        margins = np.fmax(runner_up - nearest, 0)
+        for doubtful in np.flatnonzero(margins == 0):
+            own, offsets = points.of_row(doubtful), centres.copy()
+            offsets[:, idx[own]] -= val[own]
+            labels[doubtful] = np.square(offsets).sum(axis=1).argmin()
+        return labels, margins
 
     def movement(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         return EUCLIDEAN.movement(before, after)

@@ -1,7 +1,8 @@
 """Labelling points with their nearest centre. The points are never shuffled.
 
 Ties go to the lowest cluster id, and an undefined distance is null and ranks last. A malformed
-point, or one of another dimension than the model, keeps its row and gets no label.
+point, or one of another dimension than the model, keeps its row and gets no label. Sparse points are
+labelled under ``sparse_metric``.
 
 A small model is spelled out as arithmetic and compiled together with the scan. A larger one is
 searched by a numpy kernel on Arrow batches or, under a caller's own measure, by an array function.
@@ -20,6 +21,7 @@ from pointfold.functions.kernels import Kernel
 from pointfold.functions.vectors import constant_array, well_formed
 from pointfold.model import MAX_MODEL_VALUES, Model, ModelTooLarge, arrow_vectors
 from pointfold.operators.layout import with_computed
+from pointfold.operators.points import dimension_of
 from pointfold.workspace import checkpoint
 
 _MATCH = "struct<cluster_id: bigint, distance: double>"
@@ -29,7 +31,11 @@ def assign(points: DataFrame, model: Model, metric: MetricLike = "euclidean") ->
     """Add the ``cluster_id`` of each point's nearest centre and the ``distance`` to it.
 
     Columns of those names are replaced, so rename a ``distance`` of your own if you need it later.
+    Points from ``assemble`` or ``valid_points`` know their dimension, and for them a model that is
+    empty or of another dimension is refused.
     """
+    if (dim := dimension_of(points)) and (model.k or not points.isEmpty()):
+        model.require(dim)
     return _row_per_search(points, [(model, metric)]).drop("_search")
 
 
@@ -69,8 +75,8 @@ def assign_in_pages(
     points = points.withColumn("_best", F.lit(None))
     for page in range(pages):
         model = Model.collect(centres.where(F.pmod(F.xxhash64(cluster_id), pages) == page))
-        labelled = assign(points, model, metric).withColumn("_best", F.least("_best", match))
-        points = checkpoint(labelled.drop("cluster_id", "distance"))
+        labelled = _row_per_search(points, [(model, metric)]).withColumn("_best", F.least("_best", match))
+        points = checkpoint(labelled.drop("cluster_id", "distance", "_search"))
     return points.select("*", "_best.cluster_id", "_best.distance").drop("_best")
 
 
@@ -78,7 +84,6 @@ def with_matches(points: DataFrame, searches: Sequence[tuple[Model, MetricLike]]
     """Add ``match0``, ``match1``, ...: the ``struct<cluster_id, distance>`` found by each search."""
     searches = [(model.distinct(), resolve(metric)) for model, metric in searches]
     values = sum(model.centres.size for model, _ in searches)
-    checked = {dim: _null_if_malformed(dim) for dim in {model.dim for model, _ in searches}}
     matches = {}
     for index, (model, measure) in enumerate(searches):
         name = f"match{index}"
@@ -86,9 +91,10 @@ def with_matches(points: DataFrame, searches: Sequence[tuple[Model, MetricLike]]
             matches[name] = F.lit(None).cast(_MATCH)
         elif values <= measure.spelled_out:
             points = _with_spelled_out_distances(points, name, model, measure)
-            matches[name] = _least(F.col(name), model, checked[model.dim].isNotNull())
+            matches[name] = _least(F.col(name), model, measure.accepts(F.col("features"), model.dim))
         elif measure.kernel:
-            matches[name] = _nearest_by_kernel(checked[model.dim], model, measure.kernel)
+            accepted = F.when(measure.accepts(F.col("features"), model.dim), F.col("features"))
+            matches[name] = _nearest_by_kernel(accepted, model, measure.kernel)
         else:
             points = points.withColumn(name, _distances(model, measure))
             matches[name] = _least(F.col(name), model, F.col(name).isNotNull())
@@ -97,7 +103,8 @@ def with_matches(points: DataFrame, searches: Sequence[tuple[Model, MetricLike]]
 
 def distances_to_centres(points: DataFrame, model: Model, metric: MetricLike = "euclidean") -> DataFrame:
     """A row per well-formed point and centre, with ``distance`` and ``place`` (1 is nearest)."""
-    measure, valid = resolve(metric), points.where(well_formed(F.col("features"), model.dim))
+    measure = resolve(metric)
+    valid = points.where(measure.accepts(F.col("features"), model.dim))
     entries = F.arrays_zip(
         F.coalesce(_distances(model, measure), F.array()).alias("distance"),
         constant_array(model.ids, "bigint").alias("cluster_id"),
@@ -137,10 +144,6 @@ def _row_per_search(points: DataFrame, searches: Sequence[tuple[Model, MetricLik
     return rows.select(*points.columns, "_search", "_match.*")
 
 
-def _null_if_malformed(dim: int) -> Column:
-    return F.when(well_formed(F.col("features"), dim), F.col("features"))
-
-
 def _least(distances: Column, model: Model, valid: Column) -> Column:
     least = F.array_min(distances)
     place = F.coalesce(F.array_position(distances, least), F.lit(1)).cast("int")

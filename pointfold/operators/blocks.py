@@ -27,13 +27,12 @@ _BLOCK_BYTES = 1 << 20
 _BUFFER_BYTES = 16 << 20
 _TASK_BYTES, _MOST_TASKS = 8 << 20, 32_768
 
-_WHILE_PACKING = {
-    # Otherwise Spark measures the Arrow batch after every row, which doubles the time of packing.
-    # For vectors of many thousand values, set a byte limit in the session; it takes precedence.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
-    # Lets adaptive execution merge the small partitions of a shuffle that feeds the cache.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
+# Lets adaptive execution merge the small partitions of a shuffle that feeds the cache.
+_WHILE_PACKING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Otherwise Spark measures the Arrow batch after every row, which doubles the time of packing. Only
+# for points of few values does the limit on rows bound a batch well enough by itself.
+_UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+_FEW_VALUES = 256
 
 
 class Block(NamedTuple):
@@ -106,7 +105,8 @@ class PointBlocks:
             parts = (split_by_group(rows.drop_columns("group"), rows["group"].to_numpy()) for rows in batches)
             return encode(block for part in parts for block in part)
 
-        with defaults(points.sparkSession, _WHILE_PACKING):
+        is_narrow = dim is not None and dim <= _FEW_VALUES and not carry
+        with defaults(points.sparkSession, _WHILE_PACKING | (_UNMEASURED_BATCHES if is_narrow else {})):
             return cls(points.select(columns).mapInArrow(pack_blocks, LAYOUT))
 
     def __enter__(self) -> PointBlocks:

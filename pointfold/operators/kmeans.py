@@ -5,6 +5,7 @@ Euclidean distance is such a fit sure to settle; under the others the iteration
 """
 
 from collections.abc import Callable, Hashable, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointfold.functions.distances import Metric, MetricLike, kernel_of, manhattan, resolve
-from pointfold.functions.kernels import EUCLIDEAN
+from pointfold.functions.kernels import EUCLIDEAN, Kernel
 from pointfold.functions.vectors import vector_sum
 from pointfold.model import MAX_MODEL_VALUES, Model, ModelTooLarge
 from pointfold.operators.assign import assign, assign_from_table, with_centres
 from pointfold.operators.blocks import Block, PointBlocks
 from pointfold.operators.centroids import cluster_means
-from pointfold.operators.lloyd import UNTIL_CONVERGED, Fit, Stopping, no_totals
+from pointfold.operators.lloyd import UNTIL_CONVERGED, Fit, Stopping, cluster_totals, no_totals
 from pointfold.operators.passes import Passes
 from pointfold.workspace import checkpoint
 
@@ -31,18 +32,21 @@ def fit(
     stopping: Stopping = UNTIL_CONVERGED,
     weight: str | None = None,
     on_iteration: Callable[[Fit], None] = lambda state: None,
+    stepwise: bool = False,
 ) -> Fit:
     """Fit from the centres ``start``, or continue an earlier fit.
 
     ``weight`` names a positive column that weights the means. ``on_iteration`` is called with the
-    state after every iteration. For sparse points use ``sparse_metric``. Without points the fitted
-    model is empty.
+    state after every iteration. One pass over the points usually finishes several, and their calls
+    then come together; if ``stepwise``, each iteration has its own pass and is reported before the
+    next begins. For sparse points use ``sparse_metric``. Without points the fitted model is empty.
     """
     kernel, state = resolve(metric).kernel, Fit.starting_at(start)
     if kernel is None:
         return _fit_by_expression(points, state, metric, stopping, weight, on_iteration)
     with PointBlocks.pack(points, weight=weight, dim=state.model.dim if kernel.dense else None) as blocks:
-        return fit_blocks(blocks, start, metric=metric, stopping=stopping, on_iteration=on_iteration)
+        run = fit_stepwise if stepwise else fit_blocks
+        return run(blocks, start, metric=metric, stopping=stopping, on_iteration=on_iteration)
 
 
 def fit_blocks(
@@ -60,6 +64,24 @@ def fit_blocks(
     return fits[0]
 
 
+def fit_stepwise(
+    blocks: PointBlocks,
+    start: Model | Fit,
+    *,
+    metric: Metric | str = "euclidean",
+    stopping: Stopping = UNTIL_CONVERGED,
+    on_iteration: Callable[[Fit], None] = lambda state: None,
+) -> Fit:
+    """``fit_blocks`` with a full pass for every iteration, so that each can be stored or timed by itself."""
+    kernel, state = kernel_of(metric), Fit.starting_at(start)
+    while not stopping.reached(state):
+        nothing = no_totals(state.model)
+        totals = blocks.total(partial(_block_totals, kernel, state.model.centres)).get(0, nothing)
+        state = state.advance(totals.reshape(nothing.shape), stopping.tolerance)
+        on_iteration(state)
+    return state
+
+
 def fit_many[Name: Hashable](
     blocks: PointBlocks,
     starts: Mapping[Name, Model | Fit],
@@ -87,8 +109,11 @@ def step(
     tolerance: float = UNTIL_CONVERGED.tolerance,
     weight: str | None = None,
 ) -> Fit:
-    """One iteration as a single aggregation, without packing or caching the points."""
-    state = Fit.starting_at(start)
+    """One iteration. For dense points it is a single aggregation that neither packs nor caches them."""
+    kernel, state = resolve(metric).kernel, Fit.starting_at(start)
+    if kernel and not kernel.dense:
+        once = Stopping(state.iterations + 1, tolerance, early=False)
+        return fit(points, state, metric=metric, stopping=once, weight=weight, stepwise=True)
     model, mass = state.model, F.col(weight).cast("double") if weight else F.lit(1.0)
     labelled = assign(points, model, metric)
     if weight:
@@ -148,6 +173,11 @@ def squared_errors[Name: Hashable](
     return {name: totals[index].item() for index, name in enumerate(fits) if index in totals}
 
 
+def _block_totals(kernel: Kernel, centres: np.ndarray, block: Block) -> dict[int, np.ndarray]:
+    points = kernel.load(block.vectors)
+    return {0: cluster_totals(kernel, points, kernel.rank(points, centres)[0], block.weights, len(centres))}
+
+
 def _fit_by_expression(
     points: DataFrame,
     state: Fit,

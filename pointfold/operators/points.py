@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointfold.functions.vectors import finite, well_formed
@@ -13,13 +13,18 @@ def assemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not columns:
         raise ValueError("a point needs at least one feature column")
     values = [F.col(name).cast("double") for name in columns]
-    return rows.where(finite(*values)).withColumn("features", F.array(*values))
+    return _with_features(rows.where(finite(*values)), F.array(*values), len(values))
 
 
 def valid_points(rows: DataFrame, dim: int, vector: str = "features") -> DataFrame:
     """Keep the rows whose ``vector`` is exactly ``dim`` finite values, as ``features``."""
     kept = rows.where(well_formed(F.col(vector), dim))
-    return kept.withColumn("features", F.col(vector).cast("array<double>"))
+    return _with_features(kept, F.col(vector).cast("array<double>"), dim)
+
+
+def dimension_of(points: DataFrame) -> int | None:
+    """The dimension that ``assemble`` or ``valid_points`` noted in the schema, if either made the points."""
+    return points.schema["features"].metadata.get("dim")
 
 
 def feature_bounds(rows: DataFrame, vector: str = "features", by: Sequence[str] = ()) -> DataFrame:
@@ -44,3 +49,7 @@ def collapse_equal(points: DataFrame, key: str = "point_id") -> DataFrame:
         .agg(F.min(key).alias(key), F.count("*").alias("n"))
         .select(key, "features", "n")
     )
+
+
+def _with_features(rows: DataFrame, features: Column, dim: int) -> DataFrame:
+    return rows.withColumn("features", features).withMetadata("features", {"dim": dim})

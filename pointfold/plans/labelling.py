@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointfold.functions.distances import nearly_euclidean
+from pointfold.functions.sparse import sparse_metric
 from pointfold.operators.assign import assign, assign_by_metrics, assign_from_table, distances_to_centres
 from pointfold.operators.corrections import LabelledTrips
 from pointfold.operators.layout import consecutive_batches, spread
 from pointfold.operators.members import member_pages
 from pointfold.operators.radius import within_radius
-from pointfold.plans.inputs import HOURS, pickups, profiles, stored_centres, stored_model
+from pointfold.plans.inputs import CITY_BLOCKS, HOURS, pickups, profiles, stored_centres, stored_model
 from pointfold.plans.scoring import GENERAL_METRICS
 from pointfold.sources.results import listing_line, store_in_cluster_order, store_listing
 from pointfold.sources.tables import read_table, store_table
-from pointfold.workspace import output_folder
+from pointfold.workspace import output_folder, stored
 
 # Kilometres per degree of longitude and of latitude in the city.
 KM_PER_DEGREE = (81.0, 111.2)
@@ -26,6 +27,14 @@ def assign_nearest(spark: SparkSession, data_dir: str, output: str | None = None
     return store_table(labelled, output_folder(spark, output), "labelled")
 
 
+def assign_sparse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every sparse tally of pickups with its nearest centre; a malformed one stays unlabelled."""
+    tallies = read_table(spark, data_dir, "cab_visits").select("point_id", F.col("pickups").alias("features"))
+    model = stored_model(spark, data_dir, "blocks", CITY_BLOCKS)
+    labelled = assign(tallies, model, sparse_metric(CITY_BLOCKS)).drop("features")
+    return store_table(labelled, output_folder(spark, output), "labelled")
+
+
 def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance from every working pattern to every shift centre, ranked."""
     shifts = stored_model(spark, data_dir, "shifts", HOURS)
@@ -90,7 +99,7 @@ def order_by_cluster(spark: SparkSession, data_dir: str, output: str | None = No
 def result_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every pickup beside its hotspot in text files, and return the lines by trip."""
     hotspots = stored_model(spark, data_dir, "hotspots")
-    labelled = assign(pickups(spark, data_dir), hotspots)
+    labelled = stored(assign(pickups(spark, data_dir), hotspots).select("cluster_id", "trip_id", "features"))
     store_listing(labelled, hotspots, "trip_id", output_folder(spark, output))
     return labelled.select("trip_id", listing_line(hotspots).alias("line"))
 

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from pointfold.functions.distances import euclidean, great_circle_lat_first, tanimoto
+from pointfold.functions.sparse import sparse_metric, to_sparse
 from pointfold.model import MODEL_SCHEMA, Model, ModelTooLarge
-from pointfold.operators import layout
+from pointfold.operators import kmeans, layout
 from pointfold.operators.assign import assign, assign_from_table, distances_to_centres, remeasure
 from pointfold.operators.layout import local_table
+from pointfold.operators.points import valid_points
 from pointfold.operators.radius import within_radius
 from tests import brute
 from tests.compare import assert_rows
@@ -58,6 +60,24 @@ def test_remeasuring_keeps_the_labels(spark, metric):
     assert_rows(measured.drop("features"), [(0, 0, 5.0), (1, 3, 9.0)])
 
 
+def test_sparse_points_are_labelled_like_dense_ones_even_if_huge(spark):
+    dense = points_table(spark, [[1e9, 3, 0], [1e9, 1.5, 0], [1e9, 4, 0], [0, 0, 0]])
+    points, metric = dense.withColumn("features", to_sparse(dense.features)), sparse_metric(3)
+    model = Model.of([[1e9, 0, 0], [1e9, 3, 0], [0, 3, 4]])
+    assert_rows(assign(points, model, metric).drop("features"), [(0, 1, 0.0), (1, 0, 1.5), (2, 1, 1.0), (3, 2, 5.0)])
+    labelled = kmeans.label(points, kmeans.step(points, model, metric=metric), metric)
+    centres = [[1e9, 3.5, 0], [1e9, 1.5, 0], [1e9, 3.5, 0], [0, 0, 0]]
+    assert_rows(labelled.select("point_id", "center"), list(enumerate(centres)))
+    with pytest.raises(ValueError, match="dimension 3"):
+        assign(points, model, sparse_metric(4))
+
+
+@pytest.mark.parametrize(("centres", "message"), [([], "no centres"), ([[1, 2, 3]], "dimension 3")])
+def test_checked_points_refuse_a_model_that_would_label_none(spark, centres, message):
+    with pytest.raises(ValueError, match=message):
+        assign(valid_points(points_table(spark, POINTS), 2), Model.of(centres))
+
+
 def test_great_circle_with_the_latitude_first(spark):
     points, model = points_table(spark, [[60, 0]]), Model.of([[61, 0], [60, 1.5]])
     metres = brute.distances([[0, 60]], [[1.5, 60]], "great_circle").item()

@@ -57,13 +57,26 @@ def test_fit_with_thousands_of_centres(spark, data_dir):
     assert_rows(variants.kmeans_fit_large_k(spark, data_dir), expected)
 
 
-def test_sparse_fit_equals_the_dense_fit(spark, data_dir):
-    statement = f"SELECT pickups FROM cab_visits WHERE {inputs_sql.usable_sparse('pickups')}"
+def dense_tallies(data_dir):
+    statement = f"SELECT point_id, pickups FROM cab_visits WHERE {inputs_sql.usable_sparse('pickups')}"
     _, tallies = run_sql(statement, data_dir)
     dense = np.zeros((len(tallies), 4096))
-    for row, [entries] in enumerate(tallies):
+    for row, (_, entries) in enumerate(tallies):
         for entry in entries:
             dense[row, entry["idx"]] += entry["val"]
+    return [key for key, _ in tallies], dense
+
+
+def test_sparse_labels_equal_the_dense_labels(spark, data_dir):
+    (keys, dense), (ids, centres) = dense_tallies(data_dir), brute.model(data_dir, "blocks")
+    expected = {row["point_id"]: (None, None) for row in brute.rows(data_dir, "cab_visits")}
+    for key, gaps in zip(keys, brute.distances(dense, centres), strict=True):
+        expected[key] = (int(ids[gaps.argmin()]), gaps.min())
+    assert_rows(labelling.assign_sparse(spark, data_dir), [(key, *label) for key, label in expected.items()])
+
+
+def test_sparse_fit_equals_the_dense_fit(spark, data_dir):
+    _, dense = dense_tallies(data_dir)
     history = brute.lloyd(dense, brute.model(data_dir, "blocks")[1])
     ids, centres, counts, _ = history[-1]
     non_zero = np.argwhere(centres).tolist()
