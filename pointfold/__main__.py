@@ -34,6 +34,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--max-iterations", type=_positive, default=UNTIL_CONVERGED.max_iterations, help="limit")
     add("--strict", action="store_true", help="fail on an invalid row instead of skipping it")
     add("--listing", action="store_true", help="also list each point beside its centre as text")
+    add("--snapshots", action="store_true", help="keep the model and labelled points of every iteration")
+    add("--resume", action="store_true", help="continue from the last iteration stored in OUTPUT")
     return parser
 
 
@@ -51,6 +53,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         stopping=Stopping(args.max_iterations),
         seed=args.seed,
         strict=args.strict,
+        snapshots=args.snapshots,
+        resume=args.resume,
     )
     if args.listing:
         store_listing(run.labelled, run.fit.model.renumbered(), "point_id", args.output)

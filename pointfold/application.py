@@ -1,10 +1,13 @@
 """The whole application: from raw CSV files to a stored model and labelled points."""
 
+import hashlib
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pointfold.functions.distances import MetricLike, resolve
 from pointfold.model import Model
@@ -12,10 +15,11 @@ from pointfold.operators import kmeans, seeding
 from pointfold.operators.layout import spread
 from pointfold.operators.lloyd import UNTIL_CONVERGED, Fit, Stopping
 from pointfold.operators.numbering import require_stride
+from pointfold.sources import results
 from pointfold.sources.lines import Lines
 from pointfold.sources.models import WorkingModel, save_model
 from pointfold.sources.tables import store_table
-from pointfold.sources.trip_csv import PICKUP_FIELDS, RowCounts, prepare_points
+from pointfold.sources.trip_csv import PICKUP_FIELDS, RowCounts, prepare_points, require_positions
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +29,7 @@ class Clustering:
     """What a run read, drew, fitted and stored. ``fit`` keeps the ids of ``seeds``."""
 
     counts: RowCounts
+    box: seeding.Box
     seeds: Model
     fit: Fit
     labelled: DataFrame
@@ -42,6 +47,9 @@ def cluster_csv(
     stopping: Stopping = UNTIL_CONVERGED,
     seed: int = 42,
     strict: bool = False,
+    snapshots: bool = False,
+    resume: bool = False,
+    on_iteration: Callable[[Fit], None] = lambda state: None,
 ) -> Clustering:
     """Cluster every ``stride``-th data row of the CSV files by the fields at ``positions``.
 
@@ -51,30 +59,62 @@ def cluster_csv(
 
     * ``points``: the rows that were clustered
     * ``seeds``: the drawn centres
-    * ``working_model``: the centres after the latest iteration
     * ``model``: the surviving centres, renumbered from 0
     * ``labelled``: each point with its ``cluster_id`` in ``model`` and that cluster's ``center``
+
+    The centres after each iteration go to the ``WorkingModel`` in ``working_model``; ``on_iteration`` is
+    called just before. With ``snapshots``, every iteration's model and labelled points are kept (see
+    ``read_snapshots``). With ``resume``, the fit continues from the stored state if there is one, and
+    refuses that of a different fit. Under either option an iteration is stored before the next begins;
+    otherwise one pass finishes several, which is much faster.
     """
     seeding.require_k(k)
     require_stride(stride)
+    require_positions(positions)
     resolve(metric)
 
     lines = Lines.read(spark, csv_path)
     points, counts, box = prepare_points(lines, output, stride=stride, positions=positions, strict=strict)
     points = points.select("point_id", "features")
     seeds = seeding.uniform_in_box(box, k, seed)
+
+    options = {"fields": list(positions), "stride": stride, "rows": list(counts), "snapshots": snapshots}
+    working = WorkingModel(spark, f"{output}/working_model", _origin(seeds, metric) | options, snapshots)
+    if resume and working.exists():
+        state = working.load()
+    else:
+        state = seeds
+        working.replace(seeds)
     save_model(spark, seeds, output, "seeds")
 
-    working = WorkingModel(spark, f"{output}/working_model")
-    working.replace(seeds)
-    fitted = kmeans.fit(spread(points), seeds, metric=metric, stopping=stopping, on_iteration=working.replace)
+    def finish_iteration(now: Fit) -> None:
+        if snapshots:
+            results.snapshots(spark, output).write(now.iterations, kmeans.label(points, now, metric))
+        on_iteration(now)
+        working.replace(now)
+
+    fitted = kmeans.fit(
+        spread(points),
+        state,
+        metric=metric,
+        stopping=stopping,
+        on_iteration=finish_iteration,
+        stepwise=snapshots or resume,
+    )
     outcome = "converged" if fitted.converged else "stopped without converging"
     log.info("%s after %d iterations with %d of %d clusters", outcome, fitted.iterations, fitted.model.k, k)
 
     final = fitted.renumbered()
     save_model(spark, final.model, output)
     labelled = store_table(kmeans.label(points, final, metric), output, "labelled")
-    return Clustering(counts, seeds, fitted, labelled)
+    return Clustering(counts, box, seeds, fitted, labelled)
+
+
+def read_snapshots(spark: SparkSession, output: str) -> DataFrame:
+    """The labelled points of each ``iteration`` that the last run finished, and none of an earlier run."""
+    working = WorkingModel(spark, f"{output}/working_model")
+    finished = working.load().iterations if working.stored_origin().get("snapshots") else 0
+    return results.snapshots(spark, output).read_parts(list(range(1, finished + 1)))
 
 
 def fit_resumably(
@@ -87,11 +127,23 @@ def fit_resumably(
 ) -> tuple[Fit, int]:
     """Fit while keeping ``<output>/working_model`` current, continuing from it if it exists.
 
-    Returns the fit and how many iterations this call ran. A finished fit is left untouched.
+    Each iteration is stored before the next begins, and the state of another start or measure is
+    refused. Returns the fit and how many iterations this call ran. A finished fit is left untouched.
     """
-    working = WorkingModel(points.sparkSession, f"{output}/working_model")
-    state = working.load() if working.exists() else Fit.starting_at(start.distinct())
+    working = WorkingModel(points.sparkSession, f"{output}/working_model", _origin(start, metric))
+    state = working.load() if working.exists() else Fit.starting_at(start)
     if stopping.reached(state):
         return state, 0
-    fitted = kmeans.fit(points, state, metric=metric, stopping=stopping, on_iteration=working.replace)
+    fitted = kmeans.fit(
+        points, state, metric=metric, stopping=stopping, on_iteration=working.replace, stepwise=True
+    )
     return fitted, fitted.iterations - state.iterations
+
+
+def _origin(start: Model, metric: MetricLike) -> dict:
+    """What tells one fit from another. A measure without a name is known by its expression."""
+    if not isinstance(metric, str):
+        # Spark numbers the variables of lambdas anew each time.
+        metric = re.sub(r"_\d+", "", str(resolve(metric).distance(F.col("a"), F.col("b"))))
+    centres = hashlib.sha256(start.ids.tobytes() + start.centres.tobytes()).hexdigest()
+    return {"start": centres, "dimension": start.dim, "measure": metric}

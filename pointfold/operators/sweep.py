@@ -1,30 +1,32 @@
 """Comparing fits across cluster counts and sample sizes.
 
-A fit for ``k`` starts from the first ``k`` centres of one model. A fit for ``stride`` uses the
-points whose ``row_no`` it divides.
+A fit for ``stride`` uses the points whose ``row_no`` it divides.
 """
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.model import Model
+from pointfold.model import MODEL_SCHEMA, Model
 from pointfold.operators.blocks import PointBlocks
-from pointfold.operators.kmeans import fit_blocks, fit_many, squared_errors
+from pointfold.operators.kmeans import fit_many, fit_stepwise, squared_errors
 from pointfold.operators.layout import local_table
 from pointfold.operators.lloyd import Fit
 from pointfold.operators.numbering import on_stride, strided_samples
 from pointfold.operators.seeding import require_k
 
+KS = (5, 10, 20)
+STRIDES = (1, 10, 100)
+
 _TIMINGS = (
     "k int, stride int, n_points bigint, rounds int, prepare_seconds double, fit_seconds double, "
-    "seconds_per_round double, round_seconds array<double>"
+    "seconds_per_round double, round_seconds array<double>, total_seconds double, sse double"
 )
 
 
@@ -33,42 +35,63 @@ class Trial(NamedTuple):
     stride: int
     fit: Fit
     sse: float
+    prepare_seconds: float | None = None
+    iteration_seconds: Sequence[float] = ()
+
+
+def first_centres(model: Model, ks: Sequence[int]) -> dict[int, Model]:
+    """For each ``k`` the first ``k`` centres of a model, which must have that many."""
+    for k in ks:
+        require_k(k)
+        if k > model.k:
+            raise ValueError(f"k is {k}, but the model has only {model.k} centres")
+    return {k: model.take(slice(k)) for k in ks}
 
 
-def sweep(points: DataFrame, starts: Model, ks: Sequence[int], strides: Sequence[int]) -> list[Trial]:
+def sweep(points: DataFrame, starts: Mapping[int, Model], strides: Sequence[int]) -> list[Trial]:
     """Fit every combination that has points. All of them share each pass over the data."""
-    grid = {(k, stride): _first(starts, k) for k, stride in product(ks, strides)}
+    grid = {(k, stride): starts[k] for k, stride in product(starts, strides)}
     with PointBlocks.pack(strided_samples(points, "row_no", strides), group="stride") as blocks:
         fits = fit_many(blocks, grid, group_of=itemgetter(1))
         errors = squared_errors(blocks, fits, itemgetter(1))
     return [Trial(*setting, fits[setting], sse) for setting, sse in errors.items()]
 
 
-def time_fits(points: DataFrame, starts: Model, ks: Sequence[int], strides: Sequence[int]) -> DataFrame:
-    """Wall-clock seconds of every combination that has points, each fit running alone.
+def timed_sweep(points: DataFrame, starts: Mapping[int, Model], strides: Sequence[int]) -> list[Trial]:
+    """``sweep`` by the clock: every fit runs alone, and every iteration is one pass over all its points.
 
-    Preparation is everything from reading ``points`` to holding the sample in the cache; the fits
-    of one stride share it. Iterations that were finished by the same pass as the one before them
-    show up in ``round_seconds`` as almost free.
+    Preparation lasts from reading ``points`` to holding the sample in the cache; the fits of one
+    stride share it.
     """
-    rows = []
-    for stride in strides:
+    trials = []
+    for stride in dict.fromkeys(strides):
         began = time.perf_counter()
         with PointBlocks.pack(points.where(on_stride(F.col("row_no"), stride))) as blocks:
-            n_points, preparation = blocks.count(), time.perf_counter() - began
-            for k in ks if n_points else ():
-                seconds = _time_iterations(blocks, _first(starts, k))
-                figures = (len(seconds), preparation, seconds.sum(), seconds.mean(), seconds.tolist())
-                rows.append((k, stride, n_points, *figures))
-    return local_table(points.sparkSession, rows, _TIMINGS)
+            preparation = time.perf_counter() - began
+            for k in starts if blocks.count() else ():
+                fit, seconds = _timed_fit(blocks, starts[k])
+                sse = squared_errors(blocks, {k: fit})[k]
+                trials.append(Trial(k, stride, fit, sse, preparation, seconds))
+    return trials
 
 
-def _time_iterations(blocks: PointBlocks, start: Model) -> np.ndarray:
-    moments = [time.perf_counter()]
-    fit_blocks(blocks, start, on_iteration=lambda _: moments.append(time.perf_counter()))
-    return np.diff(moments)
+def timing_table(spark: SparkSession, trials: Sequence[Trial], reading_seconds: float) -> DataFrame:
+    """One row per timed trial. ``reading_seconds``, spent on the input of all, counts as preparation."""
+    rows = []
+    for k, stride, fit, sse, preparation, seconds in trials:
+        before, fitting = reading_seconds + preparation, sum(seconds)
+        times = (before, fitting, fitting / len(seconds), seconds, before + fitting)
+        rows.append((k, stride, fit.model.counts.sum(), fit.iterations, *times, sse))
+    return local_table(spark, rows, _TIMINGS)
+
 
+def model_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
+    """``(k, stride, cluster_id, center, n)`` for the fitted centres of all trials."""
+    rows = [(trial.k, trial.stride, *centre) for trial in trials for centre in trial.fit.model.to_rows()]
+    return local_table(spark, rows, f"k int, stride int, {MODEL_SCHEMA}").coalesce(1)
 
-def _first(starts: Model, k: int) -> Model:
-    require_k(k)
-    return starts.take(slice(k))
+
+def _timed_fit(blocks: PointBlocks, start: Model) -> tuple[Fit, list[float]]:
+    moments = [time.perf_counter()]
+    fit = fit_stepwise(blocks, start, on_iteration=lambda _: moments.append(time.perf_counter()))
+    return fit, np.diff(moments).tolist()

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointfold.functions.vectors import square
-from pointfold.model import MODEL_SCHEMA
 from pointfold.operators import kmeans
 from pointfold.operators.assign import assign
 from pointfold.operators.blocks import PointBlocks
@@ -15,15 +14,21 @@ from pointfold.operators.centroids import occupancy
 from pointfold.operators.layout import local_table, spread
 from pointfold.operators.numbering import strided_samples, with_row_number
 from pointfold.operators.points import assemble
-from pointfold.operators.sweep import sweep, time_fits
+from pointfold.operators.sweep import (
+    KS,
+    STRIDES,
+    first_centres,
+    model_table,
+    sweep,
+    timed_sweep,
+    timing_table,
+)
 from pointfold.plans.inputs import csv_points, pickups, stored_model, stored_models, trip_lines, with_axes
 from pointfold.sources.models import load_model, save_model
 from pointfold.sources.tables import read_table, store_partitions
 from pointfold.sources.trip_csv import prepare_points
 from pointfold.workspace import output_folder
 
-KS = (5, 10, 20)
-STRIDES = (1, 10, 100)
 RESTARTS = ("restart_1", "restart_2", "restart_3", "restart_4")
 
 
@@ -35,26 +40,22 @@ def kmeans_sweep(
     strides: Sequence[int] = STRIDES,
 ) -> DataFrame:
     """Fit the CSV files for every ``k`` and ``stride``, store each model, and compare their errors."""
-    trials = sweep(csv_points(spark, data_dir), stored_model(spark, data_dir, "sweep"), ks, strides)
-    rows, centres = [], []
-    for k, stride, fit, sse in trials:
-        rows.append((k, stride, fit.model.counts.sum(), fit.iterations, fit.model.k, sse))
-        centres += [(k, stride, *centre) for centre in fit.model.to_rows()]
-    setting = "k int, stride int"
-    models = local_table(spark, centres, f"{setting}, {MODEL_SCHEMA}").coalesce(1)
-    store_partitions(models, output_folder(spark, output), "models", "k", "stride")
-    return local_table(spark, rows, f"{setting}, n_points bigint, rounds int, n_clusters int, sse double")
+    starts = first_centres(stored_model(spark, data_dir, "sweep"), ks)
+    trials = sweep(csv_points(spark, data_dir), starts, strides)
+    store_partitions(model_table(spark, trials), output_folder(spark, output), "models", "k", "stride")
+    rows = [(t.k, t.stride, t.fit.model.counts.sum(), t.fit.iterations, t.fit.model.k, t.sse) for t in trials]
+    schema = "k int, stride int, n_points bigint, rounds int, n_clusters int, sse double"
+    return local_table(spark, rows, schema)
 
 
 def fit_time_comparison(
     spark: SparkSession, data_dir: str, ks: Sequence[int] = KS, strides: Sequence[int] = STRIDES
 ) -> DataFrame:
     """How long preparation, each iteration and the whole fit take for every ``k`` and ``stride``."""
-    starts, began = stored_model(spark, data_dir, "sweep"), time.perf_counter()
+    starts, began = first_centres(stored_model(spark, data_dir, "sweep"), ks), time.perf_counter()
     points = csv_points(spark, data_dir)
-    preparation = F.col("prepare_seconds") + (time.perf_counter() - began)
-    timings = time_fits(points, starts, ks, strides).withColumn("prepare_seconds", preparation)
-    return timings.withColumn("total_seconds", F.col("prepare_seconds") + F.col("fit_seconds"))
+    reading = time.perf_counter() - began
+    return timing_table(spark, timed_sweep(points, starts, strides), reading)
 
 
 def kmeans_best_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -24,6 +24,13 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
+    def read(self, name: str) -> bytes:
+        stream = self._system.open(self._path_of(self._root, name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def publish(self, name: str, content: bytes) -> None:
         """Write a new file that appears under ``name`` whole or not at all."""
         draft = self._path_of(self._root, f"_{name}.draft")

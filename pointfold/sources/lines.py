@@ -6,59 +6,66 @@ stood, while row numbers, strides and the quarantine table need every line in it
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointfold.operators.layout import lookup
 from pointfold.operators.numbering import with_preceding_total
-from pointfold.workspace import checkpoint
+from pointfold.workspace import stored
 
 _CHUNK = ["file_name", "chunk"]
-_SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
 class Lines:
     """Lines cut into chunks, each a byte range of one file. Chunk 0 starts with the file's header.
 
-    ``rows`` is ``(file_name, chunk, seq, line)``, where ``seq`` is consecutive within a chunk.
-    ``chunks`` is ``(file_name, chunk, first_seq, n_lines)``. ``by_chunk`` tells that the rows are
-    already partitioned by chunk, so that joining them to their chunks moves nothing.
+    ``source`` is ``(file_name, chunk, seq, line)``, where ``seq`` ascends within a chunk. If ``scanned``,
+    the chunks are the splits of a scan and ``seq`` counts their rows. Another scan might split the files
+    differently, so the rows are stored once, as ``parse`` leaves them, and numbered from there.
     """
 
-    rows: DataFrame
-    chunks: DataFrame
-    by_chunk: bool
+    source: DataFrame
+    scanned: bool
+    parse: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Lines:
-        """The lines of a file, a folder or a glob. ``file_name`` is each file's full path.
-
-        The files are scanned twice, to count and to number, and must be split alike both times.
-        Spark's choice of splits follows the number of live cores, so it is pinned for the session.
-        """
-        if spark.conf.get(_SPLIT_SETTING, None) is None:
-            spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)
-        text = spark.read.option("recursiveFileLookup", True).text(path)
-        return cls.of_splits(split_columns(text))
+        """The lines of a file, a folder or a glob. ``file_name`` is each file's full path."""
+        return cls.of_splits(split_columns(spark.read.option("recursiveFileLookup", True).text(path)))
 
     @classmethod
     def of_splits(cls, splits: DataFrame) -> Lines:
         """From the ``split_columns`` of a scan. A split is read in order, so nothing is sorted."""
-        rows = splits.withColumn("seq", F.monotonically_increasing_id())
-        sizes = [F.min("seq").alias("first_seq"), F.count("*").alias("n_lines")]
-        return cls(rows, checkpoint(rows.groupBy(_CHUNK).agg(*sizes)), by_chunk=False)
+        return cls(splits.withColumn("seq", F.monotonically_increasing_id()), scanned=True)
 
     @classmethod
     def of_table(cls, table: DataFrame, chunk_bytes: int = 1 << 20) -> Lines:
         """From files archived as ``(file_name, byte_pos, line)`` rows in any order."""
-        chunked = table.withColumn("chunk", F.floor(F.col("byte_pos") / chunk_bytes))
-        seq = F.row_number().over(Window.partitionBy(_CHUNK).orderBy("byte_pos"))
-        sizes = [F.lit(1).alias("first_seq"), F.count("*").alias("n_lines")]
-        rows = chunked.select(*_CHUNK, seq.alias("seq"), "line")
-        return cls(rows, chunked.groupBy(_CHUNK).agg(*sizes), by_chunk=True)
+        chunk = F.floor(F.col("byte_pos") / chunk_bytes).alias("chunk")
+        return cls(table.select("file_name", chunk, F.col("byte_pos").alias("seq"), "line"), scanned=False)
+
+    def parsed(self, parse: Callable[[DataFrame], DataFrame]) -> Lines:
+        """The same rows with ``line`` turned into other columns before any row is stored or shuffled."""
+        return replace(self, parse=parse)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The parsed rows, with ``seq`` consecutive within a chunk."""
+        rows = self.parse(self.source) if self.parse else self.source
+        if self.scanned:
+            return stored(rows)
+        return rows.withColumn("seq", F.row_number().over(Window.partitionBy(_CHUNK).orderBy("seq")))
+
+    @property
+    def chunks(self) -> DataFrame:
+        """``(file_name, chunk, first_seq, n_lines)``."""
+        rows, first = (self.rows, F.min("seq")) if self.scanned else (self.source, F.lit(1))
+        return rows.groupBy(_CHUNK).agg(first.alias("first_seq"), F.count("*").alias("n_lines"))
 
     def files(self) -> DataFrame:
         """Every ``file_name``, including files that are only a header."""
@@ -83,14 +90,11 @@ class Lines:
 
     def _numbered(self, starts: DataFrame, name: str) -> DataFrame:
         starts = starts.select(*_CHUNK, "first_seq", "start")
-        if self.by_chunk:
-            placed = self.rows.join(starts, _CHUNK)
-        else:
-            # No chunk is larger than a split, so there is no hot key to salt.
-            placed = lookup(self.rows, starts, _CHUNK)
+        # Archived rows are partitioned by chunk already, so their join moves nothing.
+        placed = lookup(self.rows, starts, _CHUNK) if self.scanned else self.rows.join(starts, _CHUNK)
         offset = F.col("seq") - F.col("first_seq")
         number = (F.col("start") + offset).alias(name)
-        return placed.where(offset >= 0).select("file_name", number, "line")
+        return placed.where(offset >= 0).select("file_name", number, *self.rows.drop(*_CHUNK, "seq").columns)
 
 
 def split_columns(text: DataFrame, below_depth: int | None = None) -> DataFrame:

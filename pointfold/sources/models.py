@@ -1,6 +1,8 @@
 """Stored models: finished ones as plain tables, and the working model of a running fit."""
 
+import json
 import re
+from collections.abc import Mapping
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +13,6 @@ from pointfold.operators.lloyd import Fit
 from pointfold.sources.files import Folder
 from pointfold.sources.tables import store_table
 
-_FIT = f"{MODEL_SCHEMA}, old_center array<double>, weight double, moved boolean, rounds int"
 _VERSION = re.compile(r"version-(\d{9})\.parquet")
 
 
@@ -29,28 +30,49 @@ class WorkingModel:
     """The latest state of a fit, replaced after every iteration.
 
     Each state is a Parquet file with the next version number, and it becomes visible only when
-    complete. A stop at any moment therefore leaves the previous state usable.
+    complete. A stop at any moment therefore leaves the previous state usable. The folder is a log,
+    not a table: states that an earlier run wrote stay in it, as do this run's if ``keep_all``, and
+    only the highest version counts.
+
+    ``origin`` describes the fit in values that JSON can hold. It is stored with every state, and a
+    state of another origin is refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path, self._folder = spark, path, Folder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, origin: Mapping | None = None, keep_all: bool = False):
+        self._path, self._folder = path, Folder(spark, path)
+        self._origin, self._keep_all = dict(origin or {}), keep_all
         found = filter(None, map(_VERSION.fullmatch, self._folder.names()))
         self._version = max((int(match[1]) for match in found), default=0)
 
     def exists(self) -> bool:
         return self._version > 0
 
+    def stored_origin(self) -> dict:
+        return json.loads((self._read(self._version).schema.metadata or {}).get(b"origin", "{}"))
+
     def load(self) -> Fit:
         """The last complete state."""
-        stored = self._spark.read.schema(_FIT).parquet(f"{self._path}/{_name(self._version)}")
-        return Fit.from_arrow(stored.toArrow())
+        stored = self.stored_origin()
+        if differing := [name for name, value in self._origin.items() if stored.get(name) != value]:
+            raise ValueError(f"{self._path} holds a fit that differs in {', '.join(differing)}")
+        return Fit.from_arrow(self._read(self._version))
+
+    def trail(self) -> list[Fit]:
+        """The start and every later state of the last fit, which must have been run with ``keep_all``."""
+        first = self._version - self.load().iterations
+        return [Fit.from_arrow(self._read(version)) for version in range(first, self._version + 1)]
 
     def replace(self, state: Model | Fit) -> None:
         content, name = pa.BufferOutputStream(), _name(self._version + 1)
-        pq.write_table(Fit.starting_at(state).to_arrow(), content)
+        table = Fit.starting_at(state).to_arrow()
+        pq.write_table(table.replace_schema_metadata({"origin": json.dumps(self._origin)}), content)
         self._folder.publish(name, content.getvalue().to_pybytes())
         self._version += 1
-        self._folder.withdraw_all_but(name)
+        if not self._keep_all:
+            self._folder.withdraw_all_but(name)
+
+    def _read(self, version: int) -> pa.Table:
+        return pq.read_table(pa.BufferReader(self._folder.read(_name(version))))
 
 
 def _name(version: int) -> str:

@@ -73,13 +73,17 @@ def parse_rows(rows: DataFrame, fields: Mapping[str, str] = TRIP_FIELDS) -> Data
     return _split(rows, len(fields)).select(*rows.drop("line").columns, *typed)
 
 
+def require_positions(positions: Sequence[int]) -> None:
+    if min(positions, default=-1) < 0:
+        raise ValueError(f"positions must be one or more field numbers from 0, not {positions}")
+
+
 def validate_rows(rows: DataFrame, positions: Sequence[int] = PICKUP_FIELDS) -> DataFrame:
     """Add either ``features``, the finite numbers at ``positions``, or the ``reason`` against it.
 
     The reason is ``short`` (too few fields), ``missing`` (an empty field) or ``not_number``.
     """
-    if min(positions, default=-1) < 0:
-        raise ValueError(f"positions must be one or more field numbers from 0, not {positions}")
+    require_positions(positions)
     width = max(positions) + 1
     texts = [F.col(f"_c{position}") for position in positions]
     numbers = {f"_number{i}": parse(text, "double") for i, text in enumerate(texts)}
@@ -97,6 +101,12 @@ def validate_rows(rows: DataFrame, positions: Sequence[int] = PICKUP_FIELDS) ->
     )
 
 
+def validate_lines(lines: Lines, positions: Sequence[int] = PICKUP_FIELDS) -> Lines:
+    """``validate_rows`` ahead of the numbering. Only an invalid row keeps its ``line``, so rows stay narrow."""
+    invalid_line = F.when(F.col("features").isNull(), F.col("line"))
+    return lines.parsed(lambda rows: validate_rows(rows, positions).withColumn("line", invalid_line))
+
+
 def prepare_points(
     lines: Lines,
     folder: str,
@@ -104,15 +114,20 @@ def prepare_points(
     stride: int = 1,
     positions: Sequence[int] = PICKUP_FIELDS,
     strict: bool = False,
+    keep_rejects: bool = False,
 ) -> Prepared:
     """Store every ``stride``-th data row that is valid as ``<folder>/points``.
 
     Rows are numbered before they are checked, so an invalid row uses up its ``point_id``. The counts
-    and the bounding box are gathered by the same pass that writes the table.
+    and the bounding box are gathered by the same pass that writes the table. With ``keep_rejects`` the
+    table of ``quarantine`` is written as well, from the same scan of the files.
     """
     valid = F.col("features").isNotNull()
     kept = valid & on_stride(F.col("row_no"), stride)
-    rows = validate_rows(lines.numbered_overall(), positions)
+    checked = validate_lines(lines, positions)
+    if keep_rejects:
+        _store_rejects(checked, folder)
+    rows = checked.numbered_overall()
     if strict:
         _refuse(rows.where(~valid))
     values = [F.col("features")[i] for i in range(len(positions))]
@@ -137,8 +152,7 @@ def quarantine(
     lines: Lines, folder: str, *, positions: Sequence[int] = PICKUP_FIELDS, strict: bool = False
 ) -> DataFrame:
     """Store the invalid data rows as ``<folder>/quarantine``; if ``strict``, fail when there are any."""
-    rejected = validate_rows(lines.numbered_per_file(), positions).where(F.col("features").isNull())
-    stored = store_table(rejected.drop("features"), folder, "quarantine")
+    stored = _store_rejects(validate_lines(lines, positions), folder)
     if strict:
         _refuse(stored)
     return stored
@@ -148,7 +162,8 @@ def count_rows(lines: Lines, stride: int, positions: Sequence[int] = PICKUP_FIEL
     """Per file: ``n_total`` data rows, ``n_valid`` of them, and the ``n_kept`` under ``stride``."""
     valid = F.col("features").isNotNull()
     counts = (
-        validate_rows(lines.numbered_overall(), positions)
+        validate_lines(lines, positions)
+        .numbered_overall()
         .groupBy("file_name")
         .agg(
             F.count("*").alias("n_total"),
@@ -159,6 +174,11 @@ def count_rows(lines: Lines, stride: int, positions: Sequence[int] = PICKUP_FIEL
     return lines.files().join(counts, "file_name", "left").fillna(0)
 
 
+def _store_rejects(checked: Lines, folder: str) -> DataFrame:
+    rejected = checked.numbered_per_file().where(F.col("reason").isNotNull())
+    return store_table(rejected.drop("features"), folder, "quarantine")
+
+
 def _split(rows: DataFrame, width: int) -> DataFrame:
     """Add at least the first ``width`` fields of ``line`` as text columns ``_c0``, ``_c1``, ...
 

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pointfold.sources.files import Folder
 from pointfold.sources.lines import Lines, split_columns
 from pointfold.sources.numbered import NumberedTable
-from pointfold.sources.trip_csv import PICKUP_FIELDS, validate_rows
+from pointfold.sources.trip_csv import PICKUP_FIELDS, validate_lines
 from pointfold.streaming.common import writer
+from pointfold.workspace import discard
 
 
 class CsvIngest:
@@ -35,9 +36,8 @@ class CsvIngest:
         return writer(splits, self._output, "ingest", interval).foreachBatch(self._append).start()
 
     def _append(self, splits: DataFrame, batch: int) -> None:
-        rows = validate_rows(Lines.of_splits(splits).numbered_per_file(), self._positions).persist()
-        try:
-            self.points.write(batch, rows.where(F.col("reason").isNull()))
-            self.quarantine.write(batch, rows.where(F.col("reason").isNotNull()))
-        finally:
-            rows.unpersist()
+        lines = validate_lines(Lines.of_splits(splits), self._positions)
+        rows = lines.numbered_per_file()
+        self.points.write(batch, rows.where(F.col("reason").isNull()))
+        self.quarantine.write(batch, rows.where(F.col("reason").isNotNull()))
+        discard(lines.rows)

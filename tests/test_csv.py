@@ -9,14 +9,15 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from pointfold import csv_jobs
 from pointfold.__main__ import main
-from pointfold.application import cluster_csv
+from pointfold.application import cluster_csv, read_snapshots
 from pointfold.operators.layout import local_table
 from pointfold.operators.lloyd import Stopping
 from pointfold.sources.lines import Lines
 from pointfold.sources.models import WorkingModel, load_model
 from pointfold.sources.tables import SCHEMAS
-from pointfold.sources.trip_csv import RejectedRows, parse_rows, quarantine, validate_rows
+from pointfold.sources.trip_csv import RejectedRows, parse_rows, quarantine, validate_lines, validate_rows
 from tests import brute
 from tests.compare import assert_rows
 from tests.tables import DIRTY_LINES, HEADER, archive
@@ -63,6 +64,15 @@ def test_rows_are_numbered_in_file_order_however_they_are_split(spark, csv_dir,
     assert listed(lines.files()) == [(name,) for name in FILES]
 
 
+def test_files_are_read_once_so_later_splits_cannot_matter(spark, csv_dir):
+    numbered = validate_lines(Lines.read(spark, csv_dir)).numbered_overall()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    assert not [name for name in numbered.inputFiles() if ".csv" in name]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    points = numbered.where("reason IS NULL").select("row_no", "features", "line")
+    assert_rows(points, [(key, POSITIONS[key].tolist(), None) for key in VALID.tolist()])
+
+
 def test_fields_are_read_strictly_and_one_by_one(spark):
     rows = parse_rows(local_table(spark, [(line,) for line in DIRTY_LINES], "line string")).collect()
     assert rows[1] == (2, 'Comma, & "Quote"', datetime(2025, 4, 7, 8, 30), 2, 2, -37.52, 43.22, -6, "a, b")
@@ -146,7 +156,52 @@ def test_application_matches_a_plain_fit_and_replaces_its_earlier_run(spark, csv
     assert WorkingModel(spark, f"{output}/working_model").load().model.centres == approx(centres)
 
 
-@pytest.mark.parametrize("options", [{"k": 0}, {"stride": 0}, {"metric": "chessboard"}])
+def test_application_keeps_a_trail_and_resumes_only_its_own_fit(spark, csv_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("pointfold.__main__.build_session", lambda: spark)
+    output = str(tmp_path / "out")
+    seeds = cluster_csv(spark, csv_dir, output, 4, stopping=Stopping(2), snapshots=True).seeds
+    first_written = (tmp_path / "out/snapshots/iteration=1/_SUCCESS").stat().st_mtime_ns
+    with pytest.raises(ValueError, match="differs in measure"):
+        cluster_csv(spark, csv_dir, output, 4, metric="manhattan", snapshots=True, resume=True)
+    main([csv_dir, output, "4", "--max-iterations", "3", "--snapshots", "--resume"])
+
+    history = brute.lloyd(POSITIONS[VALID], seeds.centres, limit=3)
+    expected = [(i, *row) for i, step in enumerate(history, 1) for row in np.c_[VALID, step.labels].tolist()]
+    assert_rows(read_snapshots(spark, output).select("iteration", "point_id", "cluster_id"), expected)
+    trail = WorkingModel(spark, f"{output}/working_model").trail()
+    assert [state.model.centres for state in trail] == [approx(step.centres) for step in (seeds, *history)]
+    assert (tmp_path / "out/snapshots/iteration=1/_SUCCESS").stat().st_mtime_ns == first_written
+
+    cluster_csv(spark, csv_dir, output, 2, stopping=Stopping(1), snapshots=True)
+    assert_rows(read_snapshots(spark, output).groupBy("iteration").count(), [(1, len(VALID))])
+
+
+def test_seeding_quarantine_and_comparison_on_real_files(spark, csv_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_jobs, "build_session", lambda: spark)
+    alone, together = str(tmp_path / "alone"), str(tmp_path / "together")
+    csv_jobs.main(["seed", csv_dir, alone, "-k", "3"])
+    csv_jobs.main(["quarantine", csv_dir, alone])
+    csv_jobs.main(["compare", csv_dir, together, "--ks", "1", "3", "--strides", "20", "50"])
+
+    rejects = spark.read.parquet(f"{alone}/quarantine").collect()
+    assert len(rejects) == 601 - len(VALID)
+    assert_rows(spark.read.parquet(f"{together}/quarantine"), rejects)
+    assert load_model(spark, together, "starts/k=3").to_rows() == load_model(spark, alone, "seeds").to_rows()
+    comparison = spark.read.parquet(f"{together}/comparison").collect()
+    assert len(comparison) == 4
+    for row in comparison:
+        sample = POSITIONS[VALID[VALID % row.stride == 0]]
+        history = brute.lloyd(sample, load_model(spark, together, f"starts/k={row.k}").centres)
+        stored = load_model(spark, together, f"models/k={row.k}/stride={row.stride}").centres
+        assert (stored, row.sse) == (approx(history[-1].centres), approx(brute.cost(sample, stored)))
+        assert len(row.round_seconds) == len(history) and min(row.round_seconds) > 0.005
+    with pytest.raises(ValueError, match="stride"):
+        csv_jobs.compare_csv(spark, csv_dir, together, strides=(1, 0))
+
+
+@pytest.mark.parametrize(
+    "options", [{"k": 0}, {"stride": 0}, {"metric": "chessboard"}, {"positions": ()}, {"positions": (1, -1)}]
+)
 def test_application_refuses_bad_arguments_before_reading(spark, tmp_path, options):
     with pytest.raises(ValueError, match=next(iter(options))):
         cluster_csv(spark, str(tmp_path / "absent"), str(tmp_path), **options)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pointfold.application import fit_resumably
 from pointfold.model import Model
 from pointfold.operators.assign import assign
+from pointfold.operators.blocks import PointBlocks
 from pointfold.operators.centroids import merge_partials, partial_sums
 from pointfold.operators.corrections import LabelledTrips
 from pointfold.operators.layout import local_table
@@ -19,7 +20,7 @@ from pointfold.operators.lloyd import Stopping
 from pointfold.plans import fitting, inputs, labelling_sql
 from pointfold.plans.__main__ import main as run_job
 from pointfold.sources.models import WorkingModel, load_model, save_model
-from pointfold.sources.numbered import NumberedTable
+from pointfold.sources.numbered import BatchLog, NumberedTable
 from pointfold.sources.results import store_in_cluster_order, store_listing
 from pointfold.sources.tables import read_table, store_partitions
 from pointfold.workspace import output_folder, shared_folder
@@ -51,6 +52,21 @@ def test_a_fit_resumes_past_a_half_written_state(spark, tmp_path):
     assert {path: path.stat().st_mtime_ns for path in folder.iterdir()} == files
 
 
+def test_a_fit_stopped_during_an_iteration_resumes_from_the_one_before(spark, tmp_path, monkeypatch):
+    points, start, output = points_table(spark, np.c_[[0, 2, 4, 10, 12]]), Model.of([[0], [2]]), str(tmp_path)
+    passes = [PointBlocks.total] * 2
+    with monkeypatch.context() as patched, pytest.raises(IndexError):
+        patched.setattr(PointBlocks, "total", lambda *arguments: passes.pop()(*arguments))
+        fit_resumably(points, start, output)
+    assert WorkingModel(spark, f"{output}/working_model").load().iterations == 2
+
+    others = {"start": (Model.of([[0], [3]]), "euclidean"), "measure": (start, "manhattan")}
+    for difference, (model, metric) in (others | {"dimension": (Model.of([[0, 2]]), "euclidean")}).items():
+        with pytest.raises(ValueError, match=f"differs in .*{difference}"):
+            fit_resumably(points, model, output, metric=metric)
+    assert fit_resumably(points, start, output)[1] == 2
+
+
 def test_a_working_model_removes_only_its_own_earlier_states(spark, tmp_path):
     WorkingModel(spark, str(tmp_path)).replace(Model.of([[1]]))
     working = WorkingModel(spark, str(tmp_path))
@@ -81,6 +97,25 @@ def test_numbered_parts_are_replaced_alone_and_unfinished_ones_ignored(spark, tm
         table.read(11)
 
 
+def test_a_batch_log_merges_its_parts_and_lets_the_last_batch_be_redone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pointfold.sources.numbered._PARTS_MERGED", 2)
+    log = BatchLog(spark, str(tmp_path), "id bigint", lambda rows: rows.coalesce(1))
+    for batch in (0, 1, 2, 3, 3, 4):
+        assert_rows(log.write(batch, spark.range(batch, batch + 1)), [(batch, batch)])
+    assert_rows(log.read(), [(batch, batch) for batch in range(5)])
+    assert_rows(log.read(before=3), [(batch, batch) for batch in range(3)])
+    assert len(log.read().inputFiles()) == 2
+
+
+def test_a_few_fixes_read_a_small_part_of_the_trips(spark, tmp_path):
+    table = LabelledTrips(spark, str(tmp_path), Model.of([[0, 0]]))
+    table.create(spark.range(600_000).selectExpr("id AS trip_id", "1d AS x", "2d AS y"))
+    trips, _ = table._stored(0, around=local_table(spark, [(7,), (300_000,), (599_999,)], "trip_id bigint"))
+    assert len(trips.collect()) == 3
+    scan = trips._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 60_000
+
+
 def test_a_day_delivered_again_replaces_only_its_own_sums(spark, tmp_path):
     def deliver(day, points):
         schema = "day date, cluster_id bigint, features array<double>"
