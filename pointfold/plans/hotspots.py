@@ -1,9 +1,10 @@
-"""Reports on the stored pickup hotspots."""
+"""Reports on the pickup hotspots."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pointfold.model import Model
 from pointfold.operators import hotspots
+from pointfold.operators.density import dense_regions
 from pointfold.operators.members import outliers
 from pointfold.plans.inputs import pickups, stored_model
 
@@ -38,5 +39,13 @@ def approx_distinct_cabs(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.distinct_cabs(*_inputs(spark, data_dir))
 
 
+def density_hotspots(
+    spark: SparkSession, data_dir: str, cell: float = 1 / 256, min_points: int = 5, min_share: float = 1 / 2000
+) -> DataFrame:
+    """Hotspots of any shape and number, as chains of dense grid cells. Stray pickups stay unlabelled."""
+    labelled = dense_regions(pickups(spark, data_dir), "trip_id", cell, min_points, min_share)
+    return labelled.select("trip_id", "cluster_id", "n")
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
     return pickups(spark, data_dir), stored_model(spark, data_dir, "hotspots")

@@ -38,3 +38,21 @@ OUTLIERS = f"""
 SELECT trip_id, cluster_id, gap AS distance, sqrt(avg(gap * gap) OVER (PARTITION BY cluster_id)) AS radius
 FROM {HOTSPOT_MEMBERS} QUALIFY gap > 3 * radius
 """
+
+DENSE_REGIONS = """
+WITH RECURSIVE placed AS (
+    SELECT trip_id, floor(256 * x) AS i, floor(256 * y) AS j FROM trips WHERE isfinite(x) AND isfinite(y)),
+dense AS MATERIALIZED (
+    SELECT i, j, count(*) AS n, min(trip_id) AS first_trip FROM placed GROUP BY i, j
+    HAVING n >= 5 AND 2000 * n >= (SELECT count(*) FROM placed)),
+reached AS (
+    SELECT i, j, first_trip FROM dense
+    UNION
+    SELECT d.i, d.j, r.first_trip FROM reached r JOIN dense d
+        ON abs(d.i - r.i) <= 1 AND abs(d.j - r.j) <= 1 AND r.first_trip < d.first_trip),
+regions AS (
+    SELECT i, j, dense_rank() OVER (ORDER BY region) - 1 AS cluster_id,
+        (sum(n) OVER (PARTITION BY region))::BIGINT AS n
+    FROM dense JOIN (SELECT i, j, min(first_trip) AS region FROM reached GROUP BY i, j) USING (i, j))
+SELECT trip_id, cluster_id, n FROM placed LEFT JOIN regions USING (i, j)
+"""

@@ -81,6 +81,7 @@ STATEMENTS = {
     hotspots.hotspot_profile: hotspots_sql.HOTSPOT_PROFILES,
     hotspots.hotspot_flows: hotspots_sql.HOTSPOT_FLOWS,
     hotspots.hotspot_daily_drift: hotspots_sql.DAILY_DRIFT,
+    hotspots.density_hotspots: hotspots_sql.DENSE_REGIONS,
     hotspots.cluster_outliers: hotspots_sql.OUTLIERS,
     quality.cluster_quality: quality_sql.MODEL_RATINGS,
     quality.model_agreement: quality_sql.MODEL_AGREEMENT,
