@@ -1,17 +1,17 @@
 """One k-means fit per group, for any number of groups of very unequal size.
 
-Groups are counted first. Those that are small enough are shuffled once and fitted inside tasks,
-many at a time. The large ones stay spread over the cluster and share distributed passes.
+One scan finds each group's size and bounding box. Groups that are small enough are shuffled once and
+fitted inside tasks, many at a time. The large ones stay spread over the cluster and share passes.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pointfold.functions.distances import Metric, kernel_of
@@ -22,10 +22,12 @@ from pointfold.operators.blocks import PointBlocks
 from pointfold.operators.kmeans import fit_many
 from pointfold.operators.layout import local_table, lookup, parallelism
 from pointfold.operators.lloyd import UNTIL_CONVERGED, Stopping
-from pointfold.operators.points import feature_bounds
-from pointfold.operators.seeding import Box
+from pointfold.operators.points import dimension_of
 from pointfold.workspace import checkpoint
 
+# Turns the least and greatest corners of many boxes, one per row, into centres (box, centre, dimension).
+Starts = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 # Counted in values, that is points times dimensions. A group is large if it exceeds a quarter of
 # one core's share of all points, kept within these two limits.
 _LEAST_LARGE_VALUES = 1 << 16
@@ -38,7 +40,7 @@ _FITTED = ["cluster_id", "center", "n", "rounds"]
 def fit_groups(
     points: DataFrame,
     key: str,
-    start: Callable[[Box], Model],
+    start: Model | Starts,
     *,
     metric: Metric | str = "euclidean",
     stopping: Stopping = UNTIL_CONVERGED,
@@ -46,30 +48,39 @@ def fit_groups(
 ) -> DataFrame:
     """``(key, cluster_id, center, n, rounds)`` for the surviving centres of every group.
 
-    ``start`` turns a group's bounding box into its starting centres, equally many for all groups.
-    Points with a null key are left out. ``large_from`` overrides the size, in values, beyond which
-    a group is not given to a single task.
+    All groups start from the model ``start``, or each from centres that it derives from the group's
+    bounding box, numbered from 0. Points with a null key are left out. ``large_from`` overrides the
+    size, in values, beyond which a group is not given to a single task.
     """
     points = points.where(F.col(key).isNotNull()).select(key, "features")
-    sizes = points.groupBy(key).agg(F.sum(F.size("features")).alias("size"))
+    dim = dimension_of(points) or max([len(row.features) for row in points.take(1)], default=1)
+    corners = [F.array(*[end(F.col("features")[axis]) for axis in range(dim)]) for end in (F.min, F.max)]
+    sizes = checkpoint(points.groupBy(key).agg(F.count("*") * dim, *corners).toDF("key", "size", "lo", "hi"))
     total, largest = (value or 0 for value in sizes.agg(F.sum("size"), F.max("size")).first())
     tasks = max(parallelism(points), math.ceil(total / _TASK_VALUES))
     limit = large_from or min(max(total / (4 * parallelism(points)), _LEAST_LARGE_VALUES), _TASK_VALUES)
     if largest <= limit:
         return _fit_small(points, key, tasks, start, kernel_of(metric), stopping)
 
-    large = checkpoint(sizes.where(F.col("size") > limit))
-    small = lookup(points, large.select(key), [key], "left_anti")
+    large = sizes.where(F.col("size") > limit)
+    small = lookup(points, large.select(F.col("key").alias(key)), [key], "left_anti")
     parts = [_fit_small(small, key, tasks, start, kernel_of(metric), stopping)]
-    values_per_model = start([(0.0, 1.0)] * len(points.first().features)).centres.size
-    at_once = min(_LARGE_GROUPS_AT_ONCE, MAX_MODEL_VALUES // values_per_model)
-    for groups in batched(large.toLocalIterator(), at_once):
-        parts.append(_fit_large(points, key, dict(groups), start, metric, stopping))
+    values_per_model = _starts(start, np.zeros((1, dim)), np.ones((1, dim)))[1].size
+    for groups in batched(large.toLocalIterator(), min(_LARGE_GROUPS_AT_ONCE, MAX_MODEL_VALUES // values_per_model)):
+        parts.append(_fit_large(points, key, groups, start, metric, stopping))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _starts(start: Model | Starts, lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cluster ids that all groups share, and each group's centres."""
+    if isinstance(start, Model):
+        return start.ids, np.tile(start.centres, (len(lo), 1, 1))
+    centres = start(lo, hi)
+    return np.arange(centres.shape[1]), centres
+
+
 def _fit_small(
-    points: DataFrame, key: str, tasks: int, start: Callable, kernel: Kernel, stopping: Stopping
+    points: DataFrame, key: str, tasks: int, start: Model | Starts, kernel: Kernel, stopping: Stopping
 ) -> DataFrame:
     """A partition fits in memory: no group exceeds the limit, and ``tasks`` grows with the total."""
 
@@ -80,14 +91,13 @@ def _fit_small(
         keys = rows[key].dictionary_encode()
         matrix, groups = kernel.load(rows["features"]), keys.indices.to_numpy().astype(np.intp)
         firsts = np.flatnonzero(np.diff(groups, prepend=-1))
-        boxes = np.stack([end.reduceat(matrix, firsts, axis=1) for end in (np.minimum, np.maximum)]).T
-        starts = [start(box.tolist()) for box in boxes]
-        centres = np.stack([model.centres for model in starts])
+        lo, hi = (end.reduceat(matrix, firsts, axis=1).T for end in (np.minimum, np.maximum))
+        ids, centres = _starts(start, lo, hi)
         counts, iterations = _iterate_together(kernel, matrix, groups, centres, stopping)
         group, place = np.nonzero(counts)
         columns = [
             keys.dictionary.take(group),
-            np.stack([model.ids for model in starts])[group, place],
+            ids[place],
             arrow_vectors(centres[group, place]),
             counts[group, place],
             iterations[group],
@@ -133,23 +143,27 @@ def _iterate_together(
 
 
 def _fit_large(
-    points: DataFrame, key: str, sizes: dict, start: Callable, metric: Metric | str, stopping: Stopping
+    points: DataFrame,
+    key: str,
+    groups: Sequence[Row],
+    start: Model | Starts,
+    metric: Metric | str,
+    stopping: Stopping,
 ) -> DataFrame:
-    """Fit the groups in ``sizes``, which are few enough for one row of each to be broadcast."""
-    spark, total = points.sparkSession, sum(sizes.values())
+    """Fit the measured ``groups``, which are few enough for one row of each to be broadcast."""
+    keys, sizes, lo, hi = zip(*groups, strict=True)
+    spark, total = points.sparkSession, sum(sizes)
     tasks = max(parallelism(points), math.ceil(total / _TASK_VALUES))
     # Each group is dealt over a run of tasks in proportion to its size, which keeps its blocks large.
-    edges = np.cumsum([0, *sizes.values()]) / total * tasks
-    shares = [(value, group, edges[group], edges[group + 1]) for group, value in enumerate(sizes)]
+    edges = np.cumsum([0, *sizes]) / total * tasks
+    shares = [(value, group, edges[group], edges[group + 1]) for group, value in enumerate(keys)]
     schema = f"{_declared(points, key)}, group int, lo double, hi double"
     directory = F.broadcast(local_table(spark, shares, schema))
     task = F.col("lo") + (F.col("hi") - F.col("lo")) * ticket(F.struct("features", F.spark_partition_id()))
     members = points.join(directory, key).select("group", "features", task.cast("int").alias("task"))
 
-    boxes = {group: [] for group in range(len(sizes))}
-    for bounds in sorted(feature_bounds(members, by=["group"]).collect()):
-        boxes[bounds.group].append((bounds.lo, bounds.hi))
-    starts = {group: start(box) for group, box in boxes.items()}
+    ids, centres = _starts(start, np.array(lo), np.array(hi))
+    starts = {group: Model.of(own, ids) for group, own in enumerate(centres)}
     with PointBlocks.pack(members.repartitionById(tasks, "task"), group="group") as blocks:
         fits = fit_many(blocks, starts, group_of=int, metric=metric, stopping=stopping)
     tables = [fit.to_arrow().append_column("group", [[group] * fit.model.k]) for group, fit in fits.items()]

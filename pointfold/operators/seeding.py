@@ -36,13 +36,14 @@ def uniform_in_box(box: Box, k: int, seed: int = 42) -> Model:
     Such centres may fall in empty space, in which case a fit ends with fewer than ``k`` clusters.
     """
     require_k(k)
-    return _within(box, np.random.default_rng(seed).random((k, len(box)))) if box else Model.of([])
+    fractions = np.random.default_rng(seed).random((k, len(box)))
+    return Model.of(_between(*np.transpose(box), fractions) if box else [])
 
 
-def along_diagonal(box: Box, k: int) -> Model:
-    """The middles of ``k`` equal stretches from the least to the greatest corner of the box."""
+def along_diagonals(lo: np.ndarray, hi: np.ndarray, k: int) -> np.ndarray:
+    """For many boxes, one per row: the middles of ``k`` equal stretches from corner ``lo`` to ``hi``."""
     require_k(k)
-    return _within(box, (np.arange(k)[:, None] + 0.5) / k)
+    return _between(lo[:, None], hi[:, None], (np.arange(k)[:, None] + 0.5) / k)
 
 
 def ordered_pairs(model: Model) -> Model:
@@ -113,6 +114,5 @@ def plus_plus(summary: Model, k: int, seed: int, taken: Sequence[np.ndarray] = (
     return Model.of(chosen)
 
 
-def _within(box: Box, fractions: np.ndarray) -> Model:
-    lo, hi = np.transpose(box)
-    return Model.of(np.clip(lo + (hi - lo) * fractions, lo, hi))
+def _between(lo: np.ndarray, hi: np.ndarray, fractions: np.ndarray) -> np.ndarray:
+    return np.clip(lo + (hi - lo) * fractions, lo, hi)

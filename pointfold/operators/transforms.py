@@ -40,6 +40,14 @@ class Standardizer:
         row = (self.means.tolist(), self.deviations.tolist())
         return local_table(spark, [row], "means array<double>, deviations array<double>")
 
+    @classmethod
+    def from_table(cls, table: DataFrame, dim: int) -> Standardizer:
+        """The scale that ``to_table`` stored, refused unless it is for ``dim`` features."""
+        means, deviations = table.select("means", "deviations").first()
+        if not len(means) == len(deviations) == dim:
+            raise ValueError(f"the scale has dimension {len(means)}, the points have {dim}")
+        return cls(np.array(means), np.array(deviations))
+
 
 @dataclass(frozen=True, eq=False)
 class Projection:
@@ -88,5 +96,10 @@ class Projection:
         row = (self.mean.tolist(), self.directions.tolist())
         return local_table(spark, [row], "mean array<double>, directions array<array<double>>")
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Projection:
+        """The projection that ``to_table`` stored."""
+        return cls(*map(np.array, table.select("mean", "directions").first()))
+
     def _project(self, vectors: np.ndarray) -> np.ndarray:
         return (vectors - self.mean) @ self.directions.T

@@ -1,6 +1,7 @@
 """K-means on other features, under other distance measures, and once per group."""
 
 import logging
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from pointfold.operators.assign import assign, remeasure
 from pointfold.operators.blocks import PointBlocks
 from pointfold.operators.grouped import fit_groups
 from pointfold.operators.layout import spread
-from pointfold.operators.lloyd import Stopping
+from pointfold.operators.lloyd import UNTIL_CONVERGED, Stopping
 from pointfold.operators.points import assemble
-from pointfold.operators.transforms import Projection, Standardizer
+from pointfold.operators.segments import label_segments, learn_segments
+from pointfold.operators.transforms import Projection
 from pointfold.plans.inputs import (
     CITY_BLOCKS,
     HOURS,
@@ -30,26 +32,32 @@ from pointfold.plans.inputs import (
 from pointfold.plans.labelling import longer_leg
 from pointfold.sources.models import save_model
 from pointfold.sources.tables import read_table, store_partitions, store_table
+from pointfold.sources.trip_csv import TRIP_FIELDS, validate_rows
 from pointfold.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+SEGMENT_FEATURES = ("distance", "fare", "passengers")
+
+_SEGMENT_STARTS = Model.of(np.outer([-1, 0, 1, 2], np.ones(len(SEGMENT_FEATURES))))
 _CENTRE = ("cluster_id", "center_x", "center_y", "n", "rounds")
 
 
 def kmeans_fit_manhattan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspots under Manhattan distance, for at most 50 iterations as such a fit need not settle."""
-    return _hotspots_under("manhattan", 50, spark, data_dir)
+    return _hotspots_under("manhattan", Stopping(50), spark, data_dir)
 
 
 def kmeans_fit_great_circle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspots by distance over the globe instead of in degrees, for at most 50 iterations."""
-    return _hotspots_under("great_circle", 50, spark, data_dir)
+    return _hotspots_under("great_circle", Stopping(50), spark, data_dir)
 
 
-def kmeans_fit_custom_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hotspots under a measure of the caller's own, here ``longer_leg``, for at most 10 iterations."""
-    return _hotspots_under(longer_leg, 10, spark, data_dir)
+def kmeans_fit_custom_metric(
+    spark: SparkSession, data_dir: str, stopping: Stopping = UNTIL_CONVERGED
+) -> DataFrame:
+    """Hotspots under a measure of the caller's own, here ``longer_leg``, and whether they settled."""
+    return _hotspots_under(longer_leg, stopping, spark, data_dir)
 
 
 def kmeans_fit_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,18 +87,23 @@ def kmeans_fit_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_fit_standardized(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Segments of trips by length, fare and riders on a common scale, stored with that scale."""
-    columns, folder = ["distance", "fare", "passengers"], output_folder(spark, output)
-    points = assemble(read_table(spark, data_dir, "trips"), columns)
-    scale = Standardizer.learn(points, len(columns))
-    scaled = points.withColumns({"features": scale.apply(F.col("features")), "original": F.struct(columns)})
-    fitted = kmeans.fit(spread(scaled), Model.of(np.outer([-1, 0, 1, 2], np.ones(len(columns)))))
-    save_model(spark, fitted.model, folder)
-    store_table(scale.to_table(spark), folder, "scale")
-    means = [F.avg(F.col("original")[name]).alias(f"mean_{name}") for name in columns]
+    trips = read_table(spark, data_dir, "trips").withColumn("original", F.struct(*SEGMENT_FEATURES))
+    scaled, fitted = learn_segments(trips, SEGMENT_FEATURES, _SEGMENT_STARTS, output_folder(spark, output))
+    means = [F.avg(F.col("original")[name]).alias(f"mean_{name}") for name in SEGMENT_FEATURES]
     segments = assign(scaled, fitted.labeller).groupBy("cluster_id").agg(*means, F.count("*").alias("n"))
     return segments.withColumn("rounds", F.lit(fitted.iterations))
 
 
+def segment_new_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn and store the segments of the meter records, then reload them to label the CSV exports."""
+    folder = output_folder(spark, output)
+    learn_segments(read_table(spark, data_dir, "trips"), SEGMENT_FEATURES, _SEGMENT_STARTS, folder)
+    data_rows = spread(read_table(spark, data_dir, "trip_lines").where(F.col("byte_pos") > 0))
+    positions = [list(TRIP_FIELDS).index(name) for name in SEGMENT_FEATURES]
+    labelled = label_segments(validate_rows(data_rows, positions), len(positions), folder)
+    return store_table(labelled.select("file_name", "byte_pos", "cluster_id", "scaled_distance"), folder, "labelled")
+
+
 def kmeans_fit_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical working patterns, one row per centre and hour. Malformed vectors are counted and skipped."""
     start = stored_model(spark, data_dir, "shifts", HOURS)
@@ -100,11 +113,13 @@ def kmeans_fit_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return _row_per_dimension(fitted.to_table(spark))
 
 
-def kmeans_fit_tanimoto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical working patterns by how much their hours overlap, for at most 20 iterations."""
+def kmeans_fit_tanimoto(
+    spark: SparkSession, data_dir: str, stopping: Stopping = UNTIL_CONVERGED
+) -> DataFrame:
+    """Typical working patterns by how much their hours overlap, and whether they settled."""
     points, start = spread(profiles(spark, data_dir)), stored_model(spark, data_dir, "shifts", HOURS)
-    fitted = kmeans.fit(points, start, metric="tanimoto", stopping=Stopping(20))
-    return _row_per_dimension(fitted.to_table(spark))
+    fitted = kmeans.fit(points, start, metric="tanimoto", stopping=stopping)
+    return _row_per_dimension(fitted.to_table(spark)).withColumn("converged", F.lit(fitted.converged))
 
 
 def kmeans_fit_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,20 +162,20 @@ def kmeans_per_day(spark: SparkSession, data_dir: str, output: str | None = None
     """Hotspots of each pickup day, stored so that refitting a day replaces only that day's model."""
     points = pickups(spark, data_dir).withColumn("pickup_date", F.to_date("pickup_ts"))
     start = stored_model(spark, data_dir, "start")
-    models = fit_groups(points, "pickup_date", lambda box: start)
+    models = fit_groups(points, "pickup_date", start)
     stored = store_partitions(models, output_folder(spark, output), "models", "pickup_date")
     return with_axes(stored, center="center_").select("pickup_date", *_CENTRE)
 
 
 def kmeans_per_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three hotspots for each fleet, starting along the diagonal of the fleet's own area."""
-    models = fit_groups(pickups(spark, data_dir), "fleet_id", lambda box: seeding.along_diagonal(box, 3))
+    models = fit_groups(pickups(spark, data_dir), "fleet_id", partial(seeding.along_diagonals, k=3))
     return with_axes(models, center="center_").select("fleet_id", *_CENTRE)
 
 
-def _hotspots_under(metric: MetricLike, limit: int, spark: SparkSession, data_dir: str) -> DataFrame:
+def _hotspots_under(metric: MetricLike, stopping: Stopping, spark: SparkSession, data_dir: str) -> DataFrame:
     start = stored_model(spark, data_dir, "start")
-    fitted = kmeans.fit(spread(pickups(spark, data_dir)), start, metric=metric, stopping=Stopping(limit))
+    fitted = kmeans.fit(spread(pickups(spark, data_dir)), start, metric=metric, stopping=stopping)
     return with_axes(fitted.to_table(spark), center="center_").select(*_CENTRE, "converged")
 
 

@@ -18,7 +18,7 @@ SELECT {_CENTRES}, NOT bool_or(moved) OVER () AS converged FROM fitted
 """
 
 LONGER_LEG_HOTSPOTS = f"""
-{lloyd(PICKUPS, _START, distance=longer_leg, limit=10)}
+{lloyd(PICKUPS, _START, distance=longer_leg)}
 SELECT {_CENTRES}, NOT bool_or(moved) OVER () AS converged FROM fitted
 """
 
@@ -58,14 +58,17 @@ SELECT cluster_id, avg(original[1]) AS mean_distance, avg(original[2]) AS mean_f
 FROM {sql.last_members()} GROUP BY cluster_id, rounds
 """
 
-_ROW_PER_DIMENSION = """
-SELECT cluster_id, (generate_subscripts(center, 1) - 1)::INTEGER AS dim, unnest(center) AS value, n, rounds
-FROM fitted
-"""
+_DIMENSIONS = "(generate_subscripts(center, 1) - 1)::INTEGER AS dim, unnest(center) AS value"
 
-FITTED_SHIFTS = lloyd(PROFILES, centres("shifts"), dim=24) + _ROW_PER_DIMENSION
+FITTED_SHIFTS = f"""
+{lloyd(PROFILES, centres("shifts"), dim=24)}
+SELECT cluster_id, {_DIMENSIONS}, n, rounds FROM fitted
+"""
 
-SHIFTS_BY_OVERLAP = lloyd(PROFILES, centres("shifts"), 24, sql.tanimoto, limit=20) + _ROW_PER_DIMENSION
+SHIFTS_BY_OVERLAP = f"""
+{lloyd(PROFILES, centres("shifts"), 24, sql.tanimoto)}
+SELECT cluster_id, {_DIMENSIONS}, n, rounds, NOT bool_or(moved) OVER () AS converged FROM fitted
+"""
 
 _FIRST_EMBEDDINGS = f"""(
     SELECT 'first' AS model_name, row_number() OVER (ORDER BY vec_id) - 1 AS cluster_id, features AS center

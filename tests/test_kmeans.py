@@ -172,7 +172,7 @@ def test_each_group_is_fitted_on_its_own(spark, monkeypatch, large_from):
         history = brute.lloyd(members, members.min(axis=0) + np.c_[[1, 3, 5]] / 6 * np.ptp(members, axis=0))
         rows = zip(*(column.tolist() for column in history[-1][:3]), strict=True)
         expected += [(key, *row, len(history)) for row in rows]
-    table, start = points_table(spark, points, fleet=keys), partial(seeding.along_diagonal, k=3)
+    table, start = points_table(spark, points, fleet=keys), partial(seeding.along_diagonals, k=3)
     assert_rows(grouped.fit_groups(table, "fleet", start, large_from=large_from), expected)
 
 
@@ -184,5 +184,5 @@ def test_a_measure_of_the_callers_own_can_bring_a_kernel(spark):
     table, start = points_table(spark, blobs(200), fleet=[1] * 200), Model.of([[0, 5], [3, 9]])
     expected = kmeans.fit(table, start, metric=chessboard, stopping=Stopping(2)).model.to_rows()
     assert_rows(kmeans.fit(table, start, metric=metric, stopping=Stopping(2)).model.to_table(spark), expected)
-    per_group = grouped.fit_groups(table, "fleet", lambda box: start, metric=metric, stopping=Stopping(2))
+    per_group = grouped.fit_groups(table, "fleet", start, metric=metric, stopping=Stopping(2))
     assert_rows(per_group.drop("fleet", "rounds"), expected)
