@@ -8,19 +8,23 @@ from pyspark.sql import DataFrame
 
 from pointfold.sources.tables import SCHEMAS
 
+# DuckDB's names for the types that Spark calls otherwise.
+_SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
-def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+
+def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns with their types as Spark names them, and the rows."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         result = connection.execute(statement)
-        return [column[0] for column in result.description], result.fetchall()
+        return [(name, _spark_type(str(kind).lower())) for name, kind, *_ in result.description], result.fetchall()
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     columns, expected = run_sql(statement, data_dir)
-    assert result.columns == columns
+    assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
     assert_rows(result, expected)
 
 
@@ -32,6 +36,10 @@ def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
         assert _close(got, wanted), f"{got} instead of {wanted}"
 
 
+def _spark_type(kind: str) -> str:
+    return f"array<{_spark_type(kind[:-2])}>" if kind.endswith("[]") else _SPARK_TYPES.get(kind, kind)
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list | None)]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
@@ -42,5 +50,5 @@ def _close(got, wanted) -> bool:
         return len(got) == len(wanted) and all(map(_close, got, wanted))
     if isinstance(got, float) and isinstance(wanted, float | int):
         both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-8)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
