@@ -30,6 +30,8 @@ STATISTICS = (
 # Ridge scores are calibrated at evenly spaced knots over this range, and clamped to it.
 _LOWEST, _HIGHEST, _KNOTS = -0.5, 1.5, 201
 _CALIBRATE_ONE_IN = 4
+# A statistic that hardly varies among the examples must not make every other text look far away.
+_LEAST_DEVIATION = 0.05
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,8 @@ def fit_quality(
     ).first()
     fitting, calibrating = (rows.where("NOT held_back"), rows.where("held_back")) if is_split else (rows, rows)
 
-    model = _random_features(np.array(means), np.array(deviations) * bandwidth, n_features, seed)
+    widths = bandwidth * np.maximum(deviations, _LEAST_DEVIATION)
+    model = _random_features(np.array(means), widths, n_features, seed)
     model = replace(model, weights=_ridge_weights(fitting, model, ridge))
     model = replace(model, calibration=_calibration(calibrating, model))
     discard(rows)
@@ -155,10 +158,9 @@ def isotonic(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _random_features(means: np.ndarray, widths: np.ndarray, n_features: int, seed: int) -> QualityModel:
-    """Features with the scaling folded in. The first is constant, and constant statistics play no part."""
+    """Features with the scaling folded in. The first is constant and serves as the intercept."""
     random = np.random.default_rng(seed)
-    scales = np.divide(1, widths, out=np.zeros(len(widths)), where=widths > 1e-9)
-    frequencies = random.standard_normal((n_features, len(means))) * scales
+    frequencies = random.standard_normal((n_features, len(means))) / widths
     phases = random.uniform(0, 2 * np.pi, n_features) - frequencies @ means
     frequencies[0] = phases[0] = 0.0
     return QualityModel(frequencies, phases, np.zeros(n_features), np.full(_KNOTS, 0.5))
