@@ -45,7 +45,8 @@ def test_a_line_in_every_document_and_very_long_documents(table):
 
 
 def test_other_columns_pass_through_and_results_replace_their_namesakes(table):
-    docs = with_clashing_columns(table([(key, NOTICE, "x") for key in "abc"], "url string, body string, n_lines string"))
+    rows = [(key, NOTICE, "x") for key in "abc"]
+    docs = with_clashing_columns(table(rows, "url string, body string, n_lines string"))
     result = drop_repeated_lines(docs, key="url", text="body")
     assert result.columns == [*docs.columns, "n_dropped"]
     assert bag(result.select("url", "body", "n_lines")) == bag([("a", "", 1), ("b", "", 1), ("c", NOTICE, 1)])
