@@ -1,7 +1,9 @@
 """Placing rows on tasks: spreading small inputs, joining past hot keys, sorting past hot values."""
 
 import heapq
+import operator
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import batched, chain, pairwise
 
 import pyarrow as pa
@@ -65,7 +67,10 @@ def salted_join(
     needed = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
     hot = F.broadcast(fullest.select(*on, needed.cast("int").alias("_salt")))
     salts = F.coalesce("_salt", F.lit(1))
-    salted = rows.join(hot, list(on), "left").withColumn("_salt", F.spark_partition_id() % salts)
+    # Rows with a null key match nothing, so they may go to any task.
+    has_null = reduce(operator.or_, map(F.isnull, on))
+    salt = F.when(has_null, F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
+    salted = rows.join(hot, list(on), "left").withColumn("_salt", salt)
     repeated = table.join(hot, list(on), "left").withColumn("_salt", F.explode(indexes(salts)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
