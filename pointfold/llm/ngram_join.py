@@ -1,10 +1,11 @@
-"""Grouping documents whose word shingles are nearly the same. No link is lost to hashing by chance.
+"""Joining and grouping documents whose word shingles are nearly the same. The filters lose no link.
 
 Equal sets are merged first. A cheap count then proves most of the others to be alone, and only the rest
 is shingled in full and given to ``set_join``.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pointfold.llm.batches import map_slices, offsets_from, valid_text
 from pointfold.llm.classes import with_component_id
 from pointfold.llm.expressions import packed
-from pointfold.llm.set_join import Jaccard, spanning_links
+from pointfold.llm.set_join import Jaccard, all_links, spanning_links
 from pointfold.llm.shingles import shingle_sets
 from pointfold.operators.layout import salted_join
 from pointfold.workspace import discard, stored
@@ -25,6 +26,13 @@ from pointfold.workspace import discard, stored
 _MARGIN, _SHINGLES_PER_MARGIN = 8, 32
 
 
+class SimilarPairs(NamedTuple):
+    """``pairs`` (a, b, similarity) of representatives, a < b, and ``members`` (key, representative)."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     width: int = 5,
@@ -43,17 +51,8 @@ def near_duplicate_groups(
     each by its own text. A null key links like any other but never names a component, which is null if it
     has no other key. Further columns are ignored.
     """
-    if width < 1:
-        raise ValueError(f"width must be at least 1, not {width}")
     jaccard = Jaccard(Fraction(threshold).limit_denominator(10**6))
-    texts = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    profiles = stored(_profiles(texts, width, jaccard.threshold))
-    merged = stored(_merge_equal_sets(profiles))
-    rows = stored(profiles.select("doc", "size", "fingerprint"))
-    classes = stored(_with_suspicion(merged, jaccard))
-    discard(profiles, merged)
-
-    sets = stored(_full_sets(texts, classes.where("is_suspect"), width))
+    rows, classes, sets = _distinct_sets(docs, width, jaccard, key, text)
     links = spanning_links(sets, jaccard, boundary)
     discard(sets)
     named = with_component_id(classes, links).select("fingerprint", "copies", "component_id")
@@ -64,6 +63,25 @@ def near_duplicate_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, key: str = "doc_id", text: str = "text"
+) -> SimilarPairs:
+    """The links themselves. Documents with equal sets are one representative, their smallest key.
+
+    Odd rows are treated as in ``near_duplicate_groups``; those without shingles have no representative.
+    The pairs among near copies grow with the square of their number, so to deduplicate use the groups.
+    """
+    jaccard = Jaccard(Fraction(threshold).limit_denominator(10**6))
+    rows, classes, sets = _distinct_sets(docs, width, jaccard, key, text)
+    links = stored(all_links(sets, jaccard))
+    discard(sets)
+    for end in ("a", "b"):
+        links = salted_join(links, classes.select("node", "first_id").toDF(end, f"{end}_id"), [end])
+    pairs = links.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b"), "similarity")
+    members = salted_join(rows.where("size > 0"), classes.drop("size"), ["fingerprint"], count="copies")
+    return SimilarPairs(pairs, members.select("doc", "first_id").toDF(key, "representative"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -79,6 +97,21 @@ def drop_near_duplicates(
     return packed(docs, doc=F.col(key), spread=spread).join(keyed, ["doc", "spread"], "left_anti").select("row.*")
 
 
+def _distinct_sets(
+    docs: DataFrame, width: int, jaccard: Jaccard, key: str, text: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's fingerprint, one class for each fingerprint, and the sets that may have a partner."""
+    if width < 1:
+        raise ValueError(f"width must be at least 1, not {width}")
+    texts = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    profiles = stored(_profiles(texts, width, jaccard.threshold))
+    merged = stored(_merge_equal_sets(profiles))
+    rows = stored(profiles.select("doc", "size", "fingerprint"))
+    classes = stored(_with_suspicion(merged, jaccard))
+    discard(profiles, merged)
+    return rows, classes, stored(_full_sets(texts, classes.where("is_suspect"), width))
+
+
 def _long_lists(lists: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_from(list(map(len, lists))), np.concatenate(lists))
 

@@ -1,4 +1,4 @@
-"""An exact, size-aware Jaccard self-join of distinct sets, returning enough links to connect them.
+"""An exact, size-aware Jaccard self-join of distinct sets.
 
 Elements are ordered from rare to frequent, so two sets can only reach the threshold if they meet early in
 that order. *Small* sets enumerate the 2-subsets of their first elements and meet on equal subsets, which
@@ -6,10 +6,11 @@ keeps them out of long lists. *Large* sets would have too many subsets and meet
 single elements. The size that parts them is the cheapest by a cost estimate (Deng, Tao and Li, "Overlap
 set similarity joins with theoretical guarantees", 2018).
 
-A list is not expanded into all its pairs. Its members are first compared with its most typical one, which
-connects a group of near copies with one link each. Only members that are then still apart are paired.
+To find groups, a list is not expanded into all its pairs. Its members are first compared with its most
+typical one, which connects near copies with one link each. Only those that are then still apart are paired.
 """
 
+import logging
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -22,6 +23,8 @@ from pointfold.operators.components import connected_components
 from pointfold.operators.layout import indexes, salted_join
 from pointfold.workspace import discard, stored
 
+_log = logging.getLogger(__name__)
+
 # The cost of scanning one entry of an inverted list, against that of shuffling one row.
 _SCAN_COST = 0.02
 # Beyond this size a set has too many subsets for the estimate to be worth making.
@@ -57,14 +60,19 @@ def spanning_links(sets: DataFrame, jaccard: Jaccard, boundary: int | None = Non
     counts as small, changes the work but never the components.
     """
     ranked = _rarest_first(sets, jaccard)
-    boundary = cheapest_boundary(ranked, jaccard) if boundary is None else boundary
-    entries = _subset_entries(ranked, jaccard, boundary).union(_element_entries(ranked, jaccard, boundary))
-    members = _list_members(entries)
-
+    members = _list_members(ranked, jaccard, boundary)
     to_pivots = members.where(F.col("pivot") != F.col("node")).select("node", "pivot")
-    groups = connected_components(_verified(to_pivots, ranked, jaccard))
-    remaining = _verified(_pairs_across_groups(members, groups), ranked, jaccard)
-    return remaining.union(groups)
+    groups = connected_components(_verified(to_pivots, ranked, jaccard).select("a", "b"))
+    grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    remaining = _verified(_pairs_across_groups(stored(grouped.drop("pivot"))), ranked, jaccard)
+    return remaining.select("a", "b").union(groups)
+
+
+def all_links(sets: DataFrame, jaccard: Jaccard, boundary: int | None = None) -> DataFrame:
+    """``(a, b, similarity)`` for every pair that reaches the threshold; see ``spanning_links``."""
+    ranked = _rarest_first(sets, jaccard)
+    ungrouped = _list_members(ranked, jaccard, boundary).withColumn("component", F.col("node"))
+    return _verified(_pairs_across_groups(ungrouped), ranked, jaccard)
 
 
 def cheapest_boundary(ranked: DataFrame, jaccard: Jaccard) -> int:
@@ -130,8 +138,11 @@ def _within_reach(other: Column) -> Column:
     return (other["size"] <= F.col("reach")) & (F.col("size") <= other["reach"])
 
 
-def _list_members(entries: DataFrame) -> DataFrame:
+def _list_members(ranked: DataFrame, jaccard: Jaccard, boundary: int | None) -> DataFrame:
     """The entries that may have a partner in their list, with the list's ``pivot`` if that may be one."""
+    boundary = cheapest_boundary(ranked, jaccard) if boundary is None else boundary
+    _log.info("sets of up to %d elements are small", boundary)
+    entries = _subset_entries(ranked, jaccard, boundary).union(_element_entries(ranked, jaccard, boundary))
     lists = entries.groupBy("key").agg(
         F.count("*").alias("length"),
         F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("best_case"),
@@ -145,10 +156,8 @@ def _list_members(entries: DataFrame) -> DataFrame:
     return members
 
 
-def _pairs_across_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _pairs_across_groups(grouped: DataFrame) -> DataFrame:
     """Members outside the main group of their list scan that list, a tile of it in each task."""
-    grouped = members.drop("pivot").join(groups, "node", "left")
-    grouped = stored(grouped.withColumn("component", F.coalesce("component", "node")))
     mixed = grouped.groupBy("key", "component").count().groupBy("key")
     mixed = mixed.agg(
         F.count("*").alias("n_groups"), F.sum("count").alias("length"), F.max_by("component", "count").alias("main")
@@ -170,4 +179,5 @@ def _verified(candidates: DataFrame, ranked: DataFrame, jaccard: Jaccard) -> Dat
         sides = ranked.select("node", "size", "shared").toDF(end, f"{end}_size", f"{end}_shared")
         pairs = salted_join(pairs, sides, [end])
     overlap = F.size(F.array_intersect("a_shared", "b_shared"))
-    return pairs.where(F.col("b_size") <= jaccard.reach(F.col("a_size"), overlap)).select("a", "b")
+    similarity = (overlap / (F.col("a_size") + F.col("b_size") - overlap)).alias("similarity")
+    return pairs.where(F.col("b_size") <= jaccard.reach(F.col("a_size"), overlap)).select("a", "b", similarity)

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from pointfold.llm import jobs, jobs_sql, set_join
-from pointfold.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
+from pointfold.llm.ngram_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     bag,
@@ -16,9 +16,13 @@ from tests.llm.corpus import (
 )
 
 
+def shingles_of(text, width):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))}
+
+
 def brute_force(texts, width, threshold):
-    words = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, min(len(w), 1)))} for w in words]
+    sets = [shingles_of(text, width) for text in texts]
     least = Fraction(str(threshold))
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a & b and len(a & b) >= least * len(a | b)]
@@ -56,6 +60,16 @@ def test_no_link_is_lost_wherever_the_boundary_lies(table, width, threshold, bou
     assert bag(groups) == brute_force(texts, width, threshold)
 
 
+def test_every_pair_of_different_sets_is_returned_once(table):
+    texts = drifting_families()
+    sets = [shingles_of(text, 3) for text in texts]
+    firsts = list(map(sets.index, sets))
+    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(set(firsts)), 2)]
+    found = similar_pairs(table(enumerate([*texts, None, ""])), width=3)
+    assert bag(found.pairs) == bag(pair for pair in pairs if pair[2] >= 0.8)
+    assert bag(found.members) == bag(enumerate(firsts))
+
+
 def test_odd_rows_and_ties(table):
     words, book = prose(1, 20).split(), prose(2, 150_000)
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "Two  words"), (5, "two\x0bWORDS\r\n"), (6, "two\xa0words")]
