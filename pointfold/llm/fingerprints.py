@@ -1,9 +1,10 @@
 """Merkle trees of documents: equal roots mean equal texts, and differing branches locate edits.
 
-The leaves are paragraphs, one for each line. A section ends at a blank line, or at a paragraph whose hash
-says so (one in four), so that inserting a paragraph disturbs only its own section. The root hashes the
-sections. A node's label is 32 hex digits of SHA-256 followed by the number of code points under it,
-counting a line break after each paragraph.
+The root hashes the sections, a section its paragraphs, and a paragraph, which is one line, its sentences,
+so that an edit can be placed even in a text without line breaks. A section ends at a blank line, or at a
+paragraph whose hash says so (one in four); inserting a paragraph therefore disturbs only its own section.
+A node's label is 32 hex digits of SHA-256 followed by the number of code points under it, counting a line
+break after each paragraph.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,66 +12,73 @@ from pyspark.sql import functions as F
 
 from pointfold.llm.expressions import let, lines_of, running_totals, total
 from pointfold.operators.layout import indexes
+from pointfold.workspace import stored
+
+LEVELS = ("section", "paragraph", "sentence")
 
 _DIGITS = 32
 _SECTION_ENDS_BELOW = "4"
+_SENTENCE = "[^.!?。]+[.!?。]* *|[.!?。]+ *"
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """``struct<root, sections: array<struct<label, paragraphs: array<label>>>>`` of a text of any length.
+    """The tree of a text of any length. Nodes are ``struct<label, children>``; sentences have only a label.
 
-    A null text has the tree of the empty one: a single empty paragraph.
+    A null text has the tree of the empty one: a single paragraph without sentences.
     """
-    leaves = F.transform(lines_of(text), lambda line: _label("paragraph", line, F.length(line) + 1))
 
-    def with_root(sections: Column) -> Column:
-        root = F.sha2(F.concat_ws(" ", F.lit("document"), sections["label"]), 256)
-        return F.struct(root.alias("root"), sections.alias("sections"))
+    def paragraph(line: Column) -> Column:
+        sentences = F.regexp_extract_all(line, F.lit(_SENTENCE), 0)
+        leaves = F.transform(sentences, lambda own: F.struct(_label("sentence", own, F.length(own)).alias("label")))
+        return _parent("paragraph", leaves, line_breaks=1)
 
-    return let(let(leaves, _sections), with_root)
+    return _parent("document", let(F.transform(lines_of(text), paragraph), _sections))
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add each row's ``tree`` and its root, ``fingerprint``, in place of any columns of those names.
+    """Add each row's ``tree`` and its root's label, ``fingerprint``, in place of any columns of those names.
 
     Rows do not affect one another, so repeated rows stay and nothing is shuffled.
     """
-    return docs.withColumn("tree", merkle_tree(text)).withColumn("fingerprint", F.col("tree.root"))
+    return docs.withColumn("tree", merkle_tree(text)).withColumn("fingerprint", F.col("tree.label"))
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the length of the paragraphs that two trees share, over that of those in either.
+    """From 0 to 1: the length of the sentences that two trees share, over that of those in either.
 
-    A repeated paragraph counts once and order plays no part. It is null if either tree is.
+    Equal roots give 1 at once. A repeated sentence counts once and order plays no part; different texts
+    without any sentence give 0.
     """
 
     def overlap(both: Column) -> Column:
-        return _size(F.array_intersect(both[0], both[1])) / _size(F.array_union(both[0], both[1]))
+        either = _size(F.array_union(both[0], both[1]))
+        return _size(F.array_intersect(both[0], both[1])) / F.greatest(either, F.lit(1))
+
+    def leaves(root: Column) -> Column:
+        return F.flatten(F.flatten(root["children"]["children"])["children"])["label"]
 
-    leaves = F.array(*[F.flatten(side["sections"]["paragraphs"]) for side in (tree, other)])
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(let(leaves, overlap))
+    return F.when(tree["label"] == other["label"], 1.0).otherwise(let(F.array(leaves(tree), leaves(other)), overlap))
 
 
-def locate_edits(before: DataFrame, after: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The paragraphs by which two fingerprinted versions of a corpus differ. The texts are not needed.
+def locate_edits(before: DataFrame, after: DataFrame, level: str = "paragraph", key: str = "doc_id") -> DataFrame:
+    """The nodes of one of ``LEVELS`` by which two fingerprinted versions of a corpus differ, without the texts.
 
-    One row ``(key, change, start, length)`` for each paragraph that was ``removed`` or ``added``, placed in
-    code points from 0 in the version that has it. Only documents with a new root are opened, and in them
-    only sections with a new label. A paragraph that merely moved or was repeated is no edit.
+    One row ``(key, change, start, length)`` for each that was ``removed`` or ``added``, placed in code points
+    from 0 in the version that has it. Only documents with a new root are opened, and in them only branches
+    with a new label. What merely moved or was repeated is no edit.
 
     A document that one version lacks is removed or added whole. Repeated rows count once, different texts
-    under one key are compared as one pool of paragraphs, and rows without a key are left out.
+    under one key are compared as one pool, and rows without a key are left out.
     """
     old, new = (
-        side.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col("tree.root").alias("label"), "tree")
-        for side in (before, after)
+        side.select(F.col(key).alias("doc"), F.lit(change).alias("change"), F.lit(0).alias("start"), "tree.*")
+        for change, side in (("removed", before), ("added", after))
     )
-    for descend in (_open_document, _open_section):
-        old, new = descend(_unmatched(old, new)), descend(_unmatched(new, old))
-    removed = _unmatched(old, new).withColumn("change", F.lit("removed"))
-    added = _unmatched(new, old).withColumn("change", F.lit("added"))
-    length = (_length(F.col("label")) - 1).alias("length")
-    return removed.union(added).select(F.col("doc").alias(key), "change", "start", length).distinct()
+    nodes = _unmatched(old.union(new).where(F.col("doc").isNotNull()))
+    for _ in range(LEVELS.index(level) + 1):
+        nodes = _unmatched(_children(stored(nodes)))
+    length = _length(F.col("label")) - int(level != "sentence")
+    return nodes.select(F.col("doc").alias(key), "change", "start", length.alias("length")).distinct()
 
 
 def _label(kind: str, content: Column, length: Column) -> Column:
@@ -86,41 +94,37 @@ def _size(labels: Column) -> Column:
     return total(F.transform(labels, _length))
 
 
-def _sections(leaves: Column) -> Column:
-    def ends_section(place: Column) -> Column:
-        leaf = leaves[place]
-        return (leaf < _SECTION_ENDS_BELOW) | (_length(leaf) == 1) | (place == F.size(leaves) - 1)
-
-    def section(paragraphs: Column) -> Column:
-        label = _label("section", F.array_join(paragraphs, " "), _size(paragraphs))
-        return F.struct(label.alias("label"), paragraphs.alias("paragraphs"))
-
-    def cut(ends: Column) -> Column:
-        def run(end: Column, number: Column) -> Column:
-            previous = F.coalesce(F.get(ends, number - 1), F.lit(-1))
-            return F.slice(leaves, previous + 2, end - previous)
+def _parent(kind: str, children: Column, line_breaks: int = 0) -> Column:
+    def node(own: Column) -> Column:
+        label = _label(kind, F.array_join(own["label"], " "), _size(own["label"]) + line_breaks)
+        return F.struct(label.alias("label"), own.alias("children"))
 
-        return F.transform(F.transform(ends, run), section)
+    return let(children, node)
 
-    return let(F.filter(indexes(F.size(leaves)), ends_section), cut)
 
+def _sections(paragraphs: Column) -> Column:
+    def ends_section(place: Column) -> Column:
+        label = paragraphs[place]["label"]
+        return (label < _SECTION_ENDS_BELOW) | (_length(label) == 1) | (place == F.size(paragraphs) - 1)
 
-def _unmatched(nodes: DataFrame, others: DataFrame) -> DataFrame:
-    return nodes.join(others.select("doc", "label"), ["doc", "label"], "left_anti")
+    def cut(ends: Column) -> Column:
+        def section(end: Column, number: Column) -> Column:
+            previous = F.coalesce(F.get(ends, number - 1), F.lit(-1))
+            return _parent("section", F.slice(paragraphs, previous + 2, end - previous))
 
+        return F.transform(ends, section)
 
-def _open_document(documents: DataFrame) -> DataFrame:
-    sections = F.col("tree.sections")
-    labels = sections["label"].alias("label")
-    children = F.arrays_zip(labels, _starts(labels, F.lit(0)), sections["paragraphs"].alias("paragraphs"))
-    return documents.select("doc", F.inline(children))
+    return let(F.filter(indexes(F.size(paragraphs)), ends_section), cut)
 
 
-def _open_section(sections: DataFrame) -> DataFrame:
-    labels = F.col("paragraphs").alias("label")
-    return sections.select("doc", F.inline(F.arrays_zip(labels, _starts(labels, F.col("start")))))
+def _unmatched(nodes: DataFrame) -> DataFrame:
+    """The nodes whose label the other version of their document lacks."""
+    opposite = F.when(F.col("change") == "added", "removed").otherwise("added").alias("change")
+    return nodes.join(nodes.select("doc", "label", opposite), ["doc", "label", "change"], "left_anti")
 
 
-def _starts(labels: Column, first: Column) -> Column:
-    lengths = F.transform(labels, _length)
-    return F.zip_with(running_totals(lengths), lengths, lambda end, own: first + end - own).alias("start")
+def _children(nodes: DataFrame) -> DataFrame:
+    ends = running_totals(F.transform("children.label", _length)).alias("end")
+    placed = nodes.select("doc", "change", "start", F.inline(F.arrays_zip(F.col("children").alias("child"), ends)))
+    start = F.col("start") + F.col("end") - _length(F.col("child.label"))
+    return placed.select("doc", "change", start.alias("start"), "child.*")

@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 from pytest import approx
@@ -13,18 +14,22 @@ def root_of(text):
     def label(kind, content, length):
         return hashlib.sha256(f"{kind} {content}".encode()).hexdigest()[:32] + str(length)
 
+    def parent(kind, children, line_breaks=0):
+        return label(kind, " ".join(children), line_breaks + sum(int(child[32:]) for child in children))
+
     lines, sections, run = (text or "").split("\n"), [], []
     for place, line in enumerate(lines, 1):
-        run.append(label("paragraph", line, len(line) + 1))
+        sentences = filter(None, re.split(r"(?<=\. )", line))
+        run.append(parent("paragraph", [label("sentence", own, len(own)) for own in sentences], 1))
         if run[-1][0] in "0123" or not line or place == len(lines):
-            sections.append(label("section", " ".join(run), sum(int(leaf[32:]) for leaf in run)))
+            sections.append(parent("section", run))
             run = []
-    return hashlib.sha256(" ".join(["document", *sections]).encode()).hexdigest()
+    return parent("document", sections)
 
 
 def test_roots_match_a_plain_tree_and_tell_all_texts_apart(table):
     book = "\n".join(map(str, range(50_000)))
-    texts = [None, "", "\n", "\n\n", "a", "a", "a\n", "a\nb", "b\na", "a b", "\n".join(PARAGRAPHS), book]
+    texts = [None, "", "\n", "\n\n", "a", "a", "a\n", "a\nb", "b\na", "a. b", "\n".join(PARAGRAPHS), book]
     docs = with_clashing_columns(table((None, text) for text in texts)).withColumn("tree", F.lit(1))
     roots = bag(with_fingerprints(docs).select("text", "fingerprint"))
     assert roots == bag((text, root_of(text)) for text in texts)
@@ -33,15 +38,21 @@ def test_roots_match_a_plain_tree_and_tell_all_texts_apart(table):
 
 def test_an_inserted_paragraph_disturbs_one_section(table):
     versions = ["\n".join(PARAGRAPHS), "\n".join([*PARAGRAPHS[:5], "inserted", *PARAGRAPHS[5:]])]
-    trees = sorted(with_fingerprints(table(enumerate(versions))).select("doc_id", "tree.sections.label").collect())
+    trees = sorted(with_fingerprints(table(enumerate(versions))).select("doc_id", "tree.children.label").collect())
     before, after = (set(row.label) for row in trees)
     assert len(before) > 8 and len(before - after) <= 1
 
 
-def test_likeness_weighs_paragraphs_by_length(table):
+def test_likeness_weighs_sentences_by_length(table):
     pairs = [("abc\nde", "abc\nde"), ("abc\nde", "abc\nxyzw"), ("abc", "abd"), (None, ""), ("a\nb", "b\na\na")]
+    pairs += [("One. Two.", "One. Three."), ("", "\n")]
     found = table(pairs, "a string, b string").select(likeness(merkle_tree("a"), merkle_tree("b")))
-    assert [row[0] for row in found.collect()] == approx([1, 4 / 12, 0, 1, 1])
+    assert [row[0] for row in found.collect()] == approx([1, 3 / 9, 0, 1, 1, 5 / 15, 0])
+
+
+def test_an_edit_inside_a_paragraph_is_located_by_sentence(table):
+    old, new = (with_fingerprints(table([(1, f"Title\nOne. {word}!? Three.")])) for word in ("Two", "Deux"))
+    assert bag(locate_edits(old, new, "sentence")) == bag([(1, "removed", 11, 6), (1, "added", 11, 7)])
 
 
 def test_edits_are_located_by_their_branches(table):
