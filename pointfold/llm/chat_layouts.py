@@ -16,6 +16,8 @@ from pointfold.llm.expressions import digest, or_empty, packed, unpacked
 from pointfold.operators.layout import lookup
 from pointfold.workspace import stored
 
+TURNS_PER_PART = 256
+
 
 @dataclass(frozen=True)
 class Fields:
@@ -130,16 +132,16 @@ def field_paths(value: Column, depth: int) -> Column:
     return _or_no_elements(paths)
 
 
-def gather_turns(rows: DataFrame, turns_per_part: int | None = 1024, key: str = "conv_id") -> DataFrame:
+def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART, key: str = "conv_id") -> DataFrame:
     """Records ``(key, part, record)`` of the ``turns`` layout, from one row ``(key, turn, role, text)`` a turn.
 
     A conversation is cut into parts of ``turns_per_part`` turn numbers, so that tasks share an endless one;
-    formatted parts concatenate to the whole. With None it is one part. Turns without a number come last,
-    ties go by role and then text, and repeated rows stay. Null roles and texts become empty, and rows
-    without a key form one conversation.
+    formatted parts concatenate to the whole. Turns without a number come last, ties go by role and then
+    text, and repeated rows stay. Null roles and texts become empty, and rows without a key form one
+    conversation.
     """
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
-    part = F.floor(number / turns_per_part) if turns_per_part else F.lit(0).cast("bigint")
+    part = F.floor(number / turns_per_part)
     numbered = F.struct(number.alias("number"), _turn(F.col("role"), F.col("text")).alias("turn"))
     turns = F.sort_array(F.collect_list(numbered))["turn"]
     return rows.groupBy(key, part.alias("part")).agg(F.struct(turns.alias("turns")).alias("record"))
