@@ -18,8 +18,9 @@ from pointfold.workspace import discard, stored
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_DOCUMENTS = 3
-# Twice the log-likelihood ratio against the base rate; chance exceeds it about once in 3,000 terms.
-_MIN_EVIDENCE = 12.0
+# How far a term must lift the share of toxic documents, on the way from the base rate to all of them.
+_MIN_LIFT = 0.35
+_LENGTH_POWER = 0.75
 _FAMILY_SHINGLE_WORDS = 8
 _DENSITY_STEPS_PER_DOUBLING = 16
 
@@ -36,19 +37,19 @@ def learn_lexicon(
     """Fit a lexicon to the documents that ``labels`` (key, label) marks toxic (1) or clean (0).
 
     At most ``max_examples`` labels are used, picked by hash. Near copies count as one example, or the rare
-    words of a much-copied text would pass for insults. A word or stem enters if most documents with it are
-    toxic, beyond chance, and that share is its weight. A term with its neighbour becomes an exception, beside
-    the given ones, if several documents hold the pair and all are clean. The midpoint is the density that
-    misjudges the fewest examples.
+    words of a much-copied text would pass for insults. A word or stem enters if the documents with it are
+    toxic far more often than others, beyond chance, and that share is its weight. A term with its neighbour
+    becomes an exception, beside the given ones, if several documents hold the pair and all are clean. The
+    midpoint is the density that misjudges the fewest examples.
 
     Null labels and keys are ignored, and of conflicting labels toxic wins. Without examples of both kinds
     the lexicon is empty.
     """
     examples = stored(_one_per_family(_labelled_sample(docs, labels, max_examples, key, text)))
-    base_rate = examples.agg(F.avg("label")).first()[0]
-    lexicon = Lexicon({}, tuple(exceptions))
+    size, base_rate = examples.agg(F.count("*"), F.avg("label")).first()
+    lexicon = Lexicon({}, tuple(exceptions), length_power=_LENGTH_POWER)
     if base_rate not in (None, 0, 1):
-        lexicon = replace(lexicon, weights=_weights(examples, base_rate, max_terms))
+        lexicon = replace(lexicon, weights=_weights(examples, size, base_rate, max_terms))
         lexicon = replace(lexicon, exceptions=(*exceptions, *_exceptions(examples, lexicon, max_terms)))
         lexicon = replace(lexicon, midpoint=_midpoint(examples, lexicon))
     discard(examples)
@@ -95,13 +96,14 @@ def _words_and_stems(words: list[str]) -> set[str]:
     return distinct | {f"{word[:size]}*" for size in _STEM_LENGTHS for word in distinct if len(word) >= size}
 
 
-def _weights(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
+def _weights(examples: DataFrame, size: int, base_rate: float, max_terms: int) -> dict[str, float]:
+    """More examples hold more rare words that could look toxic by chance, so more evidence is asked."""
     n, n_toxic = F.col("n"), F.col("n_toxic")
-    evidence = 2 * (_log_ratio(n_toxic, n * base_rate) + _log_ratio(n - n_toxic, n * (1 - base_rate)))
+    evidence = _log_ratio(n_toxic, n * base_rate) + _log_ratio(n - n_toxic, n * (1 - base_rate))
     # Shrunk towards the base rate, as if a few more ordinary documents held the term.
     weight = (n_toxic + _MIN_DOCUMENTS * base_rate) / (n + _MIN_DOCUMENTS)
-    mostly_toxic = (n_toxic >= _MIN_DOCUMENTS) & (n_toxic / n >= (2 + base_rate) / 3)
-    terms = _document_counts(examples, _words_and_stems).where(mostly_toxic & (evidence >= _MIN_EVIDENCE))
+    telling = (n_toxic >= _MIN_DOCUMENTS) & (n_toxic / n >= base_rate + _MIN_LIFT * (1 - base_rate))
+    terms = _document_counts(examples, _words_and_stems).where(telling & (evidence >= math.log(size)))
     return dict(terms.orderBy(F.desc(evidence), "term").limit(max_terms).select("term", weight).collect())
 
 

@@ -23,13 +23,15 @@ class Lexicon:
 
     An entry that ends in ``*`` is a stem and matches whatever ending follows. A text's density is the
     weight of its matches per word, where ``padding`` words are added to every text so that one doubtful
-    word does not condemn a short one. A density of ``midpoint`` scores 0.5.
+    word does not condemn a short one. The length is raised to ``length_power``; below 1, harmless filler
+    dilutes insults less. A density of ``midpoint`` scores 0.5.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
     midpoint: float = 0.005
     padding: int = 100
+    length_power: float = 1.0
 
     def __post_init__(self):
         if len(self.weights) + len(self.exceptions) > MAX_ENTRIES:
@@ -77,12 +79,12 @@ def score_toxicity(
     texts tie. Null and empty texts score 0, as does everything under an empty lexicon. Columns that bear
     the name of a result are replaced.
     """
-    matcher, padding, midpoint = Matcher(lexicon), lexicon.padding, lexicon.midpoint
+    matcher, padding, power, midpoint = Matcher(lexicon), lexicon.padding, lexicon.length_power, lexicon.midpoint
 
     def measure(content: str) -> tuple[int, float]:
         words = folded_words(content)
         weights = [weight for _, weight in matcher.matches(spaced(words))]
-        return len(weights), sum(weights) / (len(words) + padding)
+        return len(weights), sum(weights) / (len(words) + padding) ** power
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         n_matches, density = map(np.array, zip(*map(measure, texts.to_pylist()), strict=True))
