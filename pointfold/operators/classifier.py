@@ -19,5 +19,6 @@ def class_centres(points: DataFrame, dim: int, label: str) -> DataFrame:
 def classify(points: DataFrame, centres: DataFrame, metric: MetricLike = "euclidean") -> DataFrame:
     """Add the ``predicted`` class and the ``distance`` to its centre; both null without classes."""
     names = centres.select("cluster_id", F.col("class_name").alias("predicted"))
-    labelled = assign_from_table(points, centres, metric)
+    # Having no class at all is no error here, so the points do not insist on their dimension.
+    labelled = assign_from_table(points.withMetadata("features", {}), centres, metric)
     return lookup(labelled, names, ["cluster_id"], "left").drop("cluster_id")
