@@ -1,9 +1,7 @@
 """Finding near-duplicate embeddings through an inverted multi-index.
 
 Equal vectors are merged first. Every distinct vector then lives in one cell of the index and visits the
-nearest others, where it is compared with the residents in double precision. A crowded cell is cut into
-tiles of bounded size. A tile returns one row per linked vector, with a count and a spanning link, so
-pairs are never written out.
+nearest others, where ``cell_join`` compares it with the residents in double precision.
 """
 
 import logging
@@ -19,17 +17,20 @@ from pyspark.sql import functions as F
 
 from pointfold.functions.vectors import magnitude, ticket, well_formed
 from pointfold.llm.batches import map_slices
+from pointfold.llm.cell_join import linked_vectors, unit_rows
 from pointfold.llm.classes import with_component_id
 from pointfold.llm.multi_index import MultiIndex, visits
-from pointfold.operators.layout import indexes, lookup, salted_join
+from pointfold.operators.layout import salted_join
 from pointfold.workspace import discard, stored
 
 _log = logging.getLogger(__name__)
 
-_TILE_RESIDENTS, _TILE_VISITORS = 1024, 2048
+_BLOCK_ROWS = 2048
 _MAX_CELLS = 4096**2
 _MAX_SAMPLE_VALUES = 1 << 23
 _TUNING_ROWS, _AUDIT_QUERIES = 4096, 1024
+# So many near copies in one block of the sample stand for a crowd in the table.
+_LEAST_CROWD = 4
 
 
 @dataclass(frozen=True)
@@ -72,8 +73,11 @@ def near_duplicate_vectors(
     classes = stored(merged.withColumn("node", F.monotonically_increasing_id()))
     usable = classes.where(F.col("vector").isNotNull())
 
-    index, measured = _audited_index(usable, threshold, recall, cell_rows, sample_rows)
-    found = _search(usable, index, threshold)
+    sample, count = _sample(usable, sample_rows)
+    index, measured = _audited_index(usable, sample, math.ceil(count / cell_rows), threshold, recall)
+    placed = stored(_placed(usable, index, _ball_centres(sample, threshold), threshold))
+    found = stored(linked_vectors(placed, threshold))
+    discard(placed)
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     named = with_component_id(classes.drop("vector"), found.select("node", "root")).join(degrees, "node", "left")
 
@@ -93,41 +97,35 @@ def _is_usable(vector: Column) -> Column:
     return well_formed(vector) & (magnitude(vector) > 0)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long vectors at length 1. Scaling by a power of two first avoids overflow and costs no digits."""
-    matrix = _matrix(vectors).astype(np.float64)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _unit_blocks(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions and unit rows of bounded runs of vectors that are equally long."""
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
         alike = np.flatnonzero(lengths == length)
-        for places in np.array_split(alike, math.ceil(len(alike) / _TILE_VISITORS)):
-            yield places, _unit_rows(vectors.take(places))
+        for places in np.array_split(alike, math.ceil(len(alike) / _BLOCK_ROWS)):
+            yield places, unit_rows(vectors.take(places))
 
 
-def _audited_index(
-    vectors: DataFrame, threshold: float, recall: float, cell_rows: int, sample_rows: int
-) -> tuple[MultiIndex, float]:
-    """The index for the most frequent length; other vectors are padded or cut for indexing only."""
+def _sample(vectors: DataFrame, sample_rows: int) -> tuple[np.ndarray, int]:
+    """Some unit vectors of the most frequent length, picked by hash, and how many have that length."""
     lengths = vectors.groupBy(F.size("vector").alias("dim")).count()
     dim, count = lengths.orderBy(F.desc("count"), "dim").first() or (2, 0)
     if not count:
-        return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1)))), 1.0
+        return np.zeros((0, dim)), 0
     size = max(1, min(sample_rows, _MAX_SAMPLE_VALUES // dim))
     drawn = vectors.where((F.size("vector") == dim) & (ticket("fingerprint") <= (size + 64) / count))
-    sample = _unit_rows(drawn.orderBy(ticket("fingerprint")).limit(size).select("vector").toArrow()["vector"])
+    return unit_rows(drawn.orderBy(ticket("fingerprint")).limit(size).select("vector").toArrow()["vector"]), count
+
 
+def _audited_index(
+    vectors: DataFrame, sample: np.ndarray, n_cells: int, threshold: float, recall: float
+) -> tuple[MultiIndex, float]:
+    """The index and its recall. Vectors of another length than the sample's are padded or cut for it."""
+    if not len(sample):
+        return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1)))), 1.0
     random = np.random.default_rng(0)
-    index = MultiIndex.fit(sample, min(math.ceil(count / cell_rows), _MAX_CELLS), random)
-    index = index.tuned(np.resize(sample, (_TUNING_ROWS, dim)), threshold, recall, random)
+    index = MultiIndex.fit(sample, min(n_cells, _MAX_CELLS), random)
+    index = index.tuned(np.resize(sample, (_TUNING_ROWS, index.dim)), threshold, recall, random)
     while (measured := _measure_recall(vectors, index, sample[:_AUDIT_QUERIES], threshold)) < recall:
         index = index.widened().widened()
     _log.info("%d probes reach a recall of %.4f", index.probes, measured)
@@ -152,76 +150,30 @@ def _measure_recall(vectors: DataFrame, index: MultiIndex, queries: np.ndarray,
     return 1 - missed / max(links - len(queries), missed, 1)
 
 
-def _search(vectors: DataFrame, index: MultiIndex, threshold: float) -> DataFrame:
-    """``(node, n_links, root)`` for each vector and each tile in which it has links."""
-
-    def traverse(batch: pa.Array) -> list[pa.Array]:
-        cells = np.empty((len(batch), index.probes), np.int32)
-        for places, block in _unit_blocks(batch):
-            cells[places] = index.traverse(block)
-        return [pa.ListArray.from_arrays(np.arange(len(batch) + 1) * index.probes, cells.ravel())]
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, threshold)
+def _ball_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The middle of each crowd of near copies in the sample."""
+    rows, centres = sample[:_BLOCK_ROWS], []
+    linked = rows @ rows.T >= threshold
+    for neighbours in linked:
+        if neighbours.sum() >= _LEAST_CROWD:
+            middle = rows[neighbours].sum(axis=0)
+            centres.append(middle / np.linalg.norm(middle))
+            linked[:, np.flatnonzero(neighbours)] = False
+    return np.reshape(centres, (-1, sample.shape[1]))
 
-    placed = stored(map_slices(vectors, F.col("vector"), traverse, "cells array<int>", ["node", "copies", "vector"]))
-    tiles = _tiles(placed).groupBy("dim", "cell", "resident_part", "visitor_part")
-    found = stored(tiles.applyInArrow(compare, "node bigint, n_links bigint, root bigint"))
-    discard(placed)
-    return found
 
+def _placed(vectors: DataFrame, index: MultiIndex, centres: np.ndarray, threshold: float) -> DataFrame:
+    """Add the ``cells`` to visit, and the ``ball``: a centre that is within half the angle of a link."""
+    least_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
 
-def _tiles(placed: DataFrame) -> DataFrame:
-    """A cell's residents and visitors are each cut into parts, and every two parts meet in one tile.
+    def place(batch: pa.Array) -> list[pa.Array]:
+        cells, balls = np.empty((len(batch), index.probes), np.int32), np.full(len(batch), -1, np.int32)
+        for places, block in _unit_blocks(batch):
+            cells[places] = index.traverse(block)
+            if block.shape[1] == index.dim:
+                members, numbers = np.nonzero(block @ centres.T >= least_cosine)
+                balls[places[members]] = numbers
+        offsets = np.arange(len(batch) + 1) * index.probes
+        return [pa.ListArray.from_arrays(offsets, cells.ravel()), pa.array(balls, mask=balls < 0)]
 
-    Residents count among the visitors of their own cell. A mere visitor carries only its home cell along.
-    """
-    stays = placed.select("*", F.size("vector").alias("dim"), F.posexplode("cells").alias("rank", "cell"))
-    at_home = F.col("rank") == 0
-    parts = stays.groupBy("dim", "cell").agg(
-        F.ceil(F.count_if(at_home) / _TILE_RESIDENTS).alias("resident_parts"),
-        F.ceil(F.count("*") / _TILE_VISITORS).alias("visitor_parts"),
-    )
-    stays = lookup(stays, stored(parts.where("resident_parts > 0")), ["dim", "cell"])
-    residents, visitors = F.col("resident_parts"), F.col("visitor_parts")
-
-    def tile(resident_part: Column, visitor_part: Column, resides: bool) -> Column:
-        values = (resident_part.alias("resident_part"), visitor_part.alias("visitor_part"))
-        return F.struct(*values, F.lit(resides).alias("resides"))
-
-    draw = F.xxhash64("node")
-    visiting = F.transform(indexes(residents), lambda part: tile(part, F.pmod(draw, visitors), False))
-    residing = F.transform(indexes(visitors), lambda part: tile(F.pmod(draw, residents), part, True))
-    roles = F.inline(F.when(at_home, F.concat(visiting, residing)).otherwise(visiting))
-    tiled = stays.select("dim", "cell", "node", "copies", "vector", "cells", roles)
-    return tiled.withColumn("cells", F.when(F.col("resides"), F.col("cells")).otherwise(F.slice("cells", 1, 1)))
-
-
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    visitors, residents = tile.filter(pc.invert(tile["resides"])), tile.filter(tile["resides"])
-    nodes = np.concatenate([side["node"].to_numpy() for side in (visitors, residents)])
-    copies = np.concatenate([side["copies"].to_numpy() for side in (visitors, residents)])
-    left = right = np.zeros(0, np.int64)
-    if len(visitors) and len(residents):
-        close = _unit_rows(visitors["vector"]) @ _unit_rows(residents["vector"]).T >= threshold
-        # Two vectors that visit each other meet twice; the visit of the smaller node counts.
-        returned = visits(_matrix(residents["cells"]), _matrix(visitors["cells"])[:, 0]).T
-        is_smaller = nodes[: len(visitors), None] < nodes[len(visitors) :]
-        left, right = np.nonzero(close & (is_smaller | ~returned))
-        right += len(visitors)
-    n_links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    distinct, places = np.unique(nodes, return_inverse=True)
-    roots = distinct[_roots(places[left], places[right], len(distinct))[places]]
-    return pa.table({"node": nodes, "n_links": n_links.astype(np.int64), "root": roots}).filter(n_links > 0)
-
-
-def _roots(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` places, the first place that the links between ``left`` and ``right`` lead to."""
-    roots = np.arange(count)
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return roots
+    return map_slices(vectors, F.col("vector"), place, "cells array<int>, ball int", ["node", "copies", "vector"])

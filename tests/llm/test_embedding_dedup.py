@@ -4,7 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from pointfold.llm import embedding_dedup, jobs
+from pointfold.llm import cell_join, jobs
 from pointfold.llm.embedding_dedup import near_duplicate_vectors
 from pointfold.llm.multi_index import MultiIndex
 from tests.llm.corpus import bag, smallest_reachable, with_clashing_columns
@@ -40,11 +40,31 @@ def test_borderline_pairs_are_found_in_few_cells_and_none_below_the_threshold(ta
     assert found.recall >= 0.98 and found.probes < 40
 
 
-def test_a_crowded_cell_is_tiled_and_counts_every_link_once(table, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "_TILE_RESIDENTS", 40)
-    monkeypatch.setattr(embedding_dedup, "_TILE_VISITORS", 90)
+@pytest.fixture
+def small_tiles(monkeypatch):
+    monkeypatch.setattr(cell_join, "_TILE_RESIDENTS", 40)
+    monkeypatch.setattr(cell_join, "_TILE_VISITORS", 90)
+
+
+def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark, table, small_tiles, monkeypatch):
+    comparisons, compare = spark.sparkContext.accumulator(0), cell_join._compare_tile
+
+    def counting(tile, threshold):
+        residents = sum(tile["resides"].to_pylist())
+        comparisons.add(residents * (len(tile) - residents))
+        return compare(tile, threshold)
+
+    monkeypatch.setattr(cell_join, "_compare_tile", counting)
+    random = np.random.default_rng(3)
+    vectors = np.vstack([1 + random.normal(size=(2000, 16)) * 0.05, random.normal(size=(300, 16))])
+    found = near_duplicate_vectors(table(enumerate(vectors.tolist()), SCHEMA))
+    assert [row.n_links for row in sorted(found.rows.collect())] == true_links(vectors).sum(1).tolist()
+    assert 0 < comparisons.value < 2000**2 / 8
+
+
+def test_a_crowded_cell_is_tiled_and_counts_every_link_once(table, small_tiles):
     random = np.random.default_rng(2)
-    crowd = 1 + random.normal(size=(300, 16)) * 0.22
+    crowd = 1 + random.normal(size=(300, 16)) * random.uniform(0.05, 0.35, (300, 1))
     chain = np.array([[math.cos(step / 4), math.sin(step / 4), *[0] * 14] for step in range(20)])
     vectors = random.permutation(np.vstack([crowd, crowd[:50], chain, random.normal(size=(500, 16))]))
     links = true_links(vectors)
