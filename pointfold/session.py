@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs go through more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every Column slows down building distance expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

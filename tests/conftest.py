@@ -11,6 +11,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # On tables this small, compiling takes longer than running.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
