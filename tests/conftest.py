@@ -49,3 +49,25 @@ def small_models(monkeypatch):
     """Lowers the size limit of models to 100 centres of two values."""
     for module in ("pointfold.model", "pointfold.operators.assign"):
         monkeypatch.setattr(f"{module}.MAX_MODEL_VALUES", 200)
+
+
+@pytest.fixture
+def losses(spark, monkeypatch):
+    """After every action, drop all that an executor takes with it. Returns the list of those actions."""
+    services, actions = spark._jsc.sc().env(), []
+
+    def then_lose_everything(action):
+        def run(*args, **options):
+            result = action(*args, **options)
+            for rdd_id in list(spark._jsc.getPersistentRDDs()):
+                services.blockManager().master().removeRdd(rdd_id, True)
+            services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+            actions.append(action.__name__)
+            return result
+
+        return run
+
+    frame = type(spark.range(0))
+    for name in ("collect", "toArrow", "checkpoint"):
+        monkeypatch.setattr(frame, name, then_lose_everything(getattr(frame, name)))
+    return actions
