@@ -42,13 +42,15 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
     """Join many ``rows`` to a smaller ``table``, however unevenly the rows fall on the keys.
 
-    The table is measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast; beyond that the hot keys
-    are salted.
+    The table is measured, unless its ``size`` in bytes is known. Up to ``MAX_BROADCAST_BYTES`` it is
+    broadcast; beyond that the hot keys are salted.
     """
-    if _measured_bytes(table) <= MAX_BROADCAST_BYTES:
+    if (_measured_bytes(table) if size is None else size) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pointfold.operators.layout import lookup
 from pointfold.operators.numbering import with_preceding_total
-from pointfold.workspace import stored
+from pointfold.workspace import discard, stored
 
 _CHUNK = ["file_name", "chunk"]
 
@@ -61,6 +61,11 @@ class Lines:
             return stored(rows)
         return rows.withColumn("seq", F.row_number().over(Window.partitionBy(_CHUNK).orderBy("seq")))
 
+    def release(self) -> None:
+        """Free the stored rows of a scan, once everything that was numbered from them has been written."""
+        if self.scanned:
+            discard(self.rows)
+
     @property
     def chunks(self) -> DataFrame:
         """``(file_name, chunk, first_seq, n_lines)``."""
@@ -80,18 +85,23 @@ class Lines:
 
     def numbered_overall(self) -> DataFrame:
         """The data rows as ``(file_name, row_no, line)``, counted from 0 through the files by name."""
-        starts = with_preceding_total(self._data_chunks(), _CHUNK, "n_rows", "start")
-        return self._numbered(starts, "row_no")
+        if not self.scanned:
+            return self._numbered(with_preceding_total(self._data_chunks(), _CHUNK, "n_rows", "start"), "row_no")
+        # One row per split: no more than the list that Spark held here to plan the scan.
+        splits = self._data_chunks().toArrow().sort_by([(name, "ascending") for name in _CHUNK])
+        sizes = splits["n_rows"].to_numpy()
+        starts = splits.append_column("start", [sizes.cumsum() - sizes])
+        return self._numbered(self.source.sparkSession.createDataFrame(starts), "row_no", starts.nbytes)
 
     def _data_chunks(self) -> DataFrame:
         header = (F.col("chunk") == 0).cast("int")
         first, n_rows = F.col("first_seq") + header, F.col("n_lines") - header
         return self.chunks.select(*_CHUNK, first.alias("first_seq"), n_rows.alias("n_rows"))
 
-    def _numbered(self, starts: DataFrame, name: str) -> DataFrame:
+    def _numbered(self, starts: DataFrame, name: str, size: int | None = None) -> DataFrame:
         starts = starts.select(*_CHUNK, "first_seq", "start")
         # Archived rows are partitioned by chunk already, so their join moves nothing.
-        placed = lookup(self.rows, starts, _CHUNK) if self.scanned else self.rows.join(starts, _CHUNK)
+        placed = lookup(self.rows, starts, _CHUNK, size=size) if self.scanned else self.rows.join(starts, _CHUNK)
         offset = F.col("seq") - F.col("first_seq")
         number = (F.col("start") + offset).alias(name)
         return placed.where(offset >= 0).select("file_name", number, *self.rows.drop(*_CHUNK, "seq").columns)

@@ -142,6 +142,7 @@ def prepare_points(
     )
     points = rows.where(kept).select(F.col("row_no").alias("point_id"), "file_name", "features")
     stored, seen = store_table(points, folder, "points"), figures.get
+    checked.release()
     counts = RowCounts(*(seen.get(name, 0) for name in RowCounts._fields))
     box = [(seen[f"lo{i}"], seen[f"hi{i}"]) for i in range(len(values)) if counts.valid]
     log.info("read %d rows, %d of them invalid; kept %d points", counts.read, counts.invalid, counts.kept)
@@ -152,7 +153,9 @@ def quarantine(
     lines: Lines, folder: str, *, positions: Sequence[int] = PICKUP_FIELDS, strict: bool = False
 ) -> DataFrame:
     """Store the invalid data rows as ``<folder>/quarantine``; if ``strict``, fail when there are any."""
-    stored = _store_rejects(validate_lines(lines, positions), folder)
+    checked = validate_lines(lines, positions)
+    stored = _store_rejects(checked, folder)
+    checked.release()
     if strict:
         _refuse(stored)
     return stored

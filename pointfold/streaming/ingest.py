@@ -11,7 +11,6 @@ from pointfold.sources.lines import Lines, split_columns
 from pointfold.sources.numbered import NumberedTable
 from pointfold.sources.trip_csv import PICKUP_FIELDS, validate_lines
 from pointfold.streaming.common import writer
-from pointfold.workspace import discard
 
 
 class CsvIngest:
@@ -40,4 +39,4 @@ class CsvIngest:
         rows = lines.numbered_per_file()
         self.points.write(batch, rows.where(F.col("reason").isNull()))
         self.quarantine.write(batch, rows.where(F.col("reason").isNotNull()))
-        discard(lines.rows)
+        lines.release()
