@@ -11,7 +11,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from pointfold.functions.distances import Metric, kernel_of
@@ -55,14 +55,17 @@ def fit_groups(
     points = points.where(F.col(key).isNotNull()).select(key, "features")
     dim = dimension_of(points) or max([len(row.features) for row in points.take(1)], default=1)
     corners = [F.array(*[end(F.col("features")[axis]) for axis in range(dim)]) for end in (F.min, F.max)]
-    sizes = checkpoint(points.groupBy(key).agg(F.count("*") * dim, *corners).toDF("key", "size", "lo", "hi"))
-    total, largest = (value or 0 for value in sizes.agg(F.sum("size"), F.max("size")).first())
+    sizes = points.groupBy(key).agg(F.count("*") * dim, *corners).toDF("key", "size", "lo", "hi")
+    figures = Observation()
+    sizes = sizes.observe(figures, F.sum("size").alias("total"), F.max("size").alias("largest"))
+    sizeable = checkpoint(sizes.where(F.col("size") > (large_from or _LEAST_LARGE_VALUES)))
+    total, largest = (figures.get.get(name) or 0 for name in ("total", "largest"))
     tasks = max(parallelism(points), math.ceil(total / _TASK_VALUES))
     limit = large_from or min(max(total / (4 * parallelism(points)), _LEAST_LARGE_VALUES), _TASK_VALUES)
     if largest <= limit:
         return _fit_small(points, key, tasks, start, kernel_of(metric), stopping)
 
-    large = sizes.where(F.col("size") > limit)
+    large = sizeable.where(F.col("size") > limit)
     small = lookup(points, large.select(F.col("key").alias(key)), [key], "left_anti")
     parts = [_fit_small(small, key, tasks, start, kernel_of(metric), stopping)]
     values_per_model = _starts(start, np.zeros((1, dim)), np.ones((1, dim)))[1].size
