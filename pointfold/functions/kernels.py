@@ -107,13 +107,13 @@ class QuantizedKernel(EmbeddedKernel):
     """Euclidean search that may pick a centre up to ``1 + excess`` times as far as the nearest.
 
     The centres are gathered into groups, and a point is compared only with its nearest group and
-    those that could hold a clearly nearer centre. Vectors are first snapped to a grid on which
-    single-precision products are exact, so equal points get equal labels. The few points for which
-    snapping and skipping together could cost more than ``excess`` are searched exactly.
+    those that could hold a clearly nearer centre. Vectors are first snapped to a fine grid on which
+    products are exact, so equal points get equal labels. The few points for which snapping and
+    skipping together could cost more than ``excess`` are searched exactly.
     """
 
-    # In grid steps from the middle of the centres. Scores then stay below 2**24.
-    _CENTRE_REACH, _POINT_REACH = 2000, 3000
+    # In grid steps from the middle of the centres. Scores then stay below 2**53.
+    _CENTRE_REACH, _POINT_REACH = 2e7, 6e7
 
     def __init__(self, excess: float):
         super().__init__(_euclidean)
@@ -122,19 +122,16 @@ class QuantizedKernel(EmbeddedKernel):
     def rank(self, points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         origin = centres.mean(axis=0)
         step = np.linalg.norm(centres - origin, axis=1).max() / self._CENTRE_REACH or 1.0
+        slack, error = 1 + 0.9 * self.excess, step * math.sqrt(len(origin))
 
-        def snap(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            scaled = (vectors - origin[:, None]) / step
-            snapped = np.rint(scaled)
-            return snapped.astype(np.float32), step * np.linalg.norm(scaled - snapped, axis=0)
+        def snap(rows: np.ndarray) -> np.ndarray:
+            offsets = np.subtract(rows, origin, order="C")
+            return np.rint(np.divide(offsets, step, out=offsets), out=offsets)
 
         with np.errstate(all="ignore"):
-            (ours, our_errors), (theirs, their_errors) = snap(points), snap(centres.T)
-            slack, errors = 1 + self.excess / 2, our_errors + their_errors.max()
-            labels = _search_groups(np.ascontiguousarray(ours.T), theirs.T, slack)
-            gaps = self.gaps(points, centres, labels)
-            safe = gaps <= (1 + self.excess) * ((gaps - errors) / slack - errors)
-            safe &= np.linalg.norm(ours, axis=0) <= self._POINT_REACH
+            labels, steps = _search_groups(snap(points.T), snap(centres), slack)
+            safe = steps * step + error <= (1 + self.excess) * (steps * step / slack - error)
+            safe &= steps <= self._POINT_REACH - self._CENTRE_REACH
         if not safe.all():
             labels[~safe] = super().rank(points[:, ~safe], centres)[0]
         return labels, np.zeros(len(labels))
@@ -170,24 +167,28 @@ def two_least(scores_of: Callable, n: int, k: int) -> tuple[np.ndarray, np.ndarr
 
 def _nearest_rows(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For vectors held one per row: the nearest centre, and its squared distance less the point's norm."""
-    scores = points @ (-2 * centres.T)
-    scores += np.square(centres).sum(axis=1)
-    labels = scores.argmin(axis=1)
-    return labels, scores[np.arange(len(points)), labels]
+    labels, least = np.empty(len(points), np.intp), np.empty(len(points))
+    factors, norms = -2 * centres.T, np.square(centres).sum(axis=1)
+    for tile in tiles(len(points), len(centres)):
+        scores = points[tile] @ factors
+        scores += norms
+        labels[tile] = scores.argmin(axis=1)
+        least[tile] = scores[np.arange(len(scores)), labels[tile]]
+    return labels, least
 
 
-def _search_groups(points: np.ndarray, centres: np.ndarray, slack: float) -> np.ndarray:
-    """Labels at most ``slack`` times too far, for whole-number vectors held one per row.
+def _search_groups(points: np.ndarray, centres: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Labels at most ``slack`` times too far and the distances to them, for whole-number vectors in rows.
 
     Along the line from the middle of a point's own group to that of another, the other's centres begin
     at a known place. The way there is a lower bound on the distance to all of them.
     """
-    middles = centres[:: math.isqrt(len(centres))]
+    middles = centres[:: 2 * math.isqrt(len(centres))]
     for _ in range(_GROUPING_ITERATIONS):
         _, groups = np.unique(_nearest_rows(centres, middles)[0], return_inverse=True)
         members = [np.flatnonzero(groups == group) for group in range(groups.max() + 1)]
         middles = np.rint([centres[places].mean(axis=0) for places in members])
-    labels, best = np.zeros(len(points), np.intp), np.full(len(points), np.inf, points.dtype)
+    labels, best = np.zeros(len(points), np.intp), np.full(len(points), np.inf)
 
     def search(group: int, rows: np.ndarray) -> None:
         found, scores = _nearest_rows(points[rows], centres[members[group]])
@@ -197,14 +198,15 @@ def _search_groups(points: np.ndarray, centres: np.ndarray, slack: float) -> np.
     homes, products = _nearest_rows(points, middles)[0], middles @ points.T
     for group in range(len(members)):
         search(group, np.flatnonzero(homes == group))
-    reach = np.sqrt(best + np.einsum("ij,ij->i", points, points)) / slack
+    norms = np.einsum("ij,ij->i", points, points)
+    reach = np.sqrt(best + norms) / slack
     products -= products[homes, np.arange(len(points))]
     for group, places in enumerate(members):
         lines = middles[group] - middles
         begins, lengths = (centres[places] @ lines.T).min(axis=0), np.linalg.norm(lines, axis=1)
         within = begins[homes] - products[group] <= reach * lengths[homes]
         search(group, np.flatnonzero(within & (homes != group)))
-    return labels
+    return labels, np.sqrt(best + norms)
 
 
 def _screen(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
