@@ -30,6 +30,7 @@ _SCAN_COST = 0.02
 # Beyond this size a set has too many subsets for the estimate to be worth making.
 _LARGEST_BOUNDARY = 256
 _TILE_ROWS = 512
+_BITMAP_WORDS = tuple(f"word{number}" for number in range(8))
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def spanning_links(sets: DataFrame, jaccard: Jaccard, boundary: int | None = Non
     to_pivots = members.where(F.col("pivot") != F.col("node")).select("node", "pivot")
     groups = connected_components(_verified(to_pivots, ranked, jaccard).select("a", "b"))
     grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    remaining = _verified(_pairs_across_groups(stored(grouped.drop("pivot"))), ranked, jaccard)
+    remaining = _verified(_pairs_across_groups(stored(grouped.drop("pivot")), ranked, jaccard), ranked, jaccard)
     return remaining.select("a", "b").union(groups)
 
 
@@ -72,7 +73,7 @@ def all_links(sets: DataFrame, jaccard: Jaccard, boundary: int | None = None) ->
     """``(a, b, similarity)`` for every pair that reaches the threshold; see ``spanning_links``."""
     ranked = _rarest_first(sets, jaccard)
     ungrouped = _list_members(ranked, jaccard, boundary).withColumn("component", F.col("node"))
-    return _verified(_pairs_across_groups(ungrouped), ranked, jaccard)
+    return _verified(_pairs_across_groups(ungrouped, ranked, jaccard), ranked, jaccard)
 
 
 def cheapest_boundary(ranked: DataFrame, jaccard: Jaccard) -> int:
@@ -156,21 +157,40 @@ def _list_members(ranked: DataFrame, jaccard: Jaccard, boundary: int | None) ->
     return members
 
 
-def _pairs_across_groups(grouped: DataFrame) -> DataFrame:
+def _bitmaps(ranked: DataFrame) -> DataFrame:
+    """Every shared element of a set flips one of 512 bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020)."""
+    elements = ranked.select("node", F.explode("shared").alias("element"))
+    word = F.pmod(F.shiftright("element", 6), len(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(element & 63))")
+    words = [F.bit_xor(F.when(word == i, bit).otherwise(0)).alias(name) for i, name in enumerate(_BITMAP_WORDS)]
+    return elements.groupBy("node").agg(F.count("*").alias("n_shared"), *words)
+
+
+def _bitmaps_agree(other: Column, jaccard: Jaccard) -> Column:
+    """Each bit in which two bitmaps differ stands for an element that only one of the sets has."""
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(other[name])) for name in _BITMAP_WORDS)
+    best_overlap = F.shiftright(F.col("n_shared") + other["n_shared"] - differing, 1)
+    return other["size"] <= jaccard.reach(F.col("size"), best_overlap)
+
+
+def _pairs_across_groups(grouped: DataFrame, ranked: DataFrame, jaccard: Jaccard) -> DataFrame:
     """Members outside the main group of their list scan that list, a tile of it in each task."""
     mixed = grouped.groupBy("key", "component").count().groupBy("key")
     mixed = mixed.agg(
         F.count("*").alias("n_groups"), F.sum("count").alias("length"), F.max_by("component", "count").alias("main")
     )
     listed = salted_join(grouped, stored(mixed.where("n_groups > 1")), ["key"], count="length")
+    listed = stored(listed.join(_bitmaps(ranked), "node"))
     tiles, is_outside = F.ceil(F.col("length") / _TILE_ROWS), F.col("component") != F.col("main")
 
     scanning = listed.where(is_outside).withColumn("tile", F.explode(indexes(tiles)))
-    other = F.struct("node", "size", "reach", "component", is_outside.alias("is_outside")).alias("other")
+    described = ("node", "size", "reach", "component", "n_shared", *_BITMAP_WORDS)
+    other = F.struct(*described, is_outside.alias("is_outside")).alias("other")
     scanned = listed.select("key", F.pmod(F.xxhash64("node"), tiles).alias("tile"), other)
-    met = scanning.join(scanned, ["key", "tile"]).where(_within_reach(F.col("other")))
     once = ~F.col("other.is_outside") | (F.col("component") < F.col("other.component"))
-    return met.where(once).select(F.least("node", "other.node"), F.greatest("node", "other.node"))
+    plausible = once & _within_reach(F.col("other")) & _bitmaps_agree(F.col("other"), jaccard)
+    met = scanning.join(scanned, ["key", "tile"]).where(plausible)
+    return met.select(F.least("node", "other.node"), F.greatest("node", "other.node"))
 
 
 def _verified(candidates: DataFrame, ranked: DataFrame, jaccard: Jaccard) -> DataFrame:

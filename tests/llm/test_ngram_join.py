@@ -82,14 +82,29 @@ def test_odd_rows_and_ties(table):
     assert bag(near_duplicate_groups(with_clashing_columns(table(rows)), 1, 0.85)) == bag(expected)
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(table, monkeypatch):
-    compared, verified = [], set_join._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of pairs whose sets are intersected."""
+    counts, verified = [], set_join._verified
 
     def counting(candidates, *rest):
-        compared.append(candidates.distinct().count())
+        counts.append(candidates.distinct().count())
         return verified(candidates, *rest)
 
     monkeypatch.setattr(set_join, "_verified", counting)
+    return counts
+
+
+def test_a_large_group_just_below_the_threshold_is_not_compared_pair_by_pair(table, compared):
+    chance, texts = random.Random(1), []
+    for key in range(500):
+        edits = chance.sample(range(300), 4)
+        texts.append(" ".join(f"{key}-{i}" if i in edits else word for i, word in enumerate(prose(0, 300).split())))
+    assert bag(near_duplicate_groups(table(enumerate(texts)), 4, 0.85)) == brute_force(texts, 4, 0.85)
+    assert sum(compared) < 500**2 / 2 / 10
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(table, compared):
     rows = [(key, f"{prose(key % 2, 100)} page {key}") for key in range(1500)] + [(None, prose(0, 100)), (-1, "")]
     kept = drop_near_duplicates(with_clashing_columns(table(rows)))
     assert {row.doc_id for row in kept.collect()} == {0, 1, None, -1}
