@@ -71,7 +71,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity under a lexicon learned from the training labels."""
-    scored = score_toxicity(read_corpus(spark, data_dir), corpus_lexicon(spark, data_dir), keep=["doc_id"])
+    scored = score_toxicity(read_corpus(spark, data_dir), corpus_lexicon(spark, data_dir))
     return _with_prediction(scored, 0.5)
 
 

@@ -127,9 +127,9 @@ def _exceptions(examples: DataFrame, lexicon: Lexicon, max_phrases: int) -> list
 
 def _midpoint(examples: DataFrame, lexicon: Lexicon) -> float:
     """Halfway between the lowest and the highest density that, as the limit, make the fewest errors."""
-    scored = score_toxicity(examples, lexicon, keep=["label"]).where(F.col("density") > 0)
     step = F.floor(F.log2("density") * _DENSITY_STEPS_PER_DOUBLING)
-    balances = sorted(scored.groupBy(step).agg(F.sum(2 * F.col("label") - 1)).collect())
+    tallies = score_toxicity(examples, lexicon).groupBy(step).agg(F.sum(2 * F.col("label") - 1)).collect()
+    balances = sorted(tally for tally in tallies if tally[0] is not None)
     if not balances:
         return lexicon.midpoint
     errors, fewest, floor, best = 0, math.inf, 0.0, (0.0, 0.0)

@@ -4,13 +4,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.llm.batches import map_slices, valid_text
-from pointfold.llm.expressions import packed
+from pointfold.llm.batches import valid_text
 from pointfold.llm.folding import folded_words
 
 # A lexicon travels with every task.
@@ -70,30 +68,32 @@ def spaced(words: Sequence[str]) -> str:
     return f" {' '.join(words)} "
 
 
-def score_toxicity(
-    docs: DataFrame, lexicon: Lexicon, text: str = "text", keep: Sequence[str] | None = None
-) -> DataFrame:
-    """The columns to ``keep`` (by default all), and ``n_matches``, ``density`` and ``score`` of each text.
+def toxicity(text: Column | str, lexicon: Lexicon) -> Column:
+    """``struct<n_matches, density, score>`` of a whole text. The score rises from 0 towards 1 with the density.
 
-    The score rises from 0 towards 1 with the density and depends on nothing but the whole text, so equal
-    texts tie. Null and empty texts score 0, as does everything under an empty lexicon. Columns that bear
-    the name of a result are replaced.
+    Equal texts tie. Null and empty texts score 0, as does everything under an empty lexicon.
     """
     matcher, padding, power, midpoint = Matcher(lexicon), lexicon.padding, lexicon.length_power, lexicon.midpoint
 
-    def measure(content: str) -> tuple[int, float]:
+    def measure(content: str) -> dict[str, float]:
         words = folded_words(content)
         weights = [weight for _, weight in matcher.matches(spaced(words))]
-        return len(weights), sum(weights) / (len(words) + padding) ** power
+        density = sum(weights) / (len(words) + padding) ** power
+        return {"n_matches": len(weights), "density": density, "score": density**2 / (density**2 + midpoint**2)}
 
-    def score(texts: pa.Array) -> list[np.ndarray]:
-        n_matches, density = map(np.array, zip(*map(measure, texts.to_pylist()), strict=True))
-        return [n_matches, density, density**2 / (density**2 + midpoint**2)]
+    @F.arrow_udf("struct<n_matches: bigint, density: double, score: double>")
+    def lexicon_matches(texts: pa.Array) -> pa.Array:
+        return pa.array([measure(content.as_py()) for content in texts])
 
-    return map_slices(docs, valid_text(text), score, "n_matches bigint, density double, score double", keep)
+    return lexicon_matches(valid_text(text))
+
+
+def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+    """Add the three figures of ``toxicity`` to every row, in place of any columns of their names."""
+    figures = toxicity(text, lexicon)
+    return docs.withColumns({name: figures[name] for name in ("n_matches", "density", "score")})
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5, text: str = "text") -> DataFrame:
     """The rows that score below ``threshold``, with all their columns unchanged."""
-    scored = score_toxicity(packed(docs), lexicon, f"row.`{text}`")
-    return scored.where(F.col("score") < threshold).select("row.*")
+    return docs.where(toxicity(text, lexicon)["score"] < threshold)

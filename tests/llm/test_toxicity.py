@@ -34,7 +34,9 @@ def test_scores_by_hand(table):
         "": (0, 0),
         None: (0, 0),
     }
-    rows = sorted(score_toxicity(table(enumerate(texts)), LEXICON, keep=["doc_id"]).collect())
+    scored = score_toxicity(table(enumerate(texts)), LEXICON)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("lexicon_matches") == 1
+    rows = sorted(scored.collect())
     assert [(row.n_matches, row.density) for row in rows] == list(texts.values())
     assert [row.score for row in rows[:2]] == approx([0.5, 0])
 
