@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from pointfold.llm.expressions import or_empty
 
 # The bytes of text, or elements of lists, that a function sees at once. A longer value comes whole.
-_SLICE_LENGTH = 2 << 20
+_SLICE_LENGTH = 512 << 10
 
 
 def valid_text(text: Column | str) -> Column:
@@ -43,6 +43,8 @@ def map_slices(
             for piece in _slices(batch):
                 *kept, last = piece.columns
                 yield pa.RecordBatch.from_arrays([*kept, *function(last)], result.names)
+            # Otherwise a worker keeps its peak while it idles beside the JVM.
+            pa.default_memory_pool().release_unused()
 
     return inputs.mapInArrow(apply, result).toDF(*names, *added.names)
 
