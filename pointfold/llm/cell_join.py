@@ -1,21 +1,26 @@
 """Comparing the visitors of each index cell with its residents, however crowded the cell is.
 
-A cell is cut into tiles of bounded size. A tile returns one row per linked vector, with a count and a
-spanning link, so pairs are never written out. Vectors of one *ball* are known to be linked and are not
-compared, which keeps the work for a flood of near copies in proportion to their number.
+A cell is cut into tiles of bounded size. Vectors first travel there as *sketches* of one byte per value,
+and follow in full only where their sketch leaves a link possible. A tile returns one row per linked vector,
+with a count and a spanning link, so pairs are never written out. Vectors of one *ball* are known to be
+linked and are not compared, which keeps the work for a flood of near copies in proportion to their number.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointfold.llm.batches import bytes_of
 from pointfold.llm.multi_index import visits
 from pointfold.operators.layout import lookup
 from pointfold.workspace import stored
 
 _TILE_RESIDENTS, _TILE_VISITORS = 1024, 2048
+_TILE_KEY = ("dim", "cell", "resident_part", "visitor_part")
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -25,18 +30,28 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def linked_vectors(placed: DataFrame, threshold: float) -> DataFrame:
+def sketches(rows: np.ndarray) -> np.ndarray:
+    """Each row scaled so that its largest magnitude is 127, and rounded."""
+    return np.rint(127 * rows / np.abs(rows).max(axis=1, keepdims=True)).astype(np.int8)
+
+
+def linked_vectors(placed: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Rows ``(node, n_links, root)``: a node's counts add up to its links, and the roots connect them.
 
-    ``placed`` is ``(node, copies, vector, cells, ball)``, with the home first in ``cells``. A link to a node
-    counts once for each of its ``copies``.
+    ``placed`` is ``(node, copies, sketch, cells, ball)``, with the home first in ``cells``, and ``vectors`` is
+    ``(node, vector)``. A link to a node counts once for each of its ``copies``.
     """
 
+    def screen(tile: pa.Table) -> pa.Table:
+        return tile.drop_columns("sketch").filter(_may_link(tile, threshold))
+
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
-    tiles = _tiles(placed).groupBy("dim", "cell", "resident_part", "visitor_part")
-    compared = tiles.applyInArrow(compare, "node bigint, n_links bigint, root bigint")
+    tiles = _tiles(placed)
+    candidates = stored(tiles.groupBy(*_TILE_KEY).applyInArrow(screen, tiles.drop("sketch").schema))
+    in_full = candidates.join(vectors, "node").groupBy(*_TILE_KEY)
+    compared = in_full.applyInArrow(compare, "node bigint, n_links bigint, root bigint")
     members = placed.where(F.col("ball").isNotNull())
     balls = members.groupBy("ball").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
     implied = lookup(members, balls, ["ball"]).select("node", F.col("total") - F.col("copies"), "root")
@@ -70,7 +85,7 @@ def _tiles(placed: DataFrame) -> DataFrame:
 
     Residents count among the visitors of their own cell. A mere visitor carries only its home cell along.
     """
-    stays = placed.select("*", F.size("vector").alias("dim"), F.explode("cells").alias("cell"))
+    stays = placed.select("*", F.length("sketch").alias("dim"), F.explode("cells").alias("cell"))
     stays = stays.withColumn("at_home", F.col("cell") == F.col("cells")[0])
     stays = lookup(stays, stored(_parts(stays)), ["dim", "cell"])
     is_inside, draw = F.col("ball") == F.col("main"), F.xxhash64("node")
@@ -94,6 +109,23 @@ def _tiles(placed: DataFrame) -> DataFrame:
     return tiled.withColumn("cells", F.when(F.col("resides"), F.col("cells")).otherwise(F.slice("cells", 1, 1)))
 
 
+def _may_link(tile: pa.Table, threshold: float) -> np.ndarray:
+    """Mark every row that has a link on the other side of the tile, and some that nearly do.
+
+    Rounding moves each value by at most a half, which bounds the angle between a vector and its sketch.
+    """
+    resides, nodes, balls = (tile[name].to_numpy() for name in ("resides", "node", "ball"))
+    rows = bytes_of(tile["sketch"].combine_chunks())[0].view(np.int8).reshape(len(tile), -1).astype(np.float64)
+    norms = np.linalg.norm(rows, axis=1, keepdims=True)
+    rows /= norms
+    slack = math.asin(min(math.sqrt(rows.shape[1]) / 2 / norms.min(), 1))
+    close = rows[~resides] @ rows[resides].T >= math.cos(min(math.acos(threshold) + 2 * slack, math.pi))
+    close &= (nodes[~resides, None] != nodes[resides]) & (balls[~resides, None] != balls[resides])
+    marked = np.empty(len(tile), bool)
+    marked[~resides], marked[resides] = close.any(axis=1), close.any(axis=0)
+    return marked
+
+
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("resides")
     n_visitors = np.count_nonzero(~tile["resides"].to_numpy())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pointfold.functions.vectors import magnitude, ticket, well_formed
 from pointfold.llm.batches import map_slices
-from pointfold.llm.cell_join import linked_vectors, unit_rows
+from pointfold.llm.cell_join import linked_vectors, sketches, unit_rows
 from pointfold.llm.classes import with_component_id
 from pointfold.llm.multi_index import MultiIndex, visits
 from pointfold.operators.layout import salted_join
@@ -76,7 +76,7 @@ def near_duplicate_vectors(
     sample, count = _sample(usable, sample_rows)
     index, measured = _audited_index(usable, sample, math.ceil(count / cell_rows), threshold, recall)
     placed = stored(_placed(usable, index, _ball_centres(sample, threshold), threshold))
-    found = stored(linked_vectors(placed, threshold))
+    found = stored(linked_vectors(placed, usable.select("node", "vector"), threshold))
     discard(placed)
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     named = with_component_id(classes.drop("vector"), found.select("node", "root")).join(degrees, "node", "left")
@@ -163,17 +163,21 @@ def _ball_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def _placed(vectors: DataFrame, index: MultiIndex, centres: np.ndarray, threshold: float) -> DataFrame:
-    """Add the ``cells`` to visit, and the ``ball``: a centre that is within half the angle of a link."""
+    """Each node's ``sketch``, the ``cells`` to visit, and the ``ball``: a centre within half the angle of a link."""
     least_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
 
     def place(batch: pa.Array) -> list[pa.Array]:
         cells, balls = np.empty((len(batch), index.probes), np.int32), np.full(len(batch), -1, np.int32)
+        sketched = np.empty(len(batch), object)
         for places, block in _unit_blocks(batch):
             cells[places] = index.traverse(block)
+            sketched[places] = [sketch.tobytes() for sketch in sketches(block)]
             if block.shape[1] == index.dim:
                 members, numbers = np.nonzero(block @ centres.T >= least_cosine)
                 balls[places[members]] = numbers
         offsets = np.arange(len(batch) + 1) * index.probes
-        return [pa.ListArray.from_arrays(offsets, cells.ravel()), pa.array(balls, mask=balls < 0)]
+        visited = pa.ListArray.from_arrays(offsets, cells.ravel())
+        return [pa.array(sketched, pa.binary()), visited, pa.array(balls, mask=balls < 0)]
 
-    return map_slices(vectors, F.col("vector"), place, "cells array<int>, ball int", ["node", "copies", "vector"])
+    schema = "sketch binary, cells array<int>, ball int"
+    return map_slices(vectors, F.col("vector"), place, schema, ["node", "copies"])

@@ -1,7 +1,9 @@
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pointfold.llm import cell_join, jobs
@@ -40,6 +42,33 @@ def test_borderline_pairs_are_found_in_few_cells_and_none_below_the_threshold(ta
     assert found.recall >= 0.98 and found.probes < 40
 
 
+@pytest.mark.parametrize("dim", [2, 3, 64, 1000])
+@pytest.mark.parametrize("noise", [0.001, 0.3])
+def test_sketches_never_rule_out_a_pair_exactly_at_the_threshold(dim, noise):
+    random = np.random.default_rng(dim)
+    for original in unit(random.standard_cauchy(size=(300, dim))):
+        pair = unit(original + noise * unit(random.normal(size=(2, dim))))
+        sketches = [sketch.tobytes() for sketch in cell_join.sketches(pair)]
+        tile = {"node": [1, 2], "resides": [False, True], "ball": pa.nulls(2, pa.int32()), "sketch": sketches}
+        assert cell_join._may_link(pa.table(tile), min(pair[0] @ pair[1], 1)).all()
+
+
+def test_only_vectors_with_a_possible_link_travel_in_full(spark, table, monkeypatch):
+    in_full, compare = spark.sparkContext.accumulator(0), cell_join._compare_tile
+
+    def counting(tile, threshold):
+        in_full.add(len(tile))
+        return compare(tile, threshold)
+
+    monkeypatch.setattr(cell_join, "_compare_tile", counting)
+    # The last values are zero, so that every sketch ends in NUL bytes.
+    originals = np.pad(np.random.default_rng(4).normal(size=(1000, 30)), ((0, 0), (0, 2)))
+    vectors = np.vstack([originals, originals[:5] + 0.01])
+    found = near_duplicate_vectors(table(enumerate(vectors.tolist()), SCHEMA), cell_rows=32)
+    assert [row.n_links for row in sorted(found.rows.collect())] == true_links(vectors).sum(1).tolist()
+    assert 10 <= in_full.value <= 20
+
+
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr(cell_join, "_TILE_RESIDENTS", 40)
@@ -47,14 +76,15 @@ def small_tiles(monkeypatch):
 
 
 def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark, table, small_tiles, monkeypatch):
-    comparisons, compare = spark.sparkContext.accumulator(0), cell_join._compare_tile
+    comparisons = spark.sparkContext.accumulator(0)
 
-    def counting(tile, threshold):
+    def counting(compare, tile, threshold):
         residents = sum(tile["resides"].to_pylist())
         comparisons.add(residents * (len(tile) - residents))
         return compare(tile, threshold)
 
-    monkeypatch.setattr(cell_join, "_compare_tile", counting)
+    for name in ("_may_link", "_compare_tile"):
+        monkeypatch.setattr(cell_join, name, partial(counting, getattr(cell_join, name)))
     random = np.random.default_rng(3)
     vectors = np.vstack([1 + random.normal(size=(2000, 16)) * 0.05, random.normal(size=(300, 16))])
     found = near_duplicate_vectors(table(enumerate(vectors.tolist()), SCHEMA))
