@@ -2,7 +2,8 @@
 
 A task lays the symbols of all distinct words of a slice end to end in one array. Each pass finds every
 word's pair of lowest rank and merges it, in all words at once; finished words then leave the array. So
-the number of passes follows the longest word, not the amount of text.
+the number of passes follows the longest word, not the amount of text. To keep that short, words are cut
+beforehand between any two bytes that no merge can join, which changes no token.
 """
 
 import re
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.llm.batches import bytes_of, map_slices, offsets_from, offsets_of, pieces_of, valid_text
+from pointfold.llm.batches import bytes_of, map_slices, offsets_of, pieces_of, valid_text
 from pointfold.llm.pretokenize import word_starts
 from pointfold.llm.vocabulary import NO_MERGE, Vocabulary
 
@@ -88,10 +89,21 @@ def _special_spans(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary
 
 
 def _merge_words(words: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArray:
-    """The ids of each word. ``ranks`` holds, for every symbol, that of its merge with the next one."""
+    """The ids of each word."""
     data, offsets = bytes_of(words)
-    symbols = vocabulary.byte_ids[data]
-    owners = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = ~vocabulary.seams[data[:-1], data[1:]]
+    cuts[offsets] = True
+    pieces = np.cumsum(cuts, dtype=np.int32)
+    ids, owners = _merge_pieces(vocabulary.byte_ids[data], pieces[:-1], vocabulary)
+    return pa.ListArray.from_arrays(np.searchsorted(owners, pieces[offsets]), ids)
+
+
+def _merge_pieces(symbols: np.ndarray, owners: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Merge within each run of equal ``owners``, and return the symbols that are left with their owners.
+
+    ``ranks`` holds, for every symbol, that of its merge with the next one.
+    """
     ranks = np.full(len(symbols), NO_MERGE, np.int32)
     stale = np.ones(len(symbols), bool)
     done_symbols, done_owners = [symbols[:0]], [owners[:0]]
@@ -116,8 +128,8 @@ def _merge_words(words: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArray:
         symbols, owners, ranks, stale = symbols[left], owners[left], ranks[left], stale[left]
 
     owners = np.concatenate(done_owners)
-    ids = np.concatenate(done_symbols)[np.argsort(owners, kind="stable")]
-    return pa.ListArray.from_arrays(offsets_from(np.bincount(owners, minlength=len(words))), ids)
+    order = np.argsort(owners, kind="stable")
+    return np.concatenate(done_symbols)[order], owners[order]
 
 
 def _without_overlaps(merges: np.ndarray) -> np.ndarray:

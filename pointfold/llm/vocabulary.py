@@ -17,12 +17,15 @@ _PRINTABLE_BYTES = (range(0x21, 0x7F), range(0xA1, 0xAD), range(0xAE, 0x100))
 
 @dataclass(frozen=True)
 class Vocabulary:
+    """``seams[a, b]`` tells whether any merge joins a token that ends in byte a to one that starts with b."""
+
     tokens: pa.BinaryArray
     byte_ids: np.ndarray
     special_ids: dict[bytes, int]
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    seams: np.ndarray
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> Self:
@@ -45,6 +48,9 @@ class Vocabulary:
         triples = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int32).reshape(-1, 3)
         keys = _pair_keys(triples[:, 0], triples[:, 1])
         ranks = np.argsort(keys)
+        seams = np.zeros((256, 256), bool)
+        for left, right in merges:
+            seams[to_bytes[ord(left[-1])], to_bytes[ord(right[0])]] = True
         return cls(
             tokens=pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)], pa.binary()),
             byte_ids=np.array([ids[letter] for letter in letters], np.int32),
@@ -53,6 +59,7 @@ class Vocabulary:
             pair_keys=np.append(keys[ranks], np.iinfo(np.int64).max),
             pair_ranks=np.append(ranks, NO_MERGE).astype(np.int32),
             merged_ids=triples[:, 2].copy(),
+            seams=seams,
         )
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,19 @@ def test_odd_rows_round_trip(table, vocabulary, library):
     assert_clashing_columns_survive(both.drop("text", "token_ids", "decoded"))
 
 
+def test_a_very_long_word_takes_few_passes(vocabulary, library, monkeypatch):
+    passes, choose = [], bpe._without_overlaps
+
+    def counting(merges):
+        passes.append(len(merges))
+        return choose(merges)
+
+    monkeypatch.setattr(bpe, "_without_overlaps", counting)
+    word = "".join(random.Random(2).choices(string.ascii_lowercase, k=200_000))
+    assert bpe._encode(pa.array([word]), vocabulary).to_pylist() == [expected_ids(library, word)]
+    assert len(passes) < 200
+
+
 def test_decoding_skips_unknown_ids_and_mends_cut_characters(table, vocabulary, library):
     cut = expected_ids(library, "ok 🙂")[:-1] + expected_ids(library, "字")[:1]
     rows = table([(1, None), (2, [None, -5, 15496, 10**12]), (3, cut)], "id int, token_ids array<bigint>")
