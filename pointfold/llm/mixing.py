@@ -3,11 +3,10 @@
 A source's weight is its share of the tokens raised to an exponent, from 1 (the natural mix) down to 0
 (equal weights). Its documents are hashed into blocks, and every epoch visits the blocks in a new
 permutation until the source's budget is spent. Only block totals are ever sorted, so the largest source
-is spread over tasks like any other.
+is spread over tasks like any other. The sources themselves stay in a table, so there may be any number.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,12 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointfold.llm.expressions import packed, unpacked, words_of
-from pointfold.operators.layout import indexes, local_table
+from pointfold.operators.layout import indexes, lookup
 from pointfold.operators.numbering import with_preceding_total
 from pointfold.workspace import stored
 
-# One row per source is collected and broadcast.
-MAX_SOURCES = 200_000
+# The exponent is found from a histogram of source sizes, which has fewer than 63 times this many bins.
+_BINS_PER_DOUBLING = 2048
 _BISECTIONS = 60
 
 
@@ -49,20 +48,28 @@ class Mixture:
     def tokens_to_draw(self, available: int) -> int:
         return available if self.budget is None else self.budget
 
-    def exponent(self, tokens: np.ndarray) -> float:
-        """The largest exponent that reaches the entropy, raised as far as the limit on epochs demands."""
-        budget = self.tokens_to_draw(tokens.sum())
-        if budget > self.max_epochs * tokens.sum():
-            raise ValueError(f"{budget} tokens are more than {self.max_epochs} epochs of {tokens.sum()}")
+    def exponent(self, tokens: np.ndarray, sources: np.ndarray | int = 1) -> float:
+        """The largest exponent that reaches the entropy, raised as far as the limit on epochs demands.
 
-        natural, greatest = _entropy(tempered(tokens, 1)), math.log(len(tokens))
+        ``sources`` says how many sources have each number of ``tokens``.
+        """
+        available = round((sources * tokens).sum())
+        budget = self.tokens_to_draw(available)
+        if budget > self.max_epochs * available:
+            raise ValueError(f"{budget} tokens are more than {self.max_epochs} epochs of {available}")
+
+        def entropy_at(exponent: float) -> float:
+            weights = tempered(tokens, exponent, sources)
+            return -(sources * weights) @ np.log(weights)
+
+        natural, greatest = entropy_at(1), entropy_at(0)
         target = (natural + 3 * greatest) / 4 if self.entropy is None else self.entropy * greatest
 
         def too_uneven(exponent: float) -> bool:
-            return _entropy(tempered(tokens, exponent)) < target - 1e-14
+            return entropy_at(exponent) < target - 1e-14
 
         def within_epochs(exponent: float) -> bool:
-            return (tempered(tokens, exponent) * budget <= self.max_epochs * tokens).all()
+            return (tempered(tokens, exponent, sources) * budget <= self.max_epochs * tokens).all()
 
         return max(_first_exponent(too_uneven), _first_exponent(within_epochs))
 
@@ -70,9 +77,10 @@ class Mixture:
 DEFAULT_MIXTURE = Mixture()
 
 
-def tempered(tokens: np.ndarray, exponent: float) -> np.ndarray:
-    powers = (tokens / tokens.sum()) ** exponent
-    return powers / powers.sum()
+def tempered(tokens: np.ndarray, exponent: float, sources: np.ndarray | int = 1) -> np.ndarray:
+    """The weight of one source of each size, if there are so many ``sources`` of that size."""
+    powers = tokens**exponent
+    return powers / (sources * powers).sum()
 
 
 def mix_sources(
@@ -91,8 +99,8 @@ def mix_sources(
     meets its budget to within half a document, and none is ever cut.
 
     Rows without tokens, such as null and empty texts, are never drawn, so an empty table gives an empty
-    one. A null source is a source like any other; more than ``MAX_SOURCES`` are refused. Repeated rows and
-    rows without a key are separate documents. Columns that bear the name of a result are replaced.
+    one. A null source is a source like any other. Repeated rows and rows without a key are separate
+    documents. Columns that bear the name of a result are replaced.
     """
     # In a struct a null source groups and joins like the others.
     origin = F.struct(F.col(source).cast("string").alias("name"))
@@ -101,10 +109,10 @@ def mix_sources(
     rows = packed(docs, origin=origin, draw=F.xxhash64(F.lit(mixture.seed), identity), n_tokens=n_tokens)
     rows = _with_blocks(rows, mixture.block_documents)
 
-    blocks = stored(rows.groupBy("number", "block").agg(F.sum("n_tokens").alias("size")).where("size > 0"))
-    in_block = Window.partitionBy("number", "block").orderBy("draw", "n_tokens")
+    blocks = stored(rows.groupBy("origin", "block").agg(F.sum("n_tokens").alias("size")).where("size > 0"))
+    in_block = Window.partitionBy("origin", "block").orderBy("draw", "n_tokens")
     before = F.sum("n_tokens").over(in_block.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_tokens")
-    visits = rows.withColumn("offset", before).join(_schedule(blocks, mixture), ["number", "block"])
+    visits = rows.withColumn("offset", before).join(_schedule(blocks, mixture), ["origin", "block"])
 
     spent = F.col("start") + F.col("offset")
     drawn = visits.where((F.col("n_tokens") > 0) & (spent + F.col("n_tokens") / 2 <= F.col("budget")))
@@ -112,10 +120,6 @@ def mix_sources(
     return unpacked(drawn, results | {"position": spent / F.col("budget")})
 
 
-def _entropy(weights: np.ndarray) -> float:
-    return -(weights @ np.log(weights))
-
-
 def _first_exponent(holds: Callable[[float], bool]) -> float:
     """Bisect for the point in [0, 1] from which on a condition holds; 1 if it never does."""
     low, high = 0.0, 0.0 if holds(0.0) else 1.0
@@ -126,39 +130,40 @@ def _first_exponent(holds: Callable[[float], bool]) -> float:
 
 
 def _with_blocks(rows: DataFrame, block_documents: int) -> DataFrame:
-    """Add the ``number`` of the row's source and its ``block`` there."""
-    sources = rows.groupBy("origin").count().orderBy("origin").limit(MAX_SOURCES + 1).collect()
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
-    listed = [
-        (origin.asDict(), number, math.ceil(count / block_documents))
-        for number, (origin, count) in enumerate(sources)
-    ]
-    table = local_table(rows.sparkSession, listed, "origin struct<name: string>, number int, n_blocks bigint")
-    return rows.join(F.broadcast(table), "origin").withColumn("block", F.pmod("draw", "n_blocks"))
+    """Add the row's ``block`` within its source."""
+    sources = stored(rows.groupBy("origin").agg(F.ceil(F.count("*") / block_documents).alias("n_blocks")))
+    return lookup(rows, sources, ["origin"]).withColumn("block", F.pmod("draw", "n_blocks"))
 
 
 def _schedule(blocks: DataFrame, mixture: Mixture) -> DataFrame:
     """Every visit of a block that begins within its source's budget, with the tokens spent at its ``start``."""
-    totals = sorted(blocks.groupBy("number").agg(F.sum("size")).collect())
-    schema = "number int, exponent double, weight double, budget double, epochs int, earlier bigint"
-    plan = local_table(blocks.sparkSession, _budgets(totals, mixture), schema)
-    visits = blocks.join(F.broadcast(plan), "number").withColumn("epoch", F.explode(indexes(F.col("epochs"))))
-    shuffled = visits.withColumn("turn", F.xxhash64(F.lit(mixture.seed), "number", "epoch", "block"))
-    ordered = with_preceding_total(shuffled, ["number", "epoch", "turn", "block"], "size", "start")
-    return ordered.withColumn("start", F.col("start") - F.col("earlier")).where("start < budget")
-
-
-def _budgets(totals: Sequence[tuple[int, int]], mixture: Mixture) -> list[tuple]:
-    """Each source's share of the budget, and the tokens that all epochs of the sources before it hold."""
-    if not totals:
-        return []
-    tokens = np.array([size for _, size in totals])
-    exponent = mixture.exponent(tokens)
-    rows, earlier = [], 0
-    for (number, size), weight in zip(totals, tempered(tokens, exponent).tolist(), strict=True):
-        budget = weight * mixture.tokens_to_draw(int(tokens.sum()))
-        epochs = max(1, math.ceil(budget / size))
-        rows.append((number, exponent, weight, budget, epochs, earlier))
-        earlier += epochs * size
-    return rows
+    budgets = _budgets(blocks.groupBy("origin").agg(F.sum("size").alias("tokens")), mixture)
+    visits = lookup(blocks, budgets, ["origin"]).withColumn("epoch", F.explode(indexes(F.col("epochs"))))
+    shuffled = visits.withColumn("turn", F.xxhash64(F.lit(mixture.seed), "origin", "epoch", "block"))
+    ordered = stored(with_preceding_total(shuffled, ["origin", "epoch", "turn", "block"], "size", "start"))
+    earlier_sources = ordered.groupBy("origin").agg(F.min("start").alias("earlier"))
+    own = lookup(ordered, earlier_sources, ["origin"]).withColumn("start", F.col("start") - F.col("earlier"))
+    return stored(own.where("start < budget"))
+
+
+def _budgets(sources: DataFrame, mixture: Mixture) -> DataFrame:
+    """From each source's ``tokens`` its weight, its share of the budget and the epochs that this begins."""
+    tokens, exponent = F.col("tokens"), _exponent(sources, mixture)
+    available, all_powers = sources.agg(F.sum(tokens), F.sum(tokens**exponent)).first()
+    weight = tokens**exponent / F.lit(all_powers)
+    budget = weight * mixture.tokens_to_draw(available or 0)
+    epochs = F.greatest(F.ceil(budget / tokens), F.lit(1)).cast("int")
+    return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": budget, "epochs": epochs})
+
+
+def _exponent(sources: DataFrame, mixture: Mixture) -> float:
+    """Sources within 0.04% of each other count at their mean size, which moves the entropy by under 1e-7.
+
+    The smallest size has a bin to itself, because it alone decides whether the limit on epochs holds.
+    """
+    smallest = sources.agg(F.min("tokens")).first()[0]
+    if smallest is None:
+        return 1.0
+    size_bin = F.when(F.col("tokens") > smallest, F.floor(F.log2("tokens") * _BINS_PER_DOUBLING))
+    bins = sources.groupBy(size_bin).agg(F.avg("tokens").alias("size"), F.count("*").alias("sources"))
+    return mixture.exponent(*np.array(sorted(bins.select("size", "sources").collect())).T)

@@ -46,6 +46,27 @@ def test_draws_meet_the_budgets_and_do_not_depend_on_partitioning(table):
     assert bag(mix_sources(docs.repartition(7), mixture, tokens="n")) == bag(rows)
 
 
+def test_sources_too_many_to_broadcast_get_the_same_weights(spark, monkeypatch):
+    monkeypatch.setattr("pointfold.operators.layout.MAX_BROADCAST_BYTES", 0)
+    docs = spark.range(330_000).selectExpr("id AS doc_id", "least(id, 220000) AS source", "9000 + id % 7919 AS n")
+    keys, mixture = np.arange(330_000), Mixture(entropy=0.9)
+    sizes = np.bincount(np.minimum(keys, 220_000), 9000 + keys % 7919)
+    weights = tempered(sizes, mixture.exponent(sizes))
+
+    drawn = mix_sources(docs, mixture, tokens="n").groupBy("source", "weight").sum("n_tokens").toArrow()
+    source, weight, spent = (column.to_numpy() for column in drawn.sort_by("source"))
+    assert source.tolist() == list(range(220_001))
+    np.testing.assert_allclose(weight, weights, rtol=1e-6)
+    assert np.abs(spent - weight * sizes.sum()).max() <= (9000 + 7919) / 2
+
+
+def test_the_limit_on_epochs_is_exact_among_sources_of_nearly_one_size(table):
+    sizes = [1_000_000, 1_000_020, 1_000_040, 10**9]
+    docs = table([(key, str(key), size) for key, size in enumerate(sizes)], "doc_id int, source string, n int")
+    weight = mix_sources(docs, Mixture(entropy=1, max_epochs=4), tokens="n").where("doc_id = 0").first().weight
+    assert weight * sum(sizes) / sizes[0] == approx(4, rel=1e-9)
+
+
 def test_odd_rows(table):
     rows = [(1, "a", "one two"), (1, "a", "one two"), (None, "a", "three"), (2, None, "word " * 100_000)]
     docs = with_clashing_columns(table([*rows, (3, "a", None), (4, "blank", ""), (5, "blank", " \n")], SCHEMA))
