@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pointfold.functions.kernels import EUCLIDEAN
 from pointfold.model import Model, arrow_vectors
 from pointfold.operators.blocks import Block, PointBlocks
+from pointfold.operators.layout import local_table
 from pointfold.operators.lloyd import cluster_totals
 from pointfold.operators.points import assemble
-from pointfold.sources.numbered import NumberedTable
+from pointfold.sources.numbered import BatchLog, NumberedTable
 from pointfold.streaming.common import writer
 
 _SET_ASIDE = "trip_id bigint, upload_ts timestamp_ntz, features array<double>"
@@ -72,7 +73,7 @@ class OnlineKMeans:
 
     def __init__(self, spark: SparkSession, output: str, model: Model, decay: float = 0.5):
         self._spark, self._output, self._model, self._decay = spark, output, model.require(2), decay
-        self._days = NumberedTable(spark, f"{output}/models", "batch", _DAYS)
+        self._days = BatchLog(spark, f"{output}/models", _DAYS, _last_updates)
         self.out_of_order = NumberedTable(spark, f"{output}/out_of_order", "batch", _SET_ASIDE)
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -81,9 +82,7 @@ class OnlineKMeans:
 
     def models(self) -> DataFrame:
         """``(upload_date, cluster_id, m, center, weight)``: the model after each day."""
-        latest = F.max_by(F.struct("m", "center", "weight"), "batch").alias("latest")
-        days = self._days.read_all().groupBy("upload_date", "cluster_id").agg(latest)
-        return days.select("upload_date", "cluster_id", "latest.*")
+        return _last_updates(self._days.read()).select("upload_date", "cluster_id", "m", "center", "weight")
 
     def apply(self, trips: DataFrame, batch: int) -> None:
         """Handle one batch. It depends on earlier batches only, so it can be run again."""
@@ -98,7 +97,9 @@ class OnlineKMeans:
                 day = self._day_for(number, day).with_points_of(blocks)
                 updated.append(self._to_arrow(day))
         if updated:
-            self._days.write(batch, self._spark.createDataFrame(pa.concat_tables(updated)).coalesce(1))
+            self._days.write(batch, self._spark.createDataFrame(pa.concat_tables(updated)))
+        else:
+            self._days.write(batch, local_table(self._spark, [], _DAYS))
 
     def _day_for(self, number: int, last: _Day | None) -> _Day:
         if last is None:
@@ -108,10 +109,9 @@ class OnlineKMeans:
         return _Day.opening(number, last.centres, last.weights * self._decay)
 
     def _open_day(self, batch: int) -> _Day | None:
-        if not (earlier := self._days.numbers(before=batch)):
+        stored = self._days.read(before=batch).withColumn("number", F.unix_date("upload_date"))
+        if not (rows := stored.orderBy(F.desc("number"), F.desc("batch"), "cluster_id").take(self._model.k)):
             return None
-        stored = self._days.read_parts(earlier[-1:]).withColumn("number", F.unix_date("upload_date"))
-        rows = stored.orderBy(F.desc("number"), "cluster_id").take(self._model.k)
         names = ("old_center", "old_weight", "m", "total")
         return _Day(rows[0].number, *(np.array([row[name] for row in rows], float) for name in names))
 
@@ -128,3 +128,9 @@ class OnlineKMeans:
                 "old_weight": day.old_weights,
             }
         )
+
+
+def _last_updates(days: DataFrame) -> DataFrame:
+    """Each day's centres as the last batch that touched the day left them."""
+    latest = F.max_by(F.struct(*days.columns), "batch").alias("latest")
+    return days.groupBy("upload_date", "cluster_id").agg(latest).select("latest.*")

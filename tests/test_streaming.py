@@ -119,6 +119,16 @@ def test_online_model_does_not_depend_on_where_batches_are_cut(spark, tmp_path,
     assert_rows(job.out_of_order.read_all().select("trip_id"), [(5,)])
 
 
+def test_online_models_of_many_batches_are_read_from_few_parts(spark, tmp_path):
+    job = OnlineKMeans(spark, str(tmp_path), MODEL)
+    for batch in range(10):
+        arrived = [] if batch == 3 else [trip(batch, 4, uploaded=24 * (batch == 9))]
+        job.apply(local_table(spark, arrived, TRIPS), batch)
+    expected = [(date(2025, 3, 9), 1, 8, [3.2, 0.0], 10.0), (date(2025, 3, 10), 1, 1, [20 / 6, 0.0], 6.0)]
+    assert_rows(job.models().where("cluster_id = 1"), expected)
+    assert {path.split("/")[-2] for path in job.models().inputFiles()} == {"part=7", "part=8", "part=9"}
+
+
 def test_with_an_interval_a_job_keeps_following_its_inbox(spark, tmp_path):
     inbox, job = tmp_path / "inbox", CsvIngest(spark, str(tmp_path))
     inbox.mkdir()
