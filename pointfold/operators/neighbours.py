@@ -1,11 +1,12 @@
 """Every point's most similar points by cosine similarity, without comparing all pairs.
 
-A hashed sample of the points serves as pivots. Each point lives in the cell of its nearest pivot
-and searches the cells of its few nearest ones (Chierichetti et al. 2007). With more cells than one
-set of pivots can offer, cells are divided again by pivots of their own, so the work per point grows
-only with the logarithm of the table. The recall of the result is measured against an exact scan for
-some of the points, and the search is widened until it is good enough. Widening keeps what was found
-and visits only new cells, so no two points are compared twice.
+A hashed sample of the directions serves as pivots. Each point lives in the cell of its nearest pivot
+(Chierichetti et al. 2007) and searches that cell first. What it finds there tells which of the next
+cells are near enough to be worth a visit, and only better matches come back from those. With more
+cells than one set of pivots can offer, cells are divided again by pivots of their own, so the work per
+point grows only with the logarithm of the table. The recall of the result is measured against an exact
+scan for some of the points, and the search is widened until it is good enough. Widening keeps what was
+found and visits only new cells, so no two points are compared twice.
 """
 
 import math
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from pointfold.functions.kernels import EUCLIDEAN, tiles
+from pointfold.functions.kernels import EUCLIDEAN
 from pointfold.functions.vectors import magnitude, ticket
 from pointfold.model import MAX_MODEL_VALUES, arrow_vectors
 from pointfold.operators.layout import lookup, task_count
@@ -26,6 +27,11 @@ from pointfold.workspace import checkpoint
 _LARGEST_CELL = 2048
 _AUDITED_POINTS = 256
 _SAME_SIMILARITY = 1e-9
+_SCORES_AT_ONCE = 1 << 18
+
+# A cell's detour is how much further from a point its pivot is than the point's own. The cell is visited if
+# that is below the reach times the distance of the last neighbour so far. The full reach misses nothing.
+_FIRST_REACH, _FULL_REACH = 0.5, 2
 
 
 def similar_points(
@@ -44,44 +50,75 @@ def similar_points(
     """
     non_zero = points.where(magnitude(F.col("features")) > 0)
     units = checkpoint(non_zero.select(F.col(key).cast("bigint").alias("id"), _unit_vector().alias("unit")))
-    n, dim = units.agg(F.count("*"), F.max(F.size("unit"))).first()
-    cells = max(n / min(max(1.5 * math.sqrt(n), 16 * count), _LARGEST_CELL), 2)
+    copies = units.groupBy(_direction(), F.size("unit").alias("dim")).count()
+    # Of the points with one direction, the first few are as good neighbours as any of the others.
+    housed = F.sum(F.least("count", F.lit(count + 1)))
+    sizes = copies.agg(F.sum("count"), F.count("*"), housed, F.max("dim")).first()
+    n, directions, n_residents, dim = (size or 0 for size in sizes)
+    cells = max(n_residents / min(max(1.5 * math.sqrt(n_residents), 16 * count), _LARGEST_CELL), 2)
     fanout = min(fanout, MAX_MODEL_VALUES // (2 * (dim or 1)))
     levels = math.ceil(math.log(cells, fanout))
-    rates = [cells ** (level / levels) / max(n, 1) for level in range(1, levels + 1)]
+    rates = [cells ** (level / levels) / max(directions, 1) for level in range(1, levels + 1)]
 
-    # How many cells each point searches. The first guess is enough for data with cluster structure.
-    width = math.ceil(math.log(cells))
-    placed = _place(units, rates, width, 2 * fanout, task_rows)
-    # Of the points with one direction, the first few are as good neighbours as any of the others.
-    residents, searched = _homes(placed, count + 1), placed.select("id", F.col("cells").alias("searched"))
-    found = checkpoint(_best(_matches(placed, residents, count, task_rows, others_only=True), count))
+    # How many cells a point may search. The first guess is enough for data with cluster structure.
+    width, reach = 2 * math.ceil(math.log(cells)), _FIRST_REACH
+    placed = _place(units, rates, width, 2 * fanout, task_rows).withColumn("searched", F.slice("cells", 1, 1))
+    residents, at_home = _homes(placed, count + 1), _without_bar(placed.withColumn("cells", F.col("searched")))
+    found = checkpoint(_best(_matches(at_home, residents, count, task_rows, others_only=True), count))
 
     def is_good_enough() -> bool:
         return found.count() == n * min(count, n - 1) and _recall(units, found, count) >= recall
 
-    while width < n and not is_good_enough():
-        width *= 2
-        wider = _place(units, rates, width, 2 * fanout, task_rows).join(searched, "id")
-        fresh = checkpoint(wider.withColumn("cells", F.array_except("cells", "searched")))
-        searched = fresh.select("id", F.concat("searched", "cells").alias("searched"))
+    while n > 1:
+        fresh = checkpoint(_next_visits(placed, found, count, reach))
         more = _matches(fresh, residents, count, task_rows, others_only=True)
         found = checkpoint(_best(found.drop("place").unionByName(more), count))
+        if (width >= n and reach >= _FULL_REACH) or is_good_enough():
+            break
+        width, reach = 2 * width, 1.5 * reach
+        searched = fresh.select("id", F.concat("searched", "cells").alias("searched"))
+        placed = _place(units, rates, width, 2 * fanout, task_rows).join(searched, "id")
     return found.withColumnRenamed("id", key)
 
 
 def _place(units: DataFrame, rates: list[float], width: int, most_pivots: int, task_rows: int) -> DataFrame:
-    """Add the nearest ``cells``, level by level. ``rates`` holds the share of points that are pivots on each."""
+    """Add the nearest ``cells`` and their ``detours``, level by level.
+
+    ``rates`` holds the share of directions that are pivots on each level.
+    """
     draw = ticket(_direction())
     top = _first_copies(units.where(draw < rates[0]), 1).orderBy(draw).take(most_pivots)
-    placed = checkpoint(units.withColumn("cells", _nearest_pivots([row.unit for row in top], width)))
+    placed = units.withColumn("nearest", _nearest_pivots([row.unit for row in top], width))
+    placed = checkpoint(placed.select("id", "unit", "nearest.*"))
     for rate in rates[1:]:
-        nearest = _best(_matches(placed, _homes(placed.where(draw < rate), 1), width, task_rows), width)
-        ranked = F.sort_array(F.collect_list(F.struct("place", "neighbor_id")))["neighbor_id"]
-        placed = checkpoint(units.join(nearest.groupBy("id").agg(ranked.alias("cells")), "id"))
+        pivots = _homes(placed.where(draw < rate), 1)
+        nearest = _best(_matches(_without_bar(placed), pivots, width, task_rows), width)
+        ranked = F.sort_array(F.collect_list(F.struct("place", "neighbor_id", _distance().alias("distance"))))
+        detours = F.transform("ranked.distance", lambda distance: distance - F.col("ranked")[0]["distance"])
+        nearest = nearest.groupBy("id").agg(ranked.alias("ranked"))
+        nearest = nearest.select("id", F.col("ranked.neighbor_id").alias("cells"), detours.alias("detours"))
+        placed = checkpoint(units.join(nearest, "id"))
     return placed
 
 
+def _next_visits(placed: DataFrame, found: DataFrame, count: int, reach: float) -> DataFrame:
+    """Each point's unsearched ``cells`` within reach, and the similarity ``bar`` that a match there must beat."""
+    last = found.where(F.col("place") == count)
+    bars = last.select("id", F.col("similarity").alias("bar"), (reach * _distance()).alias("longest"))
+    barred = placed.join(bars, "id", "left").fillna({"bar": -math.inf, "longest": math.inf})
+    near = F.slice("cells", 1, F.size(F.filter("detours", lambda detour: detour < F.col("longest"))))
+    return barred.select("id", "unit", "bar", "searched", F.array_except(near, "searched").alias("cells"))
+
+
+def _without_bar(placed: DataFrame) -> DataFrame:
+    return placed.withColumn("bar", F.lit(-math.inf))
+
+
+def _distance() -> Column:
+    """Between two unit vectors of this ``similarity``."""
+    return F.sqrt(2 - 2 * F.col("similarity"))
+
+
 def _homes(placed: DataFrame, copies: int) -> DataFrame:
     return checkpoint(_first_copies(placed, copies).select("id", "unit", F.col("cells")[0].alias("cell")))
 
@@ -108,13 +145,15 @@ def _first_copies(units: DataFrame, count: int) -> DataFrame:
 
 def _nearest_pivots(pivots: list[list[float]], width: int) -> Column:
     if not pivots:
-        return F.array(F.lit(0).cast("bigint"))
+        return F.struct(F.array(F.lit(0).cast("bigint")).alias("cells"), F.array(F.lit(0.0)).alias("detours"))
     matrix = np.array(pivots).T
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<cells: array<bigint>, detours: array<double>>")
     def nearest_pivots(vectors: pa.Array) -> pa.Array:
-        places, _ = _most_similar(EUCLIDEAN.load(vectors), matrix, width)
-        return pa.FixedSizeListArray.from_arrays(places.ravel(), places.shape[1]).cast(pa.list_(pa.int64()))
+        places, similarities = _most_similar(EUCLIDEAN.load(vectors), matrix, width, np.full(len(vectors), -np.inf))
+        cells = pa.FixedSizeListArray.from_arrays(places.ravel(), places.shape[1]).cast(pa.list_(pa.int64()))
+        distances = np.sqrt(np.maximum(2 - 2 * similarities, 0))
+        return pa.StructArray.from_arrays([cells, arrow_vectors(distances - distances[:, :1])], ["cells", "detours"])
 
     return nearest_pivots("unit")
 
@@ -122,26 +161,29 @@ def _nearest_pivots(pivots: list[list[float]], width: int) -> Column:
 def _matches(
     placed: DataFrame, homes: DataFrame, count: int, task_rows: int, others_only: bool = False
 ) -> DataFrame:
-    """For each point, the ``count`` most similar residents of each of the ``cells`` that it searches."""
+    """For each point, the ``count`` most similar residents of each of its ``cells``, if they beat its ``bar``."""
 
     def match(tile: pa.Table) -> pa.Table:
         hosts, guests = tile.filter(tile["resident"]), tile.filter(pc.invert(tile["resident"]))
         if not (len(hosts) and len(guests)):
             return pa.table({"id": tile["id"][:0], "neighbor_id": tile["id"][:0], "similarity": np.empty(0)})
         vectors = [EUCLIDEAN.load(side["unit"].combine_chunks()) for side in (guests, hosts)]
-        places, similarities = _most_similar(*vectors, count + others_only)
+        places, similarities = _most_similar(*vectors, count + others_only, guests["bar"].to_numpy())
+        ids, others = guests["id"].to_numpy(), hosts["id"].to_numpy()[places]
+        kept = similarities > -np.inf
+        if others_only:
+            kept &= others != ids[:, None]
         return pa.table(
             {
-                "id": np.repeat(guests["id"], places.shape[1]),
-                "neighbor_id": hosts["id"].take(places.ravel()),
-                "similarity": np.clip(similarities.ravel(), -1, 1),
+                "id": np.repeat(ids, kept.sum(axis=1)),
+                "neighbor_id": others[kept],
+                "similarity": np.clip(similarities[kept], -1, 1),
             }
         )
 
-    visits = placed.select("id", "unit", F.explode("cells").alias("cell"), F.lit(False).alias("resident"))
-    cells = _group_by_cell(visits.unionByName(homes.withColumn("resident", F.lit(True))), task_rows)
-    matches = cells.applyInArrow(match, "id bigint, neighbor_id bigint, similarity double")
-    return matches.where(F.col("id") != F.col("neighbor_id")) if others_only else matches
+    visits = placed.select("id", "unit", "bar", F.explode("cells").alias("cell"), F.lit(False).alias("resident"))
+    cells = _group_by_cell(visits.unionByName(_without_bar(homes).withColumn("resident", F.lit(True))), task_rows)
+    return cells.applyInArrow(match, "id bigint, neighbor_id bigint, similarity double")
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
@@ -165,17 +207,24 @@ def _group_by_cell(rows: DataFrame, task_rows: int) -> GroupedData:
     return tiled.repartition(task_count(rows), "cell", *sides).groupBy("cell", *sides)
 
 
-def _most_similar(searchers: np.ndarray, residents: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and similarities of each searcher's best residents, best first."""
+def _most_similar(
+    searchers: np.ndarray, residents: np.ndarray, count: int, bars: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places and similarities of each searcher's best residents above its bar, best first; then -inf."""
     n, count = searchers.shape[1], min(count, residents.shape[1])
-    places, similarities = np.empty((n, count), np.int64), np.empty((n, count))
-    for tile in tiles(n, residents.shape[1]):
-        scores = searchers[:, tile].T @ residents
-        rows = np.arange(len(scores))
+    places, similarities = np.zeros((n, count), np.int64), np.full((n, count), -np.inf)
+    step = math.ceil(_SCORES_AT_ONCE / residents.shape[1])
+    room = np.empty((step, residents.shape[1]))
+    for start in range(0, n, step):
+        rows = np.arange(start, min(start + step, n))
+        scores = np.matmul(searchers[:, start : start + step].T, residents, out=room[: len(rows)])
         for place in range(count):
-            best = scores.argmax(axis=1)
-            places[tile, place], similarities[tile, place] = best, scores[rows, best]
-            scores[rows, best] = -np.inf
+            lines, best = np.arange(len(rows)), scores.argmax(axis=1)
+            top = scores[lines, best]
+            scores[lines, best] = -np.inf
+            if not (better := top > bars[rows]).all():
+                rows, scores, best, top = rows[better], scores[better], best[better], top[better]
+            places[rows, place], similarities[rows, place] = best, top
     return places, similarities
 
 

@@ -141,3 +141,20 @@ def test_classifier_labels_held_out_points(spark):
     table = points_table(spark, 4 * np.eye(3)[truth] + random.normal(size=(600, 3)), kind=known)
     held_out = classify(table.where("kind IS NULL"), class_centres(table, 3, "kind")).collect()
     assert np.mean([row.predicted == f"class {truth[row.point_id]}" for row in held_out]) > 0.97
+
+
+@pytest.mark.parametrize("copies", [1, 20])
+def test_a_point_visits_only_cells_that_could_improve_its_neighbours(spark, monkeypatch, copies):
+    visited, matches = [], neighbours._matches
+
+    def recording(placed, homes, *rest, **options):
+        sizes = dict(homes.groupBy("cell").count().collect())
+        visited.extend(sizes.get(cell, 0) for row in placed.select("cells").collect() for cell in row.cells)
+        return matches(placed, homes, *rest, **options)
+
+    monkeypatch.setattr(neighbours, "_matches", recording)
+    points = np.tile(np.random.default_rng(6).normal(size=(4000 // copies, 3)), (copies, 1))
+    found = similar_points(points_table(spark, points), "point_id")
+    assert brute.neighbour_recall(found, np.arange(4000), points) >= 0.93
+    assert len(visited) < 2 * 4000
+    assert sum(visited) < 300 * 4000
