@@ -8,6 +8,8 @@ set similarity joins with theoretical guarantees", 2018).
 
 To find groups, a list is not expanded into all its pairs. Its members are first compared with its most
 typical one, which connects near copies with one link each. Only those that are then still apart are paired.
+Near copies share their subsets as well as their elements, so they are connected before any subset is
+enumerated, and the cost estimate counts only the scans that are left.
 """
 
 import logging
@@ -61,19 +63,29 @@ def spanning_links(sets: DataFrame, jaccard: Jaccard, boundary: int | None = Non
     counts as small, changes the work but never the components.
     """
     ranked = _rarest_first(sets, jaccard)
-    members = _list_members(ranked, jaccard, boundary)
-    to_pivots = members.where(F.col("pivot") != F.col("node")).select("node", "pivot")
-    groups = connected_components(_verified(to_pivots, ranked, jaccard).select("a", "b"))
-    grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    remaining = _verified(_pairs_across_groups(stored(grouped.drop("pivot")), ranked, jaccard), ranked, jaccard)
-    return remaining.select("a", "b").union(groups)
+    by_elements = _list_members(_element_entries(ranked, jaccard, 0))
+    groups = connected_components(_links_to_pivots(by_elements, ranked, jaccard))
+    listed = _mixed_lists(_with_groups(by_elements, groups), ranked)
+
+    scans = F.sum(F.when(_is_outside(), F.col("length")).otherwise(0)).alias("list_entries")
+    unsettled = ranked.drop("list_entries").join(listed.groupBy("node").agg(scans), "node")
+    if boundary := _boundary(unsettled, jaccard, boundary):
+        by_subsets = _list_members(_subset_entries(unsettled, jaccard, boundary))
+        if not by_subsets.isEmpty():
+            groups = connected_components(_links_to_pivots(by_subsets, ranked, jaccard).union(groups))
+        small = by_subsets.drop("pivot")
+        members = small.union(listed.where(F.col("size") > boundary).select(small.columns))
+        listed = _mixed_lists(_with_groups(members, groups), ranked)
+    return _verified(_pairs_across_groups(listed, jaccard), ranked, jaccard).select("a", "b").union(groups)
 
 
 def all_links(sets: DataFrame, jaccard: Jaccard, boundary: int | None = None) -> DataFrame:
     """``(a, b, similarity)`` for every pair that reaches the threshold; see ``spanning_links``."""
     ranked = _rarest_first(sets, jaccard)
-    ungrouped = _list_members(ranked, jaccard, boundary).withColumn("component", F.col("node"))
-    return _verified(_pairs_across_groups(ungrouped, ranked, jaccard), ranked, jaccard)
+    boundary = _boundary(ranked, jaccard, boundary)
+    entries = _subset_entries(ranked, jaccard, boundary).union(_element_entries(ranked, jaccard, boundary))
+    listed = _mixed_lists(_list_members(entries).withColumn("component", F.col("node")), ranked)
+    return _verified(_pairs_across_groups(listed, jaccard), ranked, jaccard)
 
 
 def cheapest_boundary(ranked: DataFrame, jaccard: Jaccard) -> int:
@@ -92,6 +104,12 @@ def cheapest_boundary(ranked: DataFrame, jaccard: Jaccard) -> int:
     return min(range(_LARGEST_BOUNDARY + 1), key=cost)
 
 
+def _boundary(ranked: DataFrame, jaccard: Jaccard, given: int | None) -> int:
+    boundary = cheapest_boundary(ranked, jaccard) if given is None else given
+    _log.info("sets of up to %d elements are small", boundary)
+    return boundary
+
+
 def _floor_divide(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
 
@@ -139,11 +157,8 @@ def _within_reach(other: Column) -> Column:
     return (other["size"] <= F.col("reach")) & (F.col("size") <= other["reach"])
 
 
-def _list_members(ranked: DataFrame, jaccard: Jaccard, boundary: int | None) -> DataFrame:
+def _list_members(entries: DataFrame) -> DataFrame:
     """The entries that may have a partner in their list, with the list's ``pivot`` if that may be one."""
-    boundary = cheapest_boundary(ranked, jaccard) if boundary is None else boundary
-    _log.info("sets of up to %d elements are small", boundary)
-    entries = _subset_entries(ranked, jaccard, boundary).union(_element_entries(ranked, jaccard, boundary))
     lists = entries.groupBy("key").agg(
         F.count("*").alias("length"),
         F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("best_case"),
@@ -157,6 +172,16 @@ def _list_members(ranked: DataFrame, jaccard: Jaccard, boundary: int | None) ->
     return members
 
 
+def _links_to_pivots(members: DataFrame, ranked: DataFrame, jaccard: Jaccard) -> DataFrame:
+    to_pivots = members.where(F.col("pivot") != F.col("node")).select("node", "pivot")
+    return _verified(to_pivots, ranked, jaccard).select("a", "b")
+
+
+def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return stored(grouped.drop("pivot"))
+
+
 def _bitmaps(ranked: DataFrame) -> DataFrame:
     """Every shared element of a set flips one of 512 bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020)."""
     elements = ranked.select("node", F.explode("shared").alias("element"))
@@ -173,16 +198,23 @@ def _bitmaps_agree(other: Column, jaccard: Jaccard) -> Column:
     return other["size"] <= jaccard.reach(F.col("size"), best_overlap)
 
 
-def _pairs_across_groups(grouped: DataFrame, ranked: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Members outside the main group of their list scan that list, a tile of it in each task."""
+def _mixed_lists(grouped: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The members of lists that hold several groups, with bitmaps and the list's ``length`` and ``main`` group."""
     mixed = grouped.groupBy("key", "component").count().groupBy("key")
     mixed = mixed.agg(
         F.count("*").alias("n_groups"), F.sum("count").alias("length"), F.max_by("component", "count").alias("main")
     )
     listed = salted_join(grouped, stored(mixed.where("n_groups > 1")), ["key"], count="length")
-    listed = stored(listed.join(_bitmaps(ranked), "node"))
-    tiles, is_outside = F.ceil(F.col("length") / _TILE_ROWS), F.col("component") != F.col("main")
+    return stored(listed.join(_bitmaps(ranked), "node"))
 
+
+def _is_outside() -> Column:
+    return F.col("component") != F.col("main")
+
+
+def _pairs_across_groups(listed: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Members outside the main group of their list scan that list, a tile of it in each task."""
+    tiles, is_outside = F.ceil(F.col("length") / _TILE_ROWS), _is_outside()
     scanning = listed.where(is_outside).withColumn("tile", F.explode(indexes(tiles)))
     described = ("node", "size", "reach", "component", "n_shared", *_BITMAP_WORDS)
     other = F.struct(*described, is_outside.alias("is_outside")).alias("other")

@@ -126,3 +126,17 @@ def test_empty_table_and_bad_parameters(table):
     for options in ({"threshold": 0.5}, {"threshold": 1.1}, {"width": 0}):
         with pytest.raises(ValueError, match="must be"):
             near_duplicate_groups(table([]), **options)
+
+
+def test_near_copies_are_connected_without_enumerating_their_subsets(table, monkeypatch):
+    counts, subset_entries = [], set_join._subset_entries
+
+    def counting(*arguments):
+        entries = subset_entries(*arguments)
+        counts.append(entries.count())
+        return entries
+
+    monkeypatch.setattr(set_join, "_subset_entries", counting)
+    rows = [(key, f"{prose(0, 100)} page {key}") for key in range(1000)]
+    assert [row.component_id for row in near_duplicate_groups(table(rows)).collect()] == [0] * len(rows)
+    assert sum(counts) == 0
