@@ -1,7 +1,8 @@
 """One k-means fit per group, for any number of groups of very unequal size.
 
 One scan finds each group's size and bounding box. Groups that are small enough are shuffled once and
-fitted inside tasks, many at a time. The large ones stay spread over the cluster and share passes.
+fitted inside tasks, a bounded run of them at a time. The large ones stay spread over the cluster and
+share passes.
 """
 
 import math
@@ -30,8 +31,8 @@ Starts = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # Counted in values, that is points times dimensions. A group is large if it exceeds a quarter of
 # one core's share of all points, kept within these two limits.
-_LEAST_LARGE_VALUES = 1 << 16
-_TASK_VALUES = 1 << 22
+_LEAST_LARGE_VALUES, _MOST_SMALL_VALUES = 1 << 16, 1 << 20
+_TASK_VALUES, _RUN_VALUES = 1 << 22, 1 << 17
 _LARGE_GROUPS_AT_ONCE = 4096
 
 _FITTED = ["cluster_id", "center", "n", "rounds"]
@@ -61,7 +62,7 @@ def fit_groups(
     sizeable = checkpoint(sizes.where(F.col("size") > (large_from or _LEAST_LARGE_VALUES)))
     total, largest = (figures.get.get(name) or 0 for name in ("total", "largest"))
     tasks = max(parallelism(points), math.ceil(total / _TASK_VALUES))
-    limit = large_from or min(max(total / (4 * parallelism(points)), _LEAST_LARGE_VALUES), _TASK_VALUES)
+    limit = large_from or min(max(total / (4 * parallelism(points)), _LEAST_LARGE_VALUES), _MOST_SMALL_VALUES)
     if largest <= limit:
         return _fit_small(points, key, tasks, start, kernel_of(metric), stopping)
 
@@ -85,12 +86,9 @@ def _starts(start: Model | Starts, lo: np.ndarray, hi: np.ndarray) -> tuple[np.n
 def _fit_small(
     points: DataFrame, key: str, tasks: int, start: Model | Starts, kernel: Kernel, stopping: Stopping
 ) -> DataFrame:
-    """A partition fits in memory: no group exceeds the limit, and ``tasks`` grows with the total."""
+    """Spark sorts each partition by key, so a worker holds one run of groups and never the partition."""
 
-    def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (parts := list(batches)):
-            return
-        rows = pa.concat_batches(parts).sort_by(key)
+    def fit_run(rows: pa.RecordBatch) -> pa.RecordBatch:
         keys = rows[key].dictionary_encode()
         matrix, groups = kernel.load(rows["features"]), keys.indices.to_numpy().astype(np.intp)
         firsts = np.flatnonzero(np.diff(groups, prepend=-1))
@@ -105,10 +103,27 @@ def _fit_small(
             counts[group, place],
             iterations[group],
         ]
-        yield pa.record_batch(columns, [key, *_FITTED])
+        return pa.record_batch(columns, [key, *_FITTED])
 
     schema = f"{_declared(points, key)}, cluster_id bigint, center array<double>, n bigint, rounds int"
-    return points.repartition(tasks, key).mapInArrow(fit_partition, schema)
+    in_order = points.repartition(tasks, key).sortWithinPartitions(key)
+    return in_order.mapInArrow(lambda batches: map(fit_run, _runs_of_groups(batches, key)), schema)
+
+
+def _runs_of_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by ``key``, cut between two groups once ``_RUN_VALUES`` have gathered."""
+    waiting, values = [], 0
+    for rows in batches:
+        if values >= _RUN_VALUES:
+            groups = pa.concat_arrays([waiting[-1][key][-1:], rows[key]]).dictionary_encode().indices.to_numpy()
+            if groups[-1]:
+                cut = np.count_nonzero(groups == 0) - 1
+                yield pa.concat_batches([*waiting, rows.slice(0, cut)])
+                waiting, values, rows = [], 0, rows.slice(cut)
+        waiting.append(rows)
+        values += len(rows["features"].flatten())
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _iterate_together(

@@ -186,3 +186,15 @@ def test_a_measure_of_the_callers_own_can_bring_a_kernel(spark):
     assert_rows(kmeans.fit(table, start, metric=metric, stopping=Stopping(2)).model.to_table(spark), expected)
     per_group = grouped.fit_groups(table, "fleet", start, metric=metric, stopping=Stopping(2))
     assert_rows(per_group.drop("fleet", "rounds"), expected)
+
+
+@pytest.mark.parametrize("size", [700, 10_000], ids=["across batches", "a batch each"])
+def test_a_worker_holds_few_groups_at_once(spark, size):
+    def start(lo, hi):
+        assert len(lo) * size < 100_000
+        return lo[:, None, :]
+
+    position = F.array(F.col("id") % size, F.col("fleet")).cast("array<double>")
+    table = spark.range(700_000).withColumn("fleet", F.floor(F.col("id") / size)).withColumn("features", position)
+    expected = [(fleet, 0, [(size - 1) / 2, float(fleet)], size, 2) for fleet in range(700_000 // size)]
+    assert_rows(grouped.fit_groups(table, "fleet", start), expected)
