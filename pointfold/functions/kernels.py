@@ -61,6 +61,10 @@ class Kernel:
             return labels, np.zeros_like(first)
         return labels, np.maximum(np.minimum(second, _OVERFLOW) * (1 - _ROUNDING) - first, 0)
 
+    def nearest(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """The labels of ``rank``, for work that has no use for margins."""
+        return self.rank(points, centres)[0]
+
     def movement(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """How far each centre went, in the unit of the margins."""
         return self.distance(before.T, after.T) if self.triangle else np.full(len(before), np.inf)
@@ -98,6 +102,15 @@ class EmbeddedKernel(Kernel):
             labels[doubtful], margins[doubtful] = super().rank(points[:, doubtful], centres)
         return labels, margins
 
+    def nearest(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        if len(centres) >= _MANY_CENTRES:
+            return super().nearest(points, centres)
+        with np.errstate(all="ignore"):
+            labels, doubtful = _screen_few(self.embed(points), self.embed(centres.T))
+        if len(doubtful):
+            labels[doubtful] = super().rank(points[:, doubtful], centres)[0]
+        return labels
+
     def movement(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         with np.errstate(all="ignore"):
             return np.linalg.norm(self.embed(before.T) - self.embed(after.T), axis=0)
@@ -136,6 +149,9 @@ class QuantizedKernel(EmbeddedKernel):
             labels[~safe] = super().rank(points[:, ~safe], centres)[0]
         return labels, np.zeros(len(labels))
 
+    def nearest(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        return self.rank(points, centres)[0]
+
 
 def tiles(n: int, k: int) -> list[slice]:
     """``n`` points in runs whose scores against ``k`` others fill one tile."""
@@ -226,6 +242,23 @@ def _screen(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
     return labels, np.sqrt(first + point_norms + doubt), np.sqrt(second + point_norms - doubt)
 
 
+def _screen_few(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Likely labels among fewer than 256 centres, and the places of the points that rounding leaves in doubt."""
+    (dim, n), k = points.shape, centres.shape[1]
+    origin, centres = centres[:, :1], centres - centres[:, :1]
+    norms = np.einsum("ij,ij->j", centres, centres)
+    factors, places = np.column_stack([-2 * centres.T, norms]), np.arange(k, dtype=np.uint8)[:, None]
+    labels, contenders = np.empty(n, np.intp), np.empty(n, np.uint8)
+    for tile in tiles(n, k):
+        extended = np.ones((dim + 1, tile.stop - tile.start))
+        offsets = np.subtract(points[:, tile], origin, out=extended[:-1])
+        scores = factors @ extended
+        doubt = 2 * _ROUNDING * (np.einsum("ij,ij->j", offsets, offsets) + norms.max())
+        close = (scores <= scores.min(axis=0) + doubt).view(np.uint8)
+        contenders[tile], labels[tile] = close.sum(axis=0, dtype=np.uint8), (close * places).max(axis=0)
+    return labels, np.flatnonzero(contenders != 1)
+
+
 def _screen_nearby(
     points: np.ndarray, centres: np.ndarray, halvings: int = 64
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -26,6 +26,11 @@ LAYOUT = "group bigint, n bigint, points binary"
 _BLOCK_BYTES = 1 << 20
 _BUFFER_BYTES = 16 << 20
 _TASK_BYTES, _MOST_TASKS = 8 << 20, 32_768
+# Adding up keeps no block, so a task can stream many. Starting one costs more than adding up 8 MB.
+_ADDING_TASK_BYTES = 128 << 20
+_WHILE_ADDING = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _BLOCK_BYTES)}
+# Up to this many values from all tasks together are collected without a shuffle.
+_FEW_TOTALS = 1 << 16
 
 # Lets adaptive execution merge the small partitions of a shuffle that feeds the cache.
 _WHILE_PACKING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -118,8 +123,7 @@ class PointBlocks:
     @property
     def table(self) -> DataFrame:
         """The blocks in ``LAYOUT``, in few enough partitions that scheduling does not dominate a pass."""
-        by_size = sum(size.bytes for size in self.sizes.values()) // _TASK_BYTES
-        return self._cached.coalesce(max(parallelism(self._cached), min(by_size, _MOST_TASKS)))
+        return self._cached.coalesce(self._tasks(_TASK_BYTES))
 
     def count(self, group: int = 0) -> int:
         return self.sizes[group].points if group in self.sizes else 0
@@ -129,11 +133,12 @@ class PointBlocks:
         return self.table.mapInArrow(lambda batches: map(describe, decode(batches)), schema)
 
     def total(
-        self, terms: Callable[[Block], dict[int, np.ndarray]], group: int | None = None
+        self, terms: Callable[[Block], dict[int, np.ndarray]], group: int | None = None, size: float = math.inf
     ) -> dict[int, np.ndarray]:
         """Add up, by key, the arrays that ``terms`` makes of each block, or of those of one group.
 
         Each task adds its own blocks first; the shuffle then spreads the rest by array position.
+        No shuffle is needed if ``size``, the number of values in all results, is known to be small.
         The results are flattened.
         """
 
@@ -146,10 +151,15 @@ class PointBlocks:
                 columns = [np.full(len(values), key), np.arange(len(values)), values]
                 yield pa.record_batch(columns, ["key", "position", "value"])
 
-        table = self.table if group is None else self.table.where(F.col("group") == group)
-        partial = table.mapInArrow(add_terms, "key bigint, position bigint, value double")
-        merged = partial.groupBy("key", "position").agg(F.sum("value")).toArrow()
-        keys, positions, values = (column.to_numpy() for column in merged.columns)
+        tasks, slot = self._tasks(_ADDING_TASK_BYTES), ["key", "position"]
+        table = self._cached if group is None else self._cached.where(F.col("group") == group)
+        partial = table.coalesce(tasks).mapInArrow(add_terms, "key bigint, position bigint, value double")
+        with defaults(table.sparkSession, _WHILE_ADDING):
+            if tasks * size <= _FEW_TOTALS:
+                merged = partial.toArrow().group_by(slot, use_threads=False).aggregate([("value", "sum")])
+            else:
+                merged = partial.groupBy(slot).agg(F.sum("value").alias("value_sum")).toArrow()
+        keys, positions, values = (merged[name].to_numpy() for name in (*slot, "value_sum"))
         order = np.lexsort((positions, keys))
         found, starts = np.unique(keys[order], return_index=True)
         return dict(zip(found.tolist(), np.split(values[order], starts)[1:], strict=True))
@@ -162,6 +172,10 @@ class PointBlocks:
 
         return PointBlocks(self.table.mapInArrow(change_blocks, LAYOUT))
 
+    def _tasks(self, task_bytes: int) -> int:
+        by_size = sum(size.bytes for size in self.sizes.values()) // task_bytes
+        return max(parallelism(self._cached), min(by_size, _MOST_TASKS))
+
 
 def split_by_group(rows: pa.RecordBatch, groups: np.ndarray) -> Iterator[Block]:
     order = np.argsort(groups, kind="stable")

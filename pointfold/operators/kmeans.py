@@ -76,7 +76,7 @@ def fit_stepwise(
     kernel, state = kernel_of(metric), Fit.starting_at(start)
     while not stopping.reached(state):
         nothing = no_totals(state.model)
-        totals = blocks.total(partial(_block_totals, kernel, state.model.centres)).get(0, nothing)
+        totals = blocks.total(partial(_block_totals, kernel, state.model.centres), None, nothing.size).get(0, nothing)
         state = state.advance(totals.reshape(nothing.shape), stopping.tolerance)
         on_iteration(state)
     return state
@@ -175,7 +175,7 @@ def squared_errors[Name: Hashable](
 
 def _block_totals(kernel: Kernel, centres: np.ndarray, block: Block) -> dict[int, np.ndarray]:
     points = kernel.load(block.vectors)
-    return {0: cluster_totals(kernel, points, kernel.rank(points, centres)[0], block.weights, len(centres))}
+    return {0: cluster_totals(kernel, points, kernel.nearest(points, centres), block.weights, len(centres))}
 
 
 def _fit_by_expression(

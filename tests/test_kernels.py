@@ -83,3 +83,16 @@ def test_many_copies_of_a_point_average_to_that_point():
     points = np.tile([[-37.43734], [0.0]], 100_000)
     sums = EUCLIDEAN.sums(points, np.zeros(100_000, np.intp), np.ones(100_000), 2)
     assert (sums / 100_000).tolist() == [[pytest.approx(-37.43734, abs=1e-13), 0], [0, 0]]
+
+
+@settings(deadline=None, derandomize=True)
+@given(
+    lattice(30),
+    lattice(80),
+    st.sampled_from(["euclidean", "manhattan", "cosine", "great_circle"]),
+    st.sampled_from([1, 1e9, 1e200]),
+)
+def test_labels_without_margins_are_the_same(points, centres, metric, stretch):
+    kernel, centres = METRICS[metric].kernel, np.vstack([centres[:1] * stretch, centres[1:]])
+    with np.errstate(all="ignore"):
+        assert kernel.nearest(points.T, centres).tolist() == kernel.rank(points.T, centres)[0].tolist()
