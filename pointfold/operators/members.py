@@ -1,7 +1,10 @@
 """Questions about the members of clusters: who they are, who stands out, and who changes sides."""
 
+import math
+from collections.abc import Iterator
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +12,11 @@ from pointfold.functions.vectors import square
 from pointfold.model import Model
 from pointfold.operators.assign import assign, remeasure
 from pointfold.operators.centroids import cluster_means
+from pointfold.operators.layout import parallelism
 from pointfold.operators.numbering import with_row_number
 
+_TASK_ROWS = 1 << 20
+
 
 def member_pages(points: DataFrame, model: Model, key: str, page_size: int = 1000) -> DataFrame:
     """Each cluster's ``key`` values in ascending order, as ``(cluster_id, page, members, n)``.
@@ -52,11 +58,17 @@ def migrations(snapshots: DataFrame, key: str, iterations: list[int]) -> DataFra
 
     Rows with the same ``key`` are copies of one point. They are counted rather than joined to each
     other, which keeps the work linear when one point has very many copies.
+
+    Grouping holds an entry for every key in its task, so the rows are first dealt to as many tasks as
+    their number calls for.
     """
+    rows = snapshots.select(F.col(key).alias("point"), "iteration", "cluster_id")
+    tasks = max(parallelism(rows), math.ceil(rows.count() / _TASK_ROWS))
+    counted = rows.mapInArrow(_count_copies, rows.withColumn("n", F.lit(1).cast("bigint")).schema)
     labels = [
         F.max(F.when(F.col("iteration") == i, F.col("cluster_id"))).alias(f"in_{i}") for i in iterations
     ]
-    copies = F.count_if(F.col("iteration") == iterations[0]).alias("copies")
+    copies = F.sum(F.when(F.col("iteration") == iterations[0], F.col("n")).otherwise(0)).alias("copies")
     moves = [
         F.struct(
             F.lit(after).alias("iteration"),
@@ -66,7 +78,8 @@ def migrations(snapshots: DataFrame, key: str, iterations: list[int]) -> DataFra
         for before, after in pairwise(iterations)
     ]
     return (
-        snapshots.groupBy(key)
+        counted.repartition(tasks, "point")
+        .groupBy("point")
         .agg(copies, *labels)
         .select("copies", F.inline(F.array(*moves)))
         .groupBy("iteration", "from_cluster", "to_cluster")
@@ -74,6 +87,13 @@ def migrations(snapshots: DataFrame, key: str, iterations: list[int]) -> DataFra
     )
 
 
+def _count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge equal rows within each batch, so that the copies of one point do not flood its task."""
+    for rows in batches:
+        counted = pa.table(rows).group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+        yield from counted.select(rows.column_names).append_column("n", counted["count_all"]).to_batches()
+
+
 def _with_cluster_figures(labelled: DataFrame, figures: DataFrame) -> DataFrame:
     """``figures`` has at most one row per centre of a ``Model``, whose size is checked."""
     return labelled.join(F.broadcast(figures), "cluster_id")
