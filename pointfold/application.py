@@ -88,19 +88,19 @@ def cluster_csv(
     save_model(spark, seeds, output, "seeds")
 
     def finish_iteration(now: Fit) -> None:
-        if snapshots:
-            results.snapshots(spark, output).write(now.iterations, kmeans.label(points, now, metric))
         on_iteration(now)
         working.replace(now)
 
-    fitted = kmeans.fit(
-        spread(points),
-        state,
-        metric=metric,
-        stopping=stopping,
-        on_iteration=finish_iteration,
-        stepwise=snapshots or resume,
-    )
+    def store_iteration(now: Fit, labelled: DataFrame) -> None:
+        results.snapshots(spark, output).write(now.iterations, labelled)
+        finish_iteration(now)
+
+    if snapshots:
+        fitted = kmeans.fit_with_labels(spread(points), state, store_iteration, metric=metric, stopping=stopping)
+    else:
+        fitted = kmeans.fit(
+            spread(points), state, metric=metric, stopping=stopping, on_iteration=finish_iteration, stepwise=resume
+        )
     outcome = "converged" if fitted.converged else "stopped without converging"
     log.info("%s after %d iterations with %d of %d clusters", outcome, fitted.iterations, fitted.model.k, k)
 

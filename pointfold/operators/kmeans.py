@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pointfold.functions.distances import Metric, MetricLike, kernel_of, manhattan, resolve
 from pointfold.functions.kernels import EUCLIDEAN, Kernel
 from pointfold.functions.vectors import vector_sum
-from pointfold.model import MAX_MODEL_VALUES, Model, ModelTooLarge
+from pointfold.model import MAX_MODEL_VALUES, Model, ModelTooLarge, arrow_vectors
 from pointfold.operators.assign import assign, assign_from_table, with_centres
 from pointfold.operators.blocks import Block, PointBlocks
 from pointfold.operators.centroids import cluster_means
@@ -82,6 +82,32 @@ def fit_stepwise(
     return state
 
 
+def fit_with_labels(
+    points: DataFrame,
+    start: Model | Fit,
+    on_iteration: Callable[[Fit, DataFrame], None],
+    *,
+    metric: MetricLike = "euclidean",
+    stopping: Stopping = UNTIL_CONVERGED,
+) -> Fit:
+    """A stepwise ``fit`` that reports each state together with the points as ``label`` gives them.
+
+    They are labelled from the blocks that the fit has cached, so no iteration scans ``points`` again or
+    compiles code for its centres. Use them before ``on_iteration`` returns.
+    """
+    kernel, options = resolve(metric).kernel, {"metric": metric, "stopping": stopping}
+    if kernel is None:
+        return fit(points, start, on_iteration=lambda now: on_iteration(now, label(points, now, metric)), **options)
+    carry, dim = points.drop("features").columns, Fit.starting_at(start).model.dim
+    schema = f"{points.select('features', *carry).schema.toDDL()}, cluster_id bigint, center array<double>"
+    with PointBlocks.pack(points, carry=carry, dim=dim if kernel.dense else None) as blocks:
+
+        def report(now: Fit) -> None:
+            on_iteration(now, blocks.scan(partial(_labelled_block, kernel, now), schema))
+
+        return fit_stepwise(blocks, start, on_iteration=report, **options)
+
+
 def fit_many[Name: Hashable](
     blocks: PointBlocks,
     starts: Mapping[Name, Model | Fit],
@@ -178,6 +204,12 @@ def _block_totals(kernel: Kernel, centres: np.ndarray, block: Block) -> dict[int
     return {0: cluster_totals(kernel, points, kernel.nearest(points, centres), block.weights, len(centres))}
 
 
+def _labelled_block(kernel: Kernel, fitted: Fit, block: Block) -> pa.RecordBatch:
+    labels = kernel.nearest(kernel.load(block.vectors), fitted.previous)
+    labelled = block.rows.append_column("cluster_id", pa.array(fitted.model.ids[labels]))
+    return labelled.append_column("center", arrow_vectors(fitted.model.centres.take(labels, axis=0)))
+
+
 def _fit_by_expression(
     points: DataFrame,
     state: Fit,

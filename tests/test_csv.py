@@ -16,6 +16,7 @@ from pointfold.operators.layout import local_table
 from pointfold.operators.lloyd import Stopping
 from pointfold.sources.lines import Lines
 from pointfold.sources.models import WorkingModel, load_model
+from pointfold.sources.numbered import NumberedTable
 from pointfold.sources.tables import SCHEMAS
 from pointfold.sources.trip_csv import RejectedRows, parse_rows, quarantine, validate_lines, validate_rows
 from tests import brute
@@ -217,3 +218,21 @@ def test_command_line(spark, csv_dir, tmp_path, monkeypatch):
     main([csv_dir, str(tmp_path / "out"), "1", "300", "--fields", "0", "--listing"])
     listing = sorted(row.value for row in spark.read.text(str(tmp_path / "out" / "listing")).collect())
     assert listing == [f"Centroid [center=[150.000000]] / [{value}.000000]" for value in (0, 300)]
+
+
+def test_snapshots_do_not_scan_the_stored_points_again(spark, csv_dir, tmp_path, monkeypatch):
+    scanned, write = [], NumberedTable.write
+
+    def recording(store, number, rows):
+        scanned.append(rows.inputFiles())
+        write(store, number, rows)
+
+    monkeypatch.setattr(NumberedTable, "write", recording)
+    run = cluster_csv(spark, csv_dir, str(tmp_path), k=3, stopping=Stopping(2), snapshots=True)
+    assert scanned == [[], []]
+    expected = [
+        (int(key), POSITIONS[key].tolist(), int(label), centres[np.searchsorted(ids, label)].tolist(), iteration)
+        for iteration, (ids, centres, _, labels) in enumerate(brute.lloyd(POSITIONS[VALID], run.seeds.centres)[:2], 1)
+        for key, label in zip(VALID, labels, strict=True)
+    ]
+    assert_rows(read_snapshots(spark, str(tmp_path)), expected)
