stand_coverage: shuffle pickups by cab instead of stand-cab pairs

Symptom: stand_coverage wrote and read 103 MB of shuffle for 63 MB of trips.
Evidence: Counting distinct cabs shuffled 6.7 million stand-cab pairs (62 MB) for 2 million pickups, after a round-robin repartition (40 MB) that the grouping could not use.
Fix: Partition the pickups that have a stand in reach by cab before pairing them, so each task counts its own cabs and sends totals. Hot and null cabs are salted, the partition count follows the input, and stands are still broadcast only if their measured size allows.
Effect: at 1 GB of input CPU 360 -> 329 s, shuffle 0.69 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.40 GB, longest task 26 -> 4 s, peak JVM execution memory of a task 672 -> 169 MB; at 6 GB of input CPU 1006 -> 875 s, shuffle 3.23 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 2.38 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 739 -> 236 MB; with hot keys, at 1 GB of input CPU 306 -> 300 s, shuffle 0.58 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.39 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 605 -> 161 MB.

@@ -24,8 +24,13 @@ def parallelism(table: DataFrame) -> int:
     return table.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of heavy work. A large one has enough splits already."""
+def spread(scan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Deal a small input out to all cores ahead of heavy work. A large one has enough splits already.
+
+    With ``by``, an input of any size is dealt by those keys, and a grouping that includes them needs no shuffle.
+    """
+    if by:
+        return scan.repartition(_grouping_tasks(scan), *by)
     cores = parallelism(scan)
     return scan.repartition(cores) if _input_bytes(scan) < cores * _TASK_BYTES else scan
 
@@ -42,6 +47,22 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_salt(rows: DataFrame, key: str) -> Column:
+    """A second key to ``spread`` by: 0, or the source partition from 1 on where ``key`` is null or would fill a task.
+
+    Such values are found in one pass by a sketch of fixed size, as exact counts would shuffle every value.
+    """
+    total, fullest = rows.agg(F.count("*"), F.expr(f"approx_top_k(`{key}`, {_HOT_KEYS}, {_HOT_KEYS})")).first()
+    per_task = total / _grouping_tasks(rows)
+    hot = [value for value, count in fullest if count > per_task]
+    return F.when(F.isnull(key) | F.col(key).isin(hot), F.spark_partition_id() + 1).otherwise(0)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``lookup`` would broadcast ``table``, which is measured for the answer."""
+    return _measured_bytes(table) <= MAX_BROADCAST_BYTES
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
 ) -> DataFrame:
@@ -129,6 +150,11 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
+def _grouping_tasks(table: DataFrame) -> int:
+    """Without a shuffle between them, a task holds both the partial and the final groups, so it gets fewer rows."""
+    return 4 * task_count(table)
+
+
 def _measured_bytes(table: DataFrame) -> int:
     """A word for every field, plus the text of those that are not numbers."""
     texts = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]

@@ -1,6 +1,7 @@
 """Joining positions to all sites within a given distance over the globe."""
 
 import math
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -8,19 +9,25 @@ from pyspark.sql import functions as F
 
 from pointfold.functions.kernels import EARTH_RADIUS_METRES
 from pointfold.functions.vectors import squared_distance
-from pointfold.operators.layout import lookup, with_computed
+from pointfold.operators.layout import fits_broadcast, lookup, with_computed
 
 _AXES = range(3)
 _CELL = [f"_cell{axis}" for axis in _AXES]
 
 
-def within_radius(points: DataFrame, sites: DataFrame, metres: float) -> DataFrame:
+def within_radius(
+    points: DataFrame, sites: DataFrame, metres: float, deal: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """A row per point and site at most ``metres`` apart: the point's columns and the ``cluster_id``.
 
     Points (``features``) and sites (``center``) are (longitude, latitude) in degrees. Both are put
     on the unit sphere, where neither the poles nor the date line are special, and that space is cut
     into cubes as wide as the reach. A site is listed in its own cube and the 26 around it, which
     turns the search into an equi-join that finds each pair exactly once.
+
+    ``deal`` repartitions the points that have a site in reach before they are paired. The pairs keep
+    that layout, so a point travels once instead of once per site. It is not used if the sites are too
+    many to broadcast, because the join then shuffles by cube.
     """
     if metres <= 0:
         raise ValueError(f"the radius must be positive, not {metres}")
@@ -33,8 +40,13 @@ def within_radius(points: DataFrame, sites: DataFrame, metres: float) -> DataFra
         .withColumns({cell: F.col(cell) + F.col("_step")[axis] for axis, cell in enumerate(_CELL)})
         .select("cluster_id", *there, *_CELL)
     )
-    candidates = lookup(_on_sphere(points, "features", here, chord), around, _CELL)
     in_reach = squared_distance([F.col(name) for name in here], [F.col(name) for name in there]) <= chord**2
+    if deal and fits_broadcast(around):
+        placed = _on_sphere(points, "features", here, chord)
+        same_cube = [placed[cell] == around[cell] for cell in _CELL]
+        near = placed.join(F.broadcast(around), [*same_cube, in_reach], "left_semi")
+        points = deal(near.select(*points.columns))
+    candidates = lookup(_on_sphere(points, "features", here, chord), around, _CELL)
     return candidates.where(in_reach).select(*points.columns, "cluster_id")
 
 

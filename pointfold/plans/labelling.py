@@ -7,7 +7,7 @@ from pointfold.functions.distances import nearly_euclidean
 from pointfold.functions.sparse import sparse_metric
 from pointfold.operators.assign import assign, assign_by_metrics, assign_from_table, distances_to_centres
 from pointfold.operators.corrections import LabelledTrips
-from pointfold.operators.layout import consecutive_batches, spread
+from pointfold.operators.layout import consecutive_batches, hot_key_salt, spread
 from pointfold.operators.members import member_pages
 from pointfold.operators.radius import within_radius
 from pointfold.plans.inputs import CITY_BLOCKS, HOURS, pickups, profiles, stored_centres, stored_model
@@ -68,12 +68,20 @@ def nearest_stand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stand_coverage(spark: SparkSession, data_dir: str, metres: float = 250.0) -> DataFrame:
-    """Per taxi stand, the pickups within walking distance and the different cabs that made them."""
+    """Per taxi stand, the pickups within walking distance and the different cabs that made them.
+
+    The pickups are dealt out by cab before they meet the stands, so a task counts its own cabs and passes
+    on only totals. A hot cab is shared by several tasks, and only such cabs are told apart afterwards.
+    """
     stands = stored_centres(spark, data_dir, "stands")
-    reached = within_radius(spread(pickups(spark, data_dir)), stands, metres)
-    counts = reached.groupBy("cluster_id").agg(
-        F.count("*").alias("n_pickups"), F.count_distinct("cab_id").alias("n_cabs")
-    )
+    points = pickups(spark, data_dir)
+    salted = points.withColumn("salt", hot_key_salt(points, "cab_id"))
+    keys = ["cab_id", "salt"]
+    reached = within_radius(salted, stands, metres, deal=lambda near: spread(near, by=keys))
+    visits = reached.groupBy("cluster_id", *keys).count()
+    cab, shared = F.col("cab_id"), F.col("salt") > 0
+    n_cabs = F.count(F.when(~shared, cab)) + F.count_distinct(F.when(shared, cab))
+    counts = visits.groupBy("cluster_id").agg(F.sum("count").alias("n_pickups"), n_cabs.alias("n_cabs"))
     return stands.select("cluster_id").join(counts, "cluster_id", "left").fillna(0)
 
 
